@@ -74,7 +74,7 @@ class Pieces:
             {PIECE: F.lit(0), "_sort_key": F.struct(*self.keys, *sort_fields(self.order))}
         )
         for level in reversed(range(max(len(self.cuts).bit_length(), 1))):
-            pivot = F.get(self._pivots(df, 2**level), piece)
+            pivot = F.get(self._pivots(rows, 2**level), piece)
             passed = F.when(pivot <= F.col("_sort_key"), 1).otherwise(0)
             rows = rows.withColumn(PIECE, 2 * piece + passed)
         return rows.drop("_sort_key")
@@ -89,14 +89,16 @@ class Pieces:
         shared = [*self.keys, *within] if is_leading else list(self.keys)
         if not shared:
             return df
-        cuts = F.broadcast(df.sparkSession.createDataFrame(self.cuts.select(shared)))
-        return df.join(cuts, [df[name].eqNullSafe(cuts[name]) for name in shared], "left_semi")
+        cuts = df.sparkSession.createDataFrame(self.cuts.select(shared), df.select(shared).schema)
+        same_group = [df[name].eqNullSafe(cuts[name]) for name in shared]
+        return df.join(F.broadcast(cuts), same_group, "left_semi")
 
-    def _pivots(self, df: DataFrame, step: int) -> Column:
+    def _pivots(self, rows: DataFrame, step: int) -> Column:
         """Every second ``step``-th cut, as one array that is sent to each task once."""
         chosen = self.cuts.take(pa.array(range(step - 1, len(self.cuts), 2 * step), pa.int32()))
         structs = pa.StructArray.from_arrays(
             [column.combine_chunks() for column in chosen.columns], chosen.column_names
         )
         one_row = pa.table({"pivots": pa.ListArray.from_arrays([0, len(structs)], structs)})
-        return df.sparkSession.createDataFrame(one_row).scalar()
+        schema = rows.select(F.array("_sort_key").alias("pivots")).schema
+        return rows.sparkSession.createDataFrame(one_row, schema).scalar()

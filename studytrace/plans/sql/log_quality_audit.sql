@@ -12,18 +12,18 @@ WITH logs AS (
     FROM logs
 ), counts AS (
     SELECT split,
-        count(*) FILTER (user_id IS NULL) AS null_user_id,
-        count(*) FILTER (item_id IS NULL) AS null_item_id,
-        count(*) FILTER (test_id IS NULL) AS null_test_id,
-        count(*) FILTER (correct IS NULL) AS null_correct,
-        count(*) FILTER (ts IS NULL) AS null_ts,
-        count(*) FILTER (tag IS NULL) AS null_tag,
-        count(*) FILTER (correct NOT IN (-1, 0, 1)) AS bad_correct,
-        count(*) FILTER (NOT regexp_full_match(item_id, 'A[0-9]{9}')) AS bad_item_id,
-        count(*) FILTER (NOT regexp_full_match(test_id, 'A[0-9]{9}')) AS bad_test_id,
-        count(*) FILTER (item_id IS NOT NULL AND n_tags > 1) AS tag_conflict,
-        count(*) FILTER (copy > 1) AS repeated,
-        count(*) FILTER (user_id IS NOT NULL AND latest_ts > ts) AS late
+        count(attempt_id) FILTER (user_id IS NULL) AS null_user_id,
+        count(attempt_id) FILTER (item_id IS NULL) AS null_item_id,
+        count(attempt_id) FILTER (test_id IS NULL) AS null_test_id,
+        count(attempt_id) FILTER (correct IS NULL) AS null_correct,
+        count(attempt_id) FILTER (ts IS NULL) AS null_ts,
+        count(attempt_id) FILTER (tag IS NULL) AS null_tag,
+        count(attempt_id) FILTER (correct NOT IN (-1, 0, 1)) AS bad_correct,
+        count(attempt_id) FILTER (NOT regexp_full_match(item_id, 'A[0-9]{9}')) AS bad_item_id,
+        count(attempt_id) FILTER (NOT regexp_full_match(test_id, 'A[0-9]{9}')) AS bad_test_id,
+        count(attempt_id) FILTER (item_id IS NOT NULL AND n_tags > 1) AS tag_conflict,
+        count(attempt_id) FILTER (copy > 1) AS repeated,
+        count(attempt_id) FILTER (user_id IS NOT NULL AND latest_ts > ts) AS late
     FROM unnest(['train', 'holdout']) AS splits(split) LEFT JOIN context USING (split)
     GROUP BY split
 )

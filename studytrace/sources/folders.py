@@ -1,5 +1,7 @@
 """Folders on whichever Hadoop-compatible storage a path names."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -17,12 +19,12 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def children(self, prefix: str = "") -> list[str]:
-        """The sorted names of the entries that start with ``prefix``."""
+    def children(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that match the regular expression."""
         if not self._storage.exists(self._location):
             return []
         names = (entry.getPath().getName() for entry in self._storage.listStatus(self._location))
-        return sorted(name for name in names if name.startswith(prefix))
+        return sorted(name for name in names if re.fullmatch(pattern, name))
 
     def is_complete(self) -> bool:
         """Whether whoever wrote the folder got to the end."""

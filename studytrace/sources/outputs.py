@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studytrace.sources.folders import Folder
 from studytrace.sources.scratch import fresh_dir
 
-_RUN_PREFIX = "run-"
+_RUN_NAME = r"run-\d{8}-\w+"
 _PARALLEL_WRITES = 6
 _CSV_OPTIONS: Mapping[str, object] = {
     "header": True,
@@ -43,7 +43,8 @@ class Run:
 
     def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         df.write.parquet(self.path(name), partitionBy=list(partition_by))
-        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(df.columns)
+        written = self.spark.read.schema(df.schema).parquet(self.path(name))
+        return written.select(df.columns) if partition_by else written
 
     def write_tables(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and write independent tables side by side, so that small ones share the cluster."""
@@ -58,7 +59,9 @@ class Run:
 
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:
         df.write.options(**_CSV_OPTIONS).csv(self.path(name))
-        return self.spark.read.schema(df.schema).options(**_CSV_OPTIONS).csv(self.path(name))
+        # With the default null value, a quoted empty string would be read as null too.
+        reader = self.spark.read.schema(df.schema).options(**_CSV_OPTIONS, nullValue="\0")
+        return reader.csv(self.path(name))
 
     def write_text(self, name: str, lines: DataFrame) -> DataFrame:
         lines.write.text(self.path(name))
@@ -69,8 +72,8 @@ class Run:
 def publish(spark: SparkSession, output_dir: str | None) -> Iterator[Run]:
     """Open the next run of ``output_dir``, or of a fresh folder under ``spark.checkpoint.dir``."""
     output = Folder(spark, output_dir or fresh_dir(spark, "output"))
-    number = 1 + max((int(name.split("-")[1]) for name in output.children(_RUN_PREFIX)), default=0)
-    folder = output / f"{_RUN_PREFIX}{number:08d}-{uuid.uuid4().hex[:8]}"
+    number = 1 + max((int(name.split("-")[1]) for name in output.children(_RUN_NAME)), default=0)
+    folder = output / f"run-{number:08d}-{uuid.uuid4().hex[:8]}"
     yield Run(spark, folder.path)
     folder.mark_complete()
 
@@ -80,5 +83,5 @@ def latest_run(spark: SparkSession, output_dir: str | None) -> Run | None:
     if output_dir is None:
         return None
     output = Folder(spark, output_dir)
-    folders = (output / name for name in reversed(output.children(_RUN_PREFIX)))
+    folders = (output / name for name in reversed(output.children(_RUN_NAME)))
     return next((Run(spark, folder.path) for folder in folders if folder.is_complete()), None)

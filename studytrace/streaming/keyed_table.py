@@ -86,7 +86,7 @@ class KeyedTable:
     def _live_paths(self, before_batch: int | None) -> list[str]:
         """The complete folders, from the newest back to the latest snapshot."""
         table, paths = Folder(self.spark, self.path), []
-        for name in reversed(table.children("batch-")):
+        for name in reversed(table.children(r"batch-\d{12}-\w+-\w+")):
             _, batch_id, kind, _ = name.split("-")
             folder = table / name
             if (before_batch is None or int(batch_id) < before_batch) and folder.is_complete():
