@@ -52,5 +52,5 @@ def jobs() -> dict[str, Job]:
 
 def defining_sql() -> dict[str, str]:
     """For each job that has one, the DuckDB query that states its result."""
-    files = resources.files(plans).joinpath("sql").iterdir()
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in sorted(files, key=str)}
+    files = sorted(resources.files(plans).joinpath("sql").iterdir(), key=str)
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files}

@@ -33,7 +33,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is bool:
         command.add_argument(flag, action="store_true")
     else:
-        command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+        command.add_argument(
+            flag, type=kind, default=parameter.default, help="default: %(default)s"
+        )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

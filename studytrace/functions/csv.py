@@ -35,8 +35,13 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def has_shape_of(text: Column, data_type: str) -> Column:
+    """Whether ``text`` is written the way a number or a time of that type is."""
+    return text.rlike(rf"\A{_SHAPES[data_type]}\z")
+
+
 def parse_as(text: Column, data_type: str) -> Column:
     """The value that ``text`` spells exactly; null if it is empty, malformed or out of range."""
     if data_type == "string":
         return F.when(text != "", text)
-    return F.when(text.rlike(rf"\A{_SHAPES[data_type]}\z"), text.try_cast(data_type))
+    return F.when(has_shape_of(text, data_type), text.try_cast(data_type))

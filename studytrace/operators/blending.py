@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytrace.functions.regression import varies
 from studytrace.functions.values import logit, present, sigmoid
 from studytrace.operators.metrics import is_probability, predicted, valid_scores
 from studytrace.operators.ranking import with_position
@@ -13,6 +12,8 @@ from studytrace.sources.scratch import materialize
 
 # No model is believed to be surer than this, or a single 0 or 1 would overrule all others.
 _LEAST_DOUBT = 0.001
+_RESCALING_ERROR = 1e-12
+_STATUSES = ("valid", "percent", "invalid")
 
 
 def blend(scores: DataFrame) -> DataFrame:
@@ -44,26 +45,17 @@ def repair_scores(scores: DataFrame) -> DataFrame:
     """The distinct scores with a ``status``: 'valid', 'percent' (rescaled) or 'invalid' (null)."""
     score = F.col("score")
     is_percent = (score > 1) & (score <= 100)
-    return scores.distinct().withColumns(
-        {
-            "score": F.when(is_probability(), score).when(is_percent, score / 100),
-            "status": F.when(is_probability(), "valid").when(is_percent, "percent").otherwise("invalid"),
-        }
-    )
+    repaired = F.when(is_probability(), score).when(is_percent, score / 100)
+    status = F.when(is_probability(), "valid").when(is_percent, "percent").otherwise("invalid")
+    return scores.distinct().withColumns({"score": repaired, "status": status})
 
 
-def review_models(repaired: DataFrame) -> DataFrame:
+def summarize_repairs(repaired: DataFrame) -> DataFrame:
     """Per model, what ``repair_scores`` found, and whether its scores say anything at all."""
-    status = F.col("status")
-    return (
-        repaired.withColumn("as_given", F.when(status == "valid", F.col("score")))
-        .withColumn("rescaled", F.when(status == "percent", F.col("score")))
-        .groupBy("model_name")
-        .agg(
-            *(F.count_if(status == name).alias(f"n_{name}") for name in ("valid", "percent", "invalid")),
-            F.coalesce(varies("as_given") | varies("rescaled"), F.lit(False)).alias("is_informative"),
-        )
-    )
+    counts = (F.count_if(F.col("status") == name).alias(f"n_{name}") for name in _STATUSES)
+    spread = F.zeroifnull(F.max("score") - F.min("score"))
+    is_informative = (spread > _RESCALING_ERROR).alias("is_informative")
+    return repaired.groupBy("model_name").agg(*counts, is_informative)
 
 
 def final_predictions(repaired: DataFrame, models: DataFrame) -> DataFrame:

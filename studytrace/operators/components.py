@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while contractions:
         outer = labels.toDF("label", "outer_label")
         resolved = contractions.pop().join(outer, "label", "left")
-        labels = materialize(resolved.select("node", F.coalesce("outer_label", "label").alias("label")))
+        outermost = F.coalesce("outer_label", "label").alias("label")
+        labels = materialize(resolved.select("node", outermost))
     return labels
 
 
@@ -39,7 +40,8 @@ def _precedence(node: str, step: int) -> Column:
 
 
 def _groups(edges: DataFrame, step: int) -> DataFrame:
-    first_end = F.when(_precedence("a", step) <= _precedence("b", step), F.col("a")).otherwise(F.col("b"))
+    a_is_first = _precedence("a", step) <= _precedence("b", step)
+    first_end = F.when(a_is_first, F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("label"))
     return offers.groupBy("node").agg(F.min_by("label", _precedence("label", step)).alias("label"))
 

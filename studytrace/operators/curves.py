@@ -26,7 +26,7 @@ def elapsed_since(previous_ts: str) -> Column:
 
 
 def with_elapsed(log: DataFrame) -> DataFrame:
-    """The students' rows that aren't withheld, with the seconds ``elapsed`` since the one before."""
+    """The students' rows that aren't withheld, with the seconds ``elapsed`` between them."""
     rows = with_window_columns(
         without_withheld(log, "user_id"), ["user_id"], TIME_ORDER, elapsed=Previous(F.col("ts"))
     )

@@ -1,11 +1,12 @@
 """Selecting, combining and masking the rows of answer logs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytrace.functions import answers
 from studytrace.functions.values import present, sort_fields
-from studytrace.sources.scratch import materialize
 
 TIME_ORDER = ("ts", "attempt_id")
 LOG_ORDER = ("user_id", *TIME_ORDER)
@@ -38,16 +39,38 @@ def at_last_attempt(value: Column | str) -> Column:
     return F.max_by(value, F.struct(sort_fields(TIME_ORDER)))
 
 
-def mask_last_answers(log: DataFrame) -> DataFrame:
-    """Withhold each student's last known answer, and move its value to ``hidden_answer``."""
-    last = labelled(log, "user_id").groupBy("user_id")
-    targets = last.agg(at_last_attempt("attempt_id").alias("attempt_id"))
-    flags = materialize(targets.select("attempt_id", F.lit(True).alias("_is_last")))
-    is_last, correct = F.col("_is_last"), F.col("correct")
-    masked = log.join(flags, "attempt_id", "left").withColumns(
-        {
-            "correct": F.when(is_last, answers.WITHHELD).otherwise(correct),
-            "hidden_answer": F.when(is_last, correct),
-        }
+def last_known_answers(log: DataFrame) -> DataFrame:
+    """Each student's last labelled row: the target that every model is validated on."""
+    others = [name for name in log.columns if name != "user_id"]
+    students = labelled(log, "user_id").groupBy("user_id")
+    last = students.agg(at_last_attempt(F.struct(others)).alias("last"))
+    return last.select("user_id", "last.*").select(log.columns)
+
+
+def mask_answers(log: DataFrame, targets: DataFrame) -> DataFrame:
+    """Withhold the answers of the ``targets``, and move them to ``hidden_answer``."""
+    hidden = targets.select("attempt_id", F.col("correct").alias("hidden_answer"))
+    shown = F.when(present("hidden_answer"), answers.WITHHELD).otherwise(F.col("correct"))
+    return log.join(hidden, "attempt_id", "left").withColumn("correct", shown)
+
+
+def count_answers(
+    log: DataFrame, keys: Sequence[str], excluding: DataFrame | None = None
+) -> DataFrame:
+    """``n_rows`` and ``n_correct`` of the labelled rows of each group.
+
+    ``excluding`` holds rows of the log that mustn't count. They are subtracted, since filtering
+    them out would take a join that shuffles the whole log.
+    """
+    signed = log.select(*keys, "correct", F.lit(1).alias("sign"))
+    if excluding is not None:
+        signed = signed.union(excluding.select(*keys, "correct", F.lit(-1)))
+    return (
+        labelled(signed)
+        .groupBy(*keys)
+        .agg(
+            F.sum("sign").alias("n_rows"),
+            F.sum(F.col("sign") * F.col("correct")).alias("n_correct"),
+        )
+        .where(F.col("n_rows") > 0)
     )
-    return masked.select(*log.columns, "hidden_answer")

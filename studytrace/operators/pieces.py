@@ -26,7 +26,7 @@ _SAMPLES_PER_PIECE = 64
 
 @dataclass(frozen=True)
 class Pieces:
-    """Where the groups of a table are cut: ``cuts`` holds the first sort key of each later piece."""
+    """Where a table's groups are cut: ``cuts`` holds the first sort key of each later piece."""
 
     keys: Sequence[str]
     order: Sequence[str]

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from studytrace.functions.values import is_finite
 from studytrace.operators.quantiles import quantiles
+from studytrace.sources.scratch import materialize
 
 
 def with_summary(df: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
-    """Give every row the ``aggregates`` of the whole table, or of its one of a few groups."""
+    """Give every row the ``aggregates`` of the whole table, or of its group."""
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     if by:
-        return df.join(df.groupBy(*by).agg(*named), list(by))
+        return df.join(materialize(df.groupBy(*by).agg(*named)), list(by))
     summary = df.agg(F.struct(*named)).scalar()
     return df.withColumn("_summary", summary).select(*df.columns, "_summary.*")
 
@@ -58,8 +59,6 @@ def complete(df: DataFrame, counts: Sequence[str], **levels: Sequence[object]) -
 
 def column_list(df: DataFrame) -> DataFrame:
     """The table's columns in their order, with their types."""
-    columns = F.array(
-        *(F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("column_type")) for name, kind in df.dtypes)
-    )
-    listed = df.sparkSession.range(1, numPartitions=1).select(F.posexplode(columns))
-    return listed.select(F.col("pos").alias("position"), "col.*")
+    types = F.create_map(*(F.lit(text) for name_and_type in df.dtypes for text in name_and_type))
+    one_row = df.sparkSession.range(1, numPartitions=1)
+    return one_row.select(F.posexplode(types).alias("position", "column_name", "column_type"))

@@ -4,7 +4,7 @@ Each delivery of the feed is a whole attempt, and the one with the greatest ``de
 current version. Results remember that number, so deliveries may come twice or in any order.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytrace.operators.logs import without_withheld
@@ -13,7 +13,7 @@ from studytrace.sources.scratch import materialize
 from studytrace.sources.tables import ATTEMPT_FIELDS
 
 
-def _newest(versions: DataFrame, *also) -> DataFrame:
+def _newest(versions: DataFrame, *also: Column) -> DataFrame:
     """One row per attempt. A version from the log has no ``delivery_id`` and sorts first."""
     newest = F.max(F.struct("delivery_id", *ATTEMPT_FIELDS)).alias("newest")
     winners = versions.groupBy("attempt_id").agg(newest, *also)
@@ -46,9 +46,9 @@ def merge_deliveries(merged: DataFrame, feed: DataFrame) -> DataFrame:
     return merged.join(delivered_ids, "attempt_id", "left_anti").unionByName(settled)
 
 
-def item_tallies(log: DataFrame) -> DataFrame:
+def item_tallies(log: DataFrame, weight: Column | int = 1) -> DataFrame:
     """The additive counts behind the questions' statistics."""
-    return without_withheld(log, "item_id").groupBy("item_id").agg(*tallies())
+    return without_withheld(log, "item_id").groupBy("item_id").agg(*tallies(weight=weight))
 
 
 def apply_to_item_tallies(stored: DataFrame, log: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -60,9 +60,8 @@ def apply_to_item_tallies(stored: DataFrame, log: DataFrame, delivered: DataFram
     signed = replaced.withColumn("sign", F.lit(-1)).unionByName(
         delivered.select(*log.columns, F.lit(1).alias("sign"))
     )
-    changes = without_withheld(signed, "item_id").groupBy("item_id").agg(*tallies(weight=F.col("sign")))
     return (
-        stored.unionByName(changes)
+        stored.unionByName(item_tallies(signed, weight=F.col("sign")))
         .groupBy("item_id")
         .agg(*(F.sum(name).alias(name) for name in TALLY_COLUMNS))
         .where(F.col("n_rows") > 0)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 
 def sum_arrays(df: DataFrame, column: str) -> np.ndarray:
-    """The element-wise sum; empty without rows. Spark adds them up, so only one array is fetched."""
+    """The element-wise sum; empty without rows. Only this one array is fetched."""
     elements = df.select(F.posexplode(column).alias("index", "value"))
     sums = elements.groupBy("index").agg(F.sum("value").alias("value"))
     return sums.toArrow().sort_by("index")["value"].to_numpy()

@@ -129,7 +129,8 @@ def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
 def _windowed(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, WindowColumn]
 ) -> DataFrame:
-    windows = {column.within: _window([*keys, *column.within], order) for column in columns.values()}
+    subgroups = {column.within for column in columns.values()}
+    windows = {within: _window([*keys, *within], order) for within in subgroups}
     return rows.withColumns(
         {name: column.over(name, windows[column.within]) for name, column in columns.items()}
     )

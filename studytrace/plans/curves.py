@@ -15,7 +15,9 @@ def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.learning_curves(TRAIN_ATTEMPTS.read(spark, data_dir))
 
 
-def single_user_curves(spark: SparkSession, data_dir: str, user_id: int = EXAMPLE_USER) -> DataFrame:
+def single_user_curves(
+    spark: SparkSession, data_dir: str, user_id: int = EXAMPLE_USER
+) -> DataFrame:
     """One student's cumulative and rolling rates."""
     return curves.single_user_curves(TRAIN_ATTEMPTS.read(spark, data_dir), user_id)
 
@@ -28,13 +30,15 @@ def top_user_curves(spark: SparkSession, data_dir: str, k: int = 9) -> DataFrame
 def median_count_curves(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The cumulative rates of the students around the median number of attempts."""
     log = TRAIN_ATTEMPTS.read(spark, data_dir)
-    return curves.median_user_curves(log, materialize(entity_stats(log, "user_id")), "n_attempts", k)
+    users = materialize(entity_stats(log, "user_id"))
+    return curves.median_user_curves(log, users, "n_attempts", k)
 
 
 def median_rate_curves(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The cumulative rates of the students around the median answer rate."""
     log = TRAIN_ATTEMPTS.read(spark, data_dir)
-    return curves.median_user_curves(log, materialize(entity_stats(log, "user_id")), "answer_rate", k)
+    users = materialize(entity_stats(log, "user_id"))
+    return curves.median_user_curves(log, users, "answer_rate", k)
 
 
 def mean_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:

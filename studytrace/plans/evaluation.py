@@ -11,14 +11,15 @@ from studytrace.sources.scratch import materialize
 from studytrace.sources.tables import HOLDOUT_ATTEMPTS, MODEL_SCORES
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rank the models by exact AUROC, with their accuracy.
 
     Writes the ``leaderboard``, and as ``score_audit`` how many scores of each model were left out.
     """
-    audit = metrics.score_audit(MODEL_SCORES.read(spark, data_dir), HOLDOUT_ATTEMPTS.read(spark, data_dir))
     with publish(spark, output_dir) as run:
-        run.write_table("score_audit", audit)
+        run.write_table("score_audit", metrics.score_audit(*_scores_and_log(spark, data_dir)))
         return run.write_table("leaderboard", metrics.leaderboard(_scored(spark, data_dir)))
 
 
@@ -56,7 +57,9 @@ def learned_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacking.fit_weights(_scored(spark, data_dir))
 
 
-def postprocess_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def postprocess_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn the models' raw scores into one final prediction per attempt.
 
     Repeats are dropped, percentages rescaled, and unusable scores and constant models ignored.
@@ -64,9 +67,13 @@ def postprocess_predictions(spark: SparkSession, data_dir: str, output_dir: str
     """
     repaired = materialize(blending.repair_scores(MODEL_SCORES.read(spark, data_dir)))
     with publish(spark, output_dir) as run:
-        models = run.write_table("models", blending.review_models(repaired))
+        models = run.write_table("models", blending.summarize_repairs(repaired))
         return run.write_csv("submission", blending.final_predictions(repaired, models))
 
 
+def _scores_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return MODEL_SCORES.read(spark, data_dir), HOLDOUT_ATTEMPTS.read(spark, data_dir)
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.with_labels(MODEL_SCORES.read(spark, data_dir), HOLDOUT_ATTEMPTS.read(spark, data_dir))
+    return metrics.with_labels(*_scores_and_log(spark, data_dir))

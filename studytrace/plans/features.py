@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studytrace.operators import features, sketches
+from studytrace.sources import csv_lines, feature_csv
 from studytrace.sources.outputs import publish
-from studytrace.sources.tables import FEATURE_ROWS, TRAIN_ATTEMPTS
+from studytrace.sources.scratch import materialize
+from studytrace.sources.tables import FEATURE_LINES, FEATURE_ROWS, TRAIN_ATTEMPTS
 
 
-def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Derive time, level, calendar and retry features for each attempt, for exploration.
 
     Writes ``features`` as CSV. The levels include the row's own answer: don't train on them.
@@ -18,6 +22,19 @@ def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | No
     return table
 
 
+def derived_feature_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and answer rate per level of each feature, with the features derived from the log."""
+    return features.rate_by_dimension(features.feature_table(TRAIN_ATTEMPTS.read(spark, data_dir)))
+
+
+def loaded_feature_rates(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
+    """Rows and answer rate per level of each feature, straight from raw feature CSV."""
+    lines = csv_lines.lines_in(spark, data_dir, FEATURE_LINES, files)
+    parsed = materialize(feature_csv.parse_lines(lines))
+    table = feature_csv.typed_table(parsed, feature_csv.infer_columns(lines, parsed))
+    return features.rate_by_dimension(feature_csv.as_feature_rows(table))
+
+
 def time_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every solving time above five seconds with its exact quartile."""
     labelled = features.time_quartiles(FEATURE_ROWS.read(spark, data_dir))

@@ -8,7 +8,9 @@ from studytrace.sources.outputs import publish
 from studytrace.sources.tables import TRAIN_ATTEMPTS
 
 
-def interaction_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def interaction_edges(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The graph's edges with their latest outcome and both degrees. Writes ``edges``."""
     edges = graph.interaction_edges(TRAIN_ATTEMPTS.read(spark, data_dir))
     with publish(spark, output_dir) as run:
@@ -21,10 +23,10 @@ def graph_propagation(spark: SparkSession, data_dir: str, layers: int = 3) -> Da
 
 
 def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of students who share no questions with the rest, so their levels can't be compared."""
+    """Groups of students who share no questions with the rest, and so can't be compared."""
     return graph.student_components(TRAIN_ATTEMPTS.read(spark, data_dir))
 
 
 def ability_difficulty_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Abilities and difficulties fitted together, so that hard papers don't make anyone look weak."""
+    """Abilities and difficulties fitted together, so hard papers don't make anyone look weak."""
     return latent.fit_abilities(TRAIN_ATTEMPTS.read(spark, data_dir))

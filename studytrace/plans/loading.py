@@ -6,7 +6,7 @@ from studytrace.operators import updates
 from studytrace.sources import answer_csv, csv_lines, feature_csv
 from studytrace.sources.outputs import latest_run, publish
 from studytrace.sources.scratch import materialize
-from studytrace.sources.tables import ATTEMPT_FEED, FEATURE_LINES, LOG_LINES, TRAIN_ATTEMPTS, Table
+from studytrace.sources.tables import ATTEMPT_FEED, FEATURE_LINES, LOG_LINES, TRAIN_ATTEMPTS
 
 
 def load_answer_log(
@@ -17,7 +17,8 @@ def load_answer_log(
     Reads the table of lines, or the CSV files of ``data_dir`` that match the glob ``files``.
     Writes ``log``, and ``quarantine`` with the file, number, text and reason of unreadable lines.
     """
-    parsed = materialize(answer_csv.parse_lines(_lines(spark, data_dir, LOG_LINES, files)))
+    lines = csv_lines.lines_in(spark, data_dir, LOG_LINES, files)
+    parsed = materialize(answer_csv.parse_lines(lines))
     with publish(spark, output_dir) as run:
         run.write_table("quarantine", csv_lines.rejected(parsed))
         return run.write_table("log", answer_csv.ordered_log(parsed))
@@ -25,7 +26,7 @@ def load_answer_log(
 
 def csv_load_audit(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Count, per raw answer-log file, how many lines would load and why the others wouldn't."""
-    return answer_csv.audit_files(_lines(spark, data_dir, LOG_LINES, files))
+    return answer_csv.audit_files(csv_lines.lines_in(spark, data_dir, LOG_LINES, files))
 
 
 def load_feature_table(
@@ -35,7 +36,7 @@ def load_feature_table(
 
     Writes ``columns``, the typed ``features``, and ``quarantine`` with the unreadable lines.
     """
-    lines = _lines(spark, data_dir, FEATURE_LINES, files)
+    lines = csv_lines.lines_in(spark, data_dir, FEATURE_LINES, files)
     parsed = materialize(feature_csv.parse_lines(lines))
     with publish(spark, output_dir) as run:
         columns = run.write_table("columns", feature_csv.infer_columns(lines, parsed))
@@ -44,7 +45,9 @@ def load_feature_table(
     return columns
 
 
-def merge_log_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_log_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert the feed's new attempts and corrections into a copy of the training log.
 
     Writes ``log``. A later run starts from that table, so the feed may be applied in pieces, in
@@ -60,7 +63,9 @@ def merge_log_updates(spark: SparkSession, data_dir: str, output_dir: str | None
         return run.write_table("log", merged).drop("delivery_id")
 
 
-def refresh_item_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_item_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Update the stored question statistics from the feed, and show the old and new values.
 
     Writes the training log's ``logged_stats``, the ``current_stats`` and the ``delivered``
@@ -76,9 +81,6 @@ def refresh_item_stats(spark: SparkSession, data_dir: str, output_dir: str | Non
     with publish(spark, output_dir) as run:
         before = run.write_table("logged_stats", logged)
         delivered = run.write_table("delivered", updates.current_versions(feed))
-        after = run.write_table("current_stats", updates.apply_to_item_tallies(before, log, delivered))
+        current = updates.apply_to_item_tallies(before, log, delivered)
+        after = run.write_table("current_stats", current)
     return updates.compare_item_tallies(before, after)
-
-
-def _lines(spark: SparkSession, data_dir: str, table: Table, files: str | None) -> DataFrame:
-    return csv_lines.read_lines(spark, f"{data_dir}/{files}") if files else table.read(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from studytrace.functions import answers
 from studytrace.functions.values import present
 from studytrace.operators import cleaning, memory
-from studytrace.operators.logs import mask_last_answers
+from studytrace.operators.logs import last_known_answers, mask_answers
 from studytrace.sources.outputs import publish
 from studytrace.sources.scratch import materialize
 from studytrace.sources.tables import TRAIN_ATTEMPTS, read_logs
@@ -21,40 +21,48 @@ def preprocess_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     reason. Every input row is either prepared or set aside, and withheld rows are always prepared.
     """
     history = cleaning.repair_ids(memory.combined_history(*read_logs(spark, data_dir)))
-    reviewed = materialize(cleaning.with_rejection_reason(history))
-    usable = reviewed.where(F.isnull("reason")).drop("reason")
+    checked = materialize(cleaning.with_rejection_reason(history))
+    usable = checked.where(F.isnull("reason")).drop("reason")
+    set_aside = checked.where(present("reason")).select("split", "attempt_id", "reason")
+    training = usable.where(~F.col("is_holdout"))
     with publish(spark, output_dir) as run:
-        run.write_table("set_aside", reviewed.where(present("reason")).select("split", "attempt_id", "reason"))
-        catalogue = run.write_table("catalogue", cleaning.item_catalogue(usable.where(~F.col("is_holdout"))))
+        run.write_table("set_aside", set_aside)
+        catalogue = run.write_table("catalogue", cleaning.item_catalogue(training))
         codes = run.write_table("vocabulary", cleaning.vocabulary(catalogue))
         prepared = cleaning.encode(usable, catalogue, codes).drop("is_holdout", "label")
         return run.write_table("prepared", prepared, partition_by=["split"])
 
 
-def mask_last_attempt(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mask_last_attempt(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Make a validation log shaped like the holdout, by withholding each student's last answer.
 
     Writes the masked ``log``, and apart from it the ``hidden_answers``.
     """
-    masked = mask_last_answers(TRAIN_ATTEMPTS.read(spark, data_dir))
-    hidden = masked.where(present("hidden_answer")).select("attempt_id", "user_id", "hidden_answer")
+    log = TRAIN_ATTEMPTS.read(spark, data_dir)
+    targets = last_known_answers(log.select("attempt_id", "user_id", "ts", "correct"))
     with publish(spark, output_dir) as run:
+        masked = mask_answers(log, run.write_table("hidden_answers", targets))
         run.write_table("log", masked.drop("hidden_answer"))
-        run.write_table("hidden_answers", hidden)
     return masked
 
 
-def build_memory_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_memory_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn both logs into a supervised table whose features remember the students' earlier answers.
 
-    Writes the labelled rows as ``training`` and the withheld rows as ``to_score``.
+    One pass writes the labelled rows to ``features/use=training`` and the withheld rows to
+    ``features/use=to_score``. Rows whose answer is merely missing go to ``features/use=none``.
     """
-    remembered = memory.with_student_memory(memory.combined_history(*read_logs(spark, data_dir)))
-    rows = materialize(remembered.drop("item_id", "test_id", "ts", "is_holdout"))
+    rows = memory.with_student_memory(memory.combined_history(*read_logs(spark, data_dir)))
+    use = F.when(answers.is_labelled(), "training").when(answers.is_withheld(), "to_score")
+    features = rows.withColumn("use", use.otherwise("none")).drop(
+        "item_id", "test_id", "correct", "ts", "is_holdout"
+    )
     with publish(spark, output_dir) as run:
-        run.write_table("training", rows.where(answers.is_labelled()).drop("correct"))
-        run.write_table("to_score", rows.where(answers.is_withheld()).drop("correct", "label"))
-    return rows.drop("correct")
+        return run.write_table("features", features, partition_by=["use"]).drop("use")
 
 
 def item_memory_features(spark: SparkSession, data_dir: str) -> DataFrame:

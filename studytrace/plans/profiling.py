@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studytrace.operators import profiling, quality, sketches
 from studytrace.operators.logs import LOG_ORDER
-from studytrace.operators.ranking import preview
+from studytrace.operators.ranking import preview, with_position
 from studytrace.sources.tables import TRAIN_ATTEMPTS, read_logs
 
 
+def ordered_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole training log in student and time order, numbered by ``row_index``."""
+    return with_position(TRAIN_ATTEMPTS.read(spark, data_dir), [], LOG_ORDER, "row_index")
+
+
 def log_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first and last rows of the training log in student and time order."""
     return preview(TRAIN_ATTEMPTS.read(spark, data_dir), LOG_ORDER, n)

@@ -36,7 +36,8 @@ def entity_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_rate_hists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of answer rate across students, questions and papers, with the means."""
     log = TRAIN_ATTEMPTS.read(spark, data_dir)
-    return rates.rate_histograms(materialize(rates.stacked_entity_stats(log, list(rates.RATE_HISTOGRAM_BINS))))
+    stacked = rates.stacked_entity_stats(log, list(rates.RATE_HISTOGRAM_BINS))
+    return rates.rate_histograms(materialize(stacked))
 
 
 def content_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,21 +70,26 @@ def rate_by_attempt_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.rate_by_attempt_count(user_stats(spark, data_dir))
 
 
-def rate_by_attempt_bin(spark: SparkSession, data_dir: str, bins: int = 300, cover: bool = False) -> DataFrame:
+def rate_by_attempt_bin(
+    spark: SparkSession, data_dir: str, bins: int = 300, cover: bool = False
+) -> DataFrame:
     """The mean of those means over narrow bins of attempts."""
     return activity.rate_by_attempt_bin(materialize(user_stats(spark, data_dir)), bins, cover)
 
 
 def user_mean_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate densities of students with more and with fewer attempts than the mean."""
-    return cohorts.user_densities(cohorts.split_by_mean(materialize(user_stats(spark, data_dir))))
+    users = materialize(user_stats(spark, data_dir))
+    return cohorts.user_densities(cohorts.split_by_mean(users))
 
 
 def user_quartile_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate densities of the least active quarter, the middle half and the most active."""
-    return cohorts.user_densities(cohorts.split_by_quartiles(materialize(user_stats(spark, data_dir))))
+    users = materialize(user_stats(spark, data_dir))
+    return cohorts.user_densities(cohorts.split_by_quartiles(users))
 
 
 def tag_mean_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate densities of tags with more and with less exposure than the mean."""
-    return cohorts.tag_densities(cohorts.split_by_mean(materialize(tag_stats(spark, data_dir))))
+    tags = materialize(tag_stats(spark, data_dir))
+    return cohorts.tag_densities(cohorts.split_by_mean(tags))

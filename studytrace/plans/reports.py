@@ -58,18 +58,21 @@ def log_exploration_report(
     return headline
 
 
-def feature_exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_exploration_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Compare the features with the label: rows and answer rate per level of each dimension.
 
     Writes that as ``rate_by_dimension``, along with ``columns``, ``preview``, the
     ``time_quartile_edges``, the ``time_class_hist`` and the ``retry_counts``.
     """
     table = FEATURE_ROWS.read(spark, data_dir)
+    timed = table.where(features.is_timed())
     with publish(spark, output_dir) as run:
         written = run.write_tables(
             {
                 "rate_by_dimension": partial(features.rate_by_dimension, table),
-                "time_quartile_edges": partial(quantiles, table.where(features.is_timed()), "time_sec", 4),
+                "time_quartile_edges": partial(quantiles, timed, "time_sec", 4),
                 "time_class_hist": partial(features.time_class_histogram, table),
                 "retry_counts": partial(value_counts, table, "retry"),
                 "preview": partial(preview, table, ["row_id"]),
@@ -96,7 +99,9 @@ def _write_charts(run: Run, log: DataFrame, stats: DataFrame, by_elapsed: DataFr
             "trend_bands": partial(confidence_bands, points, "x", "y", ["trend"]),
             "entity_describe": partial(rates.describe_entities, stats),
             "rate_by_activity_decile": partial(activity.rate_by_activity_quantile, users),
-            "user_quartile_cohorts": lambda: cohorts.user_densities(cohorts.split_by_quartiles(users)),
+            "user_quartile_cohorts": lambda: cohorts.user_densities(
+                cohorts.split_by_quartiles(users)
+            ),
             "user_mean_cohorts": lambda: cohorts.user_densities(cohorts.split_by_mean(users)),
             "tag_mean_cohorts": lambda: cohorts.tag_densities(cohorts.split_by_mean(tags)),
             "answer_rate_hists": partial(rates.rate_histograms, stats),
@@ -108,9 +113,11 @@ def _write_charts(run: Run, log: DataFrame, stats: DataFrame, by_elapsed: DataFr
 
 def _with_correlations(profile: DataFrame, stats: DataFrame) -> DataFrame:
     measure = correlation("n_attempts", "answer_rate")
-    return profile.withColumns(
-        {f"{entity}_corr": rates.stats_of(stats, entity).agg(measure).scalar() for entity in ("user", "tag")}
+    correlations = (
+        rates.stats_of(stats, entity).agg(measure).scalar().alias(f"{entity}_corr")
+        for entity in ("user", "tag")
     )
+    return profile.select("*", *correlations)
 
 
 def _headline_text(headline: DataFrame) -> DataFrame:

@@ -27,7 +27,12 @@ AUDIT_CLASSES = {
     "n_bad_time": ["bad_time"],
     "n_accepted": ["accepted"],
 }
-_VALUE_FAULTS = {"user_id": "bad_number", "correct": "bad_number", "tag": "bad_number", "ts": "bad_time"}
+_VALUE_FAULTS = {
+    "user_id": "bad_number",
+    "correct": "bad_number",
+    "tag": "bad_number",
+    "ts": "bad_time",
+}
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -68,7 +73,7 @@ def ordered_log(parsed: DataFrame) -> DataFrame:
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file, its data lines and how they divide into the ``AUDIT_CLASSES``."""
     outcome = F.col("outcome")
-    outcomes = parse_lines(lines).select("file_name", F.coalesce("reason", F.lit("accepted")).alias("outcome"))
+    outcomes = parse_lines(lines).withColumn("outcome", F.coalesce("reason", F.lit("accepted")))
     files = lines.where(csv_lines.is_header()).select("file_name")
     return (
         outcomes.unionByName(files, allowMissingColumns=True)

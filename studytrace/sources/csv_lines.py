@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 from studytrace.functions.csv import split_fields
 from studytrace.operators.windows import Running, with_window_columns
 from studytrace.sources.scratch import materialize
+from studytrace.sources.tables import Table
+
+
+def lines_in(spark: SparkSession, data_dir: str, table: Table, files: str | None) -> DataFrame:
+    """The lines of the files of ``data_dir`` that match the glob ``files``, else its ``table``."""
+    return read_lines(spark, f"{data_dir}/{files}") if files else table.read(spark, data_dir)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from studytrace.functions.csv import parse_as
+from studytrace.functions.csv import has_shape_of, parse_as
 from studytrace.sources import csv_lines
 from studytrace.sources.tables import FEATURE_ROWS
 
@@ -25,39 +25,45 @@ EXPORT_NAMES = {
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with ``cells``, a map from column name to text, or the ``reason`` against it.
-
-    A name that a header repeats means its first column.
-    """
-    names = F.array_distinct("header")
-    places = F.transform(names, lambda name: F.array_position("header", name).cast("int"))
-    texts = F.transform("places", lambda place: F.get("fields", place - 1))
-    cells = F.when(F.isnull("reason"), F.map_from_arrays("names", texts))
+    """Every data line with its ``fields`` and their ``names``, or the ``reason`` against it."""
     return (
-        csv_lines.split_lines(lines, names=names, places=places)
+        csv_lines.split_lines(lines, names=_column_names())
         .withColumnRenamed("fault", "reason")
-        .select(*csv_lines.line_verdict(), cells.alias("cells"))
+        .select(*csv_lines.line_verdict(), "names", "fields")
+    )
+
+
+def _column_names() -> Column:
+    """The header, with null for the repeats of a name: a name means its first column."""
+    return F.transform(
+        "header", lambda name, index: F.when(F.array_position("header", name) == index + 1, name)
     )
 
 
 def infer_columns(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     """Each column of any header, with the narrowest type that fits every one of its values."""
     text, rows = F.col("text"), csv_lines.accepted(parsed)
-    values = rows.select(F.explode("cells").alias("column_name", "text")).where(text != "")
-    declared = csv_lines.headers(lines).select(F.explode(F.array_distinct("header")).alias("column_name"))
-    column_type = (
-        F.when(F.count(text) == 0, "double")
-        .when(F.count(parse_as(text, "bigint")) == F.count(text), "bigint")
-        .when(F.count(parse_as(text, "double")) == F.count(text), "double")
+    # From narrow to wide, the names of the types happen to be in alphabetical order.
+    value_type = (
+        F.when(parse_as(text, "bigint").isNotNull(), "bigint")
+        .when(has_shape_of(text, "double"), "double")
         .otherwise("string")
     )
+    values = (
+        rows.select(F.inline(F.arrays_zip("names", "fields")).alias("column_name", "text"))
+        .where(text != "")
+        .groupBy("column_name", value_type.alias("value_type"))
+        .count()
+    )
+    declared = csv_lines.headers(lines).select(F.explode(_column_names()).alias("column_name"))
     return (
         values.unionByName(declared, allowMissingColumns=True)
+        .where(F.isnotnull("column_name"))
         .groupBy("column_name")
         .agg(
-            column_type.alias("column_type"),
-            F.count_if(text.isNull()).alias("n_files"),
-            F.count(text).alias("n_values"),
+            F.coalesce(F.max("value_type"), F.lit("double")).alias("column_type"),
+            F.count_if(F.isnull("value_type")).alias("n_files"),
+            F.zeroifnull(F.sum("count")).alias("n_values"),
         )
         .withColumn("n_missing", rows.agg(F.count("*")).scalar() - F.col("n_values"))
     )
@@ -68,10 +74,10 @@ def typed_table(parsed: DataFrame, columns: DataFrame) -> DataFrame:
     types = dict(columns.select("column_name", "column_type").take(MAX_COLUMNS + 1))
     if len(types) > MAX_COLUMNS:
         raise ValueError(f"The headers name more than {MAX_COLUMNS} different columns.")
-    typed = [
-        F.nullif(F.col("cells")[name], F.lit("")).cast(types[name]).alias(stored)
-        for name, stored in stored_names(types).items()
-    ]
+    typed = []
+    for name, stored in stored_names(types).items():
+        text = F.get("fields", F.array_position("names", name).cast("int") - 1)
+        typed.append(F.nullif(text, F.lit("")).cast(types[name]).alias(stored))
     return csv_lines.accepted(parsed).select("line_id", *typed)
 
 

@@ -10,7 +10,9 @@ from studytrace.streaming.job import StreamJob, table_path
 from studytrace.streaming.keyed_table import KeyedTable
 from studytrace.streaming.repeats import first_copies
 
-_MODEL_SUMS = "model_name string, day date, n_scored bigint, score double, n_right bigint, n_hits bigint"
+_MODEL_SUMS = (
+    "model_name string, day date, n_scored bigint, score double, n_right bigint, n_hits bigint"
+)
 
 
 def tag_rates(log: DataFrame, folder: str) -> StreamJob:

@@ -24,7 +24,8 @@ _BLOCK_BITS = 8
 def ingest(feed: DataFrame, folder: str) -> StreamJob:
     """Land each delivery once, with ``delay_sec`` from the answer to its receipt."""
     delay = seconds_between(F.col("ts"), F.col("received_at"))
-    return StreamJob.appending(first_copies(feed, ["delivery_id"]).withColumn("delay_sec", delay), folder)
+    deliveries = first_copies(feed, ["delivery_id"])
+    return StreamJob.appending(deliveries.withColumn("delay_sec", delay), folder)
 
 
 def rule_based_scores(feed: DataFrame, model: DataFrame, folder: str) -> StreamJob:
@@ -39,10 +40,12 @@ def rule_based_scores(feed: DataFrame, model: DataFrame, folder: str) -> StreamJ
 def paper_stats(feed: DataFrame, folder: str) -> StreamJob:
     """Keep attempts and answer rate per paper, counting only each attempt's current version."""
     table = KeyedTable(feed.sparkSession, table_path(folder), ["test_id"], _PAPER_TALLIES)
+
+    def read() -> DataFrame:
+        return rate_from_tallies(table.read().where(F.col("n_rows") > 0))
+
     writer = paper_tally_changes(feed).writeStream.foreachBatch(table.add)
-    return StreamJob(
-        feed.sparkSession, folder, writer, lambda: rate_from_tallies(table.read().where(F.col("n_rows") > 0))
-    )
+    return StreamJob(feed.sparkSession, folder, writer, read)
 
 
 def paper_tally_changes(feed: DataFrame) -> DataFrame:

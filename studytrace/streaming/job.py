@@ -41,12 +41,12 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start with a trigger such as ``processingTime="1 minute"``."""
-        conf = self.spark.conf
+        conf, progress = self.spark.conf, f"{self.folder}/progress"
         unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
         try:
             for key in unset:
                 conf.set(key, _STATE_SETTINGS[key])
-            return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
+            return self.writer.trigger(**trigger).start(checkpointLocation=progress)
         finally:
             for key in unset:
                 conf.unset(key)

@@ -46,23 +46,18 @@ class KeyedTable:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean, {_BATCH} bigint")
-        values = F.struct(*(name for name in fields.names if name not in self.keys), REMOVED)
-        return (
-            narrow(reader.parquet(*paths))
-            .groupBy(*self.keys)
-            .agg(F.max_by(values, _BATCH).alias("latest"))
-            .select(*self.keys, "latest.*")
-            .where(~F.col(REMOVED))
-            .select(fields.names)
-        )
+        rows = narrow(reader.parquet(*paths))
+        if len(paths) > 1:
+            values = F.struct(*(name for name in fields.names if name not in self.keys), REMOVED)
+            latest = rows.groupBy(*self.keys).agg(F.max_by(values, _BATCH).alias("latest"))
+            rows = latest.select(*self.keys, "latest.*")
+        return rows.where(~F.col(REMOVED)).select(fields.names)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows`` under their keys. Those with a true ``REMOVED`` column delete their key."""
-        if REMOVED not in rows.columns:
-            rows = rows.withColumn(REMOVED, F.lit(False))
+        """Store ``rows`` under their keys. A row that is marked ``REMOVED`` deletes its key."""
         self._write(rows, batch_id, "changes")
         if (batch_id + 1) % self.snapshot_interval == 0:
-            self._write(self.read(batch_id + 1).withColumn(REMOVED, F.lit(False)), batch_id, "snapshot")
+            self._write(self.read(batch_id + 1), batch_id, "snapshot")
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Add the values of ``increments``, any number per key, to a table of sums."""
@@ -78,7 +73,10 @@ class KeyedTable:
         self.upsert(changed.drop("is_new"), batch_id)
 
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        folder = Folder(self.spark, self.path) / f"batch-{batch_id:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        name = f"batch-{batch_id:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        folder = Folder(self.spark, self.path) / name
+        if REMOVED not in rows.columns:
+            rows = rows.withColumn(REMOVED, F.lit(False))
         rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint")).write.parquet(folder.path)
         if not folder.is_complete():
             folder.mark_complete()

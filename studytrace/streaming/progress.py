@@ -18,7 +18,9 @@ from studytrace.streaming.job import StreamJob, table_path
 from studytrace.streaming.keyed_table import KeyedTable
 
 
-def student_progress(log: DataFrame, folder: str, sizes: Sequence[int] = ROLLING_SIZES) -> StreamJob:
+def student_progress(
+    log: DataFrame, folder: str, sizes: Sequence[int] = ROLLING_SIZES
+) -> StreamJob:
     """Keep each student's rows, rates and last attempt."""
     attempts = without_withheld(log, "user_id").select("user_id", "correct", *TIME_ORDER)
     latest = attempts.select(_entry()).schema[0].dataType.simpleString()
@@ -28,7 +30,8 @@ def student_progress(log: DataFrame, folder: str, sizes: Sequence[int] = ROLLING
     def absorb(batch: DataFrame, batch_id: int) -> None:
         students = batch.select("user_id").distinct()
         stored = table.read(batch_id, lambda rows: rows.join(students, "user_id", "left_semi"))
-        table.upsert(_merge(_summarize(batch, max(sizes)).unionByName(stored), max(sizes)), batch_id)
+        arrived = _summarize(batch, max(sizes))
+        table.upsert(_merge(arrived.unionByName(stored), max(sizes)), batch_id)
 
     writer = attempts.writeStream.foreachBatch(absorb)
     return StreamJob(log.sparkSession, folder, writer, lambda: _rates(table.read(), sizes))
@@ -58,7 +61,8 @@ def _merge(summaries: DataFrame, length: int) -> DataFrame:
 def _rates(summaries: DataFrame, sizes: Sequence[int]) -> DataFrame:
     def rolling_rate(size: int) -> Column:
         known = F.array_compact(F.slice("latest.correct", 1, size))
-        return F.when(F.size(known) == size, F.size(F.filter(known, lambda answer: answer == 1)) / size)
+        n_right = F.size(F.filter(known, lambda answer: answer == 1))
+        return F.when(F.size(known) == size, n_right / size)
 
     return summaries.select(
         "user_id",

@@ -17,7 +17,9 @@ from studytrace.streaming.job import StreamJob, table_path
 from studytrace.streaming.keyed_table import REMOVED, KeyedTable
 
 GAP_SECONDS = 1800
-_SESSIONS = "user_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, n_rows bigint, n_correct bigint"
+_SESSIONS = (
+    "user_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, n_rows bigint, n_correct bigint"
+)
 
 
 def study_sessions(log: DataFrame, folder: str, gap: int = GAP_SECONDS) -> StreamJob:
@@ -29,7 +31,8 @@ def study_sessions(log: DataFrame, folder: str, gap: int = GAP_SECONDS) -> Strea
         table.upsert(_changed_sessions(stored, _spans(batch, gap), gap), batch_id)
 
     def read() -> DataFrame:
-        return table.read().withColumn("answer_rate", F.col("n_correct") / F.col("n_rows")).drop("n_correct")
+        rate = F.col("n_correct") / F.col("n_rows")
+        return table.read().withColumn("answer_rate", rate).drop("n_correct")
 
     attempts = without_withheld(log, "user_id", "ts").select("user_id", "ts", "correct")
     return StreamJob(log.sparkSession, folder, attempts.writeStream.foreachBatch(absorb), read)
@@ -48,9 +51,11 @@ def _spans(batch: DataFrame, gap: int) -> DataFrame:
 def _within_reach(sessions: DataFrame, batch: DataFrame, gap: int) -> DataFrame:
     """The sessions of the batch's students that end late enough for the batch to continue them."""
     since = F.min("ts") - F.make_dt_interval(secs=F.lit(gap))
+    reach = batch.groupBy(F.col("user_id").alias("student")).agg(since.alias("since"))
+    is_reached = (F.col("user_id") == F.col("student")) & (F.col("last_ts") >= F.col("since"))
+    # As a literal, the overall bound lets the scan skip the files of older sessions.
     earliest = F.lit(batch.agg(since.cast("string")).first()[0]).cast("timestamp_ntz")
-    students = batch.select("user_id").distinct()
-    return sessions.where(F.col("last_ts") >= earliest).join(students, "user_id", "left_semi")
+    return sessions.where(F.col("last_ts") >= earliest).join(reach, is_reached, "left_semi")
 
 
 def _changed_sessions(stored: DataFrame, arrived: DataFrame, gap: int) -> DataFrame:
@@ -58,11 +63,12 @@ def _changed_sessions(stored: DataFrame, arrived: DataFrame, gap: int) -> DataFr
     is_new, opens = F.col("is_new"), F.col("opens")
     in_time = Window.partitionBy("user_id").orderBy("first_ts", "is_new")
     busy_until = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    after_break = seconds_between(busy_until, F.col("first_ts")) > gap
     session = Window.partitionBy("user_id", "session")
     return (
         stored.withColumn("is_new", F.lit(False))
         .unionByName(arrived.withColumn("is_new", F.lit(True)))
-        .withColumn("opens", F.coalesce(seconds_between(busy_until, F.col("first_ts")) > gap, F.lit(True)))
+        .withColumn("opens", F.coalesce(after_break, F.lit(True)))
         .withColumn("session", F.count_if(opens).over(in_time))
         .withColumns(
             {

@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's and with plain Python."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,12 @@ from pyspark.sql import DataFrame
 
 from studytrace.sources.tables import TABLES
 
+BOTH_LOGS = """
+    SELECT 'train' AS split, * FROM train_attempts
+    UNION ALL
+    SELECT 'holdout', * FROM holdout_attempts
+"""
+
 
 def sql_result(sql: str, data_dir: str | Path) -> pa.Table:
     """Run ``sql`` in DuckDB, with the tables of ``data_dir`` as views."""
@@ -25,7 +33,9 @@ def sql_result(sql: str, data_dir: str | Path) -> pa.Table:
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that floating-point noise doesn't change."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    floats_last = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table[i].type))
+    floats_last = sorted(
+        range(table.num_columns), key=lambda i: pa.types.is_floating(table[i].type)
+    )
     listed = zip(*(column.to_pylist() for column in table.columns), strict=True)
     return sorted(listed, key=lambda row: [_sort_key(row[i]) for i in floats_last])
 
@@ -50,6 +60,12 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
         assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def pairwise_auroc(labels, scores) -> float | None:
     """The AUROC by its definition."""
     labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)

@@ -9,7 +9,7 @@ from pathlib import Path
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from studytrace import catalog
 from studytrace.operators.pieces import MIN_PIECE_ROWS_SETTING
@@ -35,7 +35,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def strained_spark(spark: SparkSession) -> SparkSession:
-    """A session that treats small tables as a cluster treats huge ones, in a zone with summer time."""
+    """A session that treats small tables like huge ones, in a zone with daylight saving."""
     session = spark.newSession()
     session.conf.set(MIN_PIECE_ROWS_SETTING, "1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -61,6 +61,7 @@ class Outcome:
     job: str
     data_dir: str
     output_dir: str
+    result: DataFrame
     table: pa.Table
     run: Run | None
 
@@ -81,7 +82,9 @@ class Outcome:
 
     def written_csv(self, name: str) -> pd.DataFrame:
         parts = sorted(Path(self.run.path(name)).glob("*.csv"))
-        return pd.concat((pd.read_csv(part, float_precision="round_trip") for part in parts), ignore_index=True)
+        return pd.concat(
+            (pd.read_csv(part, float_precision="round_trip") for part in parts), ignore_index=True
+        )
 
 
 @pytest.fixture(scope="session")
@@ -100,9 +103,14 @@ def outcomes(
         job, output_dir = catalog.jobs()[name], str(outputs / case)
         options = {"output_dir": output_dir} if "output_dir" in signature(job).parameters else {}
         result = job(strained_spark if data == "awkward" else spark, data_dirs[data], **options)
-        return Outcome(name, data_dirs[data], output_dir, result.toArrow(), latest_run(spark, output_dir))
-
-    cases = [item.callspec.params["outcome"] for item in request.session.items if "outcome" in item.fixturenames]
+        table, published = result.toArrow(), latest_run(spark, output_dir)
+        return Outcome(name, data_dirs[data], output_dir, result, table, published)
+
+    cases = [
+        item.callspec.params["outcome"]
+        for item in request.session.items
+        if "outcome" in item.fixturenames
+    ]
     with ThreadPoolExecutor(os.cpu_count()) as pool:
         return {case: pool.submit(run, case) for case in dict.fromkeys(cases)}
 

@@ -79,7 +79,9 @@ def write_tables(data_dir: Path, contents: Mapping[Table, Iterable[Sequence]]) -
 
 def lines_of(files: Mapping[str, Sequence[str | None]]) -> list[tuple]:
     numbered = [
-        (name, number, text) for name, lines in files.items() for number, text in enumerate(lines, 1)
+        (name, number, text)
+        for name, lines in files.items()
+        for number, text in enumerate(lines, 1)
     ]
     return [(line_id, *line) for line_id, line in enumerate(numbered, 1)]
 
@@ -116,10 +118,16 @@ def _log(rng: random.Random, size: int) -> list[tuple]:
         second = _rarely(rng, clocks[user], None, clocks[user] - 5000, -2e9, 2e9)
         if user == GUEST:
             second = rng.choice([second, second, 16_200, None])
-        paper, question = rng.choice([(1, 1), *((rng.randint(1, 9), rng.randint(1, 5)) for _ in range(2))])
+        paper, question = rng.choice(
+            [(1, 1), *((rng.randint(1, 9), rng.randint(1, 5)) for _ in range(2))]
+        )
         group = f"A0{paper % 3}0"
-        item = _rarely(rng, f"{group}00{paper}00{question}", None, "", "a010001001", "A010001001\n", "😀" * 9)
-        test = _rarely(rng, f"{group}00000{paper}", None, "", "A0", "A010000001 ", "Ａ010000001", "all")
+        item = _rarely(
+            rng, f"{group}00{paper}00{question}", None, "", "a010001001", "A010001001\n", "😀" * 9
+        )
+        test = _rarely(
+            rng, f"{group}00000{paper}", None, "", "A0", "A010000001 ", "Ａ010000001", "all"
+        )
         correct = int(rng.random() < 0.3 + question / 10)
         if user not in (GUEST, 500) or rng.random() < 0.1:
             correct = _rarely(rng, correct, None, -1, -1, 2, -(2**31))
@@ -132,13 +140,21 @@ def _log(rng: random.Random, size: int) -> list[tuple]:
 def _chain(first_id: int) -> list[tuple]:
     """Students who are linked only by one question each with the next."""
     links = [(900 + step, f"A9000010{step + end:02d}") for step in range(6) for end in (0, 1)]
-    return [attempt(first_id + n, user, item, "A900000001", n % 2) for n, (user, item) in enumerate(links)]
+    return [
+        attempt(first_id + n, user, item, "A900000001", n % 2)
+        for n, (user, item) in enumerate(links)
+    ]
 
 
 def _feed(rng: random.Random) -> list[tuple]:
     """One attempt is corrected again and again, and one delivery is sent over and over."""
     deliveries = [
-        (delivery_id, rng.choice([5, rng.randrange(1800), rng.randrange(10**10, 10**10 + 60)]), *row[1:], START)
+        (
+            delivery_id,
+            rng.choice([5, rng.randrange(1800), rng.randrange(10**10, 10**10 + 60)]),
+            *row[1:],
+            START,
+        )
         for delivery_id, row in enumerate(_log(rng, 300), start=-20)
     ]
     feed = deliveries + rng.sample(deliveries, 20) + deliveries[7:8] * 150
@@ -150,7 +166,9 @@ def _scores(rng: random.Random, holdout: list[tuple]) -> list[tuple]:
     rows = [(10**12, "tied", 0.5), (10**12, "unmatched", 0.5), (0, "unusable", NAN)]
     for attempt_id, _, _, _, correct, _, _ in holdout:
         score = rng.random() * 0.7 + 0.3 * (correct == 1)
-        rows.append((attempt_id, "plain", _rarely(rng, score, None, NAN, -1.0, 100 * score, 0.0, 1.0)))
+        rows.append(
+            (attempt_id, "plain", _rarely(rng, score, None, NAN, -1.0, 100 * score, 0.0, 1.0))
+        )
         rows.append((attempt_id, "tied", round(score, 1)))
         rows.append((attempt_id, "Tied", round(score, 1) / 2))
         rows.append((attempt_id, "crowded", 0.5 + score * 1e-9))
@@ -167,7 +185,9 @@ def _features(rng: random.Random) -> list[tuple]:
             _rarely(rng, user, None),
             "A010000001",
             _rarely(rng, rng.randint(0, 1), None, -1, 3),
-            _rarely(rng, round(rng.expovariate(0.03), 1), None, NAN, INFINITY, -INFINITY, -1.0, 5.0),
+            _rarely(
+                rng, round(rng.expovariate(0.03), 1), None, NAN, INFINITY, -INFINITY, -1.0, 5.0
+            ),
             _rarely(rng, rng.randint(0, 7), None, 2**31 - 1, -(2**31)),
             _rarely(rng, user / 64, None, NAN, INFINITY),
             _rarely(rng, rng.randint(0, 6), None),
@@ -184,15 +204,49 @@ def _log_lines(train: list[tuple]) -> list[tuple]:
         return f"{user},{item},A010000001,{answer},{time},{tag}"
 
     regular = [line(str(row[1] or ""), time=str(row[5] or "")[:19]) for row in train[:600]]
-    numbers = ["", " ", " 12 ", "\t12", "+1", "-0", "1.0", "1e3", "１", "0" * 30 + "5", str(2**63), str(-(2**63))]
-    times = ["", " 2024-01-01 00:00:00 ", "2024-02-30 10:00:00", "2024-01-01 24:00:00", "2024-01-01 23:59:60"]
-    times += ["2024-1-1 0:0:0", "2024-01-01", "2024-01-01T00:00:00", "0000-01-01 00:00:00", "9999-12-31 23:59:59"]
-    items = ['""', '"a,b"', '"say ""hi"""', '""""', '"open', '"open""', '5" disk', " padded ", '"' + 'é,""' * 5000 + '"']
+    numbers = [
+        "",
+        " ",
+        " 12 ",
+        "\t12",
+        "+1",
+        "-0",
+        "1.0",
+        "1e3",
+        "１",
+        "0" * 30 + "5",
+        str(2**63),
+        str(-(2**63)),
+    ]
+    times = [
+        "",
+        " 2024-01-01 00:00:00 ",
+        "2024-02-30 10:00:00",
+        "2024-01-01 24:00:00",
+        "2024-01-01 23:59:60",
+        "2024-1-1 0:0:0",
+        "2024-01-01",
+        "2024-01-01T00:00:00",
+        "0000-01-01 00:00:00",
+        "9999-12-31 23:59:59",
+    ]
+    items = [
+        '""',
+        '"a,b"',
+        '"say ""hi"""',
+        '""""',
+        '"open',
+        '"open""',
+        '5" disk',
+        " padded ",
+        '"' + 'é,""' * 5000 + '"',
+    ]
     files = {
         "large.csv": [LOG_HEADER, *regular],
         "dirty.csv": [
             LOG_HEADER,
-            *(None, "", " ", LOG_HEADER, line() + ",", line()[:20], ",,,,,", line(tag=str(2**31), time="x")),
+            *(None, "", " ", ",,,,,", LOG_HEADER),
+            *(line() + ",", line()[:20], line(tag=str(2**31), time="x")),
             *(line(user=number) for number in numbers),
             *(line(time=time) for time in times),
             *(line(item=item) for item in items),
@@ -213,7 +267,10 @@ def _feature_lines() -> list[tuple]:
     files = {
         "first.csv": [
             "userID,time,retry,spare,room,big",
-            *("1,2.5,0,,101,1", "2,-.5e3,1,,102,9223372036854775808", "3,,,,,", "", None, "4,5", '5,"6,1,,,'),
+            "1,2.5,0,,101,1",
+            "2,-.5e3,1,,102,9223372036854775808",
+            "3,,,,,",
+            *("", None, "4,5", '5,"6,1,,,'),
         ],
         "second.csv": ['retry,"userID",room,,Room,a.b`c,line_id,room', '2.0,"4", 103,0,x,+1,7,9'],
         "header_only.csv": ["unused,time"],

@@ -6,7 +6,7 @@ from studytrace.plans.evaluation import postprocess_predictions
 from studytrace.plans.model_inputs import preprocess_log
 from studytrace.sources import tables
 from studytrace.sources.outputs import latest_run
-from tests.comparing import pairwise_auroc, rows
+from tests.comparing import BOTH_LOGS, pairwise_auroc, rows
 from tests.made_up import NAN, attempt, write_tables
 
 
@@ -23,8 +23,13 @@ def test_preprocessing_repairs_encodes_and_sets_aside(spark, tmp_path):
         attempt(8, correct=2),
         attempt(9, second=None),
     ]
-    holdout = [attempt(1, item_id="A030003001", second=60), attempt(2, None, None, None, -1, None, None)]
-    data_dir = write_tables(tmp_path, {tables.TRAIN_ATTEMPTS: train, tables.HOLDOUT_ATTEMPTS: holdout})
+    holdout = [
+        attempt(1, item_id="A030003001", second=60),
+        attempt(2, None, None, None, -1, None, None),
+    ]
+    data_dir = write_tables(
+        tmp_path, {tables.TRAIN_ATTEMPTS: train, tables.HOLDOUT_ATTEMPTS: holdout}
+    )
     prepared = preprocess_log(spark, data_dir, f"{tmp_path}/output")
 
     columns = "split attempt_id test_id tag item_code test_code tag_code position elapsed".split()
@@ -47,15 +52,21 @@ def test_preprocessing_repairs_encodes_and_sets_aside(spark, tmp_path):
 
 @pytest.mark.job("preprocess_log", on="small awkward empty")
 def test_preprocessing_accounts_for_every_row(outcome):
-    logs = outcome.sql("SELECT 'train' AS split, * FROM train_attempts UNION ALL SELECT 'holdout', * FROM holdout_attempts")
+    logs = outcome.sql(BOTH_LOGS)
     prepared, set_aside = outcome.frame, outcome.written("set_aside")
-    keys = [list(zip(table.split, table.attempt_id, strict=True)) for table in (prepared, set_aside, logs)]
+    keys = [
+        list(zip(table.split, table.attempt_id, strict=True))
+        for table in (prepared, set_aside, logs)
+    ]
     assert sorted(keys[0] + keys[1]) == sorted(keys[2])
     assert (prepared.correct == -1).sum() == (logs.correct == -1).sum()
 
-    items = prepared.query("item_code > 0")[["item_id", "item_code", "test_code", "tag_code"]].drop_duplicates()
+    coded = prepared.query("item_code > 0")
+    items = coded.drop_duplicates(["item_id", "item_code", "test_code", "tag_code"])
     assert items.sort_values("item_id").item_code.tolist() == list(range(1, len(items) + 1))
-    in_time = prepared.dropna(subset="user_id").sort_values(["ts", "split", "attempt_id"], ascending=[True, False, True])
+    in_time = prepared.dropna(subset="user_id").sort_values(
+        ["ts", "split", "attempt_id"], ascending=[True, False, True]
+    )
     assert in_time.position.tolist() == in_time.groupby("user_id").cumcount().tolist()
 
 
@@ -66,20 +77,31 @@ def test_postprocessing_repairs_pools_and_falls_back(spark, tmp_path):
         *[(20, "a", None), (20, "b", -1.0), (20, "constant", 0.1)],
         *[(40, "a", 0.0), (40, "b", 1.0)],
     ]
-    final = rows(postprocess_predictions(spark, write_tables(tmp_path, {tables.MODEL_SCORES: scores})))
+    final = rows(
+        postprocess_predictions(spark, write_tables(tmp_path, {tables.MODEL_SCORES: scores}))
+    )
     assert [row[2] for row in final] == pytest.approx([0.2, (0.2 + 2 / 3 + 0.5) / 3, 2 / 3, 0.5])
-    assert [row[:2] + row[3:] for row in final[:3]] == [(0, 10, 0, 1, False), (1, 20, 0, 0, True), (2, 30, 1, 2, False)]
+    assert [row[:2] + row[3:] for row in final[:3]] == [
+        (0, 10, 0, 1, False),
+        (1, 20, 0, 0, True),
+        (2, 30, 1, 2, False),
+    ]
 
 
 @pytest.mark.job("postprocess_predictions", on="medium awkward empty")
 def test_every_scored_attempt_is_handed_in_once(outcome):
     submission = outcome.written_csv("submission")
-    assert submission.attempt_id.tolist() == sorted(set(outcome.sql("FROM model_scores").attempt_id))
+    assert submission.attempt_id.tolist() == sorted(
+        set(outcome.sql("FROM model_scores").attempt_id)
+    )
     assert submission.id.tolist() == list(range(len(submission)))
     assert submission.score.between(0, 1).all()
 
 
 @pytest.mark.job("postprocess_predictions", on="medium")
 def test_the_final_predictions_beat_the_typical_model(outcome):
-    known = outcome.frame.merge(outcome.sql("SELECT attempt_id, correct FROM holdout_attempts WHERE correct IN (0, 1)"))
-    assert pairwise_auroc(known.correct, known.score) > outcome.expected("model_leaderboard").auroc.median()
+    known = outcome.frame.merge(
+        outcome.sql("SELECT attempt_id, correct FROM holdout_attempts WHERE correct IN (0, 1)")
+    )
+    typical = outcome.expected("model_leaderboard").auroc.median()
+    assert pairwise_auroc(known.correct, known.score) > typical

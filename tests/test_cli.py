@@ -20,6 +20,14 @@ def test_options_reach_the_job_and_its_result_is_written(spark, data_dirs, tmp_p
 
 
 def test_a_writing_job_gets_the_output_folder(spark, data_dirs, tmp_path):
-    cli.main(["build_sequences", data_dirs["small"], "--max-length=3", "--show=0", f"--output-dir={tmp_path}"])
+    cli.main(
+        [
+            "build_sequences",
+            data_dirs["small"],
+            "--max-length=3",
+            "--show=0",
+            f"--output-dir={tmp_path}",
+        ]
+    )
     sequences = latest_run(spark, str(tmp_path)).read_table("sequences").toPandas()
     assert sequences.answers.map(len).tolist() == sequences.n_rows.clip(upper=3).tolist()

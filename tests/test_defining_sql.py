@@ -11,3 +11,31 @@ DEFINING_SQL = catalog.defining_sql()
 @pytest.mark.job(*DEFINING_SQL, on="small awkward empty")
 def test_job_returns_what_its_sql_states(outcome):
     assert_same_table(outcome.table, sql_result(DEFINING_SQL[outcome.job], outcome.data_dir))
+
+
+def feature_rates(feature_rows: str) -> str:
+    """The SQL of the feature report, applied to another feature table."""
+    report = DEFINING_SQL["feature_exploration_report"]
+    return f"WITH feature_rows AS ({feature_rows}) SELECT * FROM ({report})"
+
+
+@pytest.mark.job("derived_feature_rates", on="small empty")
+def test_rates_of_derived_features(outcome):
+    derived = f"SELECT attempt_id AS row_id, * FROM ({DEFINING_SQL['build_feature_table']})"
+    assert_same_table(outcome.table, sql_result(feature_rates(derived), outcome.data_dir))
+
+
+@pytest.mark.job("loaded_feature_rates", on="small awkward empty")
+def test_rates_of_loaded_features(outcome):
+    def number(header_name: str) -> str:
+        return f"try_cast(fields[list_position(header, '{header_name}')] AS DOUBLE)"
+
+    parsing, _, _ = DEFINING_SQL["load_feature_table"].rpartition("\nSELECT")
+    loaded = f"""
+        {parsing}
+        SELECT 0 AS row_id, {number("answerCode")} AS correct, {number("user_lvl")} AS user_lvl,
+            {number("test_lvl_cat")}::INT AS test_lvl_cat, {number("wday")}::INT AS wday,
+            {number("month")}::INT AS month_no, {number("retry")}::INT AS retry
+        FROM accepted
+    """
+    assert_same_table(outcome.table, sql_result(feature_rates(loaded), outcome.data_dir))

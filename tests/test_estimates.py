@@ -48,7 +48,9 @@ def test_monthly_profile(outcome):
         WHERE period IS NOT NULL
         GROUP BY period
     """)
-    assert_counts_close(outcome.frame, exact, ["n_users", "n_items", "n_tests", "n_tags", "n_pairs"])
+    assert_counts_close(
+        outcome.frame, exact, ["n_users", "n_items", "n_tests", "n_tags", "n_pairs"]
+    )
 
 
 @pytest.mark.job("approx_tag_reach", on=EVERYWHERE)
@@ -74,7 +76,9 @@ def test_tag_reach_beyond_the_sketch_size_ignores_repeats(spark):
 
     train, holdout = log(0, 200_000), log(150_000, 250_000)
     [(_, _, *estimates)] = rows(sketches.tag_reach(train, holdout))
-    [(_, _, *repeated)] = rows(sketches.tag_reach(train.union(train).coalesce(3), holdout.coalesce(1)))
+    [(_, _, *repeated)] = rows(
+        sketches.tag_reach(train.union(train).coalesce(3), holdout.coalesce(1))
+    )
     assert estimates == repeated == pytest.approx([200_000, 100_000, 250_000], rel=0.03)
 
 
@@ -83,7 +87,9 @@ def test_feature_cut_points(outcome):
     assert len(outcome.frame) == 7
     for cut in outcome.frame.itertuples():
         above = "AND x > 5" if cut.feature == "time_sec" else ""
-        values = outcome.sql(f"SELECT {cut.feature} AS x FROM feature_rows WHERE isfinite(x) {above}").x
+        values = outcome.sql(
+            f"SELECT {cut.feature} AS x FROM feature_rows WHERE isfinite(x) {above}"
+        ).x
         assert cut.n_values == len(values)
         if len(values):
             assert_near_rank(cut.cut_point, values, cut.percent / 100, 0.001)
@@ -119,10 +125,13 @@ def test_estimated_auroc(outcome):
 def test_estimated_auroc_beyond_the_sketch_size(spark):
     label = (F.col("id") % 50 == 0).cast("int")
     scored = spark.range(300_000).select(
-        F.lit("m").alias("model"), label.alias("label"), (F.rand(1) ** 9 + label / 100).alias("score")
+        F.lit("m").alias("model"),
+        label.alias("label"),
+        (F.rand(1) ** 9 + label / 100).alias("score"),
     )
     exact = evaluate(scored, ["model"]).first()["auroc"]
-    assert sketches.estimated_auroc(scored, ["model"]).first()["auroc"] == pytest.approx(exact, abs=0.0012)
+    estimate = sketches.estimated_auroc(scored, ["model"]).first()["auroc"]
+    assert estimate == pytest.approx(exact, abs=0.0012)
 
 
 def assert_band_matches_resampling(band: pd.DataFrame, x: np.ndarray, y: np.ndarray) -> None:
@@ -147,7 +156,9 @@ def test_entity_bands(outcome):
     for entity in ("user", "tag"):
         points = outcome.expected(f"{entity}_stats")
         band = outcome.frame.query("entity == @entity")
-        assert_band_matches_resampling(band, points.n_attempts.to_numpy(), points.answer_rate.to_numpy())
+        assert_band_matches_resampling(
+            band, points.n_attempts.to_numpy(), points.answer_rate.to_numpy()
+        )
 
 
 @pytest.mark.job("grouped_trend_bands", on="medium awkward")
@@ -168,7 +179,9 @@ def test_no_points_give_no_band(outcome):
 
 def test_band_ignores_partitioning_and_needs_a_line(spark):
     spread = [("spread", float(n % 17), n * 7 % 10 / 10) for n in range(60)]
-    points = frame(spark, "line string, x double, y double", [*spread, ("flat", 0.1, 0.0), ("flat", 0.1, 1.0)])
+    points = frame(
+        spark, "line string, x double, y double", [*spread, ("flat", 0.1, 0.0), ("flat", 0.1, 1.0)]
+    )
     band = confidence_bands(points.coalesce(1), "x", "y", ["line"]).toArrow()
     assert set(band["line"].to_pylist()) == {"spread"}
     assert_same_table(confidence_bands(points.repartition(5), "x", "y", ["line"]), band)
@@ -180,13 +193,18 @@ def test_ability_fit_has_converged(outcome):
         SELECT user_id::VARCHAR AS user, item_id AS item, correct FROM train_attempts
         WHERE correct IN (0, 1) AND user_id IS NOT NULL AND item_id IS NOT NULL
     """)
-    users, items = (outcome.frame.query(f"node_type == '{kind}'").set_index("node_id") for kind in ("user", "item"))
-    log["residual"] = log.correct - 1 / (1 + np.exp(log.item.map(items.estimate) - log.user.map(users.estimate)))
+    users, items = (
+        outcome.frame.query(f"node_type == '{kind}'").set_index("node_id")
+        for kind in ("user", "item")
+    )
+    margin = log.user.map(users.estimate) - log.item.map(items.estimate)
+    log["residual"] = log.correct - 1 / (1 + np.exp(-margin))
     for nodes, key, sign in ((users, "user", 1), (items, "item", -1)):
         groups = log.groupby(key)
         assert nodes.n_rows.to_dict() == groups.size().to_dict()
         assert nodes.n_correct.to_dict() == groups.correct.sum().to_dict()
-        assert ((sign * groups.residual.sum() - nodes.estimate).abs() / (1 + nodes.n_rows) <= 0.001).all()
+        gradient = sign * groups.residual.sum() - nodes.estimate
+        assert (gradient.abs() / (1 + nodes.n_rows) <= 0.001).all()
 
 
 @pytest.mark.job("learned_blend_weights", on=EVERYWHERE)
@@ -195,7 +213,8 @@ def test_blend_weights_minimise_the_penalised_loss(outcome):
     assert fitted.n_scored.to_dict() == scored.model_name.value_counts().to_dict()
     if scored.empty:
         return
-    inputs = (scored.pivot(index=["attempt_id", "correct"], columns="model_name", values="score") - 0.5).fillna(0)
+    wide = scored.pivot(index=["attempt_id", "correct"], columns="model_name", values="score")
+    inputs = (wide - 0.5).fillna(0)
     x, y = np.c_[np.ones(len(inputs)), inputs], inputs.index.get_level_values("correct").to_numpy()
 
     def objective(weights: np.ndarray) -> float:

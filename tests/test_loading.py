@@ -17,7 +17,9 @@ from studytrace.sources.tables import FEATURE_ROWS
 from tests.comparing import rows
 from tests.made_up import LOG_HEADER, frame
 
-RECORDS = st.lists(st.lists(st.text('ab ,"\\é😀', max_size=5), min_size=1, max_size=4), min_size=20, max_size=40)
+RECORDS = st.lists(
+    st.lists(st.text('ab ,"\\é😀', max_size=5), min_size=1, max_size=4), min_size=20, max_size=40
+)
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
@@ -35,7 +37,10 @@ def test_lines_keep_their_numbers_across_the_blocks_of_a_file(strained_spark, tm
         (tmp_path / name).write_text("﻿" + "".join(f"{name} {n + 1}\r\n" for n in range(size)))
     session = strained_spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    found = [(line_id, number, text) for line_id, _, number, text in rows(csv_lines.read_lines(session, str(tmp_path)))]
+    found = [
+        (line_id, number, text)
+        for line_id, _, number, text in rows(csv_lines.read_lines(session, str(tmp_path)))
+    ]
     expected = [(n + 1, f"{name} {n + 1}") for name, size in files.items() for n in range(size)]
     assert found == [(line_id, *line) for line_id, line in enumerate(expected, 1)]
 
@@ -52,7 +57,9 @@ def test_files_whose_columns_differ_in_order_load_alike(spark, tmp_path):
 @pytest.mark.job("load_answer_log", on="small awkward")
 def test_the_log_is_stored_in_order_and_the_rest_quarantined(outcome):
     parts = sorted(Path(outcome.run.path("log")).glob("*.parquet"))
-    assert pd.concat(map(pd.read_parquet, parts)).row_index.tolist() == list(range(len(outcome.frame)))
+    assert pd.concat(
+        map(pd.read_parquet, parts)
+    ).row_index.tolist() == list(range(len(outcome.frame)))
 
     lines = outcome.sql("FROM log_lines WHERE line_no <> 1 AND line_text <> ''")
     refused = lines[~lines.line_id.isin(outcome.frame.attempt_id)]
@@ -84,7 +91,12 @@ def test_feature_files_become_one_typed_table(outcome):
         (3, None, None, None, None),
         (4, None, 2.0, " 103", None),
     ]
-    assert sorted(outcome.written("quarantine").reason) == ["field_count", "no_header", "no_header", "unclosed_quote"]
+    assert sorted(outcome.written("quarantine").reason) == [
+        "field_count",
+        "no_header",
+        "no_header",
+        "unclosed_quote",
+    ]
 
     features = feature_csv.as_feature_rows(table)
     assert ", ".join(map(" ".join, features.dtypes)) == FEATURE_ROWS.schema

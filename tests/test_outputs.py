@@ -9,7 +9,7 @@ from studytrace import catalog
 from studytrace.plans import loading
 from studytrace.sources import scratch, tables
 from studytrace.sources.outputs import latest_run, publish
-from tests.comparing import assert_same_table, rows, sql_result
+from tests.comparing import BOTH_LOGS, assert_same_table, rows, sql_result
 from tests.made_up import awkward_tables, frame, write_tables
 
 
@@ -53,7 +53,9 @@ def test_the_feed_may_come_in_overlapping_pieces_newest_first(spark, tmp_path, d
     for name, piece in {"newer": feed[250:], "older": feed[:300]}.items():
         data_dir = write_tables(tmp_path / name, {**contents, tables.ATTEMPT_FEED: piece})
         result = job(spark, data_dir, str(tmp_path / "output"))
-    assert_same_table(result, sql_result(catalog.defining_sql()[job.__name__], data_dirs["awkward"]))
+    assert_same_table(
+        result, sql_result(catalog.defining_sql()[job.__name__], data_dirs["awkward"])
+    )
 
 
 @pytest.mark.job("log_exploration_report", on="small awkward")
@@ -62,7 +64,9 @@ def test_log_report_holds_the_table_behind_every_chart(outcome):
     stated = written & set(catalog.defining_sql())
     assert len(stated) >= 16
     for name in stated:
-        assert_same_table(outcome.run.read_table(name), sql_result(catalog.defining_sql()[name], outcome.data_dir))
+        assert_same_table(
+            outcome.run.read_table(name), sql_result(catalog.defining_sql()[name], outcome.data_dir)
+        )
 
     lines = outcome.written("trend_lines").set_index("trend")
     for trend in ("user", "tag", "attempt_count", "attempt_bin"):
@@ -71,43 +75,57 @@ def test_log_report_holds_the_table_behind_every_chart(outcome):
     [figures] = outcome.frame.itertuples()
     sizes = outcome.written("entity_stats").entity.value_counts()
     assert sizes[["user", "item", "paper", "tag"]].tolist() == list(figures[2:6])
-    text = [line for [line] in outcome.run.spark.read.text(outcome.run.path("headline_text")).collect()]
+    text = [
+        line for [line] in outcome.run.spark.read.text(outcome.run.path("headline_text")).collect()
+    ]
     assert f"Percent correct: {figures.percent_correct:.2f}" in text
     assert f"Correlation of tags' exposure and answer rate: {figures.tag_corr:.3f}" in text
 
 
 @pytest.mark.job("feature_exploration_report", on="small awkward")
 def test_feature_report_holds_columns_edges_and_counts(outcome):
-    assert outcome.written("columns").column_name.tolist() == list(outcome.sql("FROM feature_rows LIMIT 0"))
+    assert outcome.written("columns").column_name.tolist() == list(
+        outcome.sql("FROM feature_rows LIMIT 0")
+    )
     quartiles = outcome.expected("time_quartiles")
-    assert sorted(outcome.written("time_quartile_edges").edge) == pytest.approx(sorted({*quartiles.lo, *quartiles.hi}))
-    counted = outcome.sql("SELECT retry, count(*) FROM feature_rows WHERE retry IS NOT NULL GROUP BY 1 ORDER BY 2 DESC")
+    assert sorted(
+        outcome.written("time_quartile_edges").edge
+    ) == pytest.approx(sorted({*quartiles.lo, *quartiles.hi}))
+    counted = outcome.sql(
+        "SELECT retry, count(*) FROM feature_rows WHERE retry NOTNULL GROUP BY 1 ORDER BY 2 DESC"
+    )
     assert outcome.written("retry_counts").to_numpy().tolist() == counted.to_numpy().tolist()
-    assert sorted(outcome.written("time_class_hist").n_rows) == sorted(outcome.expected("time_class_hist").n_rows)
+    assert sorted(outcome.written("time_class_hist").n_rows) == sorted(
+        outcome.expected("time_class_hist").n_rows
+    )
 
 
 @pytest.mark.job("build_feature_table", on="awkward")
 def test_feature_csv_holds_the_returned_rows(outcome):
     written, returned = (
-        table.sort_values("attempt_id", ignore_index=True) for table in (outcome.written_csv("features"), outcome.frame)
+        table.sort_values("attempt_id", ignore_index=True)
+        for table in (outcome.written_csv("features"), outcome.frame)
     )
     pd.testing.assert_frame_equal(written, returned, check_dtype=False, check_exact=True)
 
 
 @pytest.mark.job("build_memory_features", on="awkward")
 def test_memory_features_are_split_by_use(outcome):
-    logs = "SELECT 'train' AS split, * FROM train_attempts UNION ALL SELECT 'holdout', * FROM holdout_attempts"
     for name, answers in {"training": "0, 1", "to_score": "-1"}.items():
         wanted = f"user_id IS NOT NULL AND correct IN ({answers})"
-        expected = sql_result(f"SELECT split, attempt_id FROM ({logs}) WHERE {wanted}", outcome.data_dir)
-        assert_same_table(outcome.run.read_table(name).select("split", "attempt_id"), expected)
+        expected = sql_result(
+            f"SELECT split, attempt_id FROM ({BOTH_LOGS}) WHERE {wanted}", outcome.data_dir
+        )
+        assert_same_table(
+            outcome.run.read_table(f"features/use={name}").select("split", "attempt_id"), expected
+        )
 
 
 @pytest.mark.job("mask_last_attempt", on="awkward")
 def test_the_masked_log_gives_no_hidden_answer_away(outcome):
     assert_same_table(outcome.run.read_table("log"), outcome.table.drop_columns("hidden_answer"))
     hidden = outcome.table.select(["attempt_id", "user_id", "hidden_answer"]).drop_null()
-    assert_same_table(outcome.run.read_table("hidden_answers"), hidden)
+    assert rows(outcome.run.read_table("hidden_answers").drop("ts")) == rows(hidden)
 
 
 @pytest.mark.job("rule_based_predictions", on="awkward")

@@ -34,14 +34,18 @@ def test_describe_matches_pandas(spark, values):
 @example(values=[n / 100 for n in range(101)], bins=20)
 @example(values=[3.0, 3.0], bins=2)
 def test_histogram_matches_numpy(spark, values, bins):
-    found = histogram(numbers(spark, [*values, None, INFINITY]), "x", bins).toPandas().sort_values("bin")
+    found = histogram(
+        numbers(spark, [*values, None, INFINITY]), "x", bins
+    ).toPandas().sort_values("bin")
     counts, edges = np.histogram(values, bins)
     assert found.n.tolist() == counts.tolist()
     assert [*found.lo, found.hi.iloc[-1]] == edges.tolist()
     assert found.density.to_numpy() == pytest.approx(np.histogram(values, bins, density=True)[0])
 
 
-@pytest.mark.parametrize("values", [np.random.default_rng(0).normal(size=500), [1.0] * 30 + [2.0], [4.0]])
+@pytest.mark.parametrize(
+    "values", [np.random.default_rng(0).normal(size=500), [1.0] * 30 + [2.0], [4.0]]
+)
 def test_automatic_bins_take_the_finer_rule(spark, values):
     expected = max(len(np.histogram_bin_edges(values, rule)) - 1 for rule in ("sturges", "fd"))
     assert automatic_bins(numbers(spark, values), "x") == expected
@@ -69,7 +73,9 @@ def test_explicit_bins_are_open_below_and_listed_when_empty(spark):
     edges = [0, 5, 5, 10]
     binned = numbers(spark, [0, 1, 5, 6, 10, 11]).withColumn("bin", cut(F.col("x"), edges))
     assert dict(binned.collect()) == {0: None, 1: 1, 5: 1, 6: 3, 10: 3, 11: None}
-    assert rows(aggregate_bins(binned, "bin", edges, mean=F.avg("x"))) == [(1, 0, 5, 3), (2, 5, 5, None), (3, 5, 10, 8)]
+    assert rows(
+        aggregate_bins(binned, "bin", edges, mean=F.avg("x"))
+    ) == [(1, 0, 5, 3), (2, 5, 5, None), (3, 5, 10, 8)]
 
 
 def test_integer_edges():
@@ -78,13 +84,22 @@ def test_integer_edges():
 
 
 def test_value_counts_put_the_most_frequent_first(spark):
-    assert value_counts(numbers(spark, [3, 1, 2, 2, None]), "x").collect() == [(2, 2), (1, 1), (3, 1)]
+    assert value_counts(
+        numbers(spark, [3, 1, 2, 2, None]), "x"
+    ).collect() == [(2, 2), (1, 1), (3, 1)]
 
 
 def test_lines_are_null_where_undefined(spark):
-    points = [("flat x", 0.1, n) for n in range(7)] + [("flat y", n, 0.1) for n in range(7)] + [("flat y", 9, None)]
-    fits = linear_fit(frame(spark, "line string, x double, y double", points), "x", "y", by=["line"])
-    assert rows(fits) == [("flat x", 7, None, None, None), ("flat y", 7, pytest.approx(0), pytest.approx(0.1), None)]
+    points = [
+        ("flat x", 0.1, n) for n in range(7)
+    ] + [("flat y", n, 0.1) for n in range(7)] + [("flat y", 9, None)]
+    fits = linear_fit(
+        frame(spark, "line string, x double, y double", points), "x", "y", by=["line"]
+    )
+    assert rows(fits) == [
+        ("flat x", 7, None, None, None),
+        ("flat y", 7, pytest.approx(0), pytest.approx(0.1), None),
+    ]
 
 
 def test_influence_survives_one_huge_count(spark):
@@ -95,20 +110,34 @@ def test_influence_survives_one_huge_count(spark):
 
 
 @FEW_EXAMPLES
-@given(pairs=st.lists(st.tuples(st.integers(0, 1), st.integers(0, 8).map(lambda n: n / 8)), min_size=1))
+@given(
+    pairs=st.lists(st.tuples(st.integers(0, 1), st.integers(0, 8).map(lambda n: n / 8)), min_size=1)
+)
 @example(pairs=[(0, 0.1), (0, 0.4), (1, 0.4), (1, 0.5), (0, 0.7), (1, 0.9)])
 def test_auroc_counts_pairs(spark, pairs):
     figures = evaluate(frame(spark, "label int, score double", pairs)).first()
     assert figures["auroc"] == pytest.approx(pairwise_auroc(*zip(*pairs, strict=True)))
-    assert figures["accuracy"] == pytest.approx(np.mean([(score >= 0.5) == label for label, score in pairs]))
+    assert figures["accuracy"] == pytest.approx(
+        np.mean([(score >= 0.5) == label for label, score in pairs])
+    )
 
 
 def test_elapsed_times_can_be_bucketed(spark):
-    log = log_frame(spark, [attempt(n, correct=n % 2, second=second) for n, second in enumerate([0, 59, 119, 200, 900])])
-    assert rows(curves.rate_by_elapsed(log, min_support=1, unit_seconds=60)) == [(0, 2, 0.5), (60, 2, 0.5)]
+    log = log_frame(
+        spark,
+        [
+            attempt(n, correct=n % 2, second=second)
+            for n, second in enumerate([0, 59, 119, 200, 900])
+        ],
+    )
+    assert rows(
+        curves.rate_by_elapsed(log, min_support=1, unit_seconds=60)
+    ) == [(0, 2, 0.5), (60, 2, 0.5)]
 
 
 def test_long_chains_are_found_whole(spark):
-    links = spark.range(600).select("id", F.col("id") + 2).union(spark.range(-1, 0).select("id", "id"))
+    links = spark.range(600).select("id", F.col("id") + 2).union(
+        spark.range(-1, 0).select("id", "id")
+    )
     components = connected_components(links).toPandas().groupby("label").node.agg(sorted)
     assert sorted(components) == [[-1], list(range(0, 602, 2)), list(range(1, 602, 2))]

@@ -27,7 +27,7 @@ STREAMED = {
 
 
 def lose_last_commit(output_dir) -> None:
-    """Leave things as a crash does that comes after a batch is written, but before it is recorded."""
+    """Mimic a crash that comes after a batch is written, but before it is recorded."""
     commits = output_dir / "progress" / "commits"
     last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
     for name in (str(last), f".{last}.crc"):
@@ -52,7 +52,11 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, tmp_path, job):
 
 def test_a_late_answer_joins_two_sessions(spark, tmp_path):
     def sessions_after(*seconds: float) -> list[tuple]:
-        add_file(tmp_path, tables.TRAIN_ATTEMPTS, [attempt(int(second), second=second) for second in seconds])
+        add_file(
+            tmp_path,
+            tables.TRAIN_ATTEMPTS,
+            [attempt(int(second), second=second) for second in seconds],
+        )
         found = streams.stream_study_sessions(spark, str(tmp_path), str(tmp_path / "output"))
         return [((first - START) / timedelta(seconds=1), n) for _, first, _, n, _ in rows(found)]
 
@@ -62,7 +66,9 @@ def test_a_late_answer_joins_two_sessions(spark, tmp_path):
 
 def test_a_running_query_takes_up_new_files(spark, tmp_path):
     add_file(tmp_path, tables.TRAIN_ATTEMPTS, [attempt(1)])
-    job = daily.tag_rates(tables.TRAIN_ATTEMPTS.stream(spark, str(tmp_path)), str(tmp_path / "output"))
+    job = daily.tag_rates(
+        tables.TRAIN_ATTEMPTS.stream(spark, str(tmp_path)), str(tmp_path / "output")
+    )
     query = job.start(processingTime="1 second")
     try:
         query.processAllAvailable()
@@ -70,6 +76,7 @@ def test_a_running_query_takes_up_new_files(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
     assert rows(job.read()) == [(START.date(), 10, 2, 1, 0.5)]
 
 
