@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from studytrace.functions.values import sort_fields
 from studytrace.session import shuffle_partitions
@@ -22,46 +23,53 @@ DEFAULT_MIN_PIECE_ROWS = 50_000
 MAX_PIECES = 100_000
 _PIECES_PER_TASK = 4
 _SAMPLES_PER_PIECE = 64
+_TAILS_PER_PIECE = 4
 
 
-@dataclass(frozen=True)
+def ordered_by(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """The window that runs through each group in the sequence of the sort key."""
+    return Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order))
+
+
+@dataclass(frozen=True, eq=False)
 class Pieces:
-    """Where a table's groups are cut: ``cuts`` holds the first sort key of each later piece."""
+    """Where a table's groups are cut.
 
+    ``cuts`` holds the first sort key of each later piece. Beside each, ``tails`` holds the sort key
+    at which the tail of the piece before it begins.
+    """
+
+    spark: SparkSession
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: pa.Table
+    sort_key: Column
+    sort_key_type: StructType
+    cuts: pa.StructArray
+    tails: pa.StructArray
 
     @classmethod
     def of(
-        cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 0
+        cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], tail_rows: int = 0
     ) -> "Pieces":
         """Choose the cuts, of which there are no more than about ``MAX_PIECES``.
 
-        Every piece but the last of its group has at least ``min_rows`` rows, because that many of
-        its rows are in the sample.
+        A tail has at least ``tail_rows`` rows, because that many of its rows are in the sample.
         """
-        spark = df.sparkSession
-        sort_keys = df.select(*keys, *sort_fields(order))
-        n_rows = df.count()
-        stride = max(_SAMPLES_PER_PIECE, min_rows)
+        spark, n_rows = df.sparkSession, df.count()
+        stride = max(_SAMPLES_PER_PIECE, _TAILS_PER_PIECE * tail_rows)
         piece_rows = max(
             n_rows / min(_PIECES_PER_TASK * shuffle_partitions(spark), MAX_PIECES),
             int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS))),
             stride,
         )
-        if n_rows <= piece_rows:
-            return cls(keys, order, sort_keys.limit(0).toArrow())
-
-        in_group = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order))
-        cuts = (
-            sort_keys.sample(stride / piece_rows, seed=0)
-            .withColumn("_before", F.row_number().over(in_group) - 1)
-            .where((F.col("_before") > 0) & (F.col("_before") % stride == 0))
-            .agg(F.sort_array(F.collect_list(F.struct(sort_keys.columns))).alias("cuts"))
-            .select(F.inline("cuts"))
-        )
-        return cls(keys, order, cuts.toArrow())
+        sort_key = F.struct(*keys, *sort_fields(order))
+        if n_rows > piece_rows:
+            sample = df.sample(stride / piece_rows, seed=0)
+            boundaries = _boundaries(sample, ordered_by(keys, order), sort_key, stride, tail_rows)
+        else:
+            boundaries = df.select(sort_key.alias("cut"), sort_key.alias("tail")).limit(0)
+        cuts, tails = (column.combine_chunks() for column in boundaries.toArrow().columns)
+        return cls(spark, keys, order, sort_key, boundaries.schema["cut"].dataType, cuts, tails)
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add ``PIECE``: how many cuts lie at or before the row, found by binary search.
@@ -70,15 +78,17 @@ class Pieces:
         the result, since pushing the filter down would expand all halvings into one expression.
         """
         piece = F.col(PIECE)
-        rows = df.withColumns(
-            {PIECE: F.lit(0), "_sort_key": F.struct(*self.keys, *sort_fields(self.order))}
-        )
+        rows = df.withColumns({PIECE: F.lit(0), "_sort_key": self.sort_key})
         for level in reversed(range(max(len(self.cuts).bit_length(), 1))):
-            pivot = F.get(self._pivots(rows, 2**level), piece)
-            passed = F.when(pivot <= F.col("_sort_key"), 1).otherwise(0)
+            pivots = self._as_array(self.cuts[2**level - 1 :: 2 ** (level + 1)])
+            passed = F.when(F.get(pivots, piece) <= F.col("_sort_key"), 1).otherwise(0)
             rows = rows.withColumn(PIECE, 2 * piece + passed)
         return rows.drop("_sort_key")
 
+    def is_in_tail(self) -> Column:
+        """Whether an assigned row is among the last ones before a cut."""
+        return self.sort_key >= F.get(self._as_array(self.tails), PIECE)
+
     def rows_of_cut_groups(self, df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """The rows of the groups that are cut.
 
@@ -86,19 +96,29 @@ class Pieces:
         and only the runs that a cut falls in are returned.
         """
         is_leading = list(within) == list(self.order[: len(within)])
-        shared = [*self.keys, *within] if is_leading else list(self.keys)
+        shared = [*self.keys, *within] if is_leading else self.keys
         if not shared:
             return df
-        cuts = df.sparkSession.createDataFrame(self.cuts.select(shared), df.select(shared).schema)
+        cuts = self.spark.createDataFrame(pa.Table.from_struct_array(self.cuts), self.sort_key_type)
         same_group = [df[name].eqNullSafe(cuts[name]) for name in shared]
         return df.join(F.broadcast(cuts), same_group, "left_semi")
 
-    def _pivots(self, rows: DataFrame, step: int) -> Column:
-        """Every second ``step``-th cut, as one array that is sent to each task once."""
-        chosen = self.cuts.take(pa.array(range(step - 1, len(self.cuts), 2 * step), pa.int32()))
-        structs = pa.StructArray.from_arrays(
-            [column.combine_chunks() for column in chosen.columns], chosen.column_names
-        )
-        one_row = pa.table({"pivots": pa.ListArray.from_arrays([0, len(structs)], structs)})
-        schema = rows.select(F.array("_sort_key").alias("pivots")).schema
-        return rows.sparkSession.createDataFrame(one_row, schema).scalar()
+    def _as_array(self, sort_keys: pa.StructArray) -> Column:
+        """A constant array. As a subquery it reaches the tasks without swelling the plan."""
+        one_row = pa.table({"sort_keys": pa.ListArray.from_arrays([0, len(sort_keys)], sort_keys)})
+        schema = StructType().add("sort_keys", ArrayType(self.sort_key_type))
+        return self.spark.createDataFrame(one_row, schema).scalar()
+
+
+def _boundaries(
+    sample: DataFrame, in_group: WindowSpec, sort_key: Column, stride: int, tail_rows: int
+) -> DataFrame:
+    """In order: a ``cut`` after every ``stride`` rows of a group, and the start of its ``tail``."""
+    tail = F.lag(sort_key, tail_rows).over(in_group)
+    boundary = F.struct(sort_key.alias("cut"), tail.alias("tail"))
+    return (
+        sample.select(boundary.alias("boundary"), F.row_number().over(in_group).alias("nth"))
+        .where((F.col("nth") > 1) & (F.col("nth") % stride == 1))
+        .agg(F.sort_array(F.collect_list("boundary")).alias("boundaries"))
+        .select(F.inline("boundaries"))
+    )

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from studytrace.operators.pieces import PIECE, Pieces
+from studytrace.operators.pieces import PIECE, Pieces, ordered_by
 
 _ROLE = "_role"
 _OPENING, _COPIED, _OWN = range(3)
@@ -33,6 +33,7 @@ class Running:
     value: Column
     within: tuple[str, ...] = ()
     aggregate: Callable[[str], Column] = F.sum
+    lookback = 0
 
     def over(self, name: str, window: WindowSpec) -> Column:
         return self.aggregate(name).over(_so_far(window))
@@ -96,23 +97,20 @@ def with_window_columns(
     the table is one group, and the result is sorted across its partitions. ``df`` is scanned
     several times for a few columns, so materialize it first if it is costly to compute.
     """
-    nearby = {name: column for name, column in columns.items() if not isinstance(column, Running)}
-    carried = {name: column for name, column in columns.items() if isinstance(column, Running)}
-    lookback = max((column.lookback for column in nearby.values()), default=0)
-    pieces = Pieces.of(df, keys, order, min_rows=lookback)
+    lookback = max(column.lookback for column in columns.values())
+    pieces = Pieces.of(df, keys, order, tail_rows=lookback)
     rows = df.withColumns({name: column.value for name, column in columns.items()})
     if keys and not pieces.cuts:
         return _windowed(rows.repartition(*keys), keys, order, columns)
 
-    own = pieces.assign(rows).withColumn(_ROLE, F.lit(_OWN))
-    rows = own
+    carried = {name: column for name, column in columns.items() if isinstance(column, Running)}
+    rows = own = pieces.assign(rows).withColumn(_ROLE, F.lit(_OWN))
     if pieces.cuts:
+        if lookback:
+            rows = _with_copied_tails(own, pieces, carried)
         for within in dict.fromkeys(column.within for column in carried.values()):
             opening = _opening_rows(own, pieces, within, carried)
             rows = rows.unionByName(opening, allowMissingColumns=True)
-        if lookback:
-            copies = _copied_rows(own.select(*keys, *order, PIECE, *nearby), pieces, lookback)
-            rows = rows.unionByName(copies, allowMissingColumns=True)
 
     if keys:
         rows = rows.repartition(*keys, PIECE)
@@ -122,15 +120,11 @@ def with_window_columns(
     return windowed.where(F.col(_ROLE) == _OWN).drop(PIECE, _ROLE)
 
 
-def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order))
-
-
 def _windowed(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, WindowColumn]
 ) -> DataFrame:
     subgroups = {column.within for column in columns.values()}
-    windows = {within: _window([*keys, *within], order) for within in subgroups}
+    windows = {within: ordered_by([*keys, *within], order) for within in subgroups}
     return rows.withColumns(
         {name: column.over(name, windows[column.within]) for name, column in columns.items()}
     )
@@ -142,7 +136,7 @@ def _opening_rows(
     """One row per piece and subgroup, holding what the other pieces add to its columns."""
     columns = {name: column for name, column in carried.items() if column.within == within}
     group = [*pieces.keys, *within]
-    across_pieces = _window(group, [PIECE])
+    across_pieces = ordered_by(group, [PIECE])
     return (
         pieces.rows_of_cut_groups(own, within)
         .groupBy(*group, PIECE)
@@ -154,15 +148,11 @@ def _opening_rows(
     )
 
 
-def _copied_rows(own: DataFrame, pieces: Pieces, lookback: int) -> DataFrame:
-    """The last ``lookback`` rows of each piece, addressed to the next piece."""
-    backwards = Window.partitionBy(*pieces.keys, PIECE).orderBy(
-        *map(F.desc_nulls_first, pieces.order)
-    )
-    return (
-        pieces.rows_of_cut_groups(own)
-        .withColumn("_from_end", F.row_number().over(backwards))
-        .where(F.col("_from_end") <= lookback)
-        .drop("_from_end")
-        .withColumns({PIECE: F.col(PIECE) + 1, _ROLE: F.lit(_COPIED)})
+def _with_copied_tails(own: DataFrame, pieces: Pieces, carried: Mapping[str, Running]) -> DataFrame:
+    """Repeat each piece's tail in the next piece, without the values that are brought forward."""
+    roles = F.when(pieces.is_in_tail(), F.lit([_OWN, _COPIED])).otherwise(F.lit([_OWN]))
+    is_copy = F.col(_ROLE) == _COPIED
+    emptied = {name: F.when(~is_copy, F.col(name)) for name in carried}
+    return own.withColumn(_ROLE, F.explode(roles)).withColumns(
+        {PIECE: F.col(PIECE) + is_copy.cast("int"), **emptied}
     )

@@ -17,8 +17,8 @@ from studytrace.streaming.keyed_table import KeyedTable
 from studytrace.streaming.repeats import first_copies, thin_out
 
 _PAPER_TALLIES = "test_id string, n_rows bigint, n_attempts bigint, n_correct bigint"
-# Attempts share a state entry in blocks of 256 consecutive ids, which spares a call per attempt.
-_BLOCK_BITS = 8
+# Attempts share a state entry in blocks of 1024 consecutive ids, which spares a call per attempt.
+_BLOCK_BITS = 10
 
 
 def ingest(feed: DataFrame, folder: str) -> StreamJob:
