@@ -3,7 +3,10 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from typing import get_args
+from typing import Literal, get_args, get_origin
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 
 from studytrace import catalog
 from studytrace.session import get_session
@@ -15,7 +18,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="studytrace", description="Run a job on answer logs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in catalog.jobs().items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "'")
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder of input tables")
@@ -28,28 +31,36 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = "--" + parameter.name.replace("_", "-")
-    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
+    default = {"default": parameter.default, "help": "default: %(default)s"}
     if kind is bool:
         command.add_argument(flag, action="store_true")
+    elif get_origin(kind) is Literal:
+        command.add_argument(flag, choices=get_args(kind), **default)
     else:
-        command.add_argument(
-            flag, type=kind, default=parameter.default, help="default: %(default)s"
-        )
+        command.add_argument(flag, type=int if kind is int else str, **default)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job. One that writes nothing by itself has its result written as table ``result``."""
-    options = vars(build_parser().parse_args(arguments))
-    job, rows_to_show = catalog.jobs()[options.pop("job")], options.pop("show")
+def _run(job: catalog.Job, output_dir: str | None, **options: object) -> DataFrame:
+    """A job that writes nothing by itself has its result written as table ``result``."""
     spark = get_session()
     if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, **options)
-    else:
-        output_dir = options.pop("output_dir")
-        result = job(spark, **options)
-        if output_dir:
-            with publish(spark, output_dir) as run:
-                result = run.write_table("result", result)
+        return job(spark, output_dir=output_dir, **options)
+    if not output_dir:
+        return job(spark, **options)
+    with publish(spark, output_dir) as run:
+        return run.write_table("result", job(spark, **options))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run a job and print the first rows of its result."""
+    options = vars(build_parser().parse_args(arguments))
+    name, rows_to_show = options.pop("job"), options.pop("show")
+    try:
+        result = _run(catalog.jobs()[name], **options)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SystemExit(f"{name}: no input at {error.getMessageParameters()['path']}") from None
     if rows_to_show:
-        result.show(rows_to_show, truncate=40)
+        result.orderBy(result.columns).show(rows_to_show, truncate=40)

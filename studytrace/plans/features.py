@@ -32,7 +32,7 @@ def loaded_feature_rates(spark: SparkSession, data_dir: str, files: str | None =
     lines = csv_lines.lines_in(spark, data_dir, FEATURE_LINES, files)
     parsed = materialize(feature_csv.parse_lines(lines))
     table = feature_csv.typed_table(parsed, feature_csv.infer_columns(lines, parsed))
-    return features.rate_by_dimension(feature_csv.as_feature_rows(table))
+    return features.rate_by_dimension(FEATURE_ROWS.conform(table))
 
 
 def time_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,25 +4,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from studytrace.functions.csv import has_shape_of, parse_as
 from studytrace.sources import csv_lines
-from studytrace.sources.tables import FEATURE_ROWS
 
 # Past this many names, files without a header are the likelier cause than a wide table.
 MAX_COLUMNS = 10_000
 
-# The export's names for those columns of a feature table that are called differently here.
-EXPORT_NAMES = {
-    "row_id": "line_id",
-    "user_id": "userID",
-    "test_id": "testId",
-    "correct": "answerCode",
-    "time_sec": "time",
-    "month_no": "month",
-}
-
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its ``fields`` and their ``names``, or the ``reason`` against it."""
@@ -91,13 +79,3 @@ def stored_names(names: Iterable[str]) -> dict[str, str]:
         taken.add(candidate.lower())
         stored[name] = candidate
     return stored
-
-
-def as_feature_rows(table: DataFrame) -> DataFrame:
-    """A ``typed_table`` in the schema that feature exploration reads. Absent columns are null."""
-    columns = []
-    for field in StructType.fromDDL(FEATURE_ROWS.schema):
-        source = EXPORT_NAMES.get(field.name, field.name)
-        value = F.col(source) if source in table.columns else F.lit(None)
-        columns.append(value.try_cast(field.dataType).alias(field.name))
-    return table.select(columns)

@@ -1,11 +1,18 @@
 """The input tables and their declared schemas.
 
-A data folder holds each table as ``<name>.parquet``, either one file or a folder of files.
+A data folder holds each table as ``<name>.parquet``, either one file or a folder of files. Jobs
+also chain: one that loads, merges or masks a table, and is given ``<data folder>/<name>`` as its
+output folder, supplies that table to the others.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from studytrace.sources.outputs import latest_run
 
 ATTEMPT_FIELDS = {
     "user_id": "bigint",
@@ -19,20 +26,36 @@ _ATTEMPT = "attempt_id bigint, " + ", ".join(map(" ".join, ATTEMPT_FIELDS.items(
 _LINE = "line_id bigint, file_name string, line_no bigint, line_text string"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
-    """A Parquet table of a data folder."""
+    """A table of a data folder.
+
+    ``written_as`` is its name in the output of a job that supplies it, and ``written_names`` are
+    the columns that are called differently there.
+    """
 
     name: str
     schema: str
+    written_as: str | None = None
+    written_names: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The whole table."""
+        """The whole table. A job's output takes precedence over the plain Parquet files."""
+        supplied = self.written_as and latest_run(spark, f"{data_dir}/{self.name}")
+        if supplied:
+            return self.conform(supplied.read_table(self.written_as))
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
-    def stream(
-        self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
-    ) -> DataFrame:
+    def conform(self, written: DataFrame) -> DataFrame:
+        """A job's table in this schema. Absent columns and values that don't fit become null."""
+        columns = []
+        for column in StructType.fromDDL(self.schema):
+            source = self.written_names.get(column.name, column.name)
+            value = F.col(source) if source in written.columns else F.lit(None)
+            columns.append(value.try_cast(column.dataType).alias(column.name))
+        return written.select(columns)
+
+    def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = 0) -> DataFrame:
         """The table's files as they arrive."""
         reader = spark.readStream.schema(self.schema)
         if files_per_batch:
@@ -41,14 +64,24 @@ class Table:
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
 
-TRAIN_ATTEMPTS = Table("train_attempts", _ATTEMPT)
-HOLDOUT_ATTEMPTS = Table("holdout_attempts", _ATTEMPT)
+TRAIN_ATTEMPTS = Table("train_attempts", _ATTEMPT, written_as="log")
+HOLDOUT_ATTEMPTS = Table("holdout_attempts", _ATTEMPT, written_as="log")
 ATTEMPT_FEED = Table("attempt_feed", f"delivery_id bigint, {_ATTEMPT}, received_at timestamp_ntz")
 MODEL_SCORES = Table("model_scores", "attempt_id bigint, model_name string, score double")
 FEATURE_ROWS = Table(
     "feature_rows",
     "row_id bigint, user_id bigint, test_id string, correct int, time_sec double, time_class int, "
     "user_lvl double, test_lvl_cat int, wday int, month_no int, retry int",
+    written_as="features",
+    # A loaded table keeps the header names of the export.
+    written_names={
+        "row_id": "line_id",
+        "user_id": "userID",
+        "test_id": "testId",
+        "correct": "answerCode",
+        "time_sec": "time",
+        "month_no": "month",
+    },
 )
 LOG_LINES = Table("log_lines", _LINE)
 FEATURE_LINES = Table("feature_lines", _LINE)

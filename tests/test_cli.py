@@ -3,7 +3,10 @@
 import pytest
 
 from studytrace import catalog, cli
+from studytrace.plans.rates import user_stats
 from studytrace.sources.outputs import latest_run
+from tests.comparing import rows
+from tests.made_up import LOG_HEADER
 
 
 def test_help_lists_every_job(capsys):
@@ -31,3 +34,23 @@ def test_a_writing_job_gets_the_output_folder(spark, data_dirs, tmp_path):
     )
     sequences = latest_run(spark, str(tmp_path)).read_table("sequences").toPandas()
     assert sequences.answers.map(len).tolist() == sequences.n_rows.clip(upper=3).tolist()
+
+
+def test_a_loaded_log_is_the_input_of_the_other_jobs(spark, tmp_path):
+    lines = [f"3,A010001001,A010000001,{answer},2024-01-01 08:00:00,10" for answer in (0, 1)]
+    (tmp_path / "export.csv").write_text("\n".join([LOG_HEADER, *lines]))
+    data_dir = tmp_path / "tables"
+    cli.main(
+        [
+            "load_answer_log",
+            str(tmp_path),
+            "--files=*.csv",
+            f"--output-dir={data_dir}/train_attempts",
+        ]
+    )
+    assert rows(user_stats(spark, str(data_dir))) == [(3, 2, 1, 0.5)]
+
+
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no input at .*train_attempts.parquet"):
+        cli.main(["user_stats", str(tmp_path)])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from studytrace.functions.csv import split_fields
 from studytrace.plans import loading
-from studytrace.sources import csv_lines, feature_csv
+from studytrace.sources import csv_lines
 from studytrace.sources.tables import FEATURE_ROWS
 from tests.comparing import rows
 from tests.made_up import LOG_HEADER, frame
@@ -98,6 +98,6 @@ def test_feature_files_become_one_typed_table(outcome):
         "unclosed_quote",
     ]
 
-    features = feature_csv.as_feature_rows(table)
+    features = FEATURE_ROWS.conform(table)
     assert ", ".join(map(" ".join, features.dtypes)) == FEATURE_ROWS.schema
     assert rows(features.select("user_id", "retry", "wday"))[-1] == (4, 2, None)
