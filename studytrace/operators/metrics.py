@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studytrace.functions import answers
 from studytrace.operators.logs import labelled
 from studytrace.operators.windows import Running, Total, with_window_columns
 from studytrace.sources.scratch import materialize
@@ -39,11 +38,12 @@ def with_labels(scores: DataFrame, log: DataFrame) -> DataFrame:
     return valid_scores(scores).join(known, "attempt_id")
 
 
-def score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def score_counts(scored: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
     """Right and wrong answers per group and distinct score."""
     return scored.groupBy(*by, "score").agg(
         F.count_if(F.col("label") == 1).alias("n_right"),
         F.count_if(F.col("label") == 0).alias("n_wrong"),
+        *also,
     )
 
 
@@ -63,8 +63,11 @@ def evaluate(scored: DataFrame, by: Sequence[str] = (), threshold: float = THRES
     The AUROC is the share of pairs of a right and a wrong answer in which the right one scores
     higher. Ties count half, and it is null without such pairs.
     """
+    return _evaluate_counts(materialize(score_counts(scored, by)), by, threshold)
+
+
+def _evaluate_counts(counts: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
     n_right, n_wrong = F.col("n_right"), F.col("n_wrong")
-    counts = materialize(score_counts(scored, by))
     ranked = with_window_columns(counts, by, ["score"], wrong_so_far=Running(n_wrong))
     hits = F.sum(F.when(predicted(threshold) == 1, n_right).otherwise(n_wrong))
     return ranked.groupBy(*by).agg(
@@ -75,13 +78,6 @@ def evaluate(scored: DataFrame, by: Sequence[str] = (), threshold: float = THRES
     )
 
 
-def leaderboard(scored: DataFrame) -> DataFrame:
-    """``evaluate`` per model, with its ``place`` by AUROC. Equal models share a place."""
-    has_auroc = F.col("auroc").isNotNull()
-    place = F.rank().over(Window.partitionBy(has_auroc).orderBy(F.desc("auroc")))
-    return evaluate(scored, ["model_name"]).withColumn("place", F.when(has_auroc, place))
-
-
 def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The confusion counts and rates at every distinct score, taken as the ``threshold``."""
     n_right, n_wrong = F.col("n_right"), F.col("n_wrong")
@@ -119,20 +115,32 @@ def calibration(scored: DataFrame, by: Sequence[str] = (), bins: int = 10) -> Da
     )
 
 
-def score_audit(scores: DataFrame, log: DataFrame) -> DataFrame:
+def raw_score_counts(scores: DataFrame, log: DataFrame) -> DataFrame:
+    """``score_counts`` of all of the models' scores, with their ``n_rows`` and ``n_distinct``."""
+    known = labelled(log).select("attempt_id", F.col("correct").alias("label"))
+    distinct = scores.groupBy("attempt_id", "model_name", "score").count()
+    sizes = F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct")
+    return score_counts(distinct.join(known, "attempt_id", "left"), ["model_name"], *sizes)
+
+
+def leaderboard(raw_counts: DataFrame) -> DataFrame:
+    """What ``evaluate`` gives per model, with its ``place`` by AUROC. Equal models share one."""
+    used = raw_counts.where(is_probability() & (F.col("n_right") + F.col("n_wrong") > 0))
+    has_auroc = F.col("auroc").isNotNull()
+    place = F.rank().over(Window.partitionBy(has_auroc).orderBy(F.desc("auroc")))
+    figures = _evaluate_counts(used, ["model_name"], THRESHOLD)
+    return figures.withColumn("place", F.when(has_auroc, place))
+
+
+def score_audit(raw_counts: DataFrame) -> DataFrame:
     """Per model, its rows split into the invalid, the repeated, the unlabelled and the used."""
-    copies, is_valid = F.col("count"), is_probability()
-    known = labelled(log).select("attempt_id", answers.label().alias("label"))
-    return (
-        scores.groupBy("attempt_id", "model_name", "score")
-        .count()
-        .join(known, "attempt_id", "left")
-        .groupBy("model_name")
-        .agg(
-            F.sum(copies).alias("n_rows"),
-            F.sum(F.when(is_valid, 0).otherwise(copies)).alias("n_invalid"),
-            F.sum(F.when(is_valid, copies - 1).otherwise(0)).alias("n_repeated"),
-            F.count_if(is_valid & F.isnull("label")).alias("n_unlabelled"),
-            F.count_if(is_valid & F.isnotnull("label")).alias("n_used"),
-        )
+    n_rows, n_distinct = F.col("n_rows"), F.col("n_distinct")
+    n_labelled = F.col("n_right") + F.col("n_wrong")
+    valid = is_probability().cast("int")
+    return raw_counts.groupBy("model_name").agg(
+        F.sum(n_rows).alias("n_rows"),
+        F.sum((1 - valid) * n_rows).alias("n_invalid"),
+        F.sum(valid * (n_rows - n_distinct)).alias("n_repeated"),
+        F.sum(valid * (n_distinct - n_labelled)).alias("n_unlabelled"),
+        F.sum(valid * n_labelled).alias("n_used"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from studytrace.functions import answers, ids
 from studytrace.functions.values import present
 from studytrace.operators.logs import combine_splits, without_withheld
-from studytrace.operators.summaries import complete
+from studytrace.operators.summaries import complete, distinct_per_column
 
 CARDINALITIES = {"n_users": "user_id", "n_items": "item_id", "n_tests": "test_id", "n_tags": "tag"}
 
@@ -27,20 +27,23 @@ def log_profile(log: DataFrame) -> DataFrame:
 
 def split_profile(train: DataFrame, holdout: DataFrame) -> DataFrame:
     """Rows and distinct ids of each log, and of both together as split 'all'."""
+    counts = {
+        "n_rows": F.count("*"),
+        "n_labelled": F.count_if(answers.is_labelled()),
+        "n_withheld": F.count_if(answers.is_withheld()),
+    }
+    log, n_correct = combine_splits(train, holdout), F.count_if(answers.is_right())
     profile = (
-        combine_splits(train, holdout)
+        distinct_per_column(log, "split", [*CARDINALITIES.values()], n_correct=n_correct, **counts)
         .withColumn("split", F.explode(F.array("split", F.lit("all"))))
         .groupBy("split")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(answers.is_labelled()).alias("n_labelled"),
-            F.count_if(answers.is_withheld()).alias("n_withheld"),
+            *(F.sum(name).alias(name) for name in counts),
             *_cardinalities(),
-            answers.labelled_rate().alias("labelled_rate"),
+            F.try_divide(F.sum("n_correct"), F.sum("n_labelled")).alias("labelled_rate"),
         )
     )
-    counts = ["n_rows", "n_labelled", "n_withheld", *CARDINALITIES]
-    return complete(profile, counts, split=["train", "holdout", "all"])
+    return complete(profile, [*counts, *CARDINALITIES], split=["train", "holdout", "all"])
 
 
 def id_segments(log: DataFrame) -> DataFrame:

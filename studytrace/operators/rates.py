@@ -10,7 +10,7 @@ from studytrace.functions.regression import correlation
 from studytrace.functions.values import zero_if_tiny
 from studytrace.operators.histograms import histogram
 from studytrace.operators.logs import labelled, without_withheld
-from studytrace.operators.summaries import complete, describe
+from studytrace.operators.summaries import complete, describe, distinct_per_column
 from studytrace.operators.windows import Total, with_window_columns
 
 ENTITY_KEYS = {"user": "user_id", "item": "item_id", "paper": "test_id", "tag": "tag"}
@@ -18,7 +18,7 @@ RATE_HISTOGRAM_BINS = {"user": 30, "item": 20, "paper": 20}
 TALLY_COLUMNS = ("n_rows", "n_attempts", "n_correct")
 
 
-def tallies(counted: str = "user_id", weight: Column | int = 1) -> list[Column]:
+def tallies(counted: str = "user_id", weight: int = 1) -> list[Column]:
     """Aggregates that add up across batches: rows, rows with ``counted``, and right answers.
 
     A row of ``weight`` -1 takes back what an equal row added.
@@ -30,9 +30,14 @@ def tallies(counted: str = "user_id", weight: Column | int = 1) -> list[Column]:
     ]
 
 
+def with_answer_rate(totals: DataFrame) -> DataFrame:
+    """Add the ``answer_rate`` to a table of ``tallies``."""
+    return totals.withColumn("answer_rate", F.try_divide("n_correct", "n_rows"))
+
+
 def rate_from_tallies(totals: DataFrame) -> DataFrame:
     """Replace the ``n_rows`` of ``tallies`` with the ``answer_rate``."""
-    return totals.withColumn("answer_rate", F.try_divide("n_correct", "n_rows")).drop("n_rows")
+    return with_answer_rate(totals).drop("n_rows")
 
 
 def entity_stats(log: DataFrame, key: str) -> DataFrame:
@@ -85,16 +90,18 @@ def rate_histograms(stacked: DataFrame) -> DataFrame:
 def content_rollup(log: DataFrame) -> DataFrame:
     """Usage and answer rate per paper, per paper group and overall."""
     names = {"paper": F.col("test_id"), "group": ids.paper_group(), "all": F.lit("all")}
+    counts = {"n_rows": F.count("*"), "n_correct": F.count_if(answers.is_right())}
+    counted = ["user_id", "item_id"]
     return (
-        without_withheld(log, "test_id")
+        distinct_per_column(without_withheld(log, "test_id"), "test_id", counted, **counts)
         .withColumns(names)
-        .unpivot(["user_id", "item_id", "correct"], list(names), "level", "name")
+        .unpivot([*counted, *counts], list(names), "level", "name")
         .groupBy("level", "name")
         .agg(
-            F.count("*").alias("n_rows"),
+            F.sum("n_rows").alias("n_rows"),
             F.count_distinct("user_id").alias("n_users"),
             F.count_distinct("item_id").alias("n_items"),
-            answers.answer_rate().alias("answer_rate"),
+            (F.sum("n_correct") / F.sum("n_rows")).alias("answer_rate"),
         )
     )
 

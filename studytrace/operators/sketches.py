@@ -28,14 +28,12 @@ def monthly_profile(log: DataFrame) -> DataFrame:
     """Per month and for 'all': exact rows and answer rate, and estimated distinct ids and pairs."""
     distinct = {name: [column] for name, column in CARDINALITIES.items()}
     distinct["n_pairs"] = ["user_id", "item_id"]
-    sketches = [
-        F.hll_sketch_agg(F.when(present(*key), F.xxhash64(*key)), _SKETCH_BITS).alias(name)
-        for name, key in distinct.items()
-    ]
+    hashes = {name: F.when(present(*key), F.xxhash64(*key)) for name, key in distinct.items()}
+    sketches = [F.hll_sketch_agg(name, _SKETCH_BITS).alias(name) for name in hashes]
     periods = F.array_compact(F.array(F.date_format("month", "yyyy-MM"), F.lit("all")))
     profile = (
         without_withheld(log)
-        .withColumns({"month": F.trunc(F.to_date("ts"), "month"), "lane": _lane()})
+        .withColumns({"month": F.trunc(F.to_date("ts"), "month"), "lane": _lane(), **hashes})
         .groupBy("month", "lane")
         .agg(F.count("*").alias("n_rows"), F.sum(answers.right()).alias("n_correct"), *sketches)
         .withColumn("period", F.explode(periods))

@@ -19,6 +19,19 @@ def with_summary(df: DataFrame, by: Sequence[str] = (), **aggregates: Column) ->
     return df.withColumn("_summary", summary).select(*df.columns, "_summary.*")
 
 
+def distinct_per_column(
+    df: DataFrame, by: str, columns: Sequence[str], **counts: Column
+) -> DataFrame:
+    """Shrink a table without changing any distinct count of ``columns`` or any sum of ``counts``.
+
+    Each row of the result has one value of one of the columns. Counting several columns at several
+    levels multiplies every input row by both numbers, which is far cheaper on this table.
+    """
+    is_first = F.grouping(columns[0]) == 0
+    once = (F.when(is_first, count).alias(name) for name, count in counts.items())
+    return df.groupingSets([[by, column] for column in columns], by, *columns).agg(*once)
+
+
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """How often each non-null value occurs, the most frequent first."""
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n_rows"))

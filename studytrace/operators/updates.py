@@ -8,23 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytrace.operators.logs import without_withheld
-from studytrace.operators.rates import TALLY_COLUMNS, rate_from_tallies, tallies
+from studytrace.operators.rates import TALLY_COLUMNS, tallies, with_answer_rate
 from studytrace.sources.scratch import materialize
 from studytrace.sources.tables import ATTEMPT_FIELDS
 
 
-def _newest(versions: DataFrame, *also: Column) -> DataFrame:
-    """One row per attempt. A version from the log has no ``delivery_id`` and sorts first."""
+def current_versions(versions: DataFrame, *also: Column) -> DataFrame:
+    """Each attempt's newest version. One from the log has no ``delivery_id`` and is the oldest."""
     newest = F.max(F.struct("delivery_id", *ATTEMPT_FIELDS)).alias("newest")
     winners = versions.groupBy("attempt_id").agg(newest, *also)
     return winners.select("*", "newest.*").drop("newest")
 
 
-def current_versions(feed: DataFrame) -> DataFrame:
-    """The newest delivery of each attempt."""
-    return _newest(feed)
-
-
 def as_merged_log(log: DataFrame) -> DataFrame:
     """A plain log in the form that ``merge_deliveries`` takes and returns."""
     return log.withColumns({"delivery_id": F.lit(None).cast("bigint"), "origin": F.lit("kept")})
@@ -42,37 +37,37 @@ def merge_deliveries(merged: DataFrame, feed: DataFrame) -> DataFrame:
         delivered.withColumn("origin", F.lit("inserted"))
     )
     was_logged = F.bool_or(F.col("origin") != "inserted")
-    settled = _newest(rivals, F.when(was_logged, "updated").otherwise("inserted").alias("origin"))
+    origin = F.when(was_logged, "updated").otherwise("inserted")
+    settled = current_versions(rivals, origin.alias("origin"))
     return merged.join(delivered_ids, "attempt_id", "left_anti").unionByName(settled)
 
 
-def item_tallies(log: DataFrame, weight: Column | int = 1) -> DataFrame:
-    """The additive counts behind the questions' statistics."""
-    return without_withheld(log, "item_id").groupBy("item_id").agg(*tallies(weight=weight))
+def item_stats(log: DataFrame, weight: int = 1) -> DataFrame:
+    """Each question's answer rate, with the counts that allow it to be updated."""
+    items = without_withheld(log, "item_id").groupBy("item_id")
+    return with_answer_rate(items.agg(*tallies(weight=weight)))
 
 
-def apply_to_item_tallies(stored: DataFrame, log: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Bring the ``item_tallies`` of ``log`` up to date with the ``current_versions`` of a feed.
+def update_item_stats(stored: DataFrame, log: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Bring the ``item_stats`` of ``log`` up to date with the ``current_versions`` of a feed.
 
     Nothing is recounted: delivered versions are added and the rows they replace are taken back.
     """
     replaced = log.join(delivered.select("attempt_id"), "attempt_id", "left_semi")
-    signed = replaced.withColumn("sign", F.lit(-1)).unionByName(
-        delivered.select(*log.columns, F.lit(1).alias("sign"))
-    )
-    return (
-        stored.unionByName(item_tallies(signed, weight=F.col("sign")))
+    totals = (
+        stored.unionByName(item_stats(delivered))
+        .unionByName(item_stats(replaced, weight=-1))
         .groupBy("item_id")
         .agg(*(F.sum(name).alias(name) for name in TALLY_COLUMNS))
-        .where(F.col("n_rows") > 0)
     )
+    return with_answer_rate(totals.where(F.col("n_rows") > 0))
 
 
-def compare_item_tallies(before: DataFrame, after: DataFrame) -> DataFrame:
+def compare_item_stats(before: DataFrame, after: DataFrame) -> DataFrame:
     """Old and new attempts and rate of every question that either state has."""
 
     def figures(state: DataFrame, suffix: str) -> DataFrame:
-        return rate_from_tallies(state).select(
+        return state.select(
             "item_id",
             F.col("n_attempts").alias(f"n_{suffix}"),
             F.col("answer_rate").alias(f"rate_{suffix}"),

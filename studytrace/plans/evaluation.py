@@ -18,9 +18,10 @@ def model_leaderboard(
 
     Writes the ``leaderboard``, and as ``score_audit`` how many scores of each model were left out.
     """
+    counts = materialize(metrics.raw_score_counts(*_scores_and_log(spark, data_dir)))
     with publish(spark, output_dir) as run:
-        run.write_table("score_audit", metrics.score_audit(*_scores_and_log(spark, data_dir)))
-        return run.write_table("leaderboard", metrics.leaderboard(_scored(spark, data_dir)))
+        run.write_table("score_audit", metrics.score_audit(counts))
+        return run.write_table("leaderboard", metrics.leaderboard(counts))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,10 +77,10 @@ def refresh_item_stats(
         logged = previous.read_table("logged_stats")
         feed = feed.unionByName(previous.read_table("delivered"), allowMissingColumns=True)
     else:
-        logged = updates.item_tallies(log)
+        logged = updates.item_stats(log)
     with publish(spark, output_dir) as run:
         before = run.write_table("logged_stats", logged)
         delivered = run.write_table("delivered", updates.current_versions(feed))
-        current = updates.apply_to_item_tallies(before, log, delivered)
+        current = updates.update_item_stats(before, log, delivered)
         after = run.write_table("current_stats", current)
-    return updates.compare_item_tallies(before, after)
+    return updates.compare_item_stats(before, after)
