@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from typing import Literal, get_args, get_origin
 
@@ -56,6 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job and print the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
     name, rows_to_show = options.pop("job"), options.pop("show")
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("studytrace").setLevel(logging.INFO)
     try:
         result = _run(catalog.jobs()[name], **options)
     except AnalysisException as error:

@@ -11,14 +11,17 @@ WITHHELD = -1
 
 
 def is_labelled() -> Column:
+    """Whether the answer is known to be right or wrong."""
     return F.col("correct").isin(0, 1)
 
 
 def is_withheld() -> Column:
+    """Whether the answer is to be predicted; false for a missing one."""
     return F.col("correct").eqNullSafe(WITHHELD)
 
 
 def is_right() -> Column:
+    """Whether the answer is right; false for a missing one."""
     return F.col("correct").eqNullSafe(1)
 
 

@@ -29,6 +29,7 @@ def zero_if_tiny(value: Column, tolerance: float) -> Column:
 
 
 def sigmoid(log_odds: Column) -> Column:
+    """The probability that has these log odds."""
     return 1 / (1 + F.exp(-log_odds))
 
 

@@ -12,6 +12,7 @@ from studytrace.operators.logs import TIME_ORDER, labelled, without_withheld
 from studytrace.operators.ranking import first_rows, middle_rows, with_position
 from studytrace.operators.windows import Previous, RollingSum, Running, Total, with_window_columns
 
+# How many of a student's latest answers each rolling rate covers by default.
 ROLLING_SIZES = (70, 100, 120)
 
 

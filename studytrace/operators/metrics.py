@@ -14,12 +14,14 @@ from studytrace.operators.logs import labelled
 from studytrace.operators.windows import Running, Total, with_window_columns
 from studytrace.sources.scratch import materialize
 
+# From this score upwards, the prediction is "right".
 THRESHOLD = 0.5
 
 
 def is_probability() -> Column:
     """Whether ``score`` lies in [0, 1], which null and NaN don't."""
-    return F.col("score").isNotNull() & F.col("score").between(0, 1)
+    # Unlike Spark, the Parquet reader that this filter is pushed to sorts -0.0 below 0.0.
+    return F.col("score").isNotNull() & F.col("score").between(-0.0, 1.0)
 
 
 def predicted(threshold: float = THRESHOLD) -> Column:

@@ -14,6 +14,7 @@ from studytrace.operators.summaries import complete, describe, distinct_per_colu
 from studytrace.operators.windows import Total, with_window_columns
 
 ENTITY_KEYS = {"user": "user_id", "item": "item_id", "paper": "test_id", "tag": "tag"}
+# The number of bins in the answer-rate histogram of each kind of entity.
 RATE_HISTOGRAM_BINS = {"user": 30, "item": 20, "paper": 20}
 TALLY_COLUMNS = ("n_rows", "n_attempts", "n_correct")
 

@@ -36,9 +36,11 @@ class Running:
     lookback = 0
 
     def over(self, name: str, window: WindowSpec) -> Column:
+        """The result, from the column ``name`` that holds the ``value``."""
         return self.aggregate(name).over(_so_far(window))
 
     def brought_forward(self, name: str, pieces: WindowSpec) -> Column:
+        """A piece's opening value, from a window over the subtotals of its group's pieces."""
         return self.aggregate(name).over(_so_far(pieces, -1))
 
 

@@ -7,6 +7,7 @@ from studytrace.operators.rates import entity_stats
 from studytrace.sources.scratch import materialize
 from studytrace.sources.tables import TRAIN_ATTEMPTS
 
+# The student whose curves are shown when none is named.
 EXAMPLE_USER = 500
 
 

@@ -8,7 +8,6 @@ from studytrace.functions.values import present
 from studytrace.operators import cleaning, memory
 from studytrace.operators.logs import last_known_answers, mask_answers
 from studytrace.sources.outputs import publish
-from studytrace.sources.scratch import materialize
 from studytrace.sources.tables import TRAIN_ATTEMPTS, read_logs
 
 
@@ -20,8 +19,7 @@ def preprocess_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``catalogue`` of questions, the ``vocabulary`` of codes, and the rows ``set_aside`` with the
     reason. Every input row is either prepared or set aside, and withheld rows are always prepared.
     """
-    history = cleaning.repair_ids(memory.combined_history(*read_logs(spark, data_dir)))
-    checked = materialize(cleaning.with_rejection_reason(history))
+    checked = cleaning.check_logs(*read_logs(spark, data_dir))
     usable = checked.where(F.isnull("reason")).drop("reason")
     set_aside = checked.where(present("reason")).select("split", "attempt_id", "reason")
     training = usable.where(~F.col("is_holdout"))

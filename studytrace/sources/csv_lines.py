@@ -90,6 +90,7 @@ def line_verdict() -> list[Column]:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The lines that could be read."""
     return parsed.where(F.isnull("reason"))
 
 

@@ -26,6 +26,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._storage.listStatus(self._location))
         return sorted(name for name in names if re.fullmatch(pattern, name))
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a plain file."""
+        return self._storage.isFile(self._location)
+
     def is_complete(self) -> bool:
         """Whether whoever wrote the folder got to the end."""
         return self._storage.exists(self._location.suffix(f"/{SUCCESS_MARKER}"))
@@ -34,4 +38,5 @@ class Folder:
         self._storage.create(self._location.suffix(f"/{SUCCESS_MARKER}"), False).close()
 
     def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends. Only for folders that it has just made."""
         self._storage.deleteOnExit(self._location)

@@ -6,6 +6,7 @@ in one step, a stopped run leaves the earlier output readable, and a job can rea
 output while it writes the next. Superseded runs are left to the storage's retention rules.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from studytrace.sources.folders import Folder
 from studytrace.sources.scratch import fresh_dir
 
+logger = logging.getLogger(__name__)
+
 _RUN_NAME = r"run-\d{8}-\w+"
 _PARALLEL_WRITES = 6
 _CSV_OPTIONS: Mapping[str, object] = {
@@ -42,6 +45,7 @@ class Run:
         return self.spark.read.parquet(self.path(name))
 
     def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write Parquet."""
         df.write.parquet(self.path(name), partitionBy=list(partition_by))
         written = self.spark.read.schema(df.schema).parquet(self.path(name))
         return written.select(df.columns) if partition_by else written
@@ -58,12 +62,14 @@ class Run:
             return {name: written.result() for name, written in writes.items()}
 
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:
+        """Write CSV, with a header in every file."""
         df.write.options(**_CSV_OPTIONS).csv(self.path(name))
         # With the default null value, a quoted empty string would be read as null too.
         reader = self.spark.read.schema(df.schema).options(**_CSV_OPTIONS, nullValue="\0")
         return reader.csv(self.path(name))
 
     def write_text(self, name: str, lines: DataFrame) -> DataFrame:
+        """Write one string column as lines of text."""
         lines.write.text(self.path(name))
         return self.spark.read.text(self.path(name))
 
@@ -76,6 +82,7 @@ def publish(spark: SparkSession, output_dir: str | None) -> Iterator[Run]:
     folder = output / f"run-{number:08d}-{uuid.uuid4().hex[:8]}"
     yield Run(spark, folder.path)
     folder.mark_complete()
+    logger.info("Wrote %s", folder.path)
 
 
 def latest_run(spark: SparkSession, output_dir: str | None) -> Run | None:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from studytrace.sources.folders import Folder
 from studytrace.sources.outputs import latest_run
 
 ATTEMPT_FIELDS = {
@@ -56,12 +57,14 @@ class Table:
         return written.select(columns)
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = 0) -> DataFrame:
-        """The table's files as they arrive."""
-        reader = spark.readStream.schema(self.schema)
+        """The table's Parquet files as they arrive, even those last modified long ago."""
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A plain path has to be a folder, whereas a glob matches a single file too.
-        return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
+        name = f"{self.name}.parquet"
+        # A stream takes a single file only in the form of a glob.
+        is_file = (Folder(spark, data_dir) / name).is_file()
+        return reader.parquet(f"{data_dir}/{{{name}}}" if is_file else f"{data_dir}/{name}")
 
 
 TRAIN_ATTEMPTS = Table("train_attempts", _ATTEMPT, written_as="log")

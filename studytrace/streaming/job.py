@@ -1,7 +1,9 @@
 """Running a streaming write, either until it has caught up or for good."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,9 +16,25 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = Lock()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves unset, for as long as a query takes to copy its settings."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def table_path(folder: str) -> str:
+    """Where the job that lives in ``folder`` keeps its table."""
     return f"{folder}/table"
 
 
@@ -42,15 +60,9 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start with a trigger such as ``processingTime="1 minute"``."""
-        conf, progress = self.spark.conf, f"{self.folder}/progress"
-        unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
-        try:
-            for key in unset:
-                conf.set(key, _STATE_SETTINGS[key])
+        progress = f"{self.folder}/progress"
+        with _state_settings(self.spark):
             return self.writer.trigger(**trigger).start(checkpointLocation=progress)
-        finally:
-            for key in unset:
-                conf.unset(key)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived so far, and return the table."""

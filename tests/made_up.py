@@ -1,5 +1,6 @@
 """Small tables for the tests. Every row here, the corrupted lines included, is made up."""
 
+import os
 import random
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
@@ -62,12 +63,16 @@ def attempt(
     return attempt_id, user_id, item_id, test_id, correct, ts, tag
 
 
-def add_file(data_dir: Path, table: Table, rows: Iterable[Sequence]) -> None:
+def add_file(
+    data_dir: Path, table: Table, rows: Iterable[Sequence], modified: datetime | None = None
+) -> None:
     """Let one more file arrive in a table."""
     folder = data_dir / f"{table.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
     pq.write_table(arrow_table(table.schema, rows), folder / "_arriving")
+    if modified:
+        os.utime(folder / "_arriving", (modified.timestamp(),) * 2)
     (folder / "_arriving").rename(folder / f"part-{number}.parquet")
 
 
@@ -204,6 +209,7 @@ def _log_lines(train: list[tuple]) -> list[tuple]:
         return f"{user},{item},A010000001,{answer},{time},{tag}"
 
     regular = [line(str(row[1] or ""), time=str(row[5] or "")[:19]) for row in train[:600]]
+    # The malformed numbers, times and ids below are made up for the tests.
     numbers = [
         "",
         " ",

@@ -11,10 +11,11 @@ from studytrace.operators import curves
 from studytrace.operators.bins import aggregate_bins, cut, integer_edges
 from studytrace.operators.components import connected_components
 from studytrace.operators.histograms import automatic_bins, histogram
-from studytrace.operators.metrics import evaluate
+from studytrace.operators.metrics import evaluate, valid_scores
 from studytrace.operators.quantiles import quantile_edges, with_quantile_bins
 from studytrace.operators.summaries import describe, value_counts
 from studytrace.operators.trends import linear_fit, with_influence
+from studytrace.sources.scratch import materialize
 from tests.comparing import pairwise_auroc, rows
 from tests.made_up import INFINITY, NAN, attempt, frame, log_frame, numbers
 
@@ -122,6 +123,10 @@ def test_auroc_counts_pairs(spark, pairs):
     )
 
 
+def test_negative_zero_is_a_valid_score(spark):
+    assert valid_scores(materialize(frame(spark, "score double", [[-0.0]]))).count() == 1
+
+
 def test_elapsed_times_can_be_bucketed(spark):
     log = log_frame(
         spark,

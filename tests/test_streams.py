@@ -64,7 +64,7 @@ def test_a_late_answer_joins_two_sessions(spark, tmp_path):
     assert sessions_after(1800, -10) == [(-10, 4), (5400.000001, 1)]
 
 
-def test_a_running_query_takes_up_new_files(spark, tmp_path):
+def test_a_running_query_takes_up_new_files_of_any_age(spark, tmp_path):
     add_file(tmp_path, tables.TRAIN_ATTEMPTS, [attempt(1)])
     job = daily.tag_rates(
         tables.TRAIN_ATTEMPTS.stream(spark, str(tmp_path)), str(tmp_path / "output")
@@ -72,7 +72,7 @@ def test_a_running_query_takes_up_new_files(spark, tmp_path):
     query = job.start(processingTime="1 second")
     try:
         query.processAllAvailable()
-        add_file(tmp_path, tables.TRAIN_ATTEMPTS, [attempt(2, correct=0)])
+        add_file(tmp_path, tables.TRAIN_ATTEMPTS, [attempt(2, correct=0)], modified=START)
         query.processAllAvailable()
     finally:
         query.stop()
