@@ -8,10 +8,10 @@ WITH logs AS (
 )
 SELECT split, attempt_id, user_id, tag, label,
     count(label) OVER earlier AS prior_n,
-    count(*) FILTER (label = 1) OVER earlier AS prior_correct,
+    coalesce(sum(label) OVER earlier, 0)::BIGINT AS prior_correct,
     avg(label) OVER earlier AS prior_rate,
     if(tag IS NULL, NULL, count(label) OVER on_tag) AS tag_prior_n,
-    if(tag IS NULL, NULL, count(*) FILTER (label = 1) OVER on_tag) AS tag_prior_correct,
+    if(tag IS NULL, NULL, coalesce(sum(label) OVER on_tag, 0))::BIGINT AS tag_prior_correct,
     if(tag IS NULL, NULL, avg(label) OVER on_tag) AS tag_prior_rate
 FROM attempts
 WINDOW earlier AS (

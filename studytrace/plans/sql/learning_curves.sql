@@ -1,6 +1,6 @@
 -- Every attempt's position, cumulative and rolling rates, and elapsed time.
 SELECT attempt_id, user_id, row_number() OVER history - 1 AS position,
-    count(*) FILTER (correct = 1) OVER history AS cum_correct,
+    sum((correct IS NOT DISTINCT FROM 1)::INT) OVER history::BIGINT AS cum_correct,
     avg((correct IS NOT DISTINCT FROM 1)::INT) OVER history AS cum_rate,
     if(count(correct) OVER last_70 = 70, avg((correct = 1)::INT) OVER last_70, NULL)
         AS rate_70,

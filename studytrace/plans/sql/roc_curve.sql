@@ -4,10 +4,10 @@ WITH scored AS (
     WHERE score BETWEEN 0 AND 1 AND NOT isnan(score) AND correct IN (0, 1)
 ), counts AS (
     SELECT DISTINCT model_name, score AS threshold,
-        count(*) FILTER (correct = 1) OVER from_top AS n_true_pos,
-        count(*) FILTER (correct = 0) OVER from_top AS n_false_pos,
-        count(*) FILTER (correct = 1) OVER model AS n_right,
-        count(*) FILTER (correct = 0) OVER model AS n_wrong
+        sum(correct) OVER from_top::BIGINT AS n_true_pos,
+        sum(1 - correct) OVER from_top::BIGINT AS n_false_pos,
+        sum(correct) OVER model::BIGINT AS n_right,
+        sum(1 - correct) OVER model::BIGINT AS n_wrong
     FROM scored
     WINDOW model AS (PARTITION BY model_name), from_top AS (model ORDER BY score DESC)
 )

@@ -5,7 +5,7 @@ WITH gaps AS (
     WHERE correct IS DISTINCT FROM -1 AND user_id IS NOT NULL
     WINDOW history AS (PARTITION BY user_id ORDER BY ts NULLS LAST, attempt_id)
 ), numbered AS (
-    SELECT *, count(*) FILTER (elapsed > 1800) OVER (PARTITION BY user_id ORDER BY ts) AS session
+    SELECT *, sum((elapsed > 1800)::INT) OVER (PARTITION BY user_id ORDER BY ts) AS session
     FROM gaps
     WHERE ts IS NOT NULL
 )

@@ -10,8 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from studytrace.models import rule_based
 from studytrace.sources.outputs import latest_run, publish
 from studytrace.sources.scratch import fresh_dir
-from studytrace.sources.tables import ATTEMPT_FEED, HOLDOUT_ATTEMPTS, MODEL_SCORES, TRAIN_ATTEMPTS
+from studytrace.sources.tables import (
+    ATTEMPT_FEED,
+    HOLDOUT_ATTEMPTS,
+    MODEL_SCORES,
+    TRAIN_ATTEMPTS,
+    stream_parquet,
+)
 from studytrace.streaming import daily, feed, progress, sessions
+from studytrace.streaming.job import table_path
 
 
 def stream_feed_ingest(
@@ -33,13 +40,17 @@ def stream_paper_stats(
 def stream_rule_based_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
-    """Score arriving deliveries with the rule-based model, which the first run fits and stores."""
+    """Score arriving deliveries with the rule-based model.
+
+    The first run fits and stores the ``model``. Deliveries are ``landed`` once each, then scored.
+    """
     folder = _folder(spark, output_dir)
     stored = latest_run(spark, f"{folder}/model")
     if not stored:
         with publish(spark, f"{folder}/model") as stored:
             stored.write_table("items", rule_based.fit(TRAIN_ATTEMPTS.read(spark, data_dir)))
-    deliveries = ATTEMPT_FEED.stream(spark, data_dir, files_per_batch)
+    landed = stream_feed_ingest(spark, data_dir, f"{folder}/landed", files_per_batch)
+    deliveries = stream_parquet(spark, table_path(f"{folder}/landed"), landed.schema)
     return feed.rule_based_scores(deliveries, stored.read_table("items"), folder).catch_up()
 
 

@@ -57,14 +57,11 @@ class Table:
         return written.select(columns)
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = 0) -> DataFrame:
-        """The table's Parquet files as they arrive, even those last modified long ago."""
-        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        """The table's Parquet files as they arrive."""
         name = f"{self.name}.parquet"
         # A stream takes a single file only in the form of a glob.
-        is_file = (Folder(spark, data_dir) / name).is_file()
-        return reader.parquet(f"{data_dir}/{{{name}}}" if is_file else f"{data_dir}/{name}")
+        pattern = f"{{{name}}}" if (Folder(spark, data_dir) / name).is_file() else name
+        return stream_parquet(spark, f"{data_dir}/{pattern}", self.schema, files_per_batch)
 
 
 TRAIN_ATTEMPTS = Table("train_attempts", _ATTEMPT, written_as="log")
@@ -103,3 +100,13 @@ TABLES = (
 def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The training log and the holdout log."""
     return TRAIN_ATTEMPTS.read(spark, data_dir), HOLDOUT_ATTEMPTS.read(spark, data_dir)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 0
+) -> DataFrame:
+    """Arriving files, also those modified over a week ago, which Spark would otherwise skip."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)

@@ -28,9 +28,12 @@ def ingest(feed: DataFrame, folder: str) -> StreamJob:
     return StreamJob.appending(deliveries.withColumn("delay_sec", delay), folder)
 
 
-def rule_based_scores(feed: DataFrame, model: DataFrame, folder: str) -> StreamJob:
-    """Score each delivery once with a stored rule-based model."""
-    deliveries = first_copies(feed.select("delivery_id", "attempt_id", "item_id"), ["delivery_id"])
+def rule_based_scores(deliveries: DataFrame, model: DataFrame, folder: str) -> StreamJob:
+    """Score the deliveries that ``ingest`` has landed with a stored rule-based model.
+
+    This is a query of its own because Spark splits the hot keys of a join only in streams that
+    keep no state.
+    """
     scored = rule_based.score(deliveries, model).select(
         "delivery_id", "attempt_id", "score", (F.col("n_seen") == 0).alias("is_fallback")
     )
