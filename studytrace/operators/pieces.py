@@ -18,8 +18,9 @@ from studytrace.session import shuffle_partitions
 
 PIECE = "_piece"
 
-MIN_PIECE_ROWS_SETTING = "spark.studytrace.minPieceRows"
-DEFAULT_MIN_PIECE_ROWS = 50_000
+# A group with fewer rows than this is left whole, whatever its share of the table.
+MIN_HOT_ROWS_SETTING = "spark.studytrace.minHotGroupRows"
+DEFAULT_MIN_HOT_ROWS = 50_000
 MAX_PIECES = 100_000
 _PIECES_PER_TASK = 4
 _SAMPLES_PER_PIECE = 64
@@ -56,16 +57,15 @@ class Pieces:
         A tail has at least ``tail_rows`` rows, because that many of its rows are in the sample.
         """
         spark, n_rows = df.sparkSession, df.count()
+        hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+        task_rows = max(n_rows / shuffle_partitions(spark), hot_rows)
         stride = max(_SAMPLES_PER_PIECE, _TAILS_PER_PIECE * tail_rows)
-        piece_rows = max(
-            n_rows / min(_PIECES_PER_TASK * shuffle_partitions(spark), MAX_PIECES),
-            int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS))),
-            stride,
-        )
+        piece_rows = max(task_rows / _PIECES_PER_TASK, n_rows / MAX_PIECES, stride)
         sort_key = F.struct(*keys, *sort_fields(order))
-        if n_rows > piece_rows:
-            sample = df.sample(stride / piece_rows, seed=0)
-            boundaries = _boundaries(sample, ordered_by(keys, order), sort_key, stride, tail_rows)
+        if n_rows > max(hot_rows, piece_rows):
+            in_group, fraction = ordered_by(keys, order), stride / piece_rows
+            sample = _sample_of_large_groups(df, in_group, fraction, hot_rows)
+            boundaries = _boundaries(sample, in_group, sort_key, stride, tail_rows)
         else:
             boundaries = df.select(sort_key.alias("cut"), sort_key.alias("tail")).limit(0)
         cuts, tails = (column.combine_chunks() for column in boundaries.toArrow().columns)
@@ -110,6 +110,14 @@ class Pieces:
         return self.spark.createDataFrame(one_row, schema).scalar()
 
 
+def _sample_of_large_groups(
+    df: DataFrame, in_group: WindowSpec, fraction: float, min_rows: int
+) -> DataFrame:
+    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sample = df.sample(fraction, seed=0).withColumn("_sampled", F.count("*").over(whole_group))
+    return sample.where(F.col("_sampled") > fraction * min_rows)
+
+
 def _boundaries(
     sample: DataFrame, in_group: WindowSpec, sort_key: Column, stride: int, tail_rows: int
 ) -> DataFrame:

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrace.functions.regression import correlation
-from studytrace.operators import activity, cohorts, curves, features, profiling, rates, trends
+from studytrace.operators import activity, curves, features, profiling, rates, trends
 from studytrace.operators.bootstrap import confidence_bands
+from studytrace.operators.cohorts import (
+    split_by_mean,
+    split_by_quartiles,
+    tag_densities,
+    user_densities,
+)
 from studytrace.operators.logs import LOG_ORDER
 from studytrace.operators.quantiles import quantiles
 from studytrace.operators.ranking import preview
@@ -99,14 +105,13 @@ def _write_charts(run: Run, log: DataFrame, stats: DataFrame, by_elapsed: DataFr
             "trend_bands": partial(confidence_bands, points, "x", "y", ["trend"]),
             "entity_describe": partial(rates.describe_entities, stats),
             "rate_by_activity_decile": partial(activity.rate_by_activity_quantile, users),
-            "user_quartile_cohorts": lambda: cohorts.user_densities(
-                cohorts.split_by_quartiles(users)
-            ),
-            "user_mean_cohorts": lambda: cohorts.user_densities(cohorts.split_by_mean(users)),
-            "tag_mean_cohorts": lambda: cohorts.tag_densities(cohorts.split_by_mean(tags)),
+            "user_quartile_cohorts": lambda: user_densities(split_by_quartiles(users)),
+            "user_mean_cohorts": lambda: user_densities(split_by_mean(users)),
+            "tag_mean_cohorts": lambda: tag_densities(split_by_mean(tags)),
             "answer_rate_hists": partial(rates.rate_histograms, stats),
             "user_count_hist": partial(activity.attempt_histogram, users),
             "trend_lines": partial(trends.linear_fit, points, "x", "y", by=["trend"]),
+            **{f"{kind}_stats": partial(rates.stats_of, stats, kind) for kind in rates.ENTITY_KEYS},
         }
     )
 

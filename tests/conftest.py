@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from studytrace import catalog
-from studytrace.operators.pieces import MIN_PIECE_ROWS_SETTING
+from studytrace.operators.pieces import MIN_HOT_ROWS_SETTING
 from studytrace.session import get_session
 from studytrace.sources.outputs import Run, latest_run
 from studytrace.sources.tables import TABLES
@@ -37,7 +37,7 @@ def spark() -> SparkSession:
 def strained_spark(spark: SparkSession) -> SparkSession:
     """A session that treats small tables like huge ones, in a zone with daylight saving."""
     session = spark.newSession()
-    session.conf.set(MIN_PIECE_ROWS_SETTING, "1")
+    session.conf.set(MIN_HOT_ROWS_SETTING, "1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session

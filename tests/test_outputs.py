@@ -62,7 +62,7 @@ def test_the_feed_may_come_in_overlapping_pieces_newest_first(spark, tmp_path, d
 def test_log_report_holds_the_table_behind_every_chart(outcome):
     written = {path.name for path in Path(outcome.run.folder).iterdir()}
     stated = written & set(catalog.defining_sql())
-    assert len(stated) >= 16
+    assert len(stated) >= 20
     for name in stated:
         assert_same_table(
             outcome.run.read_table(name), sql_result(catalog.defining_sql()[name], outcome.data_dir)
