@@ -57,9 +57,8 @@ def test_files_whose_columns_differ_in_order_load_alike(spark, tmp_path):
 @pytest.mark.job("load_answer_log", on="small awkward")
 def test_the_log_is_stored_in_order_and_the_rest_quarantined(outcome):
     parts = sorted(Path(outcome.run.path("log")).glob("*.parquet"))
-    assert pd.concat(
-        map(pd.read_parquet, parts)
-    ).row_index.tolist() == list(range(len(outcome.frame)))
+    stored = pd.concat(map(pd.read_parquet, parts))
+    assert stored.row_index.tolist() == list(range(len(outcome.frame)))
 
     lines = outcome.sql("FROM log_lines WHERE line_no <> 1 AND line_text <> ''")
     refused = lines[~lines.line_id.isin(outcome.frame.attempt_id)]

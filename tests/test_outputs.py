@@ -1,6 +1,7 @@
 """What the jobs write, and what happens when they are stopped or run again."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
@@ -46,6 +47,12 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(scratch.shared_dir(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_dir(SimpleNamespace(sparkContext=context, conf={}))
+
+
 @pytest.mark.parametrize("job", [loading.merge_log_updates, loading.refresh_item_stats])
 def test_the_feed_may_come_in_overlapping_pieces_newest_first(spark, tmp_path, data_dirs, job):
     contents = awkward_tables()
@@ -88,9 +95,8 @@ def test_feature_report_holds_columns_edges_and_counts(outcome):
         outcome.sql("FROM feature_rows LIMIT 0")
     )
     quartiles = outcome.expected("time_quartiles")
-    assert sorted(
-        outcome.written("time_quartile_edges").edge
-    ) == pytest.approx(sorted({*quartiles.lo, *quartiles.hi}))
+    edges = sorted(outcome.written("time_quartile_edges").edge)
+    assert edges == pytest.approx(sorted({*quartiles.lo, *quartiles.hi}))
     counted = outcome.sql(
         "SELECT retry, count(*) FROM feature_rows WHERE retry NOTNULL GROUP BY 1 ORDER BY 2 DESC"
     )

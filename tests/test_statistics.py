@@ -35,9 +35,8 @@ def test_describe_matches_pandas(spark, values):
 @example(values=[n / 100 for n in range(101)], bins=20)
 @example(values=[3.0, 3.0], bins=2)
 def test_histogram_matches_numpy(spark, values, bins):
-    found = histogram(
-        numbers(spark, [*values, None, INFINITY]), "x", bins
-    ).toPandas().sort_values("bin")
+    table = numbers(spark, [*values, None, INFINITY])
+    found = histogram(table, "x", bins).toPandas().sort_values("bin")
     counts, edges = np.histogram(values, bins)
     assert found.n.tolist() == counts.tolist()
     assert [*found.lo, found.hi.iloc[-1]] == edges.tolist()
@@ -74,9 +73,8 @@ def test_explicit_bins_are_open_below_and_listed_when_empty(spark):
     edges = [0, 5, 5, 10]
     binned = numbers(spark, [0, 1, 5, 6, 10, 11]).withColumn("bin", cut(F.col("x"), edges))
     assert dict(binned.collect()) == {0: None, 1: 1, 5: 1, 6: 3, 10: 3, 11: None}
-    assert rows(
-        aggregate_bins(binned, "bin", edges, mean=F.avg("x"))
-    ) == [(1, 0, 5, 3), (2, 5, 5, None), (3, 5, 10, 8)]
+    means = aggregate_bins(binned, "bin", edges, mean=F.avg("x"))
+    assert rows(means) == [(1, 0, 5, 3), (2, 5, 5, None), (3, 5, 10, 8)]
 
 
 def test_integer_edges():
@@ -85,9 +83,8 @@ def test_integer_edges():
 
 
 def test_value_counts_put_the_most_frequent_first(spark):
-    assert value_counts(
-        numbers(spark, [3, 1, 2, 2, None]), "x"
-    ).collect() == [(2, 2), (1, 1), (3, 1)]
+    counts = value_counts(numbers(spark, [3, 1, 2, 2, None]), "x")
+    assert counts.collect() == [(2, 2), (1, 1), (3, 1)]
 
 
 def test_lines_are_null_where_undefined(spark):
