@@ -101,11 +101,11 @@ def with_window_columns(
     """
     lookback = max(column.lookback for column in columns.values())
     pieces = Pieces.of(df, keys, order, tail_rows=lookback)
-    rows = df.withColumns({name: column.value for name, column in columns.items()})
+    carried = {name: column for name, column in columns.items() if isinstance(column, Running)}
+    rows = df.withColumns({name: column.value for name, column in carried.items()})
     if keys and not pieces.cuts:
         return _windowed(rows.repartition(*keys), keys, order, columns)
 
-    carried = {name: column for name, column in columns.items() if isinstance(column, Running)}
     rows = own = pieces.assign(rows).withColumn(_ROLE, F.lit(_OWN))
     if pieces.cuts:
         if lookback:
@@ -125,9 +125,11 @@ def with_window_columns(
 def _windowed(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, WindowColumn]
 ) -> DataFrame:
+    """Values that nothing is brought forward for are computed only now, to shuffle less."""
+    late = {name: column.value for name, column in columns.items() if not isinstance(column, Running)}
     subgroups = {column.within for column in columns.values()}
     windows = {within: ordered_by([*keys, *within], order) for within in subgroups}
-    return rows.withColumns(
+    return rows.withColumns(late).withColumns(
         {name: column.over(name, windows[column.within]) for name, column in columns.items()}
     )
 
