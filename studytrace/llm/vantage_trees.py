@@ -142,7 +142,7 @@ def _per_shard(
 def _route(values: np.ndarray, top: dict[int, _Split | int]) -> Pairs:
     """The shards that the values belong to, and beside each the value's place."""
     leaves = _leaves(values, lambda node, _: top[node] if isinstance(top[node], _Split) else None)
-    placed = [(np.full(len(members), top[node]), members) for node, members in leaves]
+    placed = [(np.full(len(some), top[node]), some) for node, some in leaves if len(some)]
     return tuple(map(np.concatenate, zip(*placed)))
 
 
