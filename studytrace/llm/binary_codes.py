@@ -87,12 +87,14 @@ def nearest_neighbours(
 
     A query never finds its own id, and ties go to the smaller ``vec_id``. A true neighbour is
     missed only if its estimate is off by over ``confidence`` standard errors. Shards and blocks
-    hold about ``shard_values`` numbers. Queries are usable on the terms of ``build_index``. Rows
-    that repeat an id count once, at their smallest distance. An empty table gives no rows.
+    hold about ``shard_values`` numbers. Queries are usable on the terms of ``build_index``. A
+    repeated id is asked once, with its least vector, and found once, at its smallest distance. An
+    empty table gives no rows.
     """
     entries, quantiser, n_vectors = index
     dimensions = len(quantiser.centre)
     asked = _usable(queries).where(F.size("embedding") == dimensions).toDF("query_id", "query")
+    asked = materialize(asked.groupBy("query_id").agg(F.min("query").alias("query")))
     n_queries, shard_rows = asked.count(), max(shard_values // dimensions, 1)
     n_shards = max(math.ceil(n_vectors / shard_rows), 1)
     n_tasks = task_count(entries.sparkSession, n_queries * n_shards, _MIN_QUERIES_PER_TASK)
