@@ -65,10 +65,12 @@ def mix_sources(
         (rate % 1 * F.col("size")).alias("words"),
     )
     widest = targets.agg(F.max(n_leaves)).first()[0] or 1
-    rounded_up = _round(undecided, widest, fan_in, seed).withColumn("extra", F.lit(1))
+    rounded_up = _round(undecided, widest, fan_in, seed).toDF("up_source", "up_id")
 
-    copies = F.when(F.col("size") > 0, F.floor(rate) + F.coalesce("extra", F.lit(0))).otherwise(0)
-    return planned.join(rounded_up, ["source_no", "doc_id"], "left").select(
+    is_same = F.expr("source_no = up_source AND doc_id <=> up_id")
+    extra = F.isnotnull("up_source").cast("int")
+    copies = F.when(F.col("size") > 0, F.floor(rate) + extra).otherwise(0)
+    return planned.join(rounded_up, is_same, "left").select(
         "doc_id",
         "size",
         "source_size",
