@@ -12,6 +12,7 @@ lie beside the page's most important one go as well.
 
 import zlib
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytrace.llm.html_tree import TEXT_TAGS, Element, Page, parse
+from studytrace.llm.html_tree import TEXT_TAGS, Block, Element, Page, parse
 from studytrace.llm.texts import map_texts
 from studytrace.sources.scratch import materialize
 
@@ -125,6 +126,10 @@ class _Rating(NamedTuple):
     content: float
     mean_chars: float
 
+    def importance(self) -> float:
+        """Varied layouts make up for at most half of what the texts lack."""
+        return self.content + (1 - self.content) * self.presentation / 2
+
 
 def _is_plain(element: Element) -> bool:
     """Paragraphs, headings and lists without a name are the content of the node around them."""
@@ -176,7 +181,7 @@ class _Branch:
     part of that weight in the element's own paragraphs.
     """
 
-    importance = weight = prose = 0.0
+    weight = prose = 0.0
     n_chars = link_chars = n_links = n_blocks = 0
     removed = has_headline = has_article = False
 
@@ -184,8 +189,15 @@ class _Branch:
         self.element = element
         self.boxes: list[_Branch] = []
 
+    def add(self, block: Block, weight: float) -> None:
+        self.weight += weight
+        self.prose += weight
+        self.n_chars += len(block.text)
+        self.link_chars += block.link_chars
+        self.n_links += block.n_links
+        self.n_blocks += 1
+
     def absorb(self, child: "_Branch") -> None:
-        self.importance = max(self.importance, child.importance)
         self.weight += child.weight
         self.n_chars += child.n_chars
         self.link_chars += child.link_chars
@@ -212,52 +224,50 @@ class _Branch:
 def _main_text(html: str, site: int, rated: list[dict] | None, min_importance: float) -> str:
     page = parse(html, _ADVERT_NAMES)
     ratings = {rating.pop("node"): _Rating(**rating) for rating in rated or ()}
-    branches = _important_branches(page, _nodes(page, site), ratings, min_importance)
+    important = list(_important_blocks(page, _nodes(page, site), ratings, min_importance))
+    branches = _branches(page, important)
     _narrow_to_article(branches[0])
     for branch in branches:
         branch.removed |= branches[branch.element.parent].removed
-    return " ".join(block.text for block in page.blocks if not branches[block.element].removed)
+    return " ".join(block.text for block, _ in important if not branches[block.element].removed)
 
 
-def _important_branches(
+def _important_blocks(
     page: Page, nodes: list[int], ratings: dict[int, _Rating], min_importance: float
-) -> list[_Branch]:
-    """Rate the branches from the leaves up, removing those in which nothing is important."""
-    branches, node_chars = [_Branch(element) for element in page.elements], defaultdict(int)
+) -> Iterator[tuple[Block, float]]:
+    """The blocks of the important nodes, with their weights. A node on no other page is important.
+
+    Inside an ``article``, importance is relative to its best part, since the site may repeat it.
+    """
+    on_page, articles, best = defaultdict(int), [0], defaultdict(float, {0: 1.0})
     for block in page.blocks:
-        node_chars[nodes[block.element]] += len(block.text) - block.link_chars
-    for index, text, link_chars, n_links in page.blocks:
-        branch, on_page = branches[index], node_chars[nodes[index]]
-        rating = ratings.get(nodes[index]) or _Rating(1.0, 1.0, on_page)
-        branch.importance = rating.content + (1 - rating.content) * rating.presentation / 2
-        share = (len(text) - link_chars) / max(on_page, 1)
-        branch.weight = branch.prose = branch.prose + branch.importance * rating.mean_chars * share
-        branch.n_chars += len(text)
-        branch.link_chars += link_chars
-        branch.n_links += n_links
-        branch.n_blocks += 1
-
-    furniture, bars = _furniture(page), _importance_bars(branches, min_importance)
+        on_page[nodes[block.element]] += len(block.text) - block.link_chars
+    ratings = {node: _Rating(1.0, 1.0, n_chars) for node, n_chars in on_page.items()} | ratings
+    for index, (parent, tag, _) in enumerate(page.elements[1:], 1):
+        articles.append(articles[parent] or (index if tag == "article" else 0))
+    placed = [(block, nodes[block.element], articles[block.element]) for block in page.blocks]
+    for _, node, article in placed:
+        best[article] = max(best[article], ratings[node].importance())
+    for block, node, article in placed:
+        rating, share = ratings[node], (len(block.text) - block.link_chars) / max(on_page[node], 1)
+        if rating.importance() >= min_importance * best[article]:
+            yield block, rating.importance() * rating.mean_chars * share
+
+
+def _branches(page: Page, important: list[tuple[Block, float]]) -> list[_Branch]:
+    """Weigh the branches from the leaves up, removing those in which nothing is important."""
+    branches, furniture = [_Branch(element) for element in page.elements], _furniture(page)
+    for block, weight in important:
+        branches[block.element].add(block, weight)
     for index, branch in reversed(list(enumerate(branches))):
         branch.has_headline |= branch.element.tag == "h1"
         branch.has_article |= _marks_article(branch.element)
-        is_noise = furniture[index] or branch.importance < bars[index] or branch.is_link_list()
-        branch.removed = is_noise or not branch.n_blocks
+        branch.removed = furniture[index] or branch.is_link_list() or not branch.n_blocks
         if index and not branch.removed:
             branches[branch.element.parent].absorb(branch)
     return branches
 
 
-def _importance_bars(branches: list[_Branch], min_importance: float) -> list[float]:
-    """Inside an ``article``, importance is relative to its best part: the site may repeat it."""
-    articles, best = [0] * len(branches), defaultdict(float)
-    for index, branch in enumerate(branches):
-        is_article = branch.element.tag == "article"
-        articles[index] = articles[branch.element.parent] or (index if is_article else 0)
-        best[articles[index]] = max(best[articles[index]], branch.importance)
-    return [min_importance * (best[article] if article else 1) for article in articles]
-
-
 def _marks_article(element: Element) -> bool:
     return element.tag in ("article", "main") or not _ARTICLE_NAMES.isdisjoint(element.names)
 
