@@ -7,6 +7,7 @@ passage. Either way a line leads to its earliest holder alone, which keeps the p
 outnumbering the lines however large a group of copies is.
 """
 
+import uuid
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -15,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studytrace.functions.values import present
 from studytrace.sources.scratch import materialize
 
-_WHITE_SPACE = " \t\r\v\f"
+_BLANKS = " \t\r\v\f"
 
 
 def remove_copied_blocks(
@@ -38,10 +40,9 @@ def remove_copied_blocks(
     with each other, nor is a text with itself. Texts of any length are aligned whole.
     """
     # Rows may repeat an id, so a document is known by its id and the hash of its text.
-    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), "text", F.struct("*"))
-    rows = rows.toDF("doc_id", "version", "text", "row")
-    trimmed = F.transform(_lines("text"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
-    outlines = rows.dropna().select("doc_id", "version", trimmed.alias("lines"))
+    version = F.xxhash64("text").alias("version")
+    trimmed = F.transform(_lines("text"), lambda line: F.btrim(line, F.lit(_BLANKS))).alias("lines")
+    outlines = docs.where(present("doc_id", "text")).select("doc_id", version, trimmed)
     outlines = outlines.select(
         "doc_id",
         "version",
@@ -58,18 +59,23 @@ def remove_copied_blocks(
         fields = {"is_copied": pa.list_(pa.bool_()), "copied_from": pa.list_(pa.int64())}
         return pa.array(verdicts, pa.struct(fields))
 
-    verdict = align("hashes", "lengths", "partners").alias("verdict")
-    verdicts = outlines.join(overlaps, ["doc_id", "version"]).select("doc_id", "version", verdict)
-    is_copied, no_ids = F.col("verdict.is_copied"), F.array().cast("array<bigint>")
+    name = f"verdict_{uuid.uuid4().hex}"
+    found = align("hashes", "lengths", "partners").alias("found")
+    verdicts = outlines.join(overlaps, ["doc_id", "version"]).select("doc_id", "version", found)
+    verdicts, verdict = verdicts.select(F.struct("*").alias(name)), F.col(name)
+    is_about = (verdict["doc_id"] == F.col("doc_id")) & (verdict["version"] == F.xxhash64("text"))
+    return docs.join(verdicts, is_about, "left").withColumns(_edits(verdict["found"])).drop(name)
+
+
+def _edits(found: Column) -> dict[str, Column]:
+    is_copied = found["is_copied"]
     kept = F.filter(_lines("text"), lambda _, number: ~is_copied[number])
     numbers = F.array_compact(F.transform(is_copied, lambda copied, number: F.when(copied, number)))
-    edited = (
-        F.col("row")
-        .withField("text", F.when(is_copied.isNull(), rows.text).otherwise(F.array_join(kept, "\n")))
-        .withField("removed_lines", F.coalesce(numbers, no_ids.cast("array<int>")))
-        .withField("copied_from", F.coalesce("verdict.copied_from", no_ids))
-    )
-    return rows.join(verdicts, ["doc_id", "version"], "left").select(F.inline(F.array(edited)))
+    return {
+        "text": F.when(is_copied.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+        "removed_lines": F.coalesce(numbers, F.array()),
+        "copied_from": F.coalesce(found["copied_from"], F.array()),
+    }
 
 
 def _lines(text: str) -> Column:
