@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal, get_args, get_origin
 
 from pyspark.errors import AnalysisException
@@ -14,11 +14,11 @@ from studytrace.session import get_session
 from studytrace.sources.outputs import publish
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, catalog.Job], program: str) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword parameters."""
-    parser = argparse.ArgumentParser(prog="studytrace", description="Run a job on answer logs.")
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in catalog.jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "'")
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -38,8 +38,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, action="store_true")
     elif get_origin(kind) is Literal:
         command.add_argument(flag, choices=get_args(kind), **default)
+    elif get_origin(kind) is Sequence:
+        command.add_argument(flag, type=get_args(kind)[0], nargs="+", **default)
     else:
-        command.add_argument(flag, type=int if kind is int else str, **default)
+        command.add_argument(flag, type=kind if kind in (int, float) else str, **default)
 
 
 def _run(job: catalog.Job, output_dir: str | None, **options: object) -> DataFrame:
@@ -53,14 +55,19 @@ def _run(job: catalog.Job, output_dir: str | None, **options: object) -> DataFra
         return run.write_table("result", job(spark, **options))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job and print the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, catalog.Job] | None = None,
+    program: str = "studytrace",
+) -> None:
+    """Run one of the ``jobs``, by default those of the catalog, and print its first rows."""
+    jobs = jobs or catalog.jobs()
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     name, rows_to_show = options.pop("job"), options.pop("show")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("studytrace").setLevel(logging.INFO)
     try:
-        result = _run(catalog.jobs()[name], **options)
+        result = _run(jobs[name], **options)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
