@@ -1,7 +1,7 @@
 """Reading HTML, however broken, into a tree of elements and its blocks of text."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -19,19 +19,23 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _MAY_BE_NAMED = re.compile(r"class|id\s*=|role|hidden|style", re.IGNORECASE)
-_NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# A word in camel, snake or kebab case. Letters among digits are part of a generated name.
+_NAME_PART = re.compile(
+    r"(?:(?<![A-Za-z0-9])(?:[A-Z]{2,}|[a-z]+)|(?<![0-9])[A-Z][a-z]+)(?!\d*[a-z])"
+)
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])\d{3,}")
 
 # Kinds of tag, after the HTML standard.
 TEXT_TAGS = frozenset(
     "p h1 h2 h3 h4 h5 h6 hgroup blockquote pre ul ol li dl dt dd figure figcaption caption".split()
 )
-_BOX_TAGS = frozenset(
-    "address article aside center details dialog div fieldset footer form header main menu nav "
-    "section summary table tbody td tfoot th thead tr".split()
+_BREAKING_TAGS = TEXT_TAGS | frozenset(
+    "address article aside br center details dialog div fieldset footer form header hr main menu "
+    "nav section summary table tbody td tfoot th thead tr".split()
 )
 _UNSEEN_TAGS = frozenset("audio button canvas label object select svg template video".split())
 _EMPTY_TAGS = frozenset(
-    "area base body col embed head html img input link meta param source track wbr".split()
+    "area base body br col embed head hr html img input link meta param source track wbr".split()
 )
 # The open tags that a start tag ends, besides a paragraph.
 _ENDS = {
@@ -45,11 +49,15 @@ _ENDS = {
 
 
 class Element(NamedTuple):
-    """A block-level element. ``names`` are the words of its id, classes and role."""
+    """A block-level element. ``names`` are the words of its id, ``classes`` and role."""
 
     parent: int
     tag: str
-    names: tuple[str, ...]
+    names: tuple[str, ...] = ()
+    classes: str = ""
+
+    def is_named(self) -> bool:
+        return bool(self.names or self.classes)
 
 
 class Block(NamedTuple):
@@ -91,10 +99,12 @@ def parse(html: str, hidden_names: frozenset[str] = frozenset()) -> Page:
 
 
 class _Builder:
+    """``depths`` lists where on the ``stack`` each kind of tag is open."""
+
     def __init__(self, hidden_names: frozenset[str]):
         self.hidden_names = hidden_names
-        self.elements, self.blocks = [Element(0, "", ())], []
-        self.stack, self.n_open = [_OpenTag("", 0, False, False)], Counter()
+        self.elements, self.blocks = [Element(0, "")], []
+        self.stack, self.depths = [_OpenTag("", 0, False, False)], defaultdict(list)
         self.pieces, self.link_chars, self.n_links = [], 0, 0
 
     def add_text(self, text: str) -> None:
@@ -113,41 +123,42 @@ class _Builder:
             self.pieces, self.link_chars, self.n_links = [], 0, 0
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag in ("br", "hr"):
-            self.pieces.append(" ")
-            return
+        if tag in _BREAKING_TAGS:
+            self.end_block()
         if tag in _EMPTY_TAGS or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
             return
-        names, hidden = _read_attributes(attributes)
-        if tag in TEXT_TAGS or tag in _BOX_TAGS:
-            self.end_block()
+        names, classes, hidden = _read_attributes(attributes)
+        if tag in _BREAKING_TAGS:
             while (inner := self._innermost_block()) == "p" or inner in _ENDS.get(tag, ()):
                 self._close(inner)
             element = len(self.elements)
-            self.elements.append(Element(self.stack[-1].element, tag, names))
+            self.elements.append(Element(self.stack[-1].element, tag, names, classes))
         else:
             element = self.stack[-1].element
             hidden = hidden or tag in _UNSEEN_TAGS or not self.hidden_names.isdisjoint(names)
         top, is_link = self.stack[-1], tag == "a" and "href" in attributes.lower()
+        self.depths[tag].append(len(self.stack))
         self.stack.append(_OpenTag(tag, element, top.hidden or hidden, top.in_link or is_link))
-        self.n_open[tag] += 1
 
     def end(self, tag: str) -> None:
-        if tag in TEXT_TAGS or tag in _BOX_TAGS or tag == "br":
+        """Mere formatting, such as bold type, ends no block that began inside it."""
+        if tag in _BREAKING_TAGS:
             self.end_block()
-        if self.n_open.get(tag):
-            self._close(tag)
+        if depths := self.depths.get(tag):
+            opened = self.stack[depths[-1]]
+            is_formatting = tag not in _BREAKING_TAGS and tag != "a" and not opened.hidden
+            if not is_formatting or opened.element == self.stack[-1].element:
+                self._close(tag)
 
     def _innermost_block(self) -> str:
         return self.elements[self.stack[-1].element].tag
 
     def _close(self, tag: str) -> None:
-        closed = None
-        while closed != tag:
+        depth = self.depths[tag][-1]
+        while len(self.stack) > depth:
             if self.stack[-1].element != self.stack[-2].element:
                 self.end_block()
-            closed = self.stack.pop().tag
-            self.n_open[closed] -= 1
+            self.depths[self.stack.pop().tag].pop()
 
 
 def _decoded(text: str) -> str:
@@ -158,11 +169,12 @@ def _decoded(text: str) -> str:
         return unescape(re.sub(r"&#\d{100,};?", "�", text))
 
 
-def _read_attributes(source: str) -> tuple[tuple[str, ...], bool]:
-    """An element's names, and whether it is hidden."""
+def _read_attributes(source: str) -> tuple[tuple[str, ...], str, bool]:
+    """An element's names, its classes without serial numbers, and whether it is hidden."""
     if not source or not _MAY_BE_NAMED.search(source):
-        return (), False
+        return (), "", False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     parts = _NAME_PART.findall(" ".join(values.get(name, "") for name in ("id", "class", "role")))
+    classes = " ".join(_SERIAL_NUMBER.sub("", values.get("class", "")).split())
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "").lower()))
-    return tuple(sorted({part.lower() for part in parts})), hidden
+    return tuple(sorted({part.lower() for part in parts})), classes, hidden

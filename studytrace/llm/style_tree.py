@@ -38,8 +38,8 @@ _QUALIFIERS = frozenset("has no with without".split())
 # Like siblings are told apart by their place, up to this many. Later ones are items of a list.
 _DISTINCT_SIBLINGS = 8
 _MAX_LINK_SHARE = 0.6
-# How much more a branch weighs if it is marked as the article or holds the headline.
-_ARTICLE_BONUS = 4
+# How much more a branch weighs if it is marked as the article, and again if it has the headline.
+_ARTICLE_BONUS = 3
 # Paragraphs that weigh this share of the heaviest branch beside them belong to the article too.
 _PROSE_SHARE = 0.25
 
@@ -66,7 +66,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.55) -> DataFra
     outlines = materialize(pages.select(page, nodes).dropDuplicates(["page"]))
     occurrences = outlines.select("page", F.inline("nodes"))
     tree = materialize(_style_trees(occurrences))
-    ratings = (
+    ratings = materialize(
         occurrences.select("page", "node")
         .join(tree, "node")
         .groupBy("page")
@@ -133,7 +133,11 @@ class _Rating(NamedTuple):
 
 def _is_plain(element: Element) -> bool:
     """Paragraphs, headings and lists without a name are the content of the node around them."""
-    return element.tag in TEXT_TAGS and not element.names
+    return element.tag in TEXT_TAGS and not element.is_named()
+
+
+def _style(element: Element) -> str:
+    return ".".join((element.tag, *element.names, element.classes))
 
 
 def _nodes(page: Page, site: int) -> list[int]:
@@ -143,7 +147,7 @@ def _nodes(page: Page, site: int) -> list[int]:
         node = nodes[element.parent]
         if not _is_plain(element):
             siblings[element] += element.tag not in TEXT_TAGS
-            step = f"{element.tag}{element.names}{min(siblings[element], _DISTINCT_SIBLINGS)}"
+            step = f"{_style(element)} {min(siblings[element], _DISTINCT_SIBLINGS)}"
             node = xxhash.xxh3_64_intdigest(step.encode(), node) >> 1
         nodes.append(node)
     return nodes
@@ -159,7 +163,7 @@ def _outline(html: str, site: int) -> list[tuple]:
     nodes = _nodes(page, site)
     layouts, contents, n_chars = defaultdict(list), defaultdict(set), defaultdict(int)
     for element in page.elements[1:]:
-        layouts[nodes[element.parent]] += element.tag, *element.names
+        layouts[nodes[element.parent]].append(_style(element))
     for block in page.blocks:
         contents[nodes[block.element]].add(_checksum(block.text))
         n_chars[nodes[block.element]] += len(block.text) - block.link_chars
@@ -183,11 +187,11 @@ class _Branch:
 
     weight = prose = 0.0
     n_chars = link_chars = n_links = n_blocks = 0
-    removed = has_headline = has_article = False
+    removed = lost_own_text = has_headline = has_article = False
 
     def __init__(self, element: Element):
         self.element = element
-        self.boxes: list[_Branch] = []
+        self.children: list[_Branch] = []
 
     def add(self, block: Block, weight: float) -> None:
         self.weight += weight
@@ -205,10 +209,9 @@ class _Branch:
         self.n_blocks += child.n_blocks
         self.has_headline |= child.has_headline
         self.has_article |= child.has_article
-        if child.element.tag in TEXT_TAGS or child.n_blocks == 1 and not child.element.names:
+        if child.element.tag in TEXT_TAGS or child.n_blocks == 1 and not child.element.is_named():
             self.prose += child.weight
-        if child.element.tag not in TEXT_TAGS:
-            self.boxes.append(child)
+        self.children.append(child)
 
     def is_link_list(self) -> bool:
         is_lone_link = self.n_links == 1 and self.element.tag in TEXT_TAGS
@@ -217,8 +220,8 @@ class _Branch:
 
     def claim(self) -> float:
         """How strongly the branch bids to be the article."""
-        is_marked = self.has_article or self.has_headline and self.n_blocks > 1
-        return self.weight * (_ARTICLE_BONUS if is_marked else 1)
+        marks = self.has_article + (self.has_headline and self.n_blocks > 1)
+        return self.weight * _ARTICLE_BONUS**marks
 
 
 def _main_text(html: str, site: int, rated: list[dict] | None, min_importance: float) -> str:
@@ -229,7 +232,8 @@ def _main_text(html: str, site: int, rated: list[dict] | None, min_importance: f
     _narrow_to_article(branches[0])
     for branch in branches:
         branch.removed |= branches[branch.element.parent].removed
-    return " ".join(block.text for block, _ in important if not branches[block.element].removed)
+    kept = [not (branch.removed or branch.lost_own_text) for branch in branches]
+    return " ".join(block.text for block, _ in important if kept[block.element])
 
 
 def _important_blocks(
@@ -237,14 +241,14 @@ def _important_blocks(
 ) -> Iterator[tuple[Block, float]]:
     """The blocks of the important nodes, with their weights. A node on no other page is important.
 
-    Inside an ``article``, importance is relative to its best part, since the site may repeat it.
+    In a marked article, importance is relative to its best part, since the site may repeat it.
     """
     on_page, articles, best = defaultdict(int), [0], defaultdict(float, {0: 1.0})
     for block in page.blocks:
         on_page[nodes[block.element]] += len(block.text) - block.link_chars
     ratings = {node: _Rating(1.0, 1.0, n_chars) for node, n_chars in on_page.items()} | ratings
-    for index, (parent, tag, _) in enumerate(page.elements[1:], 1):
-        articles.append(articles[parent] or (index if tag == "article" else 0))
+    for index, element in enumerate(page.elements[1:], 1):
+        articles.append(index if _marks_article(element) else articles[element.parent])
     placed = [(block, nodes[block.element], articles[block.element]) for block in page.blocks]
     for _, node, article in placed:
         best[article] = max(best[article], ratings[node].importance())
@@ -282,13 +286,13 @@ def _furniture(page: Page) -> list[bool]:
     for block in page.blocks:
         prose[block.element] += len(block.text) - block.link_chars
     for index in range(len(prose) - 1, 0, -1):
-        parent, tag, _ = page.elements[index]
+        parent, tag, *_ = page.elements[index]
         prose[parent] += prose[index] if tag != "h1" else 0
         holds_main[parent] |= holds_main[index]
 
     in_article, furniture = [False], [False]
     for index, element in enumerate(page.elements[1:], 1):
-        parent, tag, names = element
+        parent, tag, names, _ = element
         in_article.append(in_article[parent] or _marks_article(element))
         is_named = not _FURNITURE_NAMES.isdisjoint(names) and _QUALIFIERS.isdisjoint(names)
         is_site_header = (tag == "header" or "header" in names) and not in_article[index]
@@ -302,20 +306,29 @@ def _narrow_to_article(branch: _Branch) -> None:
 
     The way from the headline to that branch stays, and so do further parts of the article.
     """
-    while branch.boxes and branch.element.tag != "article":
-        boxes = branch.boxes[::-1]
-        best = max(boxes, key=_Branch.claim)
-        if branch.prose >= best.claim():
+    while branch.element.tag != "article":
+        boxes = [child for child in branch.children if child.element.tag not in TEXT_TAGS]
+        best = max(reversed(boxes), key=_Branch.claim, default=None)
+        if not best or branch.prose >= best.claim():
             return
-        leads_up, is_past = branch.has_headline and not any(b.has_headline for b in boxes), False
-        for box in boxes:
-            leads_up, is_past = leads_up or box.has_headline, is_past or box is best
-            is_lead = leads_up and not is_past and not best.has_headline
-            box.removed = not (box is best or is_lead or _continues(box, best))
+        if best.n_blocks == 1 and sum(_are_alike(box, best) for box in boxes) > 1:
+            return
+        is_whole = best.has_headline or best.element.tag == "article"
+        branch.lost_own_text = is_whole and branch.prose < _PROSE_SHARE * best.weight
+        leads_up, is_past = False, best.has_headline
+        for child in reversed(branch.children):
+            leads_up, is_past = leads_up or child.has_headline, is_past or child is best
+            is_own_text = child.element.tag in TEXT_TAGS
+            belongs = not branch.lost_own_text if is_own_text else _continues(child, best)
+            child.removed = not (child is best or belongs or leads_up and not is_past)
         branch = best
 
 
+def _are_alike(box: _Branch, other: _Branch) -> bool:
+    """Whether the two are parts of one kind, which unnamed boxes give no way to tell."""
+    return box.element == other.element and (box.element.is_named() or box.element.tag == "section")
+
+
 def _continues(box: _Branch, best: _Branch) -> bool:
-    if box.element == best.element and (box.element.names or box.element.tag == "section"):
-        return True
-    return best.element.tag != "article" and box.prose >= _PROSE_SHARE * best.claim()
+    is_long = box.prose * _ARTICLE_BONUS**box.has_article >= _PROSE_SHARE * best.claim()
+    return _are_alike(box, best) or is_long and best.element.tag != "article"
