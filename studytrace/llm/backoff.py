@@ -73,6 +73,9 @@ def backoff_scores(
     def count(block: pa.Table) -> pa.Table:
         return first.send(_node_of(block), *_explode(block, order).count_table())
 
+    def forwarded(stop: GroupedData, hop: _Hop) -> DataFrame:
+        return stop.applyInArrow(lambda packs: hop.forward(packs), _PACKS)
+
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _scores(block, _explode(block, order), _totals(answers), backoff)
 
@@ -81,12 +84,11 @@ def backoff_scores(
     blocks = by_node(rows.withColumns({"text": whole_text("text"), **node}))
     stops = [by_node(blocks.applyInArrow(count, _PACKS))]
     for hop in later:
-        stops.append(by_node(stops[-1].applyInArrow(hop.forwarder(), _PACKS)))
+        stops.append(by_node(forwarded(stops[-1], hop)))
     answers = stops.pop().applyInArrow(lambda packs: first.answer(packs), _ANSWERS)
     for stop in reversed(stops):
-        answers = stop.cogroup(by_node(answers)).applyInArrow(
-            lambda packs, onward: first.answer(packs, _totals(onward)), _ANSWERS
-        )
+        met = stop.cogroup(by_node(answers))
+        answers = met.applyInArrow(lambda packs, onward: first.relay(packs, onward), _ANSWERS)
     scores = blocks.cogroup(by_node(answers)).applyInArrow(score, _SCORES)
     perplexity = F.exp(-F.try_divide("log_score", "n_words")).alias("perplexity")
     return scores.select("doc_id", "n_words", "log_score", perplexity, "matches")
@@ -193,20 +195,28 @@ class _Hop(NamedTuple):
             }
         )
 
-    def forwarder(self):
-        """The function that adds up a node's packs and sends them on."""
-        return lambda packs: self.send(_node_of(packs), *_merge(packs)[:2])
+    def forward(self, packs: pa.Table) -> pa.Table:
+        """Add up a node's packs and send them on."""
+        return self.send(_node_of(packs), *_merge(packs)[:2])
+
+    def answer(self, packs: pa.Table) -> pa.Table:
+        """At the last node: add the packs up into the count table, and join each one to it."""
+        _, totals, rows_by_pack = _merge(packs)
+        return self._reply(packs, [totals[rows] for rows in rows_by_pack])
+
+    def relay(self, packs: pa.Table, answers: pa.Table) -> pa.Table:
+        """On the way back: join each pack to the totals that the node was answered with."""
+        totals, (_, _, rows_by_pack) = _totals(answers), _merge(packs)
+        return self._reply(packs, [totals[rows] for rows in rows_by_pack])
 
-    def answer(self, packs: pa.Table, totals: np.ndarray | None = None) -> pa.Table:
-        """Join each pack to the ``totals`` of the node's keys. The last node has them itself."""
-        _, sums, rows_by_pack = _merge(packs)
-        totals, (partition, _) = sums if totals is None else totals, _node_of(packs)
+    def _reply(self, packs: pa.Table, totals_by_pack: list[np.ndarray]) -> pa.Table:
+        partition, _ = _node_of(packs)
         return pa.table(
             {
                 "partition": np.full(len(packs), partition // self.branches),
                 "origin": packs["sender"],
                 "sender": np.full(len(packs), partition),
-                "counts": _pack([totals[rows] for rows in rows_by_pack]),
+                "counts": _pack(totals_by_pack),
             }
         )
 
