@@ -7,7 +7,6 @@ passage. Either way a line leads to its earliest holder alone, which keeps the p
 outnumbering the lines however large a group of copies is.
 """
 
-import uuid
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytrace.functions.values import present
+from studytrace.llm.tables import unused_name
 from studytrace.sources.scratch import materialize
 
 _BLANKS = " \t\r\v\f"
@@ -27,6 +27,7 @@ def remove_copied_blocks(
     max_rare_uses: int = 100,
     min_block_chars: int = 40,
     min_passage_chars: int = 100,
+    report_as: tuple[str, str] = ("removed_lines", "copied_from"),
 ) -> DataFrame:
     """``docs`` without the blocks of ``text`` that a document with a smaller ``doc_id`` has too.
 
@@ -34,10 +35,11 @@ def remove_copied_blocks(
     ``max_rare_uses`` times. Frequent lines with the same earliest holder make a pair if they have
     ``min_passage_chars`` together. Aligned blocks under ``min_block_chars`` may be chance and stay.
 
-    Adds, or replaces, ``removed_lines``, the deleted lines' numbers from 0, and ``copied_from``,
-    the earlier documents. All rows and other columns are kept. Null and empty texts and rows without
-    an id stay as they are, and a full copy becomes empty. Rows with the same id are not compared
-    with each other, nor is a text with itself. Texts of any length are aligned whole.
+    Adds, or replaces, the two columns of ``report_as``: the deleted lines' numbers from 0, and the
+    ids of the earlier documents. All rows and other columns are kept. Null and empty texts and rows
+    without an id stay as they are, and a full copy becomes empty. Rows with the same id are not
+    compared with each other, nor is a text with itself. Texts of any length are aligned whole, and
+    an empty table gives no rows.
     """
     # Rows may repeat an id, so a document is known by its id and the hash of its text.
     version = F.xxhash64("text").alias("version")
@@ -59,23 +61,21 @@ def remove_copied_blocks(
         fields = {"is_copied": pa.list_(pa.bool_()), "copied_from": pa.list_(pa.int64())}
         return pa.array(verdicts, pa.struct(fields))
 
-    name = f"verdict_{uuid.uuid4().hex}"
+    name = unused_name(docs, "verdict")
     found = align("hashes", "lengths", "partners").alias("found")
     verdicts = outlines.join(overlaps, ["doc_id", "version"]).select("doc_id", "version", found)
     verdicts, verdict = verdicts.select(F.struct("*").alias(name)), F.col(name)
     is_about = (verdict["doc_id"] == F.col("doc_id")) & (verdict["version"] == F.xxhash64("text"))
-    return docs.join(verdicts, is_about, "left").withColumns(_edits(verdict["found"])).drop(name)
+    edits = dict(zip(("text", *report_as), _edits(verdict["found"]), strict=True))
+    return docs.join(verdicts, is_about, "left").withColumns(edits).drop(name)
 
 
-def _edits(found: Column) -> dict[str, Column]:
+def _edits(found: Column) -> tuple[Column, Column, Column]:
     is_copied = found["is_copied"]
     kept = F.filter(_lines("text"), lambda _, number: ~is_copied[number])
     numbers = F.array_compact(F.transform(is_copied, lambda copied, number: F.when(copied, number)))
-    return {
-        "text": F.when(is_copied.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-        "removed_lines": F.coalesce(numbers, F.array()),
-        "copied_from": F.coalesce(found["copied_from"], F.array()),
-    }
+    text = F.when(is_copied.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return text, F.coalesce(numbers, F.array()), F.coalesce(found["copied_from"], F.array())
 
 
 def _lines(text: str) -> Column:

@@ -1,5 +1,7 @@
 """The corpus tables of a data folder."""
 
+from pyspark.sql import DataFrame
+
 from studytrace.sources.tables import Table
 
 DOCUMENTS = Table(
@@ -8,3 +10,10 @@ DOCUMENTS = Table(
 LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
 PAGES = Table("pages", "page_id bigint, url string, html string")
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>")
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """The lower-case ``name``, lengthened until no column of ``df`` has it."""
+    while name in map(str.lower, df.columns):
+        name += "_"
+    return name
