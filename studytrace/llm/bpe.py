@@ -8,7 +8,7 @@ closes the gap, and the rows with nothing left to merge drop out.
 import base64
 import heapq
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -69,7 +69,7 @@ class Vocabulary(NamedTuple):
 def load_vocabulary(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
     """Read a rank file, whose lines hold a token in base 64 and its rank.
 
-    The default is ``DEFAULT_RANKS`` in the folder ``$TOKENIZER_DIR``. Executors don't need the file.
+    The default is ``DEFAULT_RANKS`` in the folder ``$TOKENIZER_DIR``. Executors don't read it.
     """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS), "rb") as lines:
         fields = filter(None, map(bytes.split, lines))

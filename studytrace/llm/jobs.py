@@ -10,6 +10,7 @@ from studytrace.llm.backoff import backoff_scores
 from studytrace.llm.binary_codes import build_index, nearest_neighbours
 from studytrace.llm.line_alignment import remove_copied_blocks
 from studytrace.llm.mixing import mix_sources
+from studytrace.llm.order_minhash import fingerprint
 from studytrace.llm.quality import fit_quality, quality_score
 from studytrace.llm.simhash import near_duplicate_groups
 from studytrace.llm.style_tree import extract_main_text
@@ -28,7 +29,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str, every: int = 100) -> DataFrame:
-    """The ten nearest neighbours, among all vectors, of those whose id is divisible by ``every``."""
+    """The ten nearest neighbours of each vector whose id is divisible by ``every``."""
     vectors = EMBEDDINGS.read(spark, data_dir)
     return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % every == 0))
 
@@ -75,7 +76,7 @@ def tokenised(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a mix of as many words as the corpus has, by ``SOURCE_WEIGHTS``, takes each text."""
+    """How often a mix by ``SOURCE_WEIGHTS``, as large as the corpus, takes each document."""
     return mix_sources(DOCUMENTS.read(spark, data_dir), SOURCE_WEIGHTS)
 
 
@@ -84,6 +85,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return backoff_scores(DOCUMENTS.read(spark, data_dir))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Order MinHash fingerprint."""
+    return DOCUMENTS.read(spark, data_dir).select("doc_id", fingerprint().alias("fingerprint"))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the blocks of lines that it has from earlier documents."""
     return remove_copied_blocks(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"))
@@ -94,6 +100,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(DOCUMENTS.read(spark, data_dir))
 
 
+JOBS = (
+    page_texts,
+    embedding_neighbours,
+    quality_scores,
+    toxicity_scores,
+    language_model_scores,
+    document_fingerprints,
+    deduplicated_lines,
+    near_duplicates,
+    source_mix,
+    token_digests,
+)
+
+
 def defining_sql(name: str) -> str:
     """The DuckDB query of this name, which states a result over the same tables."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text("utf-8")
