@@ -12,7 +12,7 @@ from studytrace.llm.bpe import load_vocabulary
 from studytrace.llm.line_alignment import remove_copied_blocks
 from studytrace.llm.mixing import WORD, apply_mix, mix_sources
 from studytrace.llm.simhash import drop_near_duplicates
-from studytrace.llm.tables import DOCUMENTS
+from studytrace.llm.tables import DOCUMENTS, unused_name
 from studytrace.llm.toxicity import toxicity_score
 from studytrace.sources.scratch import materialize
 
@@ -24,10 +24,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without their copied blocks. One that loses all its words is dropped."""
-    is_edited = F.size("removed_lines") > 0
-    kept = remove_copied_blocks(docs).where(~is_edited | F.col("text").rlike(WORD))
+    removed, sources = (unused_name(docs, name) for name in ("removed_lines", "copied_from"))
+    edited = remove_copied_blocks(docs, report_as=(removed, sources))
+    is_edited = F.size(removed) > 0
+    kept = edited.where(~is_edited | F.col("text").rlike(WORD))
     n_chars = F.when(is_edited, F.length("text")).otherwise(F.col("n_chars"))
-    return kept.withColumn("n_chars", n_chars).select(docs.columns)
+    return kept.withColumn("n_chars", n_chars).drop(removed, sources)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
