@@ -9,25 +9,26 @@ and Todor, "In-database connected component analysis", 2020).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytrace.sources.scratch import materialize
+from studytrace.sources.scratch import materialize, workspace
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For two columns of linked ids: every ``node`` with a ``label`` that names its component."""
-    edges = materialize(links.toDF("a", "b").distinct())
-    contractions = []
-    while not contractions or not edges.isEmpty():
-        groups = materialize(_groups(edges, len(contractions)))
-        edges = materialize(_contract(edges, groups))
-        contractions.append(groups)
-
-    labels = contractions.pop()
-    while contractions:
-        outer = labels.toDF("label", "outer_label")
-        resolved = contractions.pop().join(outer, "label", "left")
-        outermost = F.coalesce("outer_label", "label").alias("label")
-        labels = materialize(resolved.select("node", outermost))
-    return labels
+    with workspace(links.sparkSession) as store:
+        edges = store(links.toDF("a", "b").distinct())
+        contractions = []
+        while not contractions or not edges.isEmpty():
+            groups = store(_groups(edges, len(contractions)))
+            edges = store(_contract(edges, groups))
+            contractions.append(groups)
+
+        labels = contractions.pop()
+        while contractions:
+            outer = labels.toDF("label", "outer_label")
+            resolved = contractions.pop().join(outer, "label", "left")
+            labels = resolved.select("node", F.coalesce("outer_label", "label").alias("label"))
+            labels = store(labels) if contractions else labels
+        return materialize(labels)
 
 
 def _precedence(node: str, step: int) -> Column:

@@ -21,11 +21,14 @@ class Folder:
 
     def children(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match the regular expression."""
-        if not self._storage.exists(self._location):
+        if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._storage.listStatus(self._location))
         return sorted(name for name in names if re.fullmatch(pattern, name))
 
+    def exists(self) -> bool:
+        return self._storage.exists(self._location)
+
     def is_file(self) -> bool:
         """Whether the path turns out to name a plain file."""
         return self._storage.isFile(self._location)
@@ -37,6 +40,10 @@ class Folder:
     def mark_complete(self) -> None:
         self._storage.create(self._location.suffix(f"/{SUCCESS_MARKER}"), False).close()
 
+    def remove(self) -> None:
+        """Remove the folder with all that it holds. Only for folders that this run has made."""
+        self._storage.delete(self._location, True)
+
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends. Only for folders that it has just made."""
         self._storage.deleteOnExit(self._location)

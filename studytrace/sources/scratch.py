@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +19,12 @@ def shared_dir(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="studytrace-"))
-    return context.getCheckpointDir()
+    return _dir_for_local_sessions()
+
+
+@cache
+def _dir_for_local_sessions() -> str:
+    return tempfile.mkdtemp(prefix="studytrace-")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
@@ -33,8 +40,25 @@ def materialize(df: DataFrame) -> DataFrame:
     shuffles both sides in the form whose hot keys adaptive execution can split. Neither holds for
     a join straight onto an aggregate.
     """
-    spark = df.sparkSession
-    path = fresh_dir(spark, "scratch")
-    df.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
-    return spark.read.schema(df.schema).parquet(path)
+    folder = Folder(df.sparkSession, fresh_dir(df.sparkSession, "scratch"))
+    table = _stored(df, folder)
+    folder.remove_at_exit()
+    return table
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """A function like ``materialize``, whose tables are removed when the block ends.
+
+    It also takes columns to partition the table by. Loops use it so as to leave nothing behind.
+    """
+    root = Folder(spark, fresh_dir(spark, "workspace"))
+    try:
+        yield lambda df, *partition_by: _stored(df, root / uuid.uuid4().hex, partition_by)
+    finally:
+        root.remove()
+
+
+def _stored(df: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
+    df.write.parquet(folder.path, partitionBy=list(partition_by))
+    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
