@@ -1,8 +1,11 @@
 """Jobs that process the files that have arrived in a table, and then stop.
 
 Run one again with the same ``output_dir`` and it takes up only the new files, also after a crash.
-``files_per_batch`` spreads a backlog over several micro-batches. To keep a query running instead,
+``files_per_batch`` sets the size of a backlog's micro-batches. To keep a query running instead,
 build it from ``studytrace.streaming`` and call its ``start``.
+
+A log that another job supplies is replaced as a whole by each of that job's runs. A stream over
+such a log starts afresh for each, in a subfolder named after the run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,7 @@ from studytrace.sources.tables import (
     HOLDOUT_ATTEMPTS,
     MODEL_SCORES,
     TRAIN_ATTEMPTS,
+    Table,
     stream_parquet,
 )
 from studytrace.streaming import daily, feed, progress, sessions
@@ -59,7 +63,7 @@ def stream_daily_tag_rates(
 ) -> DataFrame:
     """Keep daily exposure and answer rate per skill current, late answers included."""
     log = TRAIN_ATTEMPTS.stream(spark, data_dir, files_per_batch)
-    return daily.tag_rates(log, _folder(spark, output_dir)).catch_up()
+    return daily.tag_rates(log, _log_folder(spark, data_dir, output_dir)).catch_up()
 
 
 def stream_student_progress(
@@ -67,7 +71,7 @@ def stream_student_progress(
 ) -> DataFrame:
     """Keep every student's cumulative and rolling rates current as answers arrive out of order."""
     log = TRAIN_ATTEMPTS.stream(spark, data_dir, files_per_batch)
-    return progress.student_progress(log, _folder(spark, output_dir)).catch_up()
+    return progress.student_progress(log, _log_folder(spark, data_dir, output_dir)).catch_up()
 
 
 def stream_study_sessions(
@@ -75,7 +79,7 @@ def stream_study_sessions(
 ) -> DataFrame:
     """Group arriving answers into study sessions, which end at a break of over half an hour."""
     log = TRAIN_ATTEMPTS.stream(spark, data_dir, files_per_batch)
-    return sessions.study_sessions(log, _folder(spark, output_dir)).catch_up()
+    return sessions.study_sessions(log, _log_folder(spark, data_dir, output_dir)).catch_up()
 
 
 def stream_model_accuracy(
@@ -84,8 +88,16 @@ def stream_model_accuracy(
     """Monitor each model's daily accuracy by matching arriving scores with arriving answers."""
     scores = MODEL_SCORES.stream(spark, data_dir, files_per_batch)
     log = HOLDOUT_ATTEMPTS.stream(spark, data_dir, files_per_batch)
-    return daily.model_accuracy(scores, log, _folder(spark, output_dir)).catch_up()
+    folder = _log_folder(spark, data_dir, output_dir, HOLDOUT_ATTEMPTS)
+    return daily.model_accuracy(scores, log, folder).catch_up()
 
 
 def _folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or fresh_dir(spark, "stream")
+
+
+def _log_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None, log: Table = TRAIN_ATTEMPTS
+) -> str:
+    folder, supplier = _folder(spark, output_dir), log.supplier(spark, data_dir)
+    return f"{folder}/from-{supplier.folder.rpartition('/')[2]}" if supplier else folder

@@ -1,9 +1,16 @@
 """A Spark session with the settings that suit this library's jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+_PARALLEL_JOBS = 6
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Joins on a student, question or file rely on adaptive execution to split hot keys.
@@ -33,3 +40,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, n_rows: int, min_rows: int) -> int:
     """The ``shuffle_partitions``, or fewer if tasks would get less than ``min_rows`` rows each."""
     return max(1, min(shuffle_partitions(spark), n_rows // min_rows))
+
+
+def side_by_side(spark: SparkSession, calls: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Make independent calls at the same time, so that their small jobs share the cluster."""
+    with ThreadPoolExecutor(_PARALLEL_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        return [call.result() for call in started]

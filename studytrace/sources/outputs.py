@@ -9,20 +9,19 @@ output while it writes the next. Superseded runs are left to the storage's reten
 import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from studytrace.session import side_by_side
 from studytrace.sources.folders import Folder
 from studytrace.sources.scratch import fresh_dir
 
 logger = logging.getLogger(__name__)
 
 _RUN_NAME = r"run-\d{8}-\w+"
-_PARALLEL_WRITES = 6
 _CSV_OPTIONS: Mapping[str, object] = {
     "header": True,
     "escape": '"',
@@ -56,10 +55,8 @@ class Run:
         def write(name: str) -> DataFrame:
             return self.write_table(name, builders[name]())
 
-        with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-            inherit = inheritable_thread_target(self.spark)
-            writes = {name: pool.submit(inherit(write), name) for name in builders}
-            return {name: written.result() for name, written in writes.items()}
+        written = side_by_side(self.spark, [partial(write, name) for name in builders])
+        return dict(zip(builders, written, strict=True))
 
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Write CSV, with a header in every file."""
@@ -73,6 +70,16 @@ class Run:
         lines.write.text(self.path(name))
         return self.spark.read.text(self.path(name))
 
+    def record_source(self, version: str) -> None:
+        """Note the ``version`` of the table that this run was made from."""
+        self._source_note(version).mark_complete()
+
+    def was_made_from(self, version: str) -> bool:
+        return self._source_note(version).is_complete()
+
+    def _source_note(self, version: str) -> Folder:
+        return Folder(self.spark, self.path(f"_made-from-{version}"))
+
 
 @contextmanager
 def publish(spark: SparkSession, output_dir: str | None) -> Iterator[Run]:
@@ -85,10 +92,11 @@ def publish(spark: SparkSession, output_dir: str | None) -> Iterator[Run]:
     logger.info("Wrote %s", folder.path)
 
 
-def latest_run(spark: SparkSession, output_dir: str | None) -> Run | None:
-    """The newest complete run of ``output_dir``, if there is one."""
+def latest_run(spark: SparkSession, output_dir: str | None, having: str = "") -> Run | None:
+    """The newest complete run of ``output_dir``, or the newest ``having`` that table, if any."""
     if output_dir is None:
         return None
     output = Folder(spark, output_dir)
     folders = (output / name for name in reversed(output.children(_RUN_NAME)))
-    return next((Run(spark, folder.path) for folder in folders if folder.is_complete()), None)
+    usable = (folder for folder in folders if folder.is_complete() and (folder / having).exists())
+    return next((Run(spark, folder.path) for folder in usable), None)

@@ -5,15 +5,18 @@ also chain: one that loads, merges or masks a table, and is given ``<data folder
 output folder, supplies that table to the others.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from studytrace.sources.folders import Folder
-from studytrace.sources.outputs import latest_run
+from studytrace.sources.outputs import Run, latest_run
+
+# A backlog is worked off in micro-batches of at most this many files, unless told otherwise.
+FILES_PER_BATCH = 1000
 
 ATTEMPT_FIELDS = {
     "user_id": "bigint",
@@ -40,29 +43,68 @@ class Table:
     written_as: str | None = None
     written_names: Mapping[str, str] = field(default_factory=dict)
 
+    def supplier(self, spark: SparkSession, data_dir: str) -> Run | None:
+        """The run that supplies the table. It takes precedence over the plain Parquet files."""
+        return latest_run(spark, f"{data_dir}/{self.name}") if self.written_as else None
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The whole table. A job's output takes precedence over the plain Parquet files."""
-        supplied = self.written_as and latest_run(spark, f"{data_dir}/{self.name}")
-        if supplied:
-            return self.conform(supplied.read_table(self.written_as))
+        """The whole table."""
+        if supplier := self.supplier(spark, data_dir):
+            return self.conform(supplier.read_table(self.written_as))
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
-    def conform(self, written: DataFrame) -> DataFrame:
-        """A job's table in this schema. Absent columns and values that don't fit become null."""
-        columns = []
-        for column in StructType.fromDDL(self.schema):
-            source = self.written_names.get(column.name, column.name)
-            value = F.col(source) if source in written.columns else F.lit(None)
-            columns.append(value.try_cast(column.dataType).alias(column.name))
-        return written.select(columns)
+    def as_stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table with whatever columns its files have."""
+        return spark.read.parquet(self._path(spark, data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = 0) -> DataFrame:
-        """The table's Parquet files as they arrive."""
+        """The files that ``read`` reads, as they arrive."""
+        if supplier := self.supplier(spark, data_dir):
+            path, schema = supplier.path(self.written_as), self.as_stored(spark, data_dir).schema
+            return self.conform(stream_parquet(spark, path, schema, files_per_batch))
         name = f"{self.name}.parquet"
         # A stream takes a single file only in the form of a glob.
         pattern = f"{{{name}}}" if (Folder(spark, data_dir) / name).is_file() else name
         return stream_parquet(spark, f"{data_dir}/{pattern}", self.schema, files_per_batch)
 
+    def version(self, spark: SparkSession, data_dir: str) -> str:
+        """A digest that changes when a file is added, removed or rewritten. No file is opened."""
+        files = spark.read.format("binaryFile").load(self._path(spark, data_dir))
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.agg(F.hex(F.zeroifnull(digest))).first()[0]
+
+    def conform(self, written: DataFrame) -> DataFrame:
+        """A job's table in this schema. Absent columns and ``misfits`` become null."""
+        return written.select([fitted.alias(name) for name, _, fitted in self._fit(written)])
+
+    def misfits(self, written: DataFrame) -> DataFrame:
+        """Per column that has any: how many values ``conform`` can't keep, and an ``example``."""
+        lost = [
+            F.when(fitted.isNull(), value.cast("string")).alias(name)
+            for name, value, fitted in self._fit(written)
+        ]
+        values = written.select(lost).unpivot([], None, "column_name", "value").dropna()
+        summary = F.count("*").alias("n_values"), F.min("value").alias("example")
+        return values.groupBy("column_name").agg(*summary)
+
+    def _path(self, spark: SparkSession, data_dir: str) -> str:
+        supplier = self.supplier(spark, data_dir)
+        return supplier.path(self.written_as) if supplier else f"{data_dir}/{self.name}.parquet"
+
+    def _fit(self, written: DataFrame) -> Iterator[tuple[str, Column, Column]]:
+        """Each column's name, its value as written, and that value in the declared type."""
+        types = dict(written.dtypes)
+        for column in StructType.fromDDL(self.schema):
+            source = self.written_names.get(column.name, column.name)
+            value = number = F.col(source) if source in types else F.lit(None)
+            if isinstance(column.dataType, IntegralType):
+                # A whole number counts whether it is spelled 2 or 2.0, and a fraction doesn't.
+                if types.get(source) == "string":
+                    number = value.try_cast("decimal(38,18)")
+                if types.get(source) in ("string", "double"):
+                    number = F.when(number % 1 == 0, number)
+            yield column.name, value, number.try_cast(column.dataType)
+
 
 TRAIN_ATTEMPTS = Table("train_attempts", _ATTEMPT, written_as="log")
 HOLDOUT_ATTEMPTS = Table("holdout_attempts", _ATTEMPT, written_as="log")
@@ -107,6 +149,4 @@ def stream_parquet(
 ) -> DataFrame:
     """Arriving files, also those modified over a week ago, which Spark would otherwise skip."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH).parquet(path)
