@@ -25,6 +25,7 @@ MAX_PIECES = 100_000
 _PIECES_PER_TASK = 4
 _SAMPLES_PER_PIECE = 64
 _TAILS_PER_PIECE = 4
+_MAX_PUSHED_KEYS = 1000
 
 
 def ordered_by(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -99,6 +100,10 @@ class Pieces:
         shared = [*self.keys, *within] if is_leading else self.keys
         if not shared:
             return df
+        hot = self.cuts.field(shared[0]).unique()
+        if pa.types.is_integer(hot.type) and len(hot) <= _MAX_PUSHED_KEYS:
+            # Unlike the join, a filter lets the scan skip what holds no hot key.
+            df = df.where(F.col(shared[0]).isin(hot.drop_null().to_pylist()) | F.isnull(shared[0]))
         cuts = self.spark.createDataFrame(pa.Table.from_struct_array(self.cuts), self.sort_key_type)
         same_group = [df[name].eqNullSafe(cuts[name]) for name in shared]
         return df.join(F.broadcast(cuts), same_group, "left_semi")

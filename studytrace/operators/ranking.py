@@ -1,6 +1,6 @@
 """Numbering rows, and picking the first, last or middle ones. Orders ascend, with nulls last."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from studytrace.functions.values import sort_fields
 from studytrace.operators.windows import Running, Total, with_window_columns
 
+_LANES = 256
+# So few rows from each input task aren't worth a second shuffle.
+_FEW_ROWS = 4
+
 
 def with_position(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "position", first: int = 0
@@ -20,14 +24,14 @@ def with_position(
 def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1."""
     if _is_pruned_before_shuffle(df, k):
-        return _leading(df, keys, [F.asc_nulls_last(name) for name in order], k)
+        return _leading(df, keys, order, F.asc_nulls_last, k)
     return with_position(df, keys, order, "rank", first=1).where(F.col("rank") <= k)
 
 
 def last_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
     """The last ``k`` rows of each group, with their ``rank`` from the end: 1 is the very last."""
     if _is_pruned_before_shuffle(df, k):
-        return _leading(df, keys, [F.desc_nulls_first(name) for name in order], k)
+        return _leading(df, keys, order, F.desc_nulls_first, k)
     counted = with_window_columns(df, keys, order, _seen=Running(F.lit(1)), rank=Total(F.lit(1)))
     ranked = counted.withColumn("rank", F.col("rank") - F.col("_seen") + 1).drop("_seen")
     return ranked.where(F.col("rank") <= k)
@@ -38,9 +42,26 @@ def _is_pruned_before_shuffle(df: DataFrame, k: int) -> bool:
     return k <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
 
 
-def _leading(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("rank", rank).where(F.col("rank") <= k)
+def _leading(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    direction: Callable[[str], Column],
+    k: int,
+) -> DataFrame:
+    """A hot group has ``k`` rows in every input task, so those are thinned in lanes first.
+
+    The group's own task then gets at most ``k`` rows per lane, however many input tasks there are.
+    """
+
+    def best(rows: DataFrame, *group: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*map(direction, order)))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    if k > _FEW_ROWS:
+        laned = df.withColumn("_lane", F.spark_partition_id() % _LANES)
+        df = best(laned, *keys, "_lane").drop("_lane", "rank")
+    return best(df, *keys)
 
 
 def middle_rows(
@@ -60,7 +81,7 @@ def preview(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     """The first and last ``n`` rows with their ``row_index``, without sorting the table."""
 
     def numbered(end: DataFrame) -> DataFrame:
-        entry = F.struct(*sort_fields(order), F.struct(df.columns).alias("_row"))
+        entry = F.struct(*sort_fields(order), F.struct("*").alias("_row"))
         entries = end.limit(n).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         return entries.select(F.posexplode("entries._row")).select(
             F.col("pos").cast("bigint").alias("row_index"), "col.*"

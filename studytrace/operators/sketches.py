@@ -12,10 +12,12 @@ from studytrace.operators.features import HASTY_SECONDS, is_timed
 from studytrace.operators.logs import combine_splits, without_withheld
 from studytrace.operators.metrics import area_under_curve, score_counts
 from studytrace.operators.profiling import CARDINALITIES
-from studytrace.operators.summaries import complete
+from studytrace.operators.summaries import complete, long_form
 
 # Sketches of 2**14 entries estimate a distinct count with a standard error of about 0.8%.
 _SKETCH_BITS = 14
+# A KLL sketch of this size has a standard error in rank of about 0.005%.
+_QUANTILE_ENTRIES = 32_768
 _MERGE_LANES = 256
 
 
@@ -75,22 +77,33 @@ def tag_reach(train: DataFrame, holdout: DataFrame) -> DataFrame:
     )
 
 
+def _quantile_sketches(values: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+    """Per group, the number ``n`` of its values and their ``sketch``, merged in two levels."""
+    sketch = F.kll_sketch_agg_double(column, _QUANTILE_ENTRIES).alias("sketch")
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_ENTRIES).alias("sketch")
+    return (
+        values.where(present(column))
+        .withColumn("lane", _lane())
+        .groupBy(*by, "lane")
+        .agg(F.count("*").alias("n"), sketch)
+        .groupBy(*by)
+        .agg(F.sum("n").alias("n"), merged)
+    )
+
+
 def cut_points(df: DataFrame, percents: Mapping[str, Sequence[int]]) -> DataFrame:
-    """For each ``feature`` and ``percent``, a value within 0.01% of that rank, from one scan."""
-    summaries = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.lit(list(wanted)).alias("percents"),
-            F.count(name).alias("n_values"),
-            F.percentile_approx(name, [percent / 100 for percent in wanted], 10_000).alias("cuts"),
-        )
-        for name, wanted in percents.items()
-    ]
+    """For each ``feature`` and ``percent``, a value within 0.05% of that rank, from one scan."""
+    every_percent = double_array(percent / 100 for percent in range(101))
+    cuts = F.kll_sketch_get_quantile_double("sketch", every_percent).alias("cuts")
+    sketched = _quantile_sketches(long_form(df, list(percents), "feature"), ["feature"], "value")
+    wanted = [(name, percent) for name, some in percents.items() for percent in some]
+    rows = F.inline(F.array(*(F.struct(*map(F.lit, row)) for row in wanted)))
     return (
-        df.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("*", F.posexplode("percents").alias("place", "percent"))
-        .select("feature", "percent", "n_values", F.get("cuts", "place").alias("cut_point"))
+        df.sparkSession.range(1, numPartitions=1)
+        .select(rows.alias("feature", "percent"))
+        .join(sketched.select("feature", "n", cuts), "feature", "left")
+        .withColumns({"n_values": F.zeroifnull("n"), "cut_point": F.get("cuts", "percent")})
+        .drop("n", "cuts")
     )
 
 
@@ -118,15 +131,15 @@ def item_elapsed_quartiles(log: DataFrame, threshold: float = HASTY_SECONDS) ->
 
 
 def estimated_auroc(scored: DataFrame, by: Sequence[str], points: int = 1000) -> DataFrame:
-    """The AUROC per group from one aggregation, off by at most ``1.2 / points``.
+    """The AUROC per group from one pass, off by at most ``1 / points`` plus 0.001.
 
     The scores of the right and of the wrong answers are each reduced to ``points`` evenly spaced
     quantiles, which stand in for them. That moves either distribution by no more than half a
     spacing plus the sketch's error, however tied or crowded the scores are.
     """
     ranks = double_array((step + 0.5) / points for step in range(points))
-    classes = scored.groupBy(*by, "label").agg(
-        F.count("*").alias("n"), F.percentile_approx("score", ranks, 10 * points).alias("scores")
+    classes = _quantile_sketches(scored, [*by, "label"], "score").select(
+        *by, "label", "n", F.kll_sketch_get_quantile_double("sketch", ranks).alias("scores")
     )
     group = Window.partitionBy(*by)
     sized = classes.withColumn("n_scored", F.sum("n").over(group))

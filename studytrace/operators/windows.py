@@ -126,7 +126,7 @@ def _windowed(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, WindowColumn]
 ) -> DataFrame:
     """Values that nothing is brought forward for are computed only now, to shuffle less."""
-    late = {name: column.value for name, column in columns.items() if not isinstance(column, Running)}
+    late = {name: each.value for name, each in columns.items() if not isinstance(each, Running)}
     subgroups = {column.within for column in columns.values()}
     windows = {within: ordered_by([*keys, *within], order) for within in subgroups}
     return rows.withColumns(late).withColumns(
