@@ -1,45 +1,35 @@
 """Applying a feed of new and corrected attempts to a log and to its statistics.
 
 Each delivery of the feed is a whole attempt, and the one with the greatest ``delivery_id`` is its
-current version. Results remember that number, so deliveries may come twice or in any order.
+current version. That number is remembered, so deliveries may come twice or in any order.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytrace.operators.logs import without_withheld
 from studytrace.operators.rates import TALLY_COLUMNS, tallies, with_answer_rate
-from studytrace.sources.scratch import materialize
 from studytrace.sources.tables import ATTEMPT_FIELDS
 
 
-def current_versions(versions: DataFrame, *also: Column) -> DataFrame:
-    """Each attempt's newest version. One from the log has no ``delivery_id`` and is the oldest."""
+def current_versions(feed: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each attempt's newest version, in the feed or among the ``earlier`` current versions."""
+    versions = feed if earlier is None else feed.unionByName(earlier, allowMissingColumns=True)
     newest = F.max(F.struct("delivery_id", *ATTEMPT_FIELDS)).alias("newest")
-    winners = versions.groupBy("attempt_id").agg(newest, *also)
-    return winners.select("*", "newest.*").drop("newest")
+    return versions.groupBy("attempt_id").agg(newest).select("attempt_id", "newest.*")
 
 
-def as_merged_log(log: DataFrame) -> DataFrame:
-    """A plain log in the form that ``merge_deliveries`` takes and returns."""
-    return log.withColumns({"delivery_id": F.lit(None).cast("bigint"), "origin": F.lit("kept")})
+def merge_deliveries(log: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Upsert ``current_versions``. ``origin`` is 'kept', 'updated' or 'inserted'.
 
-
-def merge_deliveries(merged: DataFrame, feed: DataFrame) -> DataFrame:
-    """Upsert the feed. ``origin`` says whether an attempt was 'kept', 'updated' or 'inserted'.
-
-    Only the delivered attempts are regrouped. While their ids are few enough to broadcast, the
-    rest of the log passes through without a shuffle.
+    While the delivered ids are few enough to broadcast, the log passes through without a shuffle.
     """
-    delivered = materialize(current_versions(feed))
     delivered_ids = delivered.select("attempt_id")
-    rivals = merged.join(delivered_ids, "attempt_id", "left_semi").unionByName(
-        delivered.withColumn("origin", F.lit("inserted"))
-    )
-    was_logged = F.bool_or(F.col("origin") != "inserted")
-    origin = F.when(was_logged, "updated").otherwise("inserted")
-    settled = current_versions(rivals, origin.alias("origin"))
-    return merged.join(delivered_ids, "attempt_id", "left_anti").unionByName(settled)
+    kept = log.join(delivered_ids, "attempt_id", "left_anti").withColumn("origin", F.lit("kept"))
+    replaced = log.join(delivered_ids, "attempt_id", "left_semi")
+    origins = replaced.select("attempt_id", F.lit("updated").alias("origin"))
+    changed = delivered.join(origins, "attempt_id", "left").fillna("inserted", ["origin"])
+    return kept.unionByName(changed.drop("delivery_id"))
 
 
 def item_stats(log: DataFrame, weight: int = 1) -> DataFrame:

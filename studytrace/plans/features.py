@@ -18,8 +18,7 @@ def build_feature_table(
     """
     table = features.feature_table(TRAIN_ATTEMPTS.read(spark, data_dir))
     with publish(spark, output_dir) as run:
-        run.write_csv("features", table)
-    return table
+        return run.write_csv("features", table)
 
 
 def derived_feature_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +26,23 @@ def derived_feature_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.rate_by_dimension(features.feature_table(TRAIN_ATTEMPTS.read(spark, data_dir)))
 
 
-def loaded_feature_rates(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
-    """Rows and answer rate per level of each feature, straight from raw feature CSV."""
+def loaded_feature_rates(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files: str | None = None,
+    max_columns: int = feature_csv.MAX_COLUMNS,
+) -> DataFrame:
+    """Rows and answer rate per level of each feature, straight from raw feature CSV.
+
+    Writes those ``rates``, and ``misfits``, which counts the values that had to be left out.
+    """
     lines = csv_lines.lines_in(spark, data_dir, FEATURE_LINES, files)
     parsed = materialize(feature_csv.parse_lines(lines))
-    table = feature_csv.typed_table(parsed, feature_csv.infer_columns(lines, parsed))
-    return features.rate_by_dimension(FEATURE_ROWS.conform(table))
+    table = feature_csv.typed_table(parsed, feature_csv.infer_columns(lines, parsed), max_columns)
+    with publish(spark, output_dir) as run:
+        run.write_table("misfits", FEATURE_ROWS.misfits(table))
+        return run.write_table("rates", features.rate_by_dimension(FEATURE_ROWS.conform(table)))
 
 
 def time_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studytrace.operators import updates
+from studytrace.operators.ranking import preview
 from studytrace.sources import answer_csv, csv_lines, feature_csv
-from studytrace.sources.outputs import latest_run, publish
+from studytrace.sources.feature_profile import profile_columns
+from studytrace.sources.outputs import Run, latest_run, publish
 from studytrace.sources.scratch import materialize
-from studytrace.sources.tables import ATTEMPT_FEED, FEATURE_LINES, LOG_LINES, TRAIN_ATTEMPTS
+from studytrace.sources.tables import (
+    ATTEMPT_FEED,
+    FEATURE_LINES,
+    FEATURE_ROWS,
+    LOG_LINES,
+    TRAIN_ATTEMPTS,
+)
 
 
 def load_answer_log(
@@ -30,37 +38,65 @@ def csv_load_audit(spark: SparkSession, data_dir: str, files: str | None = None)
 
 
 def load_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files: str | None = None,
+    max_columns: int = feature_csv.MAX_COLUMNS,
 ) -> DataFrame:
     """Load feature CSV that declares no schema, and list the columns found with their types.
 
-    Writes ``columns``, the typed ``features``, and ``quarantine`` with the unreadable lines.
+    Writes ``columns``, the typed ``features``, ``quarantine`` with the unreadable lines, and
+    ``misfits``, which counts the values that the feature jobs will have to treat as missing.
     """
     lines = csv_lines.lines_in(spark, data_dir, FEATURE_LINES, files)
     parsed = materialize(feature_csv.parse_lines(lines))
     with publish(spark, output_dir) as run:
         columns = run.write_table("columns", feature_csv.infer_columns(lines, parsed))
-        run.write_table("features", feature_csv.typed_table(parsed, columns))
+        table = run.write_table("features", feature_csv.typed_table(parsed, columns, max_columns))
+        run.write_table("misfits", FEATURE_ROWS.misfits(table))
         run.write_table("quarantine", csv_lines.rejected(parsed))
     return columns
 
 
+def feature_file_profile(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files: str | None = None,
+    label: str = "answerCode",
+    max_columns: int = feature_csv.MAX_COLUMNS,
+) -> DataFrame:
+    """Summarise every column that feature CSV brings, and relate its numbers to the label.
+
+    Writes that as ``profile``, the files' own ``columns``, and as ``preview`` the first and last
+    five records with all those columns.
+    """
+    lines = csv_lines.lines_in(spark, data_dir, FEATURE_LINES, files)
+    parsed = materialize(feature_csv.parse_lines(lines))
+    ends = materialize(preview(csv_lines.accepted(parsed), ["line_id"]))
+    with publish(spark, output_dir) as run:
+        columns = run.write_table("columns", feature_csv.infer_columns(lines, parsed))
+        run.write_table("preview", feature_csv.typed_table(ends, columns, max_columns))
+        return run.write_table("profile", profile_columns(parsed, columns, ends, label))
+
+
 def merge_log_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert the feed's new attempts and corrections into a copy of the training log.
 
-    Writes ``log``. A later run starts from that table, so the feed may be applied in pieces, in
-    any order and more than once.
+    Writes ``log``, and as ``delivered`` the newest version of every attempt delivered so far. Each
+    run applies those to the log as it is then. So the log may change between runs, and the feed
+    may be applied in pieces, in any order and more than once.
     """
-    previous = latest_run(spark, output_dir)
-    if previous:
-        current = previous.read_table("log")
-    else:
-        current = updates.as_merged_log(TRAIN_ATTEMPTS.read(spark, data_dir))
-    merged = updates.merge_deliveries(current, ATTEMPT_FEED.read(spark, data_dir))
+    log, previous = TRAIN_ATTEMPTS.read(spark, data_dir), latest_run(spark, output_dir, "delivered")
+    if previous and previous == TRAIN_ATTEMPTS.supplier(spark, data_dir):
+        # The log is this job's own output, and what the job inserted there stays 'inserted'.
+        log = TRAIN_ATTEMPTS.conform(previous.read_table("log").where("origin != 'inserted'"))
     with publish(spark, output_dir) as run:
-        return run.write_table("log", merged).drop("delivery_id")
+        delivered = _write_delivered(run, data_dir, previous)
+        return run.write_table("log", updates.merge_deliveries(log, delivered))
 
 
 def refresh_item_stats(
@@ -70,17 +106,21 @@ def refresh_item_stats(
 
     Writes the training log's ``logged_stats``, the ``current_stats`` and the ``delivered``
     versions that lead from one to the other. A later run builds on these and counts nothing twice.
+    It recounts the log only if the log's files have changed.
     """
-    log, feed = TRAIN_ATTEMPTS.read(spark, data_dir), ATTEMPT_FEED.read(spark, data_dir)
-    previous = latest_run(spark, output_dir)
-    if previous:
-        logged = previous.read_table("logged_stats")
-        feed = feed.unionByName(previous.read_table("delivered"), allowMissingColumns=True)
-    else:
-        logged = updates.item_stats(log)
+    log, version = TRAIN_ATTEMPTS.read(spark, data_dir), TRAIN_ATTEMPTS.version(spark, data_dir)
+    previous = latest_run(spark, output_dir, "delivered")
+    is_current = previous and previous.was_made_from(version)
+    logged = previous.read_table("logged_stats") if is_current else updates.item_stats(log)
     with publish(spark, output_dir) as run:
+        run.record_source(version)
         before = run.write_table("logged_stats", logged)
-        delivered = run.write_table("delivered", updates.current_versions(feed))
-        current = updates.update_item_stats(before, log, delivered)
+        current = updates.update_item_stats(before, log, _write_delivered(run, data_dir, previous))
         after = run.write_table("current_stats", current)
     return updates.compare_item_stats(before, after)
+
+
+def _write_delivered(run: Run, data_dir: str, previous: Run | None) -> DataFrame:
+    earlier = previous.read_table("delivered") if previous else None
+    feed = ATTEMPT_FEED.read(run.spark, data_dir)
+    return run.write_table("delivered", updates.current_versions(feed, earlier))

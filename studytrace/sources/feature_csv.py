@@ -57,15 +57,22 @@ def infer_columns(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def typed_table(parsed: DataFrame, columns: DataFrame) -> DataFrame:
+def field_named(
+    name: Column, names: Column | str = "names", fields: Column | str = "fields"
+) -> Column:
+    """A parsed line's field in that column; null if it is empty or its file lacks the column."""
+    return F.nullif(F.get(fields, F.array_position(names, name).cast("int") - 1), F.lit(""))
+
+
+def typed_table(parsed: DataFrame, columns: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """The accepted lines as one table with ``line_id`` and the columns of ``infer_columns``."""
-    types = dict(columns.select("column_name", "column_type").take(MAX_COLUMNS + 1))
-    if len(types) > MAX_COLUMNS:
-        raise ValueError(f"The headers name more than {MAX_COLUMNS} different columns.")
-    typed = []
-    for name, stored in stored_names(types).items():
-        text = F.get("fields", F.array_position("names", name).cast("int") - 1)
-        typed.append(F.nullif(text, F.lit("")).cast(types[name]).alias(stored))
+    types = dict(columns.select("column_name", "column_type").take(max_columns + 1))
+    if len(types) > max_columns:
+        raise ValueError(f"The headers name over {max_columns} columns. If so, raise max_columns.")
+    typed = (
+        field_named(F.lit(name)).cast(types[name]).alias(stored)
+        for name, stored in stored_names(types).items()
+    )
     return csv_lines.accepted(parsed).select("line_id", *typed)
 
 

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from studytrace.functions.csv import split_fields
 from studytrace.plans import loading
+from studytrace.plans.features import loaded_feature_rates
+from studytrace.plans.reports import feature_exploration_report
 from studytrace.sources import csv_lines
+from studytrace.sources.outputs import latest_run
 from studytrace.sources.tables import FEATURE_ROWS
 from tests.comparing import rows
 from tests.made_up import LOG_HEADER, frame
@@ -100,3 +103,32 @@ def test_feature_files_become_one_typed_table(outcome):
     features = FEATURE_ROWS.conform(table)
     assert ", ".join(map(" ".join, features.dtypes)) == FEATURE_ROWS.schema
     assert rows(features.select("user_id", "retry", "wday"))[-1] == (4, 2, None)
+
+
+def test_one_bad_cell_costs_only_itself_and_is_reported(spark, tmp_path):
+    lines = ["answerCode,wday", "0,2", "1,2.0", "1,2.0", "1,n/a", "1,2.5"]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    rates = loaded_feature_rates(spark, str(tmp_path), f"{tmp_path}/output", "*.csv")
+    assert rows(rates.drop("lo", "hi")) == [("wday", 2, 3, pytest.approx(2 / 3))]
+    misfits = latest_run(spark, f"{tmp_path}/output").read_table("misfits")
+    assert rows(misfits) == [("wday", 2, "2.5")]
+
+
+def test_the_feature_report_shows_a_loaded_file_with_its_own_columns(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("answerCode,room.no\n1,B12")
+    loading.load_feature_table(spark, str(tmp_path), f"{tmp_path}/feature_rows", "*.csv")
+    feature_exploration_report(spark, str(tmp_path), f"{tmp_path}/report")
+    report = latest_run(spark, f"{tmp_path}/report")
+    names = [name for _, name, _ in rows(report.read_table("columns"))]
+    assert names == ["line_id", "answerCode", "room.no"]
+    assert rows(report.read_table("preview")) == [(0, 2, 1, "B12")]
+
+
+def test_a_profile_of_huge_numbers_and_text(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("answerCode,x\n0,1.5e308\n1.0,1.7e308\n1,1e999\n0,n/a\n1,")
+    profile = loading.feature_file_profile(spark, str(tmp_path), f"{tmp_path}/output", "*.csv")
+    *figures, preview = rows(profile)[1]
+    assert figures == ["x", 4, 2, 1.5e308, 1.7e308, pytest.approx(1.6e308), pytest.approx(1)]
+    assert preview == ["1.5e308", "1.7e308", "1e999", "n/a", None]
+    written = latest_run(spark, f"{tmp_path}/output").read_table("preview")
+    assert [x for _, _, x in rows(written)] == preview

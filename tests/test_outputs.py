@@ -11,7 +11,15 @@ from studytrace.plans import loading
 from studytrace.sources import scratch, tables
 from studytrace.sources.outputs import latest_run, publish
 from tests.comparing import BOTH_LOGS, assert_same_table, rows, sql_result
-from tests.made_up import awkward_tables, frame, write_tables
+from tests.made_up import (
+    LOG_HEADER,
+    START,
+    add_file,
+    attempt,
+    awkward_tables,
+    frame,
+    write_tables,
+)
 
 
 def test_a_rerun_replaces_the_output_and_a_stopped_run_does_not(spark, tmp_path):
@@ -65,6 +73,51 @@ def test_the_feed_may_come_in_overlapping_pieces_newest_first(spark, tmp_path, d
     )
 
 
+def test_a_refresh_after_the_feed_was_merged_into_the_log_equals_a_recount(spark, tmp_path):
+    data_dir, output_dir = write_tables(tmp_path / "data", awkward_tables()), f"{tmp_path}/output"
+    after = ["item_id", "n_after", "rate_after"]
+    recount = sql_result(catalog.defining_sql()["refresh_item_stats"], data_dir).select(after)
+    loading.refresh_item_stats(spark, data_dir, output_dir)
+    loading.merge_log_updates(spark, data_dir, f"{data_dir}/train_attempts")
+    refreshed = loading.refresh_item_stats(spark, data_dir, output_dir)
+    assert_same_table(refreshed.select(after), recount.drop_null())
+
+
+@pytest.mark.parametrize("job", [loading.merge_log_updates, loading.refresh_item_stats])
+def test_a_rerun_takes_in_what_the_log_has_gained(spark, tmp_path, job):
+    contents = awkward_tables()
+    log = contents[tables.TRAIN_ATTEMPTS]
+    data_dir = write_tables(tmp_path, {**contents, tables.TRAIN_ATTEMPTS: log[0::2]})
+    job(spark, data_dir, f"{tmp_path}/output")
+    add_file(tmp_path, tables.TRAIN_ATTEMPTS, log[1::2])
+    expected = sql_result(catalog.defining_sql()[job.__name__], data_dir)
+    assert_same_table(job(spark, data_dir, f"{tmp_path}/output"), expected)
+
+
+def test_loading_and_merging_may_take_turns_in_one_folder(spark, tmp_path):
+    def load(*students: int) -> None:
+        lines = [f"{user},A010001001,A010000001,0,2024-01-01 08:00:00,10" for user in students]
+        (tmp_path / "export.csv").write_text("\n".join([LOG_HEADER, *lines]))
+        loading.load_answer_log(spark, str(tmp_path), f"{tmp_path}/train_attempts", "*.csv")
+
+    def merged() -> list[tuple]:
+        log = loading.merge_log_updates(spark, str(tmp_path), f"{tmp_path}/train_attempts")
+        return rows(log.select("attempt_id", "correct", "origin"))
+
+    add_file(tmp_path, tables.ATTEMPT_FEED, [(1, *attempt(2), START), (2, *attempt(9), START)])
+    load(1)
+    assert merged() == merged() == [(2, 1, "updated"), (9, 1, "inserted")]
+    load(1, 2)
+    assert merged() == [(2, 1, "updated"), (3, 0, "kept"), (9, 1, "inserted")]
+
+
+def test_a_workspace_leaves_nothing_behind(spark):
+    with scratch.workspace(spark) as store:
+        [file] = store(spark.range(3, numPartitions=1)).inputFiles()
+        assert Path(file.removeprefix("file:")).exists()
+    assert not Path(file.removeprefix("file:")).parents[1].exists()
+
+
 @pytest.mark.job("log_exploration_report", on="small awkward")
 def test_log_report_holds_the_table_behind_every_chart(outcome):
     written = {path.name for path in Path(outcome.run.folder).iterdir()}
