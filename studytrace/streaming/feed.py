@@ -1,11 +1,8 @@
 """Streams over the delivery feed, in which deliveries repeat and corrections replace attempts."""
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from studytrace.functions import answers
 from studytrace.functions.times import seconds_between
@@ -14,10 +11,11 @@ from studytrace.models import rule_based
 from studytrace.operators.rates import TALLY_COLUMNS, rate_from_tallies
 from studytrace.streaming.job import StreamJob, table_path
 from studytrace.streaming.keyed_table import KeyedTable
-from studytrace.streaming.repeats import first_copies, thin_out
+from studytrace.streaming.repeats import first_copies
+from studytrace.streaming.state import condensed_changes
 
 _PAPER_TALLIES = "test_id string, n_rows bigint, n_attempts bigint, n_correct bigint"
-# Attempts share a state entry in blocks of 1024 consecutive ids, which spares a call per attempt.
+# Attempts share a state entry in blocks of 1024 consecutive ids.
 _BLOCK_BITS = 10
 
 
@@ -53,43 +51,23 @@ def paper_stats(feed: DataFrame, folder: str) -> StreamJob:
 
 def paper_tally_changes(feed: DataFrame) -> DataFrame:
     """What each newer version adds to its paper, and takes back from that of the version before."""
+    tallies = list(TALLY_COLUMNS)
     versions = feed.select(
         "attempt_id",
         "delivery_id",
         F.when(~answers.is_withheld(), F.col("test_id")).alias("test_id"),
-        present("user_id").cast("int").alias("has_student"),
-        answers.right().alias("right"),
+        F.lit(1).alias("n_rows"),
+        present("user_id").cast("int").alias("n_attempts"),
+        answers.right().alias("n_correct"),
     )
-    fields, columns = versions.columns, ["test_id", *TALLY_COLUMNS]
-
-    def supersede(_, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = {version[0]: tuple(version) for version in state.get[0]} if state.exists else {}
-        after = dict(before)
-        for arrival in arrivals:
-            for version in zip(*(arrival[name].tolist() for name in fields), strict=True):
-                attempt_id, delivery_id = version[:2]
-                if attempt_id not in after or after[attempt_id][1] < delivery_id:
-                    after[attempt_id] = version
-        state.update((list(after.values()),))
-        old, new = set(before.values()), set(after.values())
-        changes = [
-            (test_id, sign, sign * has_student, sign * right)
-            for sign, changed in ((-1, old - new), (1, new - old))
-            for _, _, test_id, has_student, right in changed
-            if test_id is not None
-        ]
-        if changes:
-            yield pd.DataFrame(changes, columns=columns)
-
-    return (
-        thin_out(versions, ["attempt_id"], version="delivery_id")
-        .withColumn("block", F.shiftright("attempt_id", _BLOCK_BITS))
-        .groupBy("block")
-        .applyInPandasWithState(
-            supersede,
-            _PAPER_TALLIES,
-            f"versions array<{versions.schema.simpleString()}>",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+
+    def keep_newest(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.sort_values("delivery_id").drop_duplicates("attempt_id", keep="last")
+
+    def difference(before: pd.DataFrame, after: pd.DataFrame) -> pd.DataFrame:
+        old, new = (rows.set_index("test_id")[tallies] for rows in (before, after))
+        return pd.concat([-old, new]).groupby("test_id").sum().reset_index()
+
+    return condensed_changes(
+        versions, "attempt_id", _BLOCK_BITS, keep_newest, difference, _PAPER_TALLIES
     )

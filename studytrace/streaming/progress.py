@@ -1,73 +1,71 @@
 """Every student's current cumulative and rolling answer rates.
 
-A student's row holds their totals and only as many of their latest answers as the longest rolling
+A student's state holds their totals and only as many of their latest answers as the longest rolling
 rate covers. A late answer either finds its place among those or is too old to matter to them.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytrace.functions import answers
-from studytrace.functions.values import sort_fields
+from studytrace.functions.values import present
 from studytrace.operators.curves import ROLLING_SIZES, rolling_columns
-from studytrace.operators.logs import TIME_ORDER, without_withheld
-from studytrace.operators.ranking import last_rows
+from studytrace.operators.logs import without_withheld
 from studytrace.streaming.job import StreamJob, table_path
 from studytrace.streaming.keyed_table import KeyedTable
+from studytrace.streaming.state import condensed_changes
+
+# Students share a state entry in blocks of 64 consecutive ids.
+_BLOCK_BITS = 6
+_END_OF_TIME = 2**63 - 1
 
 
 def student_progress(
     log: DataFrame, folder: str, sizes: Sequence[int] = ROLLING_SIZES
 ) -> StreamJob:
     """Keep each student's rows, rates and last attempt."""
-    attempts = without_withheld(log, "user_id").select("user_id", "correct", *TIME_ORDER)
-    latest = attempts.select(_entry()).schema[0].dataType.simpleString()
-    schema = f"user_id bigint, n_rows bigint, n_correct bigint, latest array<{latest}>"
-    table = KeyedTable(log.sparkSession, table_path(folder), ["user_id"], schema)
-
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        students = batch.select("user_id").distinct()
-        stored = table.read(batch_id, lambda rows: rows.join(students, "user_id", "left_semi"))
-        arrived = _summarize(batch, max(sizes))
-        table.upsert(_merge(arrived.unionByName(stored), max(sizes)), batch_id)
-
-    writer = attempts.writeStream.foreachBatch(absorb)
-    return StreamJob(log.sparkSession, folder, writer, lambda: _rates(table.read(), sizes))
-
+    changes = progress_changes(log, sizes)
+    table = KeyedTable(log.sparkSession, table_path(folder), ["user_id"], changes.schema.toDDL())
+    writer = changes.writeStream.foreachBatch(table.upsert)
+    return StreamJob(log.sparkSession, folder, writer, table.read)
 
-def _entry() -> Column:
-    return F.struct(*sort_fields(TIME_ORDER), "correct")
-
-
-def _summarize(batch: DataFrame, length: int) -> DataFrame:
-    totals = batch.groupBy("user_id").agg(
-        F.count("*").alias("n_rows"), F.count_if(answers.is_right()).alias("n_correct")
-    )
-    latest = last_rows(batch, ["user_id"], TIME_ORDER, length).groupBy("user_id")
-    return totals.join(latest.agg(F.collect_list(_entry()).alias("latest")), "user_id")
 
-
-def _merge(summaries: DataFrame, length: int) -> DataFrame:
-    newest_first = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
-    return summaries.groupBy("user_id").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_correct").alias("n_correct"),
-        F.slice(newest_first, 1, length).alias("latest"),
-    )
-
-
-def _rates(summaries: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    def rolling_rate(size: int) -> Column:
-        known = F.array_compact(F.slice("latest.correct", 1, size))
-        n_right = F.size(F.filter(known, lambda answer: answer == 1))
-        return F.when(F.size(known) == size, n_right / size)
-
-    return summaries.select(
+def progress_changes(log: DataFrame, sizes: Sequence[int] = ROLLING_SIZES) -> DataFrame:
+    """The new figures of each student who has answers in a batch."""
+    rolling, totals = rolling_columns(sizes), ["n_rows", "n_correct"]
+    moment = F.timestamp_diff("MICROSECOND", F.lit("2000-01-01").cast("timestamp_ntz"), "ts")
+    attempts = without_withheld(log, "user_id").select(
         "user_id",
-        "n_rows",
-        (F.col("n_correct") / F.col("n_rows")).alias("cum_rate"),
-        F.col("latest")[0]["attempt_id"].alias("last_attempt_id"),
-        *(rolling_rate(size).alias(name) for name, size in rolling_columns(sizes).items()),
+        F.coalesce(moment, F.lit(_END_OF_TIME)).alias("moment"),
+        "attempt_id",
+        present("correct").alias("is_answered"),
+        answers.right().alias("right"),
+        F.lit(1).cast("bigint").alias("n_rows"),
+        answers.right().cast("bigint").alias("n_correct"),
     )
+
+    def keep_latest(rows: pd.DataFrame) -> pd.DataFrame:
+        """Newest first. The newest row takes over the totals of all."""
+        rows = rows.sort_values(["user_id", "moment", "attempt_id"], ascending=False)
+        students = rows.groupby("user_id")
+        age = students.cumcount()
+        rows[totals] = students[totals].transform("sum").mul(age == 0, axis=0)
+        return rows[age < max(sizes, default=1)]
+
+    def figures(_: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        students = rows.groupby("user_id")
+        newest = students.first()
+        found = newest[["n_rows"]].assign(
+            cum_rate=newest.n_correct / newest.n_rows, last_attempt_id=newest.attempt_id
+        )
+        for name, size in rolling.items():
+            sums = students.head(size).groupby("user_id")[["is_answered", "right"]].sum()
+            found[name] = (sums.right / size).where(sums.is_answered == size)
+        return found.reset_index()
+
+    schema = "user_id bigint, n_rows bigint, cum_rate double, last_attempt_id bigint"
+    schema += "".join(f", {name} double" for name in rolling)
+    return condensed_changes(attempts, "user_id", _BLOCK_BITS, keep_latest, figures, schema)

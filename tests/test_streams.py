@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from studytrace import catalog
-from studytrace.plans import streams
+from studytrace.plans import loading, streams
 from studytrace.sources import tables
-from studytrace.streaming import daily
+from studytrace.streaming import daily, feed, progress
 from studytrace.streaming.keyed_table import REMOVED, KeyedTable
 from studytrace.streaming.repeats import thin_out
 from tests.comparing import assert_same_table, rows, sql_result
-from tests.made_up import START, add_file, attempt, awkward_tables, frame
+from tests.made_up import LOG_HEADER, START, add_file, attempt, awkward_tables, frame
 
 STREAMED = {
     streams.stream_feed_ingest: [tables.ATTEMPT_FEED],
@@ -94,6 +94,46 @@ def test_keyed_table_across_repeats_removals_and_snapshots(spark, tmp_path):
     assert not any("batch-000000000000" in path for path in table.read().inputFiles())
 
 
+def test_merging_recent_batches_keeps_removals_and_leaves_older_rows_alone(spark, tmp_path):
+    schema = "key string, n bigint"
+    table = KeyedTable(spark, str(tmp_path), ["key"], schema, snapshot_interval=2)
+    for batch_id, key in enumerate("abcdab"):
+        row = frame(spark, schema, [(key, batch_id)])
+        table.upsert(row.withColumn(REMOVED, F.lit(batch_id == 4)), batch_id)
+
+    assert rows(table.read()) == [("b", 5), ("c", 2), ("d", 3)]
+    folders = {path.split("/")[-2].rpartition("-")[0] for path in table.read().inputFiles()}
+    assert folders == {"batch-000000000003-snapshot", "batch-000000000005-last2"}
+
+
+@pytest.mark.parametrize("build", [feed.paper_stats, progress.student_progress])
+def test_a_small_batch_touches_only_the_state_of_its_own_keys(spark, tmp_path, build):
+    def states_updated(numbers: range, first_delivery: int) -> int:
+        made = [(first_delivery + n, *attempt(n, n, test_id=str(n)), START) for n in numbers]
+        add_file(tmp_path, tables.ATTEMPT_FEED, made)
+        job = build(tables.ATTEMPT_FEED.stream(spark, str(tmp_path)), f"{tmp_path}/output")
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsUpdated
+
+    assert states_updated(range(0, 40_000, 2000), 0) == 20
+    assert states_updated(range(1), 50_000) == 1
+    [written] = (tmp_path / "output" / "table").glob("batch-*1-changes-*")
+    assert spark.read.parquet(str(written)).count() == 1
+
+
+def test_a_stream_follows_a_log_that_is_loaded_and_loaded_again(spark, tmp_path):
+    def attempts_after_loading(n_lines: int) -> int:
+        line = "3,A010001001,A010000001,1,2024-01-01 08:00:00,10"
+        (tmp_path / "export.csv").write_text("\n".join([LOG_HEADER, *[line] * n_lines]))
+        loading.load_answer_log(spark, str(tmp_path), f"{tmp_path}/train_attempts", "*.csv")
+        days = streams.stream_daily_tag_rates(spark, str(tmp_path), f"{tmp_path}/output")
+        return days.first()["n_attempts"]
+
+    assert attempts_after_loading(2) == 2
+    assert attempts_after_loading(3) == 3
+
+
 def test_thinning_keeps_the_newest_row_of_each_key(spark):
     storm = frame(spark, "key int, version int", [(n % 2, n * 7 % 1000) for n in range(1000)])
     assert rows(thin_out(storm.coalesce(1), ["key"], "version")) == [(0, 998), (1, 999)]
