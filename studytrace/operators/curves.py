@@ -1,13 +1,15 @@
 """Learning curves: how answers develop along each student's history."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytrace.functions import answers
 from studytrace.functions.times import seconds_between
-from studytrace.functions.values import zero_if_tiny
+from studytrace.functions.values import present, zero_if_tiny
 from studytrace.operators.logs import TIME_ORDER, labelled, without_withheld
 from studytrace.operators.ranking import first_rows, middle_rows, with_position
 from studytrace.operators.windows import Previous, RollingSum, Running, Total, with_window_columns
@@ -18,6 +20,8 @@ ROLLING_SIZES = (70, 100, 120)
 
 def rolling_columns(sizes: Sequence[int] = ROLLING_SIZES) -> dict[str, int]:
     """The names of the rolling rates, with their sizes."""
+    if min(sizes, default=1) < 1:
+        raise ValueError("A rolling rate must cover at least one answer.")
     return {f"rate_{size}": size for size in sizes}
 
 
@@ -80,47 +84,97 @@ def learning_curves(log: DataFrame, sizes: Sequence[int] = ROLLING_SIZES) -> Dat
     )
 
 
-def single_user_curves(
-    log: DataFrame, user_id: int, sizes: Sequence[int] = ROLLING_SIZES
-) -> DataFrame:
+class CurveChart(NamedTuple):
+    """A chart's few students with their labels, fetched so that their ids can reach the scan."""
+
+    students: pa.Table
+    columns: Sequence[str]
+
+    def pick_from(self, curves: DataFrame) -> DataFrame:
+        """The chart's table, from ``learning_curves`` that include its students."""
+        labels = F.broadcast(curves.sparkSession.createDataFrame(self.students))
+        return curves.join(labels, "user_id").select(*self.columns)
+
+
+def curves_for(log: DataFrame, charts: Sequence[CurveChart], sizes: Sequence[int]) -> DataFrame:
+    """The ``learning_curves`` of all the charts' students, in one pass."""
+    students = {student for chart in charts for student in chart.students["user_id"].to_pylist()}
+    return learning_curves(log.where(F.col("user_id").isin(sorted(students))), sizes)
+
+
+def single_user_chart(user_id: int, sizes: Sequence[int] = ROLLING_SIZES) -> CurveChart:
     """One student's cumulative and rolling rates."""
-    curves = learning_curves(log.where(F.col("user_id") == user_id), sizes)
-    return curves.select("position", "attempt_id", "cum_rate", *rolling_columns(sizes))
+    columns = ["position", "attempt_id", "cum_rate", *rolling_columns(sizes)]
+    return CurveChart(pa.table({"user_id": [user_id]}), columns)
 
 
-def median_user_curves(
-    log: DataFrame, users: DataFrame, measure: str, k: int = 10, population: int | None = None
-) -> DataFrame:
+def median_user_chart(
+    users: DataFrame, measure: str, k: int = 10, population: int | None = None
+) -> CurveChart:
     """Cumulative rates of the ``k`` students around the median ``measure`` in ``users``."""
     chosen = middle_rows(users.select("user_id", measure), [measure, "user_id"], k, population)
-    return _curves_of(log, chosen, sizes=()).select(
-        "user_id", "position", "attempt_id", measure, "cum_rate"
-    )
+    return CurveChart(chosen.toArrow(), ["user_id", "position", "attempt_id", measure, "cum_rate"])
 
 
-def top_user_curves(log: DataFrame, k: int = 9, sizes: Sequence[int] = ROLLING_SIZES) -> DataFrame:
+def top_user_chart(log: DataFrame, k: int = 9, sizes: Sequence[int] = ROLLING_SIZES) -> CurveChart:
     """Cumulative and rolling rates of the ``k`` students with the most answers."""
-    leaders = (
-        without_withheld(log, "user_id")
-        .groupBy("user_id")
-        .agg(F.count("correct").alias("n_answers"))
-        .orderBy(F.desc("n_answers"), "user_id")
-        .limit(k)
-        .agg(F.sort_array(F.collect_list(F.struct(-F.col("n_answers"), "user_id"))).alias("ranked"))
-        .select(F.posexplode("ranked.user_id").alias("place", "user_id"))
-        .select("user_id", (F.col("place") + 1).alias("user_rank"))
-    )
-    return _curves_of(log, leaders, sizes).select(
-        "user_id", "position", "user_rank", "attempt_id", "cum_rate", *rolling_columns(sizes)
-    )
+    students = without_withheld(log, "user_id").groupBy("user_id")
+    counted = students.agg(F.count("correct").alias("n_answers"))
+    leaders = counted.orderBy(F.desc("n_answers"), "user_id").limit(k).toArrow()
+    ranks = pa.array(range(1, len(leaders) + 1), pa.int32())
+    columns = ["user_id", "position", "user_rank", "attempt_id", "cum_rate"]
+    columns += rolling_columns(sizes)
+    return CurveChart(leaders.append_column("user_rank", ranks), columns)
 
 
-def _curves_of(log: DataFrame, few_users: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """The curves of a chart's worth of students, whose ids are fetched so as to reach the scan."""
-    chosen = few_users.toArrow()
-    histories = log.where(F.col("user_id").isin(chosen["user_id"].to_pylist()))
-    labels = F.broadcast(log.sparkSession.createDataFrame(chosen))
-    return learning_curves(histories, sizes).join(labels, "user_id")
+def chart_table(log: DataFrame, chart: CurveChart, sizes: Sequence[int] = ()) -> DataFrame:
+    """The table of one chart, which shows rolling rates of these ``sizes``."""
+    return chart.pick_from(curves_for(log, [chart], sizes))
+
+
+def rolling_forecasts(log: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Per attempt and size: the rolling ``rate``, and as ``forecast`` the rate one row earlier.
+
+    Only rows that are known to be right or wrong have forecasts.
+    """
+    right = (F.col("correct") == 1).cast("int")
+    spans = {span for size in rolling_columns(sizes).values() for span in (size, size + 1)}
+    rows = with_window_columns(
+        without_withheld(log, "user_id"),
+        ["user_id"],
+        TIME_ORDER,
+        n_seen=Running(F.lit(1)),
+        **{f"sum_{span}": RollingSum(right, span) for span in spans},
+    )
+    figures = {"position": F.col("n_seen") - 1}
+    for size in sizes:
+        figures[f"rate_{size}"] = F.col(f"sum_{size}") / size
+        figures[f"forecast_{size}"] = (F.col(f"sum_{size + 1}") - answers.label()) / size
+    return rows.withColumns(figures).select("user_id", "attempt_id", "correct", *figures)
+
+
+def compare_rolling_sizes(forecasts: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """How well each size of ``rolling_forecasts`` does, on the rows that all sizes forecast."""
+    is_compared = present(*(f"forecast_{size}" for size in sizes))
+    sums, summaries = [F.count_if(is_compared).alias("n_compared")], []
+    for size in dict.fromkeys(sizes):
+        forecast, correct = F.when(is_compared, F.col(f"forecast_{size}")), F.col("correct")
+        sums += [
+            F.count(f"rate_{size}").alias(f"n_{size}"),
+            F.sum((forecast - correct) ** 2).alias(f"error_{size}"),
+            F.count_if((forecast >= 0.5) == (correct == 1)).alias(f"hits_{size}"),
+        ]
+        summary = {
+            "window_size": F.lit(size),
+            "n_rates": F.zeroifnull(F.sum(f"n_{size}")),
+            "n_users": F.count_if(F.col(f"n_{size}") > 0),
+            "n_compared": F.zeroifnull(F.sum("n_compared")),
+            "mean_squared_error": F.try_divide(F.sum(f"error_{size}"), F.sum("n_compared")),
+            "accuracy": F.try_divide(F.sum(f"hits_{size}"), F.sum("n_compared")),
+        }
+        summaries.append(F.struct(*(value.alias(name) for name, value in summary.items())))
+    students = forecasts.groupBy("user_id").agg(*sums)
+    return students.agg(F.array(*summaries).alias("sizes")).select(F.inline("sizes"))
 
 
 def mean_learning_curve(log: DataFrame) -> DataFrame:

@@ -15,14 +15,21 @@ def _cardinalities() -> list[Column]:
     return [F.count_distinct(column).alias(name) for name, column in CARDINALITIES.items()]
 
 
-def log_profile(log: DataFrame) -> DataFrame:
-    """One row: rows, distinct ids, percent correct and rows whose two ids agree."""
-    return without_withheld(log).agg(
-        F.count("*").alias("n_rows"),
-        *_cardinalities(),
+def log_profile(log: DataFrame, ids_from: DataFrame | None = None) -> DataFrame:
+    """One row: rows, distinct ids, percent correct and rows whose two ids agree.
+
+    ``ids_from`` is a smaller table with the same distinct ids, if one is at hand.
+    """
+    rows, n_rows = without_withheld(log), F.count("*").alias("n_rows")
+    shares = (
         (100 * answers.answer_rate()).alias("percent_correct"),
         F.count_if(ids.ids_agree()).alias("n_consistent"),
     )
+    if ids_from is None:
+        return rows.agg(n_rows, *_cardinalities(), *shares)
+    distinct = ids_from.agg(F.struct(*_cardinalities())).scalar()
+    totals = rows.agg(n_rows, *shares).withColumn("distinct", distinct)
+    return totals.select("n_rows", "distinct.*", "percent_correct", "n_consistent")
 
 
 def split_profile(train: DataFrame, holdout: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """Jobs that follow the students through their histories."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from studytrace.operators import curves, sketches
+from studytrace.operators.curves import ROLLING_SIZES
 from studytrace.operators.rates import entity_stats
+from studytrace.sources.outputs import publish
 from studytrace.sources.scratch import materialize
 from studytrace.sources.tables import TRAIN_ATTEMPTS
 
@@ -11,35 +15,60 @@ from studytrace.sources.tables import TRAIN_ATTEMPTS
 EXAMPLE_USER = 500
 
 
-def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def learning_curves(
+    spark: SparkSession, data_dir: str, sizes: Sequence[int] = ROLLING_SIZES
+) -> DataFrame:
     """Every student's cumulative and rolling rates and time between answers, attempt by attempt."""
-    return curves.learning_curves(TRAIN_ATTEMPTS.read(spark, data_dir))
+    return curves.learning_curves(TRAIN_ATTEMPTS.read(spark, data_dir), sizes)
 
 
 def single_user_curves(
-    spark: SparkSession, data_dir: str, user_id: int = EXAMPLE_USER
+    spark: SparkSession,
+    data_dir: str,
+    user_id: int = EXAMPLE_USER,
+    sizes: Sequence[int] = ROLLING_SIZES,
 ) -> DataFrame:
     """One student's cumulative and rolling rates."""
-    return curves.single_user_curves(TRAIN_ATTEMPTS.read(spark, data_dir), user_id)
+    log = TRAIN_ATTEMPTS.read(spark, data_dir)
+    return curves.chart_table(log, curves.single_user_chart(user_id, sizes), sizes)
 
 
-def top_user_curves(spark: SparkSession, data_dir: str, k: int = 9) -> DataFrame:
+def top_user_curves(
+    spark: SparkSession, data_dir: str, k: int = 9, sizes: Sequence[int] = ROLLING_SIZES
+) -> DataFrame:
     """The cumulative and rolling rates of the most active students."""
-    return curves.top_user_curves(TRAIN_ATTEMPTS.read(spark, data_dir), k)
+    log = TRAIN_ATTEMPTS.read(spark, data_dir)
+    return curves.chart_table(log, curves.top_user_chart(log, k, sizes), sizes)
 
 
 def median_count_curves(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The cumulative rates of the students around the median number of attempts."""
     log = TRAIN_ATTEMPTS.read(spark, data_dir)
     users = materialize(entity_stats(log, "user_id"))
-    return curves.median_user_curves(log, users, "n_attempts", k)
+    return curves.chart_table(log, curves.median_user_chart(users, "n_attempts", k))
 
 
 def median_rate_curves(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The cumulative rates of the students around the median answer rate."""
     log = TRAIN_ATTEMPTS.read(spark, data_dir)
     users = materialize(entity_stats(log, "user_id"))
-    return curves.median_user_curves(log, users, "answer_rate", k)
+    return curves.chart_table(log, curves.median_user_chart(users, "answer_rate", k))
+
+
+def rolling_window_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sizes: Sequence[int] = (30, *ROLLING_SIZES),
+) -> DataFrame:
+    """Which rolling size foretells a student's next answer best?
+
+    Writes every student's rolling ``curves`` for each size, and their ``comparison``.
+    """
+    forecasts = curves.rolling_forecasts(TRAIN_ATTEMPTS.read(spark, data_dir), sizes)
+    with publish(spark, output_dir) as run:
+        written = run.write_table("curves", forecasts)
+        return run.write_table("comparison", curves.compare_rolling_sizes(written, sizes))
 
 
 def mean_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:

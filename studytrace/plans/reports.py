@@ -1,5 +1,6 @@
 """The two exploration reports, which write the table behind every chart."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from studytrace.operators.quantiles import quantiles
 from studytrace.operators.ranking import preview
 from studytrace.operators.summaries import column_list, value_counts
 from studytrace.plans.curves import EXAMPLE_USER
+from studytrace.session import side_by_side
 from studytrace.sources.outputs import Run, publish
 from studytrace.sources.tables import FEATURE_ROWS, TRAIN_ATTEMPTS
 
@@ -37,7 +39,11 @@ _HEADLINES = (
 
 
 def log_exploration_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, user_id: int = EXAMPLE_USER
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    user_id: int = EXAMPLE_USER,
+    sizes: Sequence[int] = curves.ROLLING_SIZES,
 ) -> DataFrame:
     """Explore the training log from end to end, and return the headline figures.
 
@@ -50,17 +56,18 @@ def log_exploration_report(
             {
                 "entity_stats": partial(rates.stacked_entity_stats, log),
                 "rate_by_elapsed": partial(curves.rate_by_elapsed, log),
-                "top_user_curves": partial(curves.top_user_curves, log),
-                "single_user_curves": partial(curves.single_user_curves, log, user_id),
-                "log_profile": partial(profiling.log_profile, log),
                 "log_preview": partial(preview, log, LOG_ORDER),
                 "id_segments": partial(profiling.id_segments, log),
             }
         )
         stats = basics["entity_stats"]
-        _write_charts(run, log, stats, basics["rate_by_elapsed"])
-        headline = run.write_table("headline", _with_correlations(basics["log_profile"], stats))
-        run.write_text("headline_text", _headline_text(headline))
+        parts = (
+            partial(_write_headline, run, log, stats),
+            partial(_write_curves, run, log, rates.stats_of(stats, "user"), user_id, sizes),
+            partial(_write_trends, run, stats, basics["rate_by_elapsed"]),
+            partial(_write_distributions, run, stats),
+        )
+        headline, *_ = side_by_side(spark, parts)
     return headline
 
 
@@ -69,10 +76,13 @@ def feature_exploration_report(
 ) -> DataFrame:
     """Compare the features with the label: rows and answer rate per level of each dimension.
 
-    Writes that as ``rate_by_dimension``, along with ``columns``, ``preview``, the
-    ``time_quartile_edges``, the ``time_class_hist`` and the ``retry_counts``.
+    Writes that as ``rate_by_dimension``, along with the ``time_quartile_edges``, the
+    ``time_class_hist``, the ``retry_counts``, and the ``columns`` and a ``preview`` of the table as
+    it is stored, which for a loaded file means with all of its own columns.
     """
-    table = FEATURE_ROWS.read(spark, data_dir)
+    table, stored = FEATURE_ROWS.read(spark, data_dir), FEATURE_ROWS.as_stored(spark, data_dir)
+    is_loaded = FEATURE_ROWS.supplier(spark, data_dir)
+    row_id = FEATURE_ROWS.written_names["row_id"] if is_loaded else "row_id"
     timed = table.where(features.is_timed())
     with publish(spark, output_dir) as run:
         written = run.write_tables(
@@ -81,15 +91,35 @@ def feature_exploration_report(
                 "time_quartile_edges": partial(quantiles, timed, "time_sec", 4),
                 "time_class_hist": partial(features.time_class_histogram, table),
                 "retry_counts": partial(value_counts, table, "retry"),
-                "preview": partial(preview, table, ["row_id"]),
-                "columns": partial(column_list, table),
+                "preview": partial(preview, stored, [row_id]),
+                "columns": partial(column_list, stored),
             }
         )
     return written["rate_by_dimension"]
 
 
-def _write_charts(run: Run, log: DataFrame, stats: DataFrame, by_elapsed: DataFrame) -> None:
-    """Write the tables that build on the statistics of students, questions, papers and tags."""
+def _write_headline(run: Run, log: DataFrame, stats: DataFrame) -> DataFrame:
+    profile = run.write_table("log_profile", profiling.log_profile(log, ids_from=stats))
+    headline = run.write_table("headline", _with_correlations(profile, stats))
+    run.write_text("headline_text", _headline_text(headline))
+    return headline
+
+
+def _write_curves(
+    run: Run, log: DataFrame, users: DataFrame, user_id: int, sizes: Sequence[int]
+) -> None:
+    """The students of all four charts are followed in one pass over the log."""
+    charts = {
+        "single_user_curves": curves.single_user_chart(user_id, sizes),
+        "top_user_curves": curves.top_user_chart(log, sizes=sizes),
+        "median_count_curves": curves.median_user_chart(users, "n_attempts"),
+        "median_rate_curves": curves.median_user_chart(users, "answer_rate"),
+    }
+    followed = run.write_table("charted_curves", curves.curves_for(log, [*charts.values()], sizes))
+    run.write_tables({name: partial(chart.pick_from, followed) for name, chart in charts.items()})
+
+
+def _write_trends(run: Run, stats: DataFrame, by_elapsed: DataFrame) -> None:
     users, tags = rates.stats_of(stats, "user"), rates.stats_of(stats, "tag")
     points = run.write_table(
         "trend_points",
@@ -99,10 +129,18 @@ def _write_charts(run: Run, log: DataFrame, stats: DataFrame, by_elapsed: DataFr
     )
     run.write_tables(
         {
-            "median_count_curves": partial(curves.median_user_curves, log, users, "n_attempts"),
-            "median_rate_curves": partial(curves.median_user_curves, log, users, "answer_rate"),
-            "decile_rate_hist": partial(activity.rate_histogram_by_decile, users),
             "trend_bands": partial(confidence_bands, points, "x", "y", ["trend"]),
+            "trend_lines": partial(trends.linear_fit, points, "x", "y", by=["trend"]),
+        }
+    )
+
+
+def _write_distributions(run: Run, stats: DataFrame) -> None:
+    """Write the statistics of students, questions, papers and tags, and how they are spread."""
+    users, tags = rates.stats_of(stats, "user"), rates.stats_of(stats, "tag")
+    run.write_tables(
+        {
+            "decile_rate_hist": partial(activity.rate_histogram_by_decile, users),
             "entity_describe": partial(rates.describe_entities, stats),
             "rate_by_activity_decile": partial(activity.rate_by_activity_quantile, users),
             "user_quartile_cohorts": lambda: user_densities(split_by_quartiles(users)),
@@ -110,7 +148,6 @@ def _write_charts(run: Run, log: DataFrame, stats: DataFrame, by_elapsed: DataFr
             "tag_mean_cohorts": lambda: tag_densities(split_by_mean(tags)),
             "answer_rate_hists": partial(rates.rate_histograms, stats),
             "user_count_hist": partial(activity.attempt_histogram, users),
-            "trend_lines": partial(trends.linear_fit, points, "x", "y", by=["trend"]),
             **{f"{kind}_stats": partial(rates.stats_of, stats, kind) for kind in rates.ENTITY_KEYS},
         }
     )

@@ -1,5 +1,7 @@
 """The command line."""
 
+import re
+
 import pytest
 
 from studytrace import catalog, cli
@@ -22,6 +24,11 @@ def test_options_reach_the_job_and_its_result_is_written(spark, data_dirs, tmp_p
     assert latest_run(spark, str(tmp_path)).read_table("result").count() == 4
 
 
+def test_a_list_of_rolling_sizes_reaches_the_job(spark, data_dirs, capsys):
+    cli.main(["learning_curves", data_dirs["small"], "--sizes", "5", "30", "--show", "1"])
+    assert re.findall(r"rate_\d+", capsys.readouterr().out) == ["rate_5", "rate_30"]
+
+
 def test_a_writing_job_gets_the_output_folder(spark, data_dirs, tmp_path):
     cli.main(
         [
