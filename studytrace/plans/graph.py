@@ -27,6 +27,6 @@ def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.student_components(TRAIN_ATTEMPTS.read(spark, data_dir))
 
 
-def ability_difficulty_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ability_difficulty_fit(spark: SparkSession, data_dir: str, max_passes: int = 1000) -> DataFrame:
     """Abilities and difficulties fitted together, so hard papers don't make anyone look weak."""
-    return latent.fit_abilities(TRAIN_ATTEMPTS.read(spark, data_dir))
+    return latent.fit_abilities(TRAIN_ATTEMPTS.read(spark, data_dir), max_passes=max_passes)
