@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from studytrace.functions.values import present
 from studytrace.models import stacking
-from studytrace.operators import blending, metrics, sketches
+from studytrace.operators import blending, comparisons, metrics, sketches
 from studytrace.sources.outputs import publish
 from studytrace.sources.scratch import materialize
 from studytrace.sources.tables import HOLDOUT_ATTEMPTS, MODEL_SCORES
@@ -24,6 +24,11 @@ def model_leaderboard(
         return run.write_table("leaderboard", metrics.leaderboard(counts))
 
 
+def model_pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two models' AUROCs on their shared attempts, with the error of the difference."""
+    return comparisons.compare_model_pairs(_scored(spark, data_dir))
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's full ROC curve, with the accuracy at each possible threshold."""
     return metrics.roc_curve(_scored(spark, data_dir), ["model_name"])
@@ -53,9 +58,14 @@ def blend_scores(spark: SparkSession, data_dir: str, output_dir: str | None = No
         return run.write_csv("blend", blending.blend(MODEL_SCORES.read(spark, data_dir)))
 
 
-def learned_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_blend_weights(
+    spark: SparkSession,
+    data_dir: str,
+    max_models: int = stacking.MAX_MODELS,
+    max_passes: int = stacking.MAX_PASSES,
+) -> DataFrame:
     """How much each model should weigh in a combined prediction, by logistic regression."""
-    return stacking.fit_weights(_scored(spark, data_dir))
+    return stacking.fit_weights(_scored(spark, data_dir), max_models, max_passes)
 
 
 def postprocess_predictions(
