@@ -2,6 +2,7 @@
 
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass
 from inspect import signature
 from pathlib import Path
@@ -9,7 +10,7 @@ from pathlib import Path
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from studytrace import catalog
 from studytrace.operators.pieces import MIN_HOT_ROWS_SETTING
@@ -18,6 +19,7 @@ from studytrace.sources.outputs import Run, latest_run
 from studytrace.sources.tables import TABLES
 from tests.comparing import sql_result
 from tests.made_up import awkward_tables, write_tables
+from tests.recording import recorded_plans
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +47,8 @@ def strained_spark(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", returncode=4)
     provided = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(provided / "sf0.001"),
@@ -56,12 +60,12 @@ def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a job returned and wrote."""
+    """What a job executed, returned and wrote."""
 
     job: str
     data_dir: str
     output_dir: str
-    result: DataFrame
+    plans: list[str]
     table: pa.Table
     run: Run | None
 
@@ -95,16 +99,20 @@ def outcomes(
     data_dirs: dict[str, str],
     tmp_path_factory: pytest.TempPathFactory,
 ) -> dict[str, Future]:
-    """Runs each job that a selected test asks for, once, and several at a time."""
+    """Runs each job that a selected test asks for, once, and several at a time.
+
+    On the awkward tables, every plan that a job executes is recorded.
+    """
     outputs = tmp_path_factory.mktemp("outputs")
 
     def run(case: str) -> Outcome:
         name, data = case.split("/")
         job, output_dir = catalog.jobs()[name], str(outputs / case)
         options = {"output_dir": output_dir} if "output_dir" in signature(job).parameters else {}
-        result = job(strained_spark if data == "awkward" else spark, data_dirs[data], **options)
-        table, published = result.toArrow(), latest_run(spark, output_dir)
-        return Outcome(name, data_dirs[data], output_dir, result, table, published)
+        with recorded_plans(spark) if data == "awkward" else nullcontext([]) as plans:
+            result = job(strained_spark if data == "awkward" else spark, data_dirs[data], **options)
+            table, published = result.toArrow(), latest_run(spark, output_dir)
+        return Outcome(name, data_dirs[data], output_dir, plans, table, published)
 
     cases = [
         item.callspec.params["outcome"]
