@@ -3,8 +3,8 @@
 A source that is to give 1.4 times its words has each document copied once, and a second time with
 probability 0.4. Independent coins would let the total drift. The pivotal method instead pairs two
 undecided documents and moves words from one to the other at random, keeping each one's expectation
-and their sum, until one is decided (Deville and Tillé, 1998). The other goes on to the next pairing.
-Pairings are arranged in a tree, so a huge source spreads over many tasks.
+and their sum, until one is decided (Deville and Tillé, 1998). The other goes on to the next
+pairing. Pairings are arranged in a tree, so a huge source spreads over many tasks.
 
 Everything here is built from Spark SQL expressions.
 """
@@ -106,7 +106,7 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
     """Water filling in one pass.
 
     Sources reach their limits in the order of limit per weight. Supposing that the first few are
-    full gives a number of words per weight for the others, and the true one is the largest of these.
+    full gives a number of words per weight for the others, and the true one is the largest.
     """
     size, weight = F.col("source_size"), F.col("weight")
     limit = (max_copies * size).cast("double")

@@ -73,7 +73,7 @@ def fit_quality(
 ) -> QualityModel:
     """Train on a sample of at most ``max_docs`` labelled documents and ``max_bytes`` of text.
 
-    ``docs`` has ``doc_id`` and ``text``, and ``labels`` has ``doc_id`` and the 0/1 column ``label``.
+    ``docs`` has ``doc_id`` and ``text``, and ``labels`` has ``doc_id`` and the 0/1 ``label``.
     Each value of a ``metadata`` expression, null included, is a category. Other columns and null
     labels are ignored. Without examples, as with empty tables, every text scores 0.5.
     """

@@ -40,12 +40,12 @@ def simhash(text: Column | str = "text", shingle_words: int = 3, seed: int = 42)
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, shard_rows: int = 50_000
 ) -> DataFrame:
-    """Per row: ``doc_id``, the ``fingerprint`` of ``text`` in hex, and its group's ``component_id``.
+    """Per row: ``doc_id``, the ``fingerprint`` of ``text`` in hex, and its ``component_id``.
 
     Documents link if their fingerprints differ in at most ``max_bits``, and a group is named after
-    the smallest id that links lead to. Null and empty texts share the fingerprint zero and link like
-    any others. Repeated rows each get their row, a null id names no group, texts are read whole,
-    other columns are ignored, and an empty table gives no rows.
+    the smallest id that links lead to. Null and empty texts share the fingerprint zero and link
+    like any others. Repeated rows each get their row, a null id names no group, texts are read
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("bits")))
     distinct = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
@@ -60,7 +60,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The documents that name their ``near_duplicate_groups``, with all their columns."""
+    """The documents that name their ``near_duplicate_groups``, with all their columns.
+
+    Rows that repeat an id stay or go together, and rows without an id go.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 

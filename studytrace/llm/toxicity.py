@@ -58,7 +58,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on a sample of at most ``max_docs`` labelled documents and ``max_bytes`` of text.
 
-    ``docs`` has ``doc_id`` and ``text``, and ``labels`` has ``doc_id`` and the 0/1 column ``label``.
+    ``docs`` has ``doc_id`` and ``text``, and ``labels`` has ``doc_id`` and the 0/1 ``label``.
     Other columns and null labels are ignored, and copies of a text count once. Without toxic
     examples, as with empty tables, the model finds nothing toxic.
     """

@@ -33,7 +33,7 @@ Pairs = tuple[np.ndarray, np.ndarray]
 
 
 def close_pairs(values: DataFrame, max_bits: int = 3, shard_rows: int = 50_000) -> DataFrame:
-    """Of one column of distinct bigints: every pair ``a < b`` that differs in at most ``max_bits``."""
+    """Of one column of distinct bigints: every pair ``a < b`` at most ``max_bits`` apart."""
 
     def all_pairs(shard: np.ndarray, half: np.uint64) -> Pairs:
         return tuple(map(np.concatenate, zip(*_search(shard, half, max_bits))))
@@ -127,8 +127,7 @@ def _per_shard(
         for batch in batches:
             for tree, top in enumerate(tops):
                 shards, members = _route(batch["value"].to_numpy().view(np.uint64), top)
-                columns = {"shard": shards * len(tops) + tree, "value": batch["value"].take(members)}
-                yield pa.record_batch(columns)
+                yield batch.take(members).add_column(0, "shard", shards * len(tops) + tree)
 
     def search(shard: pa.Table) -> pa.Table:
         members = np.sort(shard["value"].to_numpy())
