@@ -2,6 +2,10 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its
 result is written to the shared folder and read back, so a lost executor never repeats a stage.
+
+All stages read texts whole and turn an empty table into an empty table. All but the last pass on
+every column they are given, whatever its name and however many nulls it holds. Of equal texts the
+one with the smallest id stays, and rows that repeat an id with the same text stay or go together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
