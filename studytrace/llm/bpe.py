@@ -97,22 +97,48 @@ def encode(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
 
 def decode(vocabulary: Vocabulary, ids: Column | str = "ids") -> Column:
     """The bytes that the ids stand for; null if the array or an id is null, or an id is unknown."""
-    tokens = pa.array([*vocabulary.tokens, None], pa.binary())
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decode_batch = _decoder(vocabulary)
         for batch in batches:
-            lengths = batch.value_lengths().fill_null(0).to_numpy()
-            for start, end in batch_ranges(lengths):
-                flat = batch[start:end].flatten().fill_null(-1).to_numpy()
-                known = np.where((flat >= 0) & (flat < len(tokens)), flat, len(tokens) - 1)
-                offsets, missing = offsets_of(lengths[start:end]), batch[start:end].is_null()
-                lists = pa.ListArray.from_arrays(offsets, tokens.take(known), mask=missing)
-                yield pc.binary_join(lists, b"")
+            for start, end in batch_ranges(batch.value_lengths().fill_null(0).to_numpy()):
+                yield decode_batch(batch[start:end])
 
     return decoded(ids)
 
 
+def round_trip(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
+    """A struct of the ``ids`` that ``encode`` gives and the bytes ``decoded`` from them.
+
+    Applying the two functions in turn gives the same, but takes a second Python process per task.
+    """
+
+    def prepare() -> BatchFunction:
+        encode_batch, decode_batch = _encoder(vocabulary), _decoder(vocabulary)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encode_batch(texts)
+            return pa.StructArray.from_arrays([ids, decode_batch(ids)], ["ids", "decoded"])
+
+        return there_and_back
+
+    return map_texts(prepare, "ids array<int>, decoded binary", text)
+
+
+def _decoder(vocabulary: Vocabulary) -> BatchFunction:
+    tokens = pa.array([*vocabulary.tokens, None], pa.binary())
+
+    def decode_batch(ids: pa.Array) -> pa.Array:
+        flat = ids.flatten().fill_null(-1).to_numpy()
+        known = np.where((flat >= 0) & (flat < len(tokens)), flat, len(tokens) - 1)
+        offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+        lists = pa.ListArray.from_arrays(offsets, tokens.take(known), mask=ids.is_null())
+        return pc.binary_join(lists, b"")
+
+    return decode_batch
+
+
 def _encoder(vocabulary: Vocabulary) -> BatchFunction:
     split = regex.compile(vocabulary.pattern).findall
     tokens = pa.array(vocabulary.tokens, pa.binary())

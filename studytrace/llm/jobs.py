@@ -66,11 +66,12 @@ def token_digests(spark: SparkSession, data_dir: str, ranks: str | None = None)
 
 def tokenised(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Each row's token ``ids``, with the digests by which to verify them and their round trip."""
-    return docs.select("doc_id", bpe.encode(vocabulary).alias("ids")).select(
+    coded = docs.select("doc_id", bpe.round_trip(vocabulary).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
