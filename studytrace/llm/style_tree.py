@@ -10,6 +10,7 @@ markup says of a branch also bears on its importance, and of the branches that r
 lie beside the page's most important one go as well.
 """
 
+import math
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -26,11 +27,14 @@ from studytrace.sources.scratch import materialize
 
 # Tags, and words of ids, classes and roles, by which sites commonly mark the parts of a page.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_ADVERT_NAMES = frozenset("ad ads advert advertisement adverts sponsor sponsored".split())
+_ADVERT_NAMES = frozenset(
+    "ad ads adsense advert advertisement advertising adverts sponsor sponsored".split()
+)
 _FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
-    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies copyright foot footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social subscribe".split()
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright dialog disclaimer disqus foot footer gdpr login masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo recommended related replies reply "
+    "responses share sharing sidebar signup social subscribe toolbar topbar trending".split()
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 _QUALIFIERS = frozenset("has no with without".split())
@@ -38,6 +42,7 @@ _QUALIFIERS = frozenset("has no with without".split())
 # Like siblings are told apart by their place, up to this many. Later ones are items of a list.
 _DISTINCT_SIBLINGS = 8
 _MAX_LINK_SHARE = 0.6
+_MAX_LINK_SHARE_OF_PARAGRAPH = 0.8
 # How much more a branch weighs if it is marked as the article, and again if it has the headline.
 _ARTICLE_BONUS = 3
 # Paragraphs that weigh this share of the heaviest branch beside them belong to the article too.
@@ -141,12 +146,18 @@ def _style(element: Element) -> str:
 
 
 def _nodes(page: Page, site: int) -> list[int]:
-    """Each element's node of the style tree: a hash of the site and the path to the element."""
-    nodes, siblings = [site % 2**63], Counter()
+    """Each element's node of the style tree: a hash of the site and the path to the element.
+
+    A table that follows paragraphs holds data and not a layout, so it is content like them.
+    """
+    nodes, siblings, have_paragraphs, in_data = [site % 2**63], Counter(), set(), [False]
     for element in page.elements[1:]:
-        node = nodes[element.parent]
-        if not _is_plain(element):
-            siblings[element] += element.tag not in TEXT_TAGS
+        parent, tag, node = element.parent, element.tag, nodes[element.parent]
+        in_data.append(in_data[parent] or tag == "table" and parent in have_paragraphs)
+        if tag == "p" and parent:
+            have_paragraphs.add(parent)
+        if not (_is_plain(element) or in_data[-1]):
+            siblings[element] += tag not in TEXT_TAGS
             step = f"{_style(element)} {min(siblings[element], _DISTINCT_SIBLINGS)}"
             node = xxhash.xxh3_64_intdigest(step.encode(), node) >> 1
         nodes.append(node)
@@ -174,15 +185,16 @@ def _outline(html: str, site: int) -> list[tuple]:
 
 
 def _checksum(text: str) -> int:
-    """Digits are left out, so that a date or a counter doesn't disguise a template."""
-    return zlib.crc32(text.encode().translate(None, b"0123456789")) >> 1
+    """Digits among words are left out, so that a date or a counter doesn't disguise a template."""
+    whole = text.encode()
+    wording = whole.translate(None, b"0123456789")
+    return zlib.crc32(wording if 2 * len(wording) > len(whole) else whole) >> 1
 
 
 class _Branch:
     """An element of one page, with totals over what remains of it.
 
-    ``weight`` is the prose that the site usually has there, times its importance. ``prose`` is the
-    part of that weight in the element's own paragraphs.
+    ``weight`` is that of all its blocks, and ``prose`` the part in the element's own paragraphs.
     """
 
     weight = prose = 0.0
@@ -215,7 +227,8 @@ class _Branch:
 
     def is_link_list(self) -> bool:
         is_lone_link = self.n_links == 1 and self.element.tag in TEXT_TAGS
-        is_dense = self.link_chars > _MAX_LINK_SHARE * self.n_chars
+        most = _MAX_LINK_SHARE_OF_PARAGRAPH if self.element.tag == "p" else _MAX_LINK_SHARE
+        is_dense = self.link_chars > most * self.n_chars
         return is_dense and not is_lone_link and not self.has_headline
 
     def claim(self) -> float:
@@ -241,7 +254,9 @@ def _important_blocks(
 ) -> Iterator[tuple[Block, float]]:
     """The blocks of the important nodes, with their weights. A node on no other page is important.
 
-    In a marked article, importance is relative to its best part, since the site may repeat it.
+    A weight is importance times length, where the node's usual length counts as much as its length
+    on this page. In a marked article, importance is relative to its best part, since the site may
+    repeat it.
     """
     on_page, articles, best = defaultdict(int), [0], defaultdict(float, {0: 1.0})
     for block in page.blocks:
@@ -255,7 +270,7 @@ def _important_blocks(
     for block, node, article in placed:
         rating, share = ratings[node], (len(block.text) - block.link_chars) / max(on_page[node], 1)
         if rating.importance() >= min_importance * best[article]:
-            yield block, rating.importance() * rating.mean_chars * share
+            yield block, rating.importance() * math.sqrt(rating.mean_chars * on_page[node]) * share
 
 
 def _branches(page: Page, important: list[tuple[Block, float]]) -> list[_Branch]:
@@ -297,7 +312,7 @@ def _furniture(page: Page) -> list[bool]:
         is_named = not _FURNITURE_NAMES.isdisjoint(names) and _QUALIFIERS.isdisjoint(names)
         is_site_header = (tag == "header" or "header" in names) and not in_article[index]
         is_frame = holds_main[index] and 2 * prose[index] > prose[0]
-        furniture.append(is_site_header or (tag in _FURNITURE_TAGS or is_named) and not is_frame)
+        furniture.append((is_site_header or tag in _FURNITURE_TAGS or is_named) and not is_frame)
     return furniture
 
 
