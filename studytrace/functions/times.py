@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds with fractions.
@@ -15,4 +17,9 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def time_slot(ts: Column, seconds: int) -> Column:
     """The number of the fixed-length stretch of time that ``ts`` falls in."""
-    return F.floor(seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), ts) / seconds)
+    return F.floor(seconds_between(F.expr(_EPOCH), ts) / seconds)
+
+
+def in_microseconds(ts: Column) -> Column:
+    """The time as a whole number, which orders like it."""
+    return ((ts - F.expr(_EPOCH)).cast("decimal(20,6)") * 1_000_000).cast("bigint")

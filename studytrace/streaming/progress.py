@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytrace.functions import answers
+from studytrace.functions.times import in_microseconds
 from studytrace.functions.values import present
 from studytrace.operators.curves import ROLLING_SIZES, rolling_columns
 from studytrace.operators.logs import without_withheld
@@ -36,10 +37,9 @@ def student_progress(
 def progress_changes(log: DataFrame, sizes: Sequence[int] = ROLLING_SIZES) -> DataFrame:
     """The new figures of each student who has answers in a batch."""
     rolling, totals = rolling_columns(sizes), ["n_rows", "n_correct"]
-    moment = F.timestamp_diff("MICROSECOND", F.lit("2000-01-01").cast("timestamp_ntz"), "ts")
     attempts = without_withheld(log, "user_id").select(
         "user_id",
-        F.coalesce(moment, F.lit(_END_OF_TIME)).alias("moment"),
+        F.coalesce(in_microseconds(F.col("ts")), F.lit(_END_OF_TIME)).alias("moment"),
         "attempt_id",
         present("correct").alias("is_answered"),
         answers.right().alias("right"),
