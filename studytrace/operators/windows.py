@@ -127,6 +127,8 @@ def _windowed(
 ) -> DataFrame:
     """Values that nothing is brought forward for are computed only now, to shuffle less."""
     late = {name: each.value for name, each in columns.items() if not isinstance(each, Running)}
+    if _ROLE in order:
+        late = {name: F.when(F.col(_ROLE) != _OPENING, value) for name, value in late.items()}
     subgroups = {column.within for column in columns.values()}
     windows = {within: ordered_by([*keys, *within], order) for within in subgroups}
     return rows.withColumns(late).withColumns(
