@@ -5,9 +5,8 @@ What a site repeats is template, and what varies is content. So a node's importa
 of its layouts together with the diversity of its texts, and a page loses the branches where both
 are low (Yi, Liu and Li, "Eliminating noisy information in web pages for data mining", 2003).
 
-Adverts and comments vary as much as articles do, and a host may have only one page. So what the
-markup says of a branch also bears on its importance, and of the branches that remain, those that
-lie beside the page's most important one go as well.
+The importances also weigh the branches that remain, and by those weights ``articles`` tells the
+article from the adverts and comments beside it.
 """
 
 import math
@@ -21,32 +20,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytrace.llm.html_tree import TEXT_TAGS, Block, Element, Page, parse
+from studytrace.llm.articles import ADVERT_NAMES, RatedBlock, article_blocks, marks_article
+from studytrace.llm.html_tree import TEXT_TAGS, Element, Page, parse
 from studytrace.llm.texts import map_texts
 from studytrace.sources.scratch import materialize
 
-# Tags, and words of ids, classes and roles, by which sites commonly mark the parts of a page.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_ADVERT_NAMES = frozenset(
-    "ad ads adsense advert advertisement advertising adverts sponsor sponsored".split()
-)
-_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies copyright dialog disclaimer disqus foot footer gdpr login masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo recommended related replies reply "
-    "responses share sharing sidebar signup social subscribe toolbar topbar trending".split()
-)
-_ARTICLE_NAMES = frozenset("article content entry main post story".split())
-_QUALIFIERS = frozenset("has no with without".split())
-
 # Like siblings are told apart by their place, up to this many. Later ones are items of a list.
 _DISTINCT_SIBLINGS = 8
-_MAX_LINK_SHARE = 0.6
-_MAX_LINK_SHARE_OF_PARAGRAPH = 0.8
-# How much more a branch weighs if it is marked as the article, and again if it has the headline.
-_ARTICLE_BONUS = 3
-# Paragraphs that weigh this share of the heaviest branch beside them belong to the article too.
-_PROSE_SHARE = 0.25
 
 _OUTLINE = "array<struct<node: bigint, style: int, n_chars: bigint, contents: array<int>>>"
 _OUTLINE_TYPE = pa.list_(
@@ -170,7 +150,7 @@ def _outlines(htmls: pa.Array, sites: pa.Array) -> pa.Array:
 
 def _outline(html: str, site: int) -> list[tuple]:
     """Per node on the page: a hash of its layout, its length of prose, and hashes of its texts."""
-    page = parse(html, _ADVERT_NAMES)
+    page = parse(html, ADVERT_NAMES)
     nodes = _nodes(page, site)
     layouts, contents, n_chars = defaultdict(list), defaultdict(set), defaultdict(int)
     for element in page.elements[1:]:
@@ -191,67 +171,16 @@ def _checksum(text: str) -> int:
     return zlib.crc32(wording if 2 * len(wording) > len(whole) else whole) >> 1
 
 
-class _Branch:
-    """An element of one page, with totals over what remains of it.
-
-    ``weight`` is that of all its blocks, and ``prose`` the part in the element's own paragraphs.
-    """
-
-    weight = prose = 0.0
-    n_chars = link_chars = n_links = n_blocks = 0
-    removed = lost_own_text = has_headline = has_article = False
-
-    def __init__(self, element: Element):
-        self.element = element
-        self.children: list[_Branch] = []
-
-    def add(self, block: Block, weight: float) -> None:
-        self.weight += weight
-        self.prose += weight
-        self.n_chars += len(block.text)
-        self.link_chars += block.link_chars
-        self.n_links += block.n_links
-        self.n_blocks += 1
-
-    def absorb(self, child: "_Branch") -> None:
-        self.weight += child.weight
-        self.n_chars += child.n_chars
-        self.link_chars += child.link_chars
-        self.n_links += child.n_links
-        self.n_blocks += child.n_blocks
-        self.has_headline |= child.has_headline
-        self.has_article |= child.has_article
-        if child.element.tag in TEXT_TAGS or child.n_blocks == 1 and not child.element.is_named():
-            self.prose += child.weight
-        self.children.append(child)
-
-    def is_link_list(self) -> bool:
-        is_lone_link = self.n_links == 1 and self.element.tag in TEXT_TAGS
-        most = _MAX_LINK_SHARE_OF_PARAGRAPH if self.element.tag == "p" else _MAX_LINK_SHARE
-        is_dense = self.link_chars > most * self.n_chars
-        return is_dense and not is_lone_link and not self.has_headline
-
-    def claim(self) -> float:
-        """How strongly the branch bids to be the article."""
-        marks = self.has_article + (self.has_headline and self.n_blocks > 1)
-        return self.weight * _ARTICLE_BONUS**marks
-
-
 def _main_text(html: str, site: int, rated: list[dict] | None, min_importance: float) -> str:
-    page = parse(html, _ADVERT_NAMES)
+    page = parse(html, ADVERT_NAMES)
     ratings = {rating.pop("node"): _Rating(**rating) for rating in rated or ()}
     important = list(_important_blocks(page, _nodes(page, site), ratings, min_importance))
-    branches = _branches(page, important)
-    _narrow_to_article(branches[0])
-    for branch in branches:
-        branch.removed |= branches[branch.element.parent].removed
-    kept = [not (branch.removed or branch.lost_own_text) for branch in branches]
-    return " ".join(block.text for block, _ in important if kept[block.element])
+    return " ".join(block.text for block in article_blocks(page, important))
 
 
 def _important_blocks(
     page: Page, nodes: list[int], ratings: dict[int, _Rating], min_importance: float
-) -> Iterator[tuple[Block, float]]:
+) -> Iterator[RatedBlock]:
     """The blocks of the important nodes, with their weights. A node on no other page is important.
 
     A weight is importance times length, where the node's usual length counts as much as its length
@@ -263,87 +192,12 @@ def _important_blocks(
         on_page[nodes[block.element]] += len(block.text) - block.link_chars
     ratings = {node: _Rating(1.0, 1.0, n_chars) for node, n_chars in on_page.items()} | ratings
     for index, element in enumerate(page.elements[1:], 1):
-        articles.append(index if _marks_article(element) else articles[element.parent])
+        articles.append(index if marks_article(element) else articles[element.parent])
     placed = [(block, nodes[block.element], articles[block.element]) for block in page.blocks]
     for _, node, article in placed:
         best[article] = max(best[article], ratings[node].importance())
     for block, node, article in placed:
         rating, share = ratings[node], (len(block.text) - block.link_chars) / max(on_page[node], 1)
         if rating.importance() >= min_importance * best[article]:
-            yield block, rating.importance() * math.sqrt(rating.mean_chars * on_page[node]) * share
-
-
-def _branches(page: Page, important: list[tuple[Block, float]]) -> list[_Branch]:
-    """Weigh the branches from the leaves up, removing those in which nothing is important."""
-    branches, furniture = [_Branch(element) for element in page.elements], _furniture(page)
-    for block, weight in important:
-        branches[block.element].add(block, weight)
-    for index, branch in reversed(list(enumerate(branches))):
-        branch.has_headline |= branch.element.tag == "h1"
-        branch.has_article |= _marks_article(branch.element)
-        branch.removed = furniture[index] or branch.is_link_list() or not branch.n_blocks
-        if index and not branch.removed:
-            branches[branch.element.parent].absorb(branch)
-    return branches
-
-
-def _marks_article(element: Element) -> bool:
-    return element.tag in ("article", "main") or not _ARTICLE_NAMES.isdisjoint(element.names)
-
-
-def _furniture(page: Page) -> list[bool]:
-    """The elements that the markup declares unimportant.
-
-    One that wraps the headline and most of the prose is a frame, whatever it is called.
-    """
-    prose = [0] * len(page.elements)
-    holds_main = [element.tag in ("h1", "main") for element in page.elements]
-    for block in page.blocks:
-        prose[block.element] += len(block.text) - block.link_chars
-    for index in range(len(prose) - 1, 0, -1):
-        parent, tag, *_ = page.elements[index]
-        prose[parent] += prose[index] if tag != "h1" else 0
-        holds_main[parent] |= holds_main[index]
-
-    in_article, furniture = [False], [False]
-    for index, element in enumerate(page.elements[1:], 1):
-        parent, tag, names, _ = element
-        in_article.append(in_article[parent] or _marks_article(element))
-        is_named = not _FURNITURE_NAMES.isdisjoint(names) and _QUALIFIERS.isdisjoint(names)
-        is_site_header = (tag == "header" or "header" in names) and not in_article[index]
-        is_frame = holds_main[index] and 2 * prose[index] > prose[0]
-        furniture.append((is_site_header or tag in _FURNITURE_TAGS or is_named) and not is_frame)
-    return furniture
-
-
-def _narrow_to_article(branch: _Branch) -> None:
-    """Follow the heaviest branch down to the article's paragraphs, removing what lies beside it.
-
-    The way from the headline to that branch stays, and so do further parts of the article.
-    """
-    while branch.element.tag != "article":
-        boxes = [child for child in branch.children if child.element.tag not in TEXT_TAGS]
-        best = max(reversed(boxes), key=_Branch.claim, default=None)
-        if not best or branch.prose >= best.claim():
-            return
-        if best.n_blocks == 1 and sum(_are_alike(box, best) for box in boxes) > 1:
-            return
-        is_whole = best.has_headline or best.element.tag == "article"
-        branch.lost_own_text = is_whole and branch.prose < _PROSE_SHARE * best.weight
-        leads_up, is_past = False, best.has_headline
-        for child in reversed(branch.children):
-            leads_up, is_past = leads_up or child.has_headline, is_past or child is best
-            is_own_text = child.element.tag in TEXT_TAGS
-            belongs = not branch.lost_own_text if is_own_text else _continues(child, best)
-            child.removed = not (child is best or belongs or leads_up and not is_past)
-        branch = best
-
-
-def _are_alike(box: _Branch, other: _Branch) -> bool:
-    """Whether the two are parts of one kind, which unnamed boxes give no way to tell."""
-    return box.element == other.element and (box.element.is_named() or box.element.tag == "section")
-
-
-def _continues(box: _Branch, best: _Branch) -> bool:
-    is_long = box.prose * _ARTICLE_BONUS**box.has_article >= _PROSE_SHARE * best.claim()
-    return _are_alike(box, best) or is_long and best.element.tag != "article"
+            length = math.sqrt(rating.mean_chars * on_page[node]) * share
+            yield RatedBlock(block, rating.importance(), rating.importance() * length)
