@@ -11,8 +11,9 @@ from studytrace.llm.binary_codes import build_index, nearest_neighbours
 from studytrace.llm.line_alignment import remove_copied_blocks
 from studytrace.llm.mixing import mix_sources
 from studytrace.llm.order_minhash import fingerprint
-from studytrace.llm.quality import fit_quality, quality_score
+from studytrace.llm.quality import QualityModel, fit_quality, quality_score
 from studytrace.llm.simhash import near_duplicate_groups
+from studytrace.llm.stored_models import load_model, save_model
 from studytrace.llm.style_tree import extract_main_text
 from studytrace.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from studytrace.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
@@ -34,15 +35,23 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, every: int = 100) -
     return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % every == 0))
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(
+    spark: SparkSession, data_dir: str, load_from: str | None = None, save_to: str | None = None
+) -> DataFrame:
     """Every document's quality. A third are ``held_out`` of training, to judge the model by.
 
     The only metadata is the size class of the recorded length: judging by language or source would
-    pass the labels' biases on to the corpus.
+    pass the labels' biases on to the corpus. The model can be kept in the folder ``save_to``. With
+    such a folder as ``load_from``, nothing is trained and no labels are needed.
     """
     docs, held_out = DOCUMENTS.read(spark, data_dir), _fold(3) == 1
     metadata = [F.floor(F.log2("n_chars"))]
-    model = fit_quality(docs, LABELS.read(spark, data_dir).where(~held_out), metadata=metadata)
+    if load_from:
+        model = load_model(spark, QualityModel, load_from)
+    else:
+        model = fit_quality(docs, LABELS.read(spark, data_dir).where(~held_out), metadata=metadata)
+    if save_to:
+        save_model(spark, model, save_to)
     return _predictions(docs, held_out, quality_score(model, metadata=metadata))
 
 
@@ -52,10 +61,22 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(DOCUMENTS.read(spark, data_dir), labels)
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity. A fifth are ``held_out`` of training, to judge the model by."""
-    score = toxicity_score(toxicity_model(spark, data_dir))
-    return _predictions(DOCUMENTS.read(spark, data_dir), _is_held_out_of_toxicity(), score)
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, load_from: str | None = None, save_to: str | None = None
+) -> DataFrame:
+    """Every document's toxicity. A fifth are ``held_out`` of training, to judge the model by.
+
+    The model can be kept in the folder ``save_to``. With such a folder as ``load_from``, nothing is
+    trained and no labels are needed.
+    """
+    if load_from:
+        model = load_model(spark, ToxicityModel, load_from)
+    else:
+        model = toxicity_model(spark, data_dir)
+    if save_to:
+        save_model(spark, model, save_to)
+    docs = DOCUMENTS.read(spark, data_dir)
+    return _predictions(docs, _is_held_out_of_toxicity(), toxicity_score(model))
 
 
 def token_digests(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:

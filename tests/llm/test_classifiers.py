@@ -66,6 +66,16 @@ def test_held_out_labels_language_and_source_change_no_score(
     assert by_id(job(spark, str(tmp_path))) == before
 
 
+@pytest.mark.parametrize("job", [jobs.quality_scores, jobs.toxicity_scores])
+def test_a_saved_model_scores_a_corpus_without_labels(spark, data_dirs, tmp_path, job):
+    saved = str(tmp_path / "model")
+    DOCUMENTS.read(spark, data_dirs["small"]).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(FileNotFoundError):
+        job(spark, str(tmp_path), load_from=saved)
+    trained = by_id(job(spark, data_dirs["small"], save_to=saved))
+    assert by_id(job(spark, str(tmp_path), load_from=saved)) == trained
+
+
 def test_a_toxic_passage_is_found_anywhere_in_a_very_long_text(spark, toxicity_model):
     rng = random.Random(1)
     clean, passage = prose(rng, 400_000), insulting(rng)
