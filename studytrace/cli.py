@@ -25,8 +25,9 @@ def build_parser(jobs: Mapping[str, catalog.Job], program: str) -> argparse.Argu
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--output-dir", help="the folder to write to")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.name not in ("spark", "data_dir", "output_dir"):
+        _spark, _data_dir, *options = inspect.signature(job).parameters.values()
+        for parameter in options:
+            if parameter.name != "output_dir":
                 _add_option(command, parameter)
     return parser
 
@@ -44,15 +45,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=kind if kind in (int, float) else str, **default)
 
 
-def _run(job: catalog.Job, output_dir: str | None, **options: object) -> DataFrame:
+def _run(job: catalog.Job, data_dir: str, output_dir: str | None, **options: object) -> DataFrame:
     """A job that writes nothing by itself has its result written as table ``result``."""
     spark = get_session()
     if "output_dir" in inspect.signature(job).parameters:
-        return job(spark, output_dir=output_dir, **options)
+        return job(spark, data_dir, output_dir=output_dir, **options)
     if not output_dir:
-        return job(spark, **options)
+        return job(spark, data_dir, **options)
     with publish(spark, output_dir) as run:
-        return run.write_table("result", job(spark, **options))
+        return run.write_table("result", job(spark, data_dir, **options))
 
 
 def main(
