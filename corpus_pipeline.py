@@ -6,19 +6,23 @@ result is written to the shared folder and read back, so a lost executor never r
 All stages read texts whole and turn an empty table into an empty table. All but the last pass on
 every column they are given, whatever its name and however many nulls it holds. Of equal texts the
 one with the smallest id stays, and rows that repeat an id with the same text stay or go together.
+
+From the command line: ``python corpus_pipeline.py run <data_dir> --output-dir <folder>``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studytrace.cli import main
 from studytrace.llm import jobs
 from studytrace.llm.bpe import load_vocabulary
 from studytrace.llm.line_alignment import remove_copied_blocks
 from studytrace.llm.mixing import WORD, apply_mix, mix_sources
 from studytrace.llm.simhash import drop_near_duplicates
-from studytrace.llm.tables import DOCUMENTS, unused_name
+from studytrace.llm.tables import DOCUMENTS, LABELS, unused_name
 from studytrace.llm.toxicity import toxicity_score
-from studytrace.sources.scratch import materialize
+from studytrace.sources.outputs import latest_run, publish
+from studytrace.sources.scratch import fresh_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +64,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. An empty table gives no rows."""
-    docs = DOCUMENTS.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Apply all stages to the folder's documents. An empty table gives no rows.
+
+    Each stage publishes its ``rows`` under its own name in the output folder. A run that is told to
+    ``resume`` skips the stages that were finished on the same documents and labels. It doesn't
+    notice a change of the code or the vocabulary.
+    """
+    output_dir, docs = output_dir or fresh_dir(spark, "output"), DOCUMENTS.read(spark, sf_dir)
+    source = "-".join(table.version(spark, sf_dir) for table in (DOCUMENTS, LABELS))
+    for name, stage in STAGES:
+        written = latest_run(spark, f"{output_dir}/{name}") if resume else None
+        if not (written and written.was_made_from(source)):
+            with publish(spark, f"{output_dir}/{name}") as written:
+                written.record_source(source)
+                written.write_table("rows", stage(spark, docs, sf_dir))
+        docs, source = written.read_table("rows"), written.folder.rpartition("/")[2]
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run}, program="corpus_pipeline.py")
