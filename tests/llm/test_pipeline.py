@@ -85,5 +85,31 @@ def test_a_run_equals_its_stages(spark, tmp_path, texts, after):
     assert by_id(tokens) == after["byte_bpe"]
 
 
+def test_a_stopped_run_resumes_unless_the_documents_have_changed(spark, tmp_path, monkeypatch):
+    folder, output_dir = write_folder(spark, tmp_path, ["a", "b"]), str(tmp_path / "output")
+    started = []
+
+    def first(spark, docs, folder):
+        started.append("first")
+        return docs
+
+    def second(spark, docs, folder):
+        started.append("second")
+        if len(started) == 2:
+            raise InterruptedError
+        return docs
+
+    def resumed_rows() -> int:
+        return corpus_pipeline.run(spark, folder, output_dir, resume=True).count()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(InterruptedError):
+        resumed_rows()
+    assert (resumed_rows(), started) == (2, ["first", "second", "second"])
+    added = spark.createDataFrame([(9, "c", None, None, 1)], DOCUMENTS.schema)
+    added.write.parquet(f"{folder}/documents.parquet", mode="append")
+    assert (resumed_rows(), started[3:]) == (3, ["first", "second"])
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).collect() == []
