@@ -52,8 +52,8 @@ class Pieces:
     @classmethod
     def of(
         cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], tail_rows: int = 0
-    ) -> "Pieces":
-        """Choose the cuts, of which there are no more than about ``MAX_PIECES``.
+    ) -> "Pieces | None":
+        """Choose no more than about ``MAX_PIECES`` cuts; None if every group can stay whole.
 
         A tail has at least ``tail_rows`` rows, because that many of its rows are in the sample.
         """
@@ -62,14 +62,14 @@ class Pieces:
         task_rows = max(n_rows / shuffle_partitions(spark), hot_rows)
         stride = max(_SAMPLES_PER_PIECE, _TAILS_PER_PIECE * tail_rows)
         piece_rows = max(task_rows / _PIECES_PER_TASK, n_rows / MAX_PIECES, stride)
-        sort_key = F.struct(*keys, *sort_fields(order))
-        if n_rows > max(hot_rows, piece_rows):
-            in_group, fraction = ordered_by(keys, order), stride / piece_rows
-            sample = _sample_of_large_groups(df, in_group, fraction, hot_rows)
-            boundaries = _boundaries(sample, in_group, sort_key, stride, tail_rows)
-        else:
-            boundaries = df.select(sort_key.alias("cut"), sort_key.alias("tail")).limit(0)
+        if n_rows <= max(hot_rows, piece_rows):
+            return None
+        sort_key, in_group = F.struct(*keys, *sort_fields(order)), ordered_by(keys, order)
+        sample = _sample_of_large_groups(df, in_group, stride / piece_rows, hot_rows)
+        boundaries = _boundaries(sample, in_group, sort_key, stride, tail_rows)
         cuts, tails = (column.combine_chunks() for column in boundaries.toArrow().columns)
+        if not cuts:
+            return None
         return cls(spark, keys, order, sort_key, boundaries.schema["cut"].dataType, cuts, tails)
 
     def assign(self, df: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ class Pieces:
         """
         piece = F.col(PIECE)
         rows = df.withColumns({PIECE: F.lit(0), "_sort_key": self.sort_key})
-        for level in reversed(range(max(len(self.cuts).bit_length(), 1))):
+        for level in reversed(range(len(self.cuts).bit_length())):
             pivots = self._as_array(self.cuts[2**level - 1 :: 2 ** (level + 1)])
             passed = F.when(F.get(pivots, piece) <= F.col("_sort_key"), 1).otherwise(0)
             rows = rows.withColumn(PIECE, 2 * piece + passed)
@@ -90,14 +90,16 @@ class Pieces:
         """Whether an assigned row is among the last ones before a cut."""
         return self.sort_key >= F.get(self._as_array(self.tails), PIECE)
 
-    def rows_of_cut_groups(self, df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        """The rows of the groups that are cut.
+    def run_columns(self, within: Sequence[str]) -> tuple[str, ...]:
+        """The columns that name the shortest runs of consecutive rows with whole subgroups.
 
-        If ``within`` names the leading order columns, its subgroups are runs of consecutive rows,
-        and only the runs that a cut falls in are returned.
+        Subgroups are such runs themselves if ``within`` names the leading order columns.
         """
         is_leading = list(within) == list(self.order[: len(within)])
-        shared = [*self.keys, *within] if is_leading else self.keys
+        return (*self.keys, *within) if is_leading else tuple(self.keys)
+
+    def rows_of_cut_runs(self, df: DataFrame, shared: Sequence[str]) -> DataFrame:
+        """The rows that agree with a cut in the ``run_columns`` given as ``shared``."""
         if not shared:
             return df
         hot = self.cuts.field(shared[0]).unique()

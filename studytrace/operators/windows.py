@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from studytrace.operators.pieces import PIECE, Pieces, ordered_by
 
-_ROLE = "_role"
+_ROLE, _SCOPE = "_role", "_scope"
 _OPENING, _COPIED, _OWN = range(3)
 
 
@@ -103,16 +103,19 @@ def with_window_columns(
     pieces = Pieces.of(df, keys, order, tail_rows=lookback)
     carried = {name: column for name, column in columns.items() if isinstance(column, Running)}
     rows = df.withColumns({name: column.value for name, column in carried.items()})
-    if keys and not pieces.cuts:
+    if keys and not pieces:
         return _windowed(rows.repartition(*keys), keys, order, columns)
-
-    rows = own = pieces.assign(rows).withColumn(_ROLE, F.lit(_OWN))
-    if pieces.cuts:
-        if lookback:
-            rows = _with_copied_tails(own, pieces, carried)
-        for within in dict.fromkeys(column.within for column in carried.values()):
-            opening = _opening_rows(own, pieces, within, carried)
-            rows = rows.unionByName(opening, allowMissingColumns=True)
+    if not pieces:
+        one_piece = rows.repartition(1).withColumn(PIECE, F.spark_partition_id())
+        return _windowed(one_piece, [PIECE], order, columns).drop(PIECE)
+
+    own = pieces.assign(rows).withColumn(_ROLE, F.lit(_OWN))
+    rows = _with_copied_tails(own, pieces, carried) if lookback else own
+    runs = {name: pieces.run_columns(column.within) for name, column in carried.items()}
+    for shared in dict.fromkeys(runs.values()):
+        together = {name: column for name, column in carried.items() if runs[name] == shared}
+        opening = _opening_rows(pieces.rows_of_cut_runs(own, shared), keys, together)
+        rows = rows.unionByName(opening, allowMissingColumns=True)
 
     if keys:
         rows = rows.repartition(*keys, PIECE)
@@ -136,21 +139,28 @@ def _windowed(
     )
 
 
-def _opening_rows(
-    own: DataFrame, pieces: Pieces, within: tuple[str, ...], carried: Mapping[str, Running]
-) -> DataFrame:
-    """One row per piece and subgroup, holding what the other pieces add to its columns."""
-    columns = {name: column for name, column in carried.items() if column.within == within}
-    group = [*pieces.keys, *within]
+def _opening_rows(own: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    """One row per piece and subgroup, holding what the other pieces add to its columns.
+
+    All scopes share one scan and one aggregate: a row enters once for each, with only its columns.
+    """
+    scopes = list(dict.fromkeys(column.within for column in columns.values()))
+    narrowing = sorted({name for within in scopes for name in within} - {*keys})
+    used_in = {name: [n for n, within in enumerate(scopes) if name in within] for name in narrowing}
+    used_in |= {name: [scopes.index(column.within)] for name, column in columns.items()}
+    scoped = {name: F.when(F.col(_SCOPE).isin(some), F.col(name)) for name, some in used_in.items()}
+    group = [*keys, _SCOPE, *narrowing]
     across_pieces = ordered_by(group, [PIECE])
     return (
-        pieces.rows_of_cut_groups(own, within)
+        own.withColumn(_SCOPE, F.explode(F.lit(list(range(len(scopes))))))
+        .withColumns(scoped)
         .groupBy(*group, PIECE)
         .agg(*(column.aggregate(name).alias(name) for name, column in columns.items()))
         .withColumns(
             {name: column.brought_forward(name, across_pieces) for name, column in columns.items()}
         )
         .withColumn(_ROLE, F.lit(_OPENING))
+        .drop(_SCOPE)
     )
 
 
