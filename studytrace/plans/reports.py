@@ -109,12 +109,13 @@ def _write_curves(
     run: Run, log: DataFrame, users: DataFrame, user_id: int, sizes: Sequence[int]
 ) -> None:
     """The students of all four charts are followed in one pass over the log."""
-    charts = {
-        "single_user_curves": curves.single_user_chart(user_id, sizes),
-        "top_user_curves": curves.top_user_chart(log, sizes=sizes),
-        "median_count_curves": curves.median_user_chart(users, "n_attempts"),
-        "median_rate_curves": curves.median_user_chart(users, "answer_rate"),
+    choices = {
+        "single_user_curves": partial(curves.single_user_chart, user_id, sizes),
+        "top_user_curves": partial(curves.top_user_chart, log, sizes=sizes),
+        "median_count_curves": partial(curves.median_user_chart, users, "n_attempts"),
+        "median_rate_curves": partial(curves.median_user_chart, users, "answer_rate"),
     }
+    charts = dict(zip(choices, side_by_side(run.spark, choices.values()), strict=True))
     followed = run.write_table("charted_curves", curves.curves_for(log, [*charts.values()], sizes))
     run.write_tables({name: partial(chart.pick_from, followed) for name, chart in charts.items()})
 
