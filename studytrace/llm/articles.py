@@ -285,6 +285,8 @@ def _trim(frame: _Branch, part: _Branch, core: _Branch) -> None:
 
     They are insets, those before the headline that opens the text, and threads after its end.
     """
+    if frame.boxes() == [part]:
+        return
     text = [each for each in frame.children if each is part or each.is_text or each.has_headline]
     first = min(text, key=lambda child: child.start, default=None)
     end = max((child.start for child in text), default=-1)
