@@ -89,11 +89,12 @@ class _Branch:
 
     ``weight`` is that of all its blocks, ``own_weight`` that of the text directly inside it, and
     ``prose`` that of its running text. Its first block has the place ``start`` and lies in an
-    element with the tag ``opening``.
+    element with the tag ``opening``. ``wrapping`` is a hash of the tags and classes on the way down
+    to where most of its text lies.
     """
 
     weight = own_weight = prose = rated_chars = 0.0
-    n_chars = link_chars = n_links = n_blocks = 0
+    n_chars = link_chars = n_links = n_blocks = wrapping = 0
     removed = lost_own_text = has_headline = in_article = False
     start, opening = math.inf, ""
 
@@ -128,6 +129,12 @@ class _Branch:
             self.prose += child.prose
         self.children.append(child)
 
+    def close(self) -> None:
+        """With all children absorbed, extend the heaviest one's ``wrapping`` by this element."""
+        heaviest = None if self.is_prose() else max(self.children, key=lambda child: child.weight)
+        inner = heaviest.wrapping if heaviest else None
+        self.wrapping = hash((self.element.tag, self.element.classes, inner))
+
     def boxes(self) -> list["_Branch"]:
         return [child for child in self.children if not child.is_text]
 
@@ -159,13 +166,6 @@ class _Branch:
                 claim += child.weight if child.is_paragraph() else child.weight / 2
         return claim
 
-    def wrapping(self) -> tuple[tuple[str, str], ...]:
-        """The tags and classes on the way down to where most of its text lies."""
-        way = [self]
-        while not way[-1].is_prose():
-            way.append(max(way[-1].children, key=lambda child: child.weight))
-        return tuple((branch.element.tag, branch.element.classes) for branch in way)
-
 
 def _branches(page: Page, important: list[RatedBlock]) -> list[_Branch]:
     """Weigh the branches from the leaves up, removing those in which nothing is important."""
@@ -176,6 +176,7 @@ def _branches(page: Page, important: list[RatedBlock]) -> list[_Branch]:
         branch.has_headline |= branch.element.tag == "h1"
         branch.removed = furniture[index] or branch.is_link_list() or not branch.n_blocks
         if index and not branch.removed:
+            branch.close()
             branches[branch.element.parent].absorb(branch)
     for branch in branches:
         parent, tag, *_ = branch.element
@@ -277,7 +278,7 @@ def _are_alike(box: _Branch, part: _Branch) -> bool:
     is_telling = box.element.is_named() or box.element.tag in ("section", "li")
     if box.element != part.element or not (is_telling or box.n_blocks == part.n_blocks == 1):
         return False
-    return is_telling and box.is_prose() or box.wrapping() == part.wrapping()
+    return is_telling and box.is_prose() or box.wrapping == part.wrapping
 
 
 def _trim(frame: _Branch, part: _Branch, core: _Branch) -> None:
@@ -294,11 +295,11 @@ def _trim(frame: _Branch, part: _Branch, core: _Branch) -> None:
     for box in frame.boxes():
         chars_by_kind[box.element] += box.n_chars
         if box.n_blocks == 1 and not frame.is_prose():
-            wrapped_paragraphs.add(box.wrapping())
+            wrapped_paragraphs.add(box.wrapping)
     for box in frame.boxes():
         is_early = bool(first) and _precedes_headline(box, first) and not frame.in_article
         is_inset = box.is_inset(core) and 2 * chars_by_kind[box.element] < frame.n_chars
-        is_sequel = box.is_prose() or _are_alike(box, part) or box.wrapping() in wrapped_paragraphs
+        is_sequel = box.is_prose() or _are_alike(box, part) or box.wrapping in wrapped_paragraphs
         is_thread = box.start > end and not is_sequel
         box.removed = box is not part and (is_early or is_inset or is_thread)
 
