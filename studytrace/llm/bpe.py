@@ -24,6 +24,17 @@ from studytrace.llm.texts import BatchFunction, batch_ranges, map_texts, offsets
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
+# The code points that became letters or numbers after Unicode 16, which tiktoken splits by.
+_RECENT_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", _RECENT_CODE_POINTS) + "]"
+
 # A row takes time in the square of its width, so longer pieces are merged with a heap instead.
 _WIDTHS = (4, 8, 12, 16, 32, 64, 128, 256, 512)
 # Stands for padding, and for the rank of a pair that doesn't merge.
@@ -140,12 +151,11 @@ def _decoder(vocabulary: Vocabulary) -> BatchFunction:
 
 
 def _encoder(vocabulary: Vocabulary) -> BatchFunction:
-    split = regex.compile(vocabulary.pattern).findall
     tokens = pa.array(vocabulary.tokens, pa.binary())
     byte_ids = pc.index_in([bytes([byte]) for byte in range(256)], tokens).to_numpy()
 
     def encode_batch(texts: pa.Array) -> pa.Array:
-        pieces = pa.array(map(split, texts.to_pylist()), pa.list_(pa.string()))
+        pieces = _split(texts, vocabulary.pattern)
         distinct = pieces.flatten().cast(pa.binary()).dictionary_encode()
         piece_ids = _encode_pieces(distinct.dictionary, tokens, byte_ids, vocabulary.pairs)
         in_order = piece_ids.take(distinct.indices)
@@ -154,6 +164,20 @@ def _encoder(vocabulary: Vocabulary) -> BatchFunction:
     return encode_batch
 
 
+def _split(texts: pa.Array, pattern: str) -> pa.ListArray:
+    """The pattern's matches in each text, with a ``_RECENT_CHARACTER`` read as a symbol."""
+    compiled = regex.compile(pattern)
+
+    def pieces(text: str, has_recent: bool) -> list[str]:
+        if not has_recent:
+            return compiled.findall(text)
+        masked = pc.replace_substring_regex(text, _RECENT_CHARACTER, "\ufffd").as_py()
+        return [text[match.start() : match.end()] for match in compiled.finditer(masked)]
+
+    have_recent = pc.match_substring_regex(texts, _RECENT_CHARACTER).to_pylist()
+    return pa.array(map(pieces, texts.to_pylist(), have_recent), pa.list_(pa.string()))
+
+
 def _encode_pieces(
     pieces: pa.Array, tokens: pa.Array, byte_ids: np.ndarray, pairs: PairTable
 ) -> pa.ListArray:

@@ -40,6 +40,13 @@ def test_odd_random_and_very_long_texts(spark, vocabulary):
     assert_encodes_like_tiktoken(spark, vocabulary, ODD_TEXTS * 2 + noise + pieces + long)
 
 
+def test_every_code_point_is_split_like_tiktoken_splits_it(spark, vocabulary):
+    # A letter or number ends before 's, while a symbol takes the apostrophe with it.
+    probes = [f"{chr(point)}'s " for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(probes[start : start + 256]) for start in range(0, len(probes), 256)]
+    assert_encodes_like_tiktoken(spark, vocabulary, texts)
+
+
 def test_ties_merge_leftmost_and_a_whole_piece_needs_no_merges(spark, tmp_path):
     tokens = [*(bytes([byte]) for byte in range(256)), b"aa", b"xyz"]
     path = tmp_path / "ranks"
