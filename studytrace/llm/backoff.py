@@ -79,7 +79,8 @@ def backoff_scores(
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _scores(block, _explode(block, order), _totals(answers), backoff)
 
-    origin = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))
+    # Hashing both spreads the copies of one text as well as the texts that share or lack an id.
+    origin = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
     node = {"partition": F.lit(0).cast("bigint"), "origin": origin}
     blocks = by_node(rows.withColumns({"text": whole_text("text"), **node}))
     stops = [by_node(blocks.applyInArrow(count, _PACKS))]

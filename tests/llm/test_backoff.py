@@ -81,6 +81,16 @@ def test_repeated_rows_null_ids_and_tables_without_words(spark):
     assert backoff_scores(documents(spark, [])).collect() == []
 
 
+def test_texts_without_ids_are_spread_over_the_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rng = random.Random(2)
+    docs = documents(session, [prose(rng, 50) for _ in range(200)])
+    scores = backoff_scores(docs.withColumn("doc_id", F.lit(None)), block_bytes=2000)
+    per_task = Counter(task for task, in scores.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 200 and max(per_task.values()) < 100
+
+
 def test_the_scores_of_a_corpus_equal_their_sql(spark, data_dirs):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{data_dirs['medium']}/documents.parquet").create_view("documents")
