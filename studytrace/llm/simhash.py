@@ -48,24 +48,42 @@ def near_duplicate_groups(
     whole, other columns are ignored, and an empty table gives no rows.
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("bits")))
-    distinct = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
-    links = spanning_links(distinct.select("bits"), max_bits, shard_rows)
-    labels = connected_components(links).toDF("bits", "label")
-    names = labels.join(distinct, "bits").groupBy("label").agg(F.min("first_id").alias("group_id"))
-    linked = labels.join(materialize(names), "label")
-    component_id = F.coalesce("group_id", "first_id").alias("component_id")
-    groups = materialize(distinct.join(linked, "bits", "left").select("bits", component_id))
+    groups = _first_of_groups(prints, "doc_id", max_bits, shard_rows).toDF("bits", "component_id")
     in_hex = F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint")
     return prints.join(groups, "bits").select("doc_id", in_hex, "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The documents that name their ``near_duplicate_groups``, with all their columns.
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, shard_rows: int = 50_000
+) -> DataFrame:
+    """Exactly one row of each of the ``near_duplicate_groups``, with all its columns.
 
-    Rows that repeat an id stay or go together, and rows without an id go.
+    The smallest id stays, and a row without an id only if its group has none with one. Different
+    texts under one id are judged apart. Of rows that repeat both id and text, any one stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    bits = simhash("text", shingle_words).alias("bits")
+    prints = materialize(docs.select(identity.alias("identity"), bits))
+    grouped = prints.join(_first_of_groups(prints, "identity", max_bits, shard_rows), "bits")
+    kept = materialize(grouped.where(F.col("identity") == F.col("first")).groupBy("first").count())
+
+    def rows_of(firsts: DataFrame) -> DataFrame:
+        return docs.join(firsts, identity == firsts["first"], "left_semi")
+
+    # Only the repeated rows pass through an aggregate, which spares all other texts a shuffle.
+    repeated = rows_of(materialize(kept.where("count > 1"))).dropDuplicates(["doc_id", "text"])
+    return rows_of(kept.where("count = 1")).union(repeated)
+
+
+def _first_of_groups(prints: DataFrame, order: str, max_bits: int, shard_rows: int) -> DataFrame:
+    """Each distinct value of ``bits``, with the ``first`` value of ``order`` in its whole group."""
+    distinct = materialize(prints.groupBy("bits").agg(F.min(order).alias("of_copies")))
+    links = spanning_links(distinct.select("bits"), max_bits, shard_rows)
+    labels = connected_components(links).toDF("bits", "label")
+    names = labels.join(distinct, "bits").groupBy("label").agg(F.min("of_copies").alias("of_group"))
+    linked = labels.join(materialize(names), "label")
+    first = F.coalesce("of_group", "of_copies").alias("first")
+    return materialize(distinct.join(linked, "bits", "left").select("bits", first))
 
 
 def _majority_bits(words: list[bytes], shingle_words: int, seed: int) -> np.ndarray:

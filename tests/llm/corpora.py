@@ -23,8 +23,8 @@ ODD_TEXTS = [
 
 # Names that the operators use for columns of their own.
 _CLASHING = (
-    "bits copied_from counted hash id label length lines n node number origin page partition rank "
-    "row score shard size value verdict version weight words"
+    "bits copied_from count counted first hash id identity label length lines n node number origin "
+    "page partition rank row score shard size value verdict version weight words"
 ).split()
 
 

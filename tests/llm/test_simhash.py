@@ -12,7 +12,7 @@ from studytrace.llm import jobs
 from studytrace.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from studytrace.llm.tables import DOCUMENTS
 from studytrace.llm.vantage_trees import close_pairs, spanning_links
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 
 def plain_simhash(text: str | None) -> int:
@@ -90,6 +90,17 @@ def test_one_document_of_each_group_stays(spark):
     assert by_id(drop_near_duplicates(docs)) == [by_id(docs)[doc_id] for doc_id in (0, 1, 3)]
 
 
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_one_row_stays_whatever_ids_are_repeated_or_missing(request, session):
+    staying = [(1, "a b"), (2, "c d"), (2, "e f"), (3, None), (None, "g h"), (None, "i j")]
+    going = [(1, "a b")] * 9 + [(2, "A b"), (3, None), (4, ""), (None, "c d"), (None, "g h")]
+    rows = request.getfixturevalue(session).createDataFrame(going + staying, ["doc_id", "text"])
+    docs = with_clashing_columns(rows)
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(staying, key=str)
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     rows = [(5, "x y"), (5, "x y"), (None, "x y"), (7, "z")]
     found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"))
