@@ -5,7 +5,7 @@ result is written to the shared folder and read back, so a lost executor never r
 
 All stages read texts whole and turn an empty table into an empty table. All but the last pass on
 every column they are given, whatever its name and however many nulls it holds. Of equal texts the
-one with the smallest id stays, and rows that repeat an id with the same text stay or go together.
+one with the smallest id stays, and the near-duplicate stage leaves one of the rows that repeat it.
 
 From the command line: ``python corpus_pipeline.py run <data_dir> --output-dir <folder>``.
 """
@@ -41,7 +41,7 @@ def drop_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first of each group of near duplicates. All texts without words form one group."""
+    """One row of each group of near duplicates. All texts without words form one group."""
     return drop_near_duplicates(docs, shingle_words=3, max_bits=3)
 
 
