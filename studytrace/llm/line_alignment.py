@@ -1,10 +1,9 @@
 """Removing copied blocks of lines by aligning pairs of documents.
 
-Two documents overlap if they share a rare line. The later one is aligned with the earliest holder
-of that line by patience diff, and loses the blocks that they have in common. Lines that very many
-documents hold are mostly stock phrases, so they make a pair only if together they are as long as a
-passage. Either way a line leads to its earliest holder alone, which keeps the pairs from
-outnumbering the lines however large a group of copies is.
+Two documents overlap if they share a line, however many others hold it too. The later one is
+aligned with the earliest holder of that line by patience diff, and loses the blocks that they have
+in common. A line leads to its earliest holder alone, which keeps the pairs from outnumbering the
+lines however large a group of copies is.
 """
 
 from bisect import bisect_left
@@ -24,16 +23,13 @@ _BLANKS = " \t\r\v\f"
 
 def remove_copied_blocks(
     docs: DataFrame,
-    max_rare_uses: int = 100,
     min_block_chars: int = 40,
-    min_passage_chars: int = 100,
     report_as: tuple[str, str] = ("removed_lines", "copied_from"),
 ) -> DataFrame:
     """``docs`` without the blocks of ``text`` that a document with a smaller ``doc_id`` has too.
 
-    Lines are compared without the white space around them. One is rare if the corpus has it at most
-    ``max_rare_uses`` times. Frequent lines with the same earliest holder make a pair if they have
-    ``min_passage_chars`` together. Aligned blocks under ``min_block_chars`` may be chance and stay.
+    Lines are compared without the white space around them. Blocks under ``min_block_chars`` may be
+    chance and stay. How often the corpus has a block makes no difference.
 
     Adds, or replaces, the two columns of ``report_as``: the deleted lines' numbers from 0, and the
     ids of the earlier documents. All rows and other columns are kept. Null and empty texts and rows
@@ -52,7 +48,7 @@ def remove_copied_blocks(
         F.transform("lines", lambda line: F.length(line)).alias("lengths"),
     )
     outlines = materialize(outlines.distinct())
-    overlaps = _overlaps(outlines, max_rare_uses, min_passage_chars)
+    overlaps = _overlaps(outlines)
 
     @F.arrow_udf("is_copied array<boolean>, copied_from array<bigint>")
     def align(hashes: pa.Array, lengths: pa.Array, partners: pa.Array) -> pa.Array:
@@ -82,7 +78,7 @@ def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
 
-def _overlaps(outlines: DataFrame, max_rare_uses: int, min_passage_chars: int) -> DataFrame:
+def _overlaps(outlines: DataFrame) -> DataFrame:
     """Per later document, its ``partners``: each one's id and the stretch of it that can align.
 
     A common block can't reach farther from a shared line than the later document is long, so a huge
@@ -104,14 +100,11 @@ def _overlaps(outlines: DataFrame, max_rare_uses: int, min_passage_chars: int) -
         .where("first.id < doc_id")
         .groupBy("doc_id", "version", "first.id", "first.its_version")
         .agg(
-            F.min("uses").alias("rarest"),
-            F.sum("length").alias("n_chars"),
             F.min("number").alias("first_line"),
             F.max("number").alias("last_line"),
             F.min(F.greatest(F.col("first.number") - F.col("number"), F.lit(0))).alias("start"),
             F.max(F.col("first.number") + F.col("n_lines") - F.col("number")).alias("end"),
         )
-        .where((F.col("rarest") <= max_rare_uses) | (F.col("n_chars") >= min_passage_chars))
     )
     earlier = outlines.select("doc_id", "version", "hashes").toDF("id", "its_version", "hashes")
     stretch = F.slice("hashes", F.col("start") + 1, F.col("end") - F.col("start"))

@@ -3,6 +3,7 @@
 import random
 from itertools import combinations, pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -67,12 +68,19 @@ def test_short_lines_go_with_their_block_but_not_alone(spark):
     assert kept_lines(spark, docs) == [docs[0], [c], docs[2]]
 
 
-def test_a_frequent_passage_goes_and_a_stock_phrase_stays(spark):
+def test_a_frequent_passage_and_a_frequent_line_stay_only_in_their_first_documents(spark):
     passage, own = lines(4, 2), lines(60, 3)
     phrase = "This notice stands under very many documents alike."
     docs = [[line, *(passage if i % 2 else [phrase])] for i, line in enumerate(own)]
-    expected = [doc[:1] if i % 2 and i > 1 else doc for i, doc in enumerate(docs)]
-    assert kept_lines(spark, docs, max_rare_uses=10) == expected
+    expected = [doc[:1] if i > 1 else doc for i, doc in enumerate(docs)]
+    assert kept_lines(spark, docs) == expected
+
+
+@pytest.mark.parametrize("copies", [50, 5_000])
+def test_a_block_goes_however_many_documents_hold_it(spark, copies):
+    phrase = "This notice stands under very many documents alike."
+    docs = [["Thanks.", f"Entry {number}", phrase] for number in range(copies)]
+    assert kept_lines(spark, docs) == [docs[0], *(doc[:2] for doc in docs[1:])]
 
 
 def test_a_very_long_text_is_aligned_to_its_end(spark):
