@@ -1,21 +1,24 @@
 """Removing copied blocks of lines by aligning pairs of documents.
 
-Two documents overlap if they share a line, however many others hold it too. The later one is
-aligned with the earliest holder of that line by patience diff, and loses the blocks that they have
-in common. A line leads to its earliest holder alone, which keeps the pairs from outnumbering the
-lines however large a group of copies is.
+Two documents overlap if they share a run: the fewest lines from some line on, or up to it, that are
+long enough to be a block. Every block that is long enough is covered by the runs within it, so none
+is missed. The later document is aligned with the earliest holder of each run by patience diff, and
+loses the blocks that they have in common. A line starts one run and ends one at most, which keeps
+the pairs linear in the lines however large a group of copies is.
 """
 
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytrace.functions.values import present
 from studytrace.llm.tables import unused_name
+from studytrace.llm.texts import offsets_of, scramble
 from studytrace.sources.scratch import materialize
 
 _BLANKS = " \t\r\v\f"
@@ -29,7 +32,7 @@ def remove_copied_blocks(
     """``docs`` without the blocks of ``text`` that a document with a smaller ``doc_id`` has too.
 
     Lines are compared without the white space around them. Blocks under ``min_block_chars`` may be
-    chance and stay. How often the corpus has a block makes no difference.
+    chance and stay. All others go, however often the corpus has them or their single lines.
 
     Adds, or replaces, the two columns of ``report_as``: the deleted lines' numbers from 0, and the
     ids of the earlier documents. All rows and other columns are kept. Null and empty texts and rows
@@ -48,7 +51,7 @@ def remove_copied_blocks(
         F.transform("lines", lambda line: F.length(line)).alias("lengths"),
     )
     outlines = materialize(outlines.distinct())
-    overlaps = _overlaps(outlines)
+    overlaps = _overlaps(outlines, min_block_chars)
 
     @F.arrow_udf("is_copied array<boolean>, copied_from array<bigint>")
     def align(hashes: pa.Array, lengths: pa.Array, partners: pa.Array) -> pa.Array:
@@ -78,37 +81,39 @@ def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
 
-def _overlaps(outlines: DataFrame) -> DataFrame:
-    """Per later document, its ``partners``: each one's id and the stretch of it that can align.
+def _overlaps(outlines: DataFrame, min_block_chars: int) -> DataFrame:
+    """Per later document, its ``partners``: each one's id and the stretches of both that can align.
 
-    A common block can't reach farther from a shared line than the later document is long, so a huge
-    document is not sent whole to all that quote it.
+    A stretch spans only the runs that make the pair, so a huge document is not sent whole to all
+    that quote it.
     """
-    lines = outlines.select(
-        "doc_id",
-        "version",
-        F.size("hashes").alias("n_lines"),
-        F.posexplode(F.arrays_zip("hashes", "lengths")).alias("number", "line"),
-    ).withColumns({"hash": F.col("line.hashes"), "length": F.col("line.lengths")})
-    lines = lines.where("length > 0").drop("line")
-    holder = F.struct(
-        F.col("doc_id").alias("id"), F.col("version").alias("its_version"), "number"
-    )
-    shared = lines.groupBy("hash").agg(F.min(holder).alias("first"), F.count("*").alias("uses"))
+
+    @F.arrow_udf("array<struct<hash bigint, start int, end int>>")
+    def runs_of(hashes: pa.Array, lengths: pa.Array) -> pa.Array:
+        sizes = hashes.value_lengths().to_numpy()
+        flat = (cells.flatten().to_numpy() for cells in (hashes, lengths))
+        rows, *fields = _shortest_runs(*flat, sizes, min_block_chars)
+        offsets = pa.array(offsets_of(np.bincount(rows, minlength=len(sizes))), pa.int32())
+        found = pa.StructArray.from_arrays(fields, ["hash", "start", "end"])
+        return pa.ListArray.from_arrays(offsets, found)
+
+    runs = outlines.select("doc_id", "version", F.inline(runs_of("hashes", "lengths")))
+    holder = F.struct(F.col("doc_id").alias("id"), F.col("version").alias("its_version"), "start")
+    shared = runs.groupBy("hash").agg(F.min(holder).alias("first"), F.count("*").alias("uses"))
     pairs = (
-        lines.join(materialize(shared.where("uses > 1")), "hash")
+        runs.join(materialize(shared.where("uses > 1").drop("uses")), "hash")
         .where("first.id < doc_id")
         .groupBy("doc_id", "version", "first.id", "first.its_version")
         .agg(
-            F.min("number").alias("first_line"),
-            F.max("number").alias("last_line"),
-            F.min(F.greatest(F.col("first.number") - F.col("number"), F.lit(0))).alias("start"),
-            F.max(F.col("first.number") + F.col("n_lines") - F.col("number")).alias("end"),
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.min("first.start").alias("its_start"),
+            F.max(F.col("first.start") + (F.col("end") - F.col("start"))).alias("its_end"),
         )
     )
     earlier = outlines.select("doc_id", "version", "hashes").toDF("id", "its_version", "hashes")
-    stretch = F.slice("hashes", F.col("start") + 1, F.col("end") - F.col("start"))
-    partner = F.struct("id", "first_line", "last_line", stretch.alias("hashes"))
+    stretch = F.slice("hashes", F.col("its_start") + 1, F.col("its_end") - F.col("its_start"))
+    partner = F.struct("id", "start", "end", stretch.alias("hashes"))
     return (
         materialize(pairs)
         .join(earlier, ["id", "its_version"])
@@ -117,22 +122,76 @@ def _overlaps(outlines: DataFrame) -> DataFrame:
     )
 
 
+def _shortest_runs(
+    hashes: Sequence[int], lengths: Sequence[int], sizes: Sequence[int], min_chars: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The row, hash, start and end of each run, in documents of ``sizes`` lines laid end to end."""
+    chars, bounds, least = offsets_of(lengths), offsets_of(sizes), max(min_chars, 1)
+    lines, rows = np.arange(len(lengths)), np.repeat(np.arange(len(sizes)), sizes)
+    ahead = np.searchsorted(chars, chars[:-1] + least)
+    behind = np.searchsorted(chars, chars[1:] - least, "right") - 1
+    starts_one = ahead <= bounds[rows + 1]
+    ends_another = (behind >= bounds[rows]) & (ahead[behind] != lines + 1)
+    is_run = np.column_stack([starts_one, ends_another])
+    sides = (rows, rows), (lines, behind), (ahead, lines + 1)
+    rows, starts, ends = (np.column_stack(both)[is_run] for both in sides)
+    places = ((place - bounds[rows]).astype(np.int32) for place in (starts, ends))
+    return rows, _span_hashes(hashes, starts, ends), *places
+
+
+def _span_hashes(hashes: Sequence[int], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span, from its size and the two windows of 2**k lines that cover it.
+
+    Doubling the windows keeps spans over very many blank lines from taking quadratic time.
+    """
+    windows, width = np.asarray(hashes, np.int64).view(np.uint64), 1
+    sizes = ends - starts
+    found = scramble(sizes.astype(np.uint64))
+    while width <= sizes.max(initial=0):
+        fit = np.flatnonzero(sizes // width == 1)
+        found[fit] = scramble(found[fit] + windows[starts[fit]]) + windows[ends[fit] - width]
+        windows, width = scramble(scramble(windows[:-width]) + windows[width:]), 2 * width
+    return found.view(np.int64)
+
+
 def _copied_lines(
     hashes: list[int], lengths: list[int], partners: list[dict], min_block_chars: int
 ) -> tuple[list[bool], list[int]]:
     is_copied, sources = [False] * len(hashes), set()
     for partner in partners:
-        earlier = partner["hashes"]
-        offset = max(partner["first_line"] - len(earlier), 0)
-        later = hashes[offset : partner["last_line"] + len(earlier)]
-        for start, end in common_blocks(earlier, later):
-            block = slice(offset + start, offset + end)
-            if sum(lengths[block]) >= min_block_chars:
-                is_copied[block] = [True] * (end - start)
-                sources.add(partner["id"])
+        offset, stretch = partner["start"], slice(partner["start"], partner["end"])
+        blocks = _long_blocks(partner["hashes"], hashes[stretch], lengths[stretch], min_block_chars)
+        for start, end in blocks:
+            is_copied[offset + start : offset + end] = [True] * (end - start)
+            sources.add(partner["id"])
     return is_copied, sorted(sources)
 
 
+def _long_blocks(
+    earlier: list[int], later: list[int], lengths: list[int], min_chars: int
+) -> Iterator[tuple[int, int]]:
+    """Spans of ``later`` that together are its blocks of ``min_chars`` or more from ``earlier``.
+
+    Where lines repeat, the diff may cut such a block into short ones. So if it leaves any short
+    block, the runs of both sides are compared as well.
+    """
+    blocks = list(common_blocks(earlier, later))
+    long = [(start, end) for start, end in blocks if sum(lengths[start:end]) >= min_chars]
+    yield from long
+    if len(long) == len(blocks):
+        return
+    # A line that ``later`` lacks is in no common run, so any length will do for it.
+    length_of = dict(zip(later, lengths, strict=True))
+    its_lengths = [length_of.get(line, min_chars) for line in earlier]
+    _, held, _, _ = _shortest_runs(earlier, its_lengths, [len(earlier)], min_chars)
+    _, runs, starts, ends = _shortest_runs(later, lengths, [len(later)], min_chars)
+    is_common, reached = np.isin(runs, held), 0
+    for start, end in sorted(zip(starts[is_common].tolist(), ends[is_common].tolist())):
+        if end > reached:
+            yield max(start, reached), end
+            reached = end
+
+
 def common_blocks(earlier: Sequence[int], later: Sequence[int]) -> Iterator[tuple[int, int]]:
     """The start and end in ``later`` of each block that aligns with a block of ``earlier``.
 

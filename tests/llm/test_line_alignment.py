@@ -83,6 +83,35 @@ def test_a_block_goes_however_many_documents_hold_it(spark, copies):
     assert kept_lines(spark, docs) == [docs[0], *(doc[:2] for doc in docs[1:])]
 
 
+def test_a_block_goes_although_each_of_its_lines_first_stood_alone(spark):
+    block = [f"Item {number:02} of the list of things." for number in range(12)]
+    texts = [*block, *["\n".join(block)] * 3]
+    found = by_id(remove_copied_blocks(documents(spark, texts)))
+    assert [row.text for row in found] == [*texts[:13], "", ""]
+    assert [row.copied_from for row in found[13:]] == [[found[12].doc_id]] * 2
+
+
+@pytest.mark.parametrize("min_block_chars", [1, 40, 100])
+def test_exactly_the_lines_of_long_enough_earlier_blocks_go(strained_spark, min_block_chars):
+    rng, pool = random.Random(0), ["", "a" * 4, "b" * 10, "c" * 15, "d" * 25, "e" * 39, "f" * 40]
+    docs = [rng.choices(pool, k=rng.randint(1, 25)) for _ in range(300)]
+    seen, expected = set(), []
+    for doc in docs:
+        blocks = {(a, b): tuple(doc[a:b]) for a, b in combinations(range(len(doc) + 1), 2)}
+        copied = (range(*span) for span, block in blocks.items() if block in seen)
+        expected.append(sorted(set().union(*copied)))
+        seen.update(block for block in blocks.values() if len("".join(block)) >= min_block_chars)
+    table = documents(strained_spark, map("\n".join, docs))
+    found = remove_copied_blocks(table, min_block_chars=min_block_chars)
+    assert [row.removed_lines for row in by_id(found)] == expected
+
+
+def test_a_block_reaches_across_very_many_blank_lines(spark):
+    block = ["a" * 20, *[""] * 50_000, "b" * 20]
+    shorter = [block[0], *block[2:]]
+    assert kept_lines(spark, [block, shorter, ["Own.", *block]]) == [block, shorter, ["Own."]]
+
+
 def test_a_very_long_text_is_aligned_to_its_end(spark):
     long, own = lines(20_000, 4), lines(2, 5)
     docs = [long, [own[0], *long[::-1]], [*long[-2:], own[1]]]
