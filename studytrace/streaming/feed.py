@@ -65,8 +65,9 @@ def paper_tally_changes(feed: DataFrame) -> DataFrame:
         return rows.sort_values("delivery_id").drop_duplicates("attempt_id", keep="last")
 
     def difference(before: pd.DataFrame, after: pd.DataFrame) -> pd.DataFrame:
-        old, new = (rows.set_index("test_id")[tallies] for rows in (before, after))
-        return pd.concat([-old, new]).groupby("test_id").sum().reset_index()
+        """Spark adds these up, since pandas would compare the ids only up to a NUL character."""
+        taken_back = (-before[tallies]).assign(test_id=before.test_id)
+        return pd.concat([taken_back, after])[["test_id", *tallies]].dropna(subset="test_id")
 
     return condensed_changes(
         versions, "attempt_id", _BLOCK_BITS, keep_newest, difference, _PAPER_TALLIES

@@ -4,8 +4,8 @@ A batch writes only the rows it changes, to a folder of its own, and a reader ta
 from the latest batch. A folder counts once it is complete, and a batch bases its rows on earlier
 batches alone, so a batch that is repeated after a failure changes nothing twice.
 
-Folders are merged in tiers: every 20th batch stands in for the last 20, every 400th for the last
-400, and so on. A row is thus rewritten once per tier, and a reader opens few folders.
+Every ``snapshot_interval`` batches the whole table is written out, so that a reader opens no more
+folders than that.
 """
 
 import math
@@ -53,19 +53,19 @@ class KeyedTable:
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
             return self.spark.range(0).select(*nulls).limit(0)
-        return self._latest(paths, narrow).where(~F.col(REMOVED)).select(fields.names)
+        reader = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean, {_BATCH} bigint")
+        rows = narrow(reader.parquet(*paths))
+        if len(paths) > 1:
+            values = F.struct(*(name for name in rows.columns if name not in self.keys))
+            latest = rows.groupBy(*self.keys).agg(F.max_by(values, _BATCH).alias("latest"))
+            rows = latest.select(*self.keys, "latest.*")
+        return rows.where(~F.col(REMOVED)).select(fields.names)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` under their keys. A row that is marked ``REMOVED`` deletes its key."""
         self._write(rows, batch_id, "changes")
-        span = 1
-        while (batch_id + 1) % (span * self.snapshot_interval) == 0:
-            span *= self.snapshot_interval
-        if span == batch_id + 1 > 1:
+        if (batch_id + 1) % self.snapshot_interval == 0:
             self._write(self.read(batch_id + 1), batch_id, "snapshot")
-        elif span > 1:
-            recent = self._latest(self._live_paths(batch_id + 1, since=batch_id + 1 - span))
-            self._write(recent, batch_id, f"last{span}")
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Add the values of ``increments``, any number per key, to a table of sums."""
@@ -76,18 +76,6 @@ class KeyedTable:
             stored = self.read(batch_id, lambda rows: rows.join(added, keys, "left_semi"))
             self.upsert(stored.unionByName(added).groupBy(keys).agg(*sums), batch_id)
 
-    def _latest(
-        self, paths: Sequence[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """Each key's last version in these folders, be it a removal."""
-        reader = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean, {_BATCH} bigint")
-        rows = narrow(reader.parquet(*paths))
-        if len(paths) == 1:
-            return rows
-        values = F.struct(*(name for name in rows.columns if name not in self.keys))
-        latest = rows.groupBy(*self.keys).agg(F.max_by(values, _BATCH).alias("latest"))
-        return latest.select(*self.keys, "latest.*")
-
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         name = f"batch-{batch_id:012d}-{kind}-{uuid.uuid4().hex[:8]}"
         folder = Folder(self.spark, self.path) / name
@@ -97,15 +85,13 @@ class KeyedTable:
         if not folder.is_complete():
             folder.mark_complete()
 
-    def _live_paths(self, before_batch: int | None, since: int = 0) -> list[str]:
-        """One complete folder for each batch or merged run of batches, from the newest back."""
+    def _live_paths(self, before_batch: int | None) -> list[str]:
+        """One complete folder for each batch, from the newest back to the latest snapshot."""
         table, paths = Folder(self.spark, self.path), []
         unread_below = math.inf if before_batch is None else before_batch
-        for name in reversed(table.children(r"batch-\d{12}-(changes|last\d+|snapshot)-\w+")):
+        for name in reversed(table.children(r"batch-\d{12}-(changes|snapshot)-\w+")):
             _, number, kind, _ = name.split("-")
-            if since <= int(number) < unread_below and (table / name).is_complete():
+            if int(number) < unread_below and (table / name).is_complete():
                 paths.append((table / name).path)
-                spans = {"changes": 1, "snapshot": int(number) + 1}
-                span = spans.get(kind) or int(kind.removeprefix("last"))
-                unread_below = int(number) + 1 - span
+                unread_below = 0 if kind == "snapshot" else int(number)
         return paths

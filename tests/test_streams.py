@@ -50,6 +50,16 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, tmp_path, job):
     assert_same_table(resumed, sql_result(catalog.defining_sql()[job.__name__], data_dir))
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_paper_ids_that_differ_only_after_a_nul_stay_apart(spark, tmp_path, files_per_batch):
+    papers = ["A1", "A1\0", "A1\0x", "A1\0x"]
+    first = [(n, *attempt(n, test_id=paper), START) for n, paper in enumerate(papers)]
+    add_file(tmp_path, tables.ATTEMPT_FEED, first)
+    add_file(tmp_path, tables.ATTEMPT_FEED, [(9, *attempt(3, test_id="A1\0y", correct=0), START)])
+    found = streams.stream_paper_stats(spark, str(tmp_path), files_per_batch=files_per_batch)
+    assert rows(found) == [*((paper, 1, 1, 1.0) for paper in papers[:3]), ("A1\0y", 1, 0, 0.0)]
+
+
 def test_a_late_answer_joins_two_sessions(spark, tmp_path):
     def sessions_after(*seconds: float) -> list[tuple]:
         add_file(
@@ -94,16 +104,17 @@ def test_keyed_table_across_repeats_removals_and_snapshots(spark, tmp_path):
     assert not any("batch-000000000000" in path for path in table.read().inputFiles())
 
 
-def test_merging_recent_batches_keeps_removals_and_leaves_older_rows_alone(spark, tmp_path):
+def test_batches_after_a_snapshot_replace_and_remove_its_rows(spark, tmp_path):
     schema = "key string, n bigint"
-    table = KeyedTable(spark, str(tmp_path), ["key"], schema, snapshot_interval=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], schema, snapshot_interval=4)
     for batch_id, key in enumerate("abcdab"):
         row = frame(spark, schema, [(key, batch_id)])
         table.upsert(row.withColumn(REMOVED, F.lit(batch_id == 4)), batch_id)
 
     assert rows(table.read()) == [("b", 5), ("c", 2), ("d", 3)]
     folders = {path.split("/")[-2].rpartition("-")[0] for path in table.read().inputFiles()}
-    assert folders == {"batch-000000000003-snapshot", "batch-000000000005-last2"}
+    kinds = {3: "snapshot", 4: "changes", 5: "changes"}
+    assert folders == {f"batch-{number:012d}-{kind}" for number, kind in kinds.items()}
 
 
 @pytest.mark.parametrize("build", [feed.paper_stats, progress.student_progress])
