@@ -1,7 +1,9 @@
 """Small expressions on numbers and missing values."""
 
+import math
 import operator
 from collections.abc import Iterable, Sequence
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import Column
@@ -39,6 +41,17 @@ def logit(probability: Column, margin: float = 1e-6) -> Column:
     return F.log(bounded / (1 - bounded))
 
 
+def inner_product(left: Column | str, right: Column | str) -> Column:
+    """The sum of the products of two arrays' entries; null if either array is."""
+    products = F.zip_with(left, right, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
+
+
+def share_of(n_rows: int, share: float) -> int:
+    """The fewest rows that make up the share, read as a decimal: 7% of 100 rows are 7, not 8."""
+    return math.ceil(Fraction(str(share)) * n_rows)
+
+
 def double_array(numbers: Iterable[float]) -> Column:
     """An array literal of finite numbers, built in one call however long it is."""
     literals = ", ".join(f"{float(number)!r}D" for number in numbers)
