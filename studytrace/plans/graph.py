@@ -1,10 +1,14 @@
 """Jobs on the graph of students and the questions they answered."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from studytrace.models import latent
-from studytrace.operators import graph
+from studytrace.functions.values import present
+from studytrace.models import latent, validation
+from studytrace.operators import graph, recommendation
+from studytrace.operators.logs import labelled
 from studytrace.sources.outputs import publish
+from studytrace.sources.scratch import materialize
 from studytrace.sources.tables import TRAIN_ATTEMPTS
 
 
@@ -30,3 +34,40 @@ def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def ability_difficulty_fit(spark: SparkSession, data_dir: str, max_passes: int = 1000) -> DataFrame:
     """Abilities and difficulties fitted together, so hard papers don't make anyone look weak."""
     return latent.fit_abilities(TRAIN_ATTEMPTS.read(spark, data_dir), max_passes=max_passes)
+
+
+def recommend_next_questions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_questions: int = 10,
+    wished_chance: float = 0.7,
+    rank: int = 2,
+) -> DataFrame:
+    """Choose for every student untried questions that are neither too easy nor too hard for them.
+
+    The chances come from learned vectors with ``rank`` factors beside ability and ease. Each
+    student's last answer is kept out, to validate on. Writes the ``recommendations``, one row per
+    student and question, the ``validation`` figures, and all ``nodes`` with vectors and lists.
+    """
+    log = labelled(TRAIN_ATTEMPTS.read(spark, data_dir), *graph.SIDES)
+    targets = validation.targets(log, "item_id")
+    weights = latent.fit_vectors(log, targets, rank)
+    nodes = materialize(latent.plain_vectors(log, weights, rank))
+    students, questions = (nodes.where(present(side)) for side in graph.SIDES)
+
+    def recommendations() -> DataFrame:
+        return recommendation.nearest_chances(students, questions, log, n_questions, wished_chance)
+
+    def figures() -> DataFrame:
+        scored = latent.score(targets.withColumnRenamed("correct", "label"), weights)
+        return validation.report(scored)
+
+    with publish(spark, output_dir) as run:
+        written = run.write_tables({"recommendations": recommendations, "validation": figures})
+        listed = nodes.join(recommendation.as_lists(written["recommendations"]), "user_id", "left")
+        lists = (
+            F.when(present("user_id"), F.coalesce(name, F.array())).alias(name)
+            for name in ("next_items", "chances")
+        )
+        return run.write_table("nodes", listed.select(*graph.node_names(), "vector", *lists))
