@@ -1,8 +1,10 @@
 """Jobs that derive descriptive features from the log, and that examine a feature table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from studytrace.operators import features, sketches
+from studytrace.operators.supervised_classes import learned_classes
 from studytrace.sources import csv_lines, feature_csv
 from studytrace.sources.outputs import publish
 from studytrace.sources.scratch import materialize
@@ -51,6 +53,19 @@ def time_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("row_id", "time_sec", "quartile", "lo", "hi")
 
 
+def learned_time_classes(
+    spark: SparkSession,
+    data_dir: str,
+    max_classes: int = 8,
+    min_share: float = 0.01,
+    tolerance: float = 0.0005,
+) -> DataFrame:
+    """The classes of solving time that tell most about whether the answer is right."""
+    # Unlike Spark, the Parquet reader that this filter is pushed to sorts -0.0 below 0.0.
+    timed = FEATURE_ROWS.read(spark, data_dir).where(F.col("time_sec") >= -0.0)
+    return learned_classes(timed, "time_sec", max_classes, min_share, tolerance)
+
+
 def time_class_hist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram of the feature table's time classes."""
     return features.time_class_histogram(FEATURE_ROWS.read(spark, data_dir))
