@@ -3,10 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from studytrace.operators import curves, sketches
+from studytrace.operators.change_points import learning_phases
 from studytrace.operators.curves import ROLLING_SIZES
 from studytrace.operators.rates import entity_stats
+from studytrace.operators.sequential_patterns import frequent_sequences
 from studytrace.sources.outputs import publish
 from studytrace.sources.scratch import materialize
 from studytrace.sources.tables import TRAIN_ATTEMPTS
@@ -99,3 +102,30 @@ def rate_by_elapsed(spark: SparkSession, data_dir: str, min_support: int = 100)
 def approx_item_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical time taken on each question, as approximate quartiles."""
     return sketches.item_elapsed_quartiles(TRAIN_ATTEMPTS.read(spark, data_dir))
+
+
+def learning_change_points(
+    spark: SparkSession, data_dir: str, penalty: float = 1.5, tolerance: float = 0.001
+) -> DataFrame:
+    """Find when each student's level changed: their history as phases of steady answer rate.
+
+    A higher ``penalty`` asks for more evidence of each change.
+    """
+    return learning_phases(TRAIN_ATTEMPTS.read(spark, data_dir), penalty, tolerance)
+
+
+def frequent_mistake_sequences(
+    spark: SparkSession, data_dir: str, min_share: float = 0.02, min_users: int = 20
+) -> DataFrame:
+    """The chains of skills that many students get wrong one after another, with any gaps.
+
+    ``confidence`` says how often a student who has come as far as a chain's last step fails that
+    too.
+    """
+    mistakes = TRAIN_ATTEMPTS.read(spark, data_dir).where(F.col("correct") == 0)
+    return frequent_sequences(mistakes, min_share, min_users).select(
+        F.array_join(F.col("tags").cast("array<string>"), ",").alias("pattern"),
+        F.size("tags").alias("n_steps"),
+        "n_users",
+        "confidence",
+    )
