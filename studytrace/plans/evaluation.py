@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrace.functions.values import present
-from studytrace.models import stacking
+from studytrace.models import calibration, stacking
 from studytrace.operators import blending, comparisons, metrics, sketches
+from studytrace.operators.logs import labelled
 from studytrace.sources.outputs import publish
 from studytrace.sources.scratch import materialize
 from studytrace.sources.tables import HOLDOUT_ATTEMPTS, MODEL_SCORES
@@ -47,6 +48,25 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.calibration(_scored(spark, data_dir), ["model_name"])
 
 
+def recalibrate_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Correct each model's scores into probabilities that match the answers, keeping their order.
+
+    The attempts with a known answer are the examples. Writes each model's ``mapping``, all its
+    valid ``scores`` with their ``calibrated`` value, and its ``brier`` score before and after.
+    """
+    scores, log = _scores_and_log(spark, data_dir)
+    known, model = labelled(log).selectExpr("attempt_id", "correct AS label"), ["model_name"]
+    rows = materialize(metrics.valid_scores(scores).join(known, "attempt_id", "left"))
+    with publish(spark, output_dir) as run:
+        mapping = run.write_table("mapping", calibration.fit(rows, model))
+        corrected = run.write_table("scores", calibration.apply(rows, mapping, model))
+        run.write_table("brier", calibration.brier_scores(corrected, model))
+    is_example = present("label").alias("is_example")
+    return corrected.select("model_name", "attempt_id", "score", is_example, "calibrated")
+
+
 def approx_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick AUROC per model, within 0.002, for predictions too many to rank each time."""
     return sketches.estimated_auroc(_scored(spark, data_dir), ["model_name"])
