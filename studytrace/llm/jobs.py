@@ -5,9 +5,11 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studytrace.llm import bpe
+from studytrace.functions.values import double_array
+from studytrace.llm import bpe, language_id, whitening
 from studytrace.llm.backoff import backoff_scores
 from studytrace.llm.binary_codes import build_index, nearest_neighbours
+from studytrace.llm.importance import fit_importance, resample
 from studytrace.llm.line_alignment import remove_copied_blocks
 from studytrace.llm.mixing import mix_sources
 from studytrace.llm.order_minhash import fingerprint
@@ -15,8 +17,9 @@ from studytrace.llm.quality import QualityModel, fit_quality, quality_score
 from studytrace.llm.simhash import near_duplicate_groups
 from studytrace.llm.stored_models import load_model, save_model
 from studytrace.llm.style_tree import extract_main_text
-from studytrace.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from studytrace.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from studytrace.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
+from studytrace.sources.scratch import materialize
 
 # Dealt out in turn to the sources in their order.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -44,7 +47,7 @@ def quality_scores(
     pass the labels' biases on to the corpus. The model can be kept in the folder ``save_to``. With
     such a folder as ``load_from``, nothing is trained and no labels are needed.
     """
-    docs, held_out = DOCUMENTS.read(spark, data_dir), _fold(3) == 1
+    docs, held_out = DOCUMENTS.read(spark, data_dir), _is_in_fold(1, 3)
     metadata = [F.floor(F.log2("n_chars"))]
     if load_from:
         model = load_model(spark, QualityModel, load_from)
@@ -122,6 +125,56 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(DOCUMENTS.read(spark, data_dir))
 
 
+def importance_sample(
+    spark: SparkSession, data_dir: str, share: float = 0.1, min_words: int = 20, seed: int = 2024
+) -> DataFrame:
+    """Draw a ``share`` of the documents so that their words resemble those of the benchmark."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    model = fit_importance(docs, BENCHMARK.read(spark, data_dir), orders=[1], buckets=10_000)
+    return resample(docs, model, share, min_words, seed)
+
+
+def document_languages(
+    spark: SparkSession, data_dir: str, load_from: str | None = None, save_to: str | None = None
+) -> DataFrame:
+    """Every document's language. A quarter are ``held_out`` of training, to judge the model by.
+
+    The model can be kept in the folder ``save_to``. With such a folder as ``load_from``, nothing is
+    trained and no recorded languages are needed.
+    """
+    docs, held_out = DOCUMENTS.read(spark, data_dir), _is_in_fold(2, 4)
+    if load_from:
+        model = language_id.load_languages(spark, load_from)
+    else:
+        model = language_id.fit_languages(docs.where(~held_out))
+    if save_to:
+        language_id.save_languages(model, save_to)
+    found = language_id.identify_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int = 8) -> DataFrame:
+    """Every vector's leading principal components, scaled to unit variance, one per row.
+
+    ``deviation`` is null where it outgrows 64 bits, as it may from a few million vectors on.
+    ``wide_deviation`` holds it up to 38 digits.
+    """
+    points = whitening.on_grid(EMBEDDINGS.read(spark, data_dir), scale=1024, offset=100_000)
+    model = whitening.fit_whitener(points, n_components)
+    rows = materialize(whitening.whiten(points, model))
+    explained = F.get(double_array(model.explained), "pos")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        F.col("col").alias("whitened"),
+        explained.alias("explained"),
+        F.lit(whitening.identity_error(rows)).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
+    )
+
+
 JOBS = (
     page_texts,
     embedding_neighbours,
@@ -133,6 +186,9 @@ JOBS = (
     near_duplicates,
     source_mix,
     token_digests,
+    importance_sample,
+    document_languages,
+    whitened_embeddings,
 )
 
 
@@ -141,12 +197,13 @@ def defining_sql(name: str) -> str:
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text("utf-8")
 
 
-def _fold(n_folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % n_folds
+def _is_in_fold(fold: int, n_folds: int) -> Column:
+    """A document without an id is in no fold, so it is scored but never held out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
 def _is_held_out_of_toxicity() -> Column:
-    return _fold(5) == 0
+    return _is_in_fold(0, 5)
 
 
 def _predictions(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:

@@ -8,6 +8,7 @@ DOCUMENTS = Table(
     "documents", "doc_id bigint, text string, lang string, source string, n_chars bigint"
 )
 LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
+BENCHMARK = Table("benchmark", "item_id bigint, text string")
 PAGES = Table("pages", "page_id bigint, url string, html string")
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>")
 

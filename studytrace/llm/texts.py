@@ -1,6 +1,6 @@
 """Handling many texts at once inside a task, in batches of bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -27,6 +27,13 @@ def batch_ranges(sizes: np.ndarray, limit: int = BATCH_BYTES) -> Iterator[tuple[
     return pairwise([*np.flatnonzero(np.diff(batch, prepend=-1)).tolist(), len(sizes)])
 
 
+def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows again, in batches whose ``text`` is of bounded size."""
+    for batch in batches:
+        for start, end in batch_ranges(pc.binary_length(batch["text"]).to_numpy()):
+            yield batch[start:end]
+
+
 def map_texts(
     prepare: Callable[[], BatchFunction], returns: str, text: Column | str, *others: Column
 ) -> Column:
@@ -82,3 +89,9 @@ def tokens_of(lists: pa.ListArray) -> Tokens:
 def words_of(texts: pa.Array) -> Tokens:
     """The lower-cased runs of characters between ASCII white space."""
     return tokens_of(pc.ascii_split_whitespace(pc.utf8_lower(texts)))
+
+
+def translated_words(texts: pa.Array, table: bytes) -> Tokens:
+    """The runs between ASCII white space, once each byte is replaced by its entry in the table."""
+    changed = [text.translate(table) for text in texts.cast(pa.large_binary()).to_numpy(False)]
+    return tokens_of(pc.ascii_split_whitespace(pa.array(changed, pa.large_string())))
