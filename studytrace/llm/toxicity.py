@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 
 from studytrace.llm.samples import Sample, labelled_sample
-from studytrace.llm.texts import Tokens, map_texts, tokens_of
+from studytrace.llm.texts import Tokens, map_texts, offsets_of, tokens_of
 
 # Longer words, as in scripts without spaces, are covered by overlapping windows of this size.
 WINDOW_BYTES = 32
@@ -38,6 +38,8 @@ _STEM_BYTES = range(5, 12)
 _MIN_STEM_LIFT = 8
 _MIN_STEM_EVIDENCE = 10
 _FOLDS = 3
+_SEGMENT_BYTES = 256
+_MIN_SAMPLES = 32
 
 
 class ToxicityModel(NamedTuple):
@@ -118,30 +120,34 @@ def _trainer(
 ) -> Callable[[np.ndarray], tuple[bytes, bytes]]:
     """Trains both dictionaries on a choice of the texts.
 
-    The ordinary one also learns the lookalikes of toxic words, so that those save no bytes.
+    The toxic one learns from the toxic texts' telling passages. The ordinary one learns from whole
+    texts and from their passages that merely look toxic, so that those save no bytes.
     """
     words = _words(texts)
-    windows = pa.array([b" %b " % word for word in words.vocabulary], pa.large_binary())
+    windows = pa.array([b" %b " % word for word in words.vocabulary], pa.binary())
     stems = [pc.binary_slice(windows, 0, length).dictionary_encode() for length in _STEM_BYTES]
     stems = [stem.indices.to_numpy() for stem in stems]
     uses, _ = np.unique(words.codes.astype(np.int64) * len(texts) + words.rows, return_counts=True)
     codes, rows = np.divmod(uses, max(len(texts), 1))
 
-    def commonest(counts: np.ndarray) -> list[bytes]:
-        ranking = np.argsort(-counts, kind="stable")[: min(np.count_nonzero(counts), size)]
-        return windows.take(ranking).to_numpy(False).tolist()
+    def excerpts(of_texts: np.ndarray, of_words: np.ndarray) -> list[bytes]:
+        """What is left of each of these texts with only these words."""
+        is_kept = of_texts[words.rows] & of_words[words.codes]
+        offsets = offsets_of(np.unique(words.rows[is_kept], return_counts=True)[1])
+        kept = pa.ListArray.from_arrays(offsets, windows.take(words.codes[is_kept]))
+        return pc.binary_join(kept, b"").to_pylist()
 
     def train(chosen: np.ndarray) -> tuple[bytes, bytes]:
-        ordinary, toxic = (
-            np.bincount(codes[(chosen & (labels == label))[rows]], minlength=len(windows))
-            for label in (0, 1)
-        )
+        is_ordinary, is_toxic = (chosen & (labels == label) for label in (0, 1))
+        ordinary = np.bincount(codes[is_ordinary[rows]], minlength=len(windows))
+        toxic = np.bincount(codes[is_toxic[rows]], minlength=len(windows))
         telling = np.any([_is_telling(stem, toxic, ordinary)[stem] for stem in stems], axis=0)
-        marked, common = commonest(toxic * telling), commonest(ordinary * ~telling)
-        toxic_dictionary = _train(marked, size)
+        toxic_dictionary = _train(excerpts(is_toxic, telling), size)
         toxic_size = _compressed_size(toxic_dictionary)
-        lookalikes = [window for window in common if toxic_size(window) < len(window)]
-        return toxic_dictionary, _train(common, size // 2) + _train(lookalikes, size // 2)
+        shrinks = np.array([toxic_size(each) < len(each) for each in windows.to_numpy(False)], bool)
+        common = _train(excerpts(is_ordinary, ~telling), size // 2)
+        lookalikes = _train(excerpts(is_ordinary, ~telling & shrinks), size // 2)
+        return toxic_dictionary, common + lookalikes
 
     return train
 
@@ -157,12 +163,13 @@ def _is_telling(stems: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> n
     return lifted & (evidence >= _MIN_STEM_EVIDENCE)
 
 
-def _train(windows: list[bytes], size: int) -> bytes:
-    """A dictionary for these windows. Of too few for Zstandard to choose from, the first stay."""
-    content = b"".join(reversed(windows))
-    if len(content) <= 2 * size or len(windows) < 100:
-        return content[-size:]
-    return zstandard.train_dictionary(size, windows, k=64, d=6, split_point=1.0).as_bytes()
+def _train(samples: list[bytes], size: int) -> bytes:
+    """What Zstandard's trainer makes of the samples. It refuses very few, so those are repeated."""
+    if not samples:
+        return b""
+    repeated = samples * math.ceil(_MIN_SAMPLES / len(samples))
+    trained = zstandard.train_dictionary(size, repeated, k=_SEGMENT_BYTES, d=6, split_point=1.0)
+    return trained.as_bytes()
 
 
 def _compressed_size(dictionary: bytes) -> Callable[[bytes], int]:
@@ -200,7 +207,7 @@ def _measurer(toxic: bytes, ordinary: bytes) -> Callable[[bytes], tuple[int, int
 
 def _evidence(texts: pa.Array, measure: Callable[[bytes], tuple[int, int]]) -> np.ndarray:
     """Per text and threshold: the most windows of one passage that pass, as a count and a share."""
-    words = tokens_of(pc.ascii_split_whitespace(pa.array(_plain(texts), pa.large_string())))
+    words = _words(texts)
     saved, needed = np.array(list(map(measure, words.vocabulary))).reshape(-1, 2).T
     stutters = (np.diff(words.codes, prepend=-1) == 0) & (np.diff(words.rows, prepend=-1) == 0)
     suspects = np.flatnonzero((saved > 0)[words.codes] & ~stutters)

@@ -1,13 +1,15 @@
 """The quality and toxicity classifiers, judged on documents that they didn't learn from."""
 
 import random
-from itertools import combinations
+import re
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
-from studytrace.llm import jobs, quality
+from studytrace.llm import jobs, quality, toxicity
 from studytrace.llm.quality import fit_quality, quality_score
 from studytrace.llm.samples import labelled_sample
 from studytrace.llm.tables import DOCUMENTS, LABELS
@@ -84,9 +86,45 @@ def test_a_toxic_passage_is_found_anywhere_in_a_very_long_text(spark, toxicity_m
     assert [score >= 0.5 for score in found] == [False, True, True, False, False]
 
 
-def test_the_toxic_dictionary_holds_what_sets_toxic_documents_apart(toxicity_model):
-    assert set(toxicity_model.toxic_dictionary.decode().split()) == set(INSULTS)
-    assert not any(word.encode() in toxicity_model.ordinary_dictionary for word in INSULTS)
+def test_zstandard_trains_both_dictionaries_and_only_one_knows_the_insults(toxicity_model):
+    toxic, ordinary, _ = toxicity_model
+    assert all(zstandard.ZstdCompressionDict(each).dict_id() for each in (toxic, ordinary))
+    assert all(word.encode() in toxic and word.encode() not in ordinary for word in INSULTS)
+
+
+def test_a_plain_loop_over_windows_gives_the_toxicity_scores(spark, toxicity_model):
+    toxic_size, ordinary_size = map(toxicity._compressed_size, toxicity_model[:2])
+
+    def measure(word: bytes) -> tuple[int, int]:
+        spaced = b" " + word + b" "
+        windows = [spaced[start : start + 32] for start in range(0, max(len(spaced) - 16, 1), 16)]
+        sizes = [(toxic_size(window), ordinary_size(window), len(window)) for window in windows]
+        return max(((other - own) * (own < plain), own) for own, other, plain in sizes)
+
+    def score(text: str) -> float:
+        words = re.findall(rb"[0-9a-z\x80-\xff]+", text.lower().encode())
+        measures = [(0, 0) if a == b else measure(b) for a, b in pairwise([None, *words])]
+        most = []
+        for least, at_most in toxicity._THRESHOLDS:
+            passed = [saved >= least and needed <= at_most for saved, needed in measures]
+            most.append(max(sum(passed[start : start + 256]) for start in range(len(words))))
+        shares = 32 * np.array(most) / min(len(words), 256)
+        return 1 / (1 + np.exp(-toxicity_model.weights @ [*np.log1p([*most, *shares]), 1]))
+
+    rng = random.Random(2)
+    texts = [" ".join(insulting(rng) for _ in range(9)), prose(rng, 90), "Snarkle, snarkle!"]
+    texts.append(insulting(rng).replace(" ", ""))
+    found = scores(spark, texts, toxicity_score(toxicity_model))
+    assert found == pytest.approx(list(map(score, texts)))
+
+
+@pytest.mark.parametrize("job", [jobs.quality_scores, jobs.toxicity_scores])
+def test_a_document_without_an_id_is_scored_and_not_held_out(spark, tmp_path, job):
+    docs = spark.createDataFrame([(None, "some text", None, None, 9)], DOCUMENTS.schema)
+    docs.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    labels_of(spark, [1]).coalesce(1).write.parquet(str(tmp_path / "labels.parquet"))
+    [row] = job(spark, str(tmp_path)).collect()
+    assert row.held_out is False and 0 <= row.score <= 1
 
 
 @pytest.mark.parametrize(("fit", "score"), CLASSIFIERS)
