@@ -1,19 +1,23 @@
 """Removing copied blocks of lines by aligning pairs of documents.
 
-Two documents overlap if they share a run: the fewest lines from some line on, or up to it, that are
-long enough to be a block. Every block that is long enough is covered by the runs within it, so none
-is missed. The later document is aligned with the earliest holder of each run by patience diff, and
-loses the blocks that they have in common. A line starts one run and ends one at most, which keeps
-the pairs linear in the lines however large a group of copies is.
+A document is paired with the earliest holders of its rare lines, and loses the blocks that patience
+diff aligns with them, also across small edits. A line too short to be a block is made rare by its
+neighbours: it is looked up in a run, the fewest lines from it on, or up to it, that are long
+enough. Where edits leave no run whole, the rarest line of each stretch of shared lines finds the
+partner.
+
+A frequent run is boilerplate and points to no source, so it goes without an alignment. No block is
+thus missed at any frequency, and the pairs stay linear in the lines however many copies there are.
 """
 
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytrace.functions.values import present
@@ -24,15 +28,25 @@ from studytrace.sources.scratch import materialize
 _BLANKS = " \t\r\v\f"
 
 
+class _Rules(NamedTuple):
+    min_chars: int
+    max_edit: int
+    max_rare_uses: int
+
+
 def remove_copied_blocks(
     docs: DataFrame,
     min_block_chars: int = 40,
+    max_edit_lines: int = 1,
+    max_rare_uses: int = 100,
     report_as: tuple[str, str] = ("removed_lines", "copied_from"),
 ) -> DataFrame:
     """``docs`` without the blocks of ``text`` that a document with a smaller ``doc_id`` has too.
 
     Lines are compared without the white space around them. Blocks under ``min_block_chars`` may be
-    chance and stay. All others go, however often the corpus has them or their single lines.
+    chance and stay. All others go, however often the corpus has them or their single lines. A block
+    runs on across up to ``max_edit_lines`` changed, added or missing lines, which themselves stay.
+    A run with more than ``max_rare_uses`` counts as frequent.
 
     Adds, or replaces, the two columns of ``report_as``: the deleted lines' numbers from 0, and the
     ids of the earlier documents. All rows and other columns are kept. Null and empty texts and rows
@@ -51,12 +65,13 @@ def remove_copied_blocks(
         F.transform("lines", lambda line: F.length(line)).alias("lengths"),
     )
     outlines = materialize(outlines.distinct())
-    overlaps = _overlaps(outlines, min_block_chars)
+    rules = _Rules(min_block_chars, max_edit_lines, max_rare_uses)
+    overlaps = _overlaps(outlines, materialize(_shared_spans(outlines, min_block_chars)), rules)
 
     @F.arrow_udf("is_copied array<boolean>, copied_from array<bigint>")
     def align(hashes: pa.Array, lengths: pa.Array, partners: pa.Array) -> pa.Array:
         columns = (map(lambda cell: cell.as_py(), cells) for cells in (hashes, lengths, partners))
-        verdicts = [_copied_lines(*row, min_block_chars) for row in zip(*columns)]
+        verdicts = [_copied_lines(*row, rules) for row in zip(*columns)]
         fields = {"is_copied": pa.list_(pa.bool_()), "copied_from": pa.list_(pa.int64())}
         return pa.array(verdicts, pa.struct(fields))
 
@@ -81,62 +96,93 @@ def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
 
-def _overlaps(outlines: DataFrame, min_block_chars: int) -> DataFrame:
-    """Per later document, its ``partners``: each one's id and the stretches of both that can align.
-
-    A stretch spans only the runs that make the pair, so a huge document is not sent whole to all
-    that quote it.
-    """
+def _shared_spans(outlines: DataFrame, min_chars: int) -> DataFrame:
+    """The lines and runs that an earlier document has too, with their first place and ``uses``."""
 
-    @F.arrow_udf("array<struct<hash bigint, start int, end int>>")
-    def runs_of(hashes: pa.Array, lengths: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<hash bigint, chars bigint, start int, end int>>")
+    def spans_of(hashes: pa.Array, lengths: pa.Array) -> pa.Array:
         sizes = hashes.value_lengths().to_numpy()
         flat = (cells.flatten().to_numpy() for cells in (hashes, lengths))
-        rows, *fields = _shortest_runs(*flat, sizes, min_block_chars)
+        rows, *fields = _lines_and_runs(*flat, sizes, min_chars)
         offsets = pa.array(offsets_of(np.bincount(rows, minlength=len(sizes))), pa.int32())
-        found = pa.StructArray.from_arrays(fields, ["hash", "start", "end"])
+        found = pa.StructArray.from_arrays(fields, ["hash", "chars", "start", "end"])
         return pa.ListArray.from_arrays(offsets, found)
 
-    runs = outlines.select("doc_id", "version", F.inline(runs_of("hashes", "lengths")))
-    holder = F.struct(F.col("doc_id").alias("id"), F.col("version").alias("its_version"), "start")
-    shared = runs.groupBy("hash").agg(F.min(holder).alias("first"), F.count("*").alias("uses"))
-    pairs = (
-        runs.join(materialize(shared.where("uses > 1").drop("uses")), "hash")
-        .where("first.id < doc_id")
-        .groupBy("doc_id", "version", "first.id", "first.its_version")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.min("first.start").alias("its_start"),
-            F.max(F.col("first.start") + (F.col("end") - F.col("start"))).alias("its_end"),
-        )
+    spans = outlines.select("doc_id", "version", F.inline(spans_of("hashes", "lengths")))
+    holder = F.expr("struct(doc_id AS id, version AS its_version, start AS its_start)")
+    shared = spans.groupBy("hash").agg(F.min(holder).alias("first"), F.count("*").alias("uses"))
+    later = spans.join(materialize(shared.where("uses > 1")), "hash").where("first.id < doc_id")
+    return later.select("doc_id", "version", "start", "end", "chars", "uses", "first.*")
+
+
+def _overlaps(outlines: DataFrame, spans: DataFrame, rules: _Rules) -> DataFrame:
+    """Per later document, its ``partners``: each one's id, ``leads`` and lines from the first lead.
+
+    A lead is a range of lines on both sides that may align. A partner comes only with the lines
+    that its leads span, so a huge document is not sent whole to all that quote it, and with none if
+    the leads are frequent runs.
+    """
+    own, theirs = ["doc_id", "version"], ["id", "its_version"]
+    runs = spans.where(F.col("chars") >= rules.min_chars)
+    runs = runs.withColumn("its_end", F.expr("its_start + end - start"))
+    is_rare = F.col("uses") <= rules.max_rare_uses
+    leads = F.sort_array(F.collect_list(F.struct("start", "end", "its_start", "its_end")))
+    rare = runs.where(is_rare).unionByName(_rarest_of_stretches(spans, rules))
+    pairs = materialize(rare.groupBy(*own, *theirs).agg(leads.alias("leads")))
+    frequent = runs.where(~is_rare).groupBy(*own, *theirs).agg(leads.alias("leads"))
+
+    earlier = outlines.select(*own, "hashes").toDF(*theirs, "hashes")
+    first, last = F.array_min("leads.its_start"), F.array_max("leads.its_end")
+    spanned = {"first": first, "hashes": F.slice("hashes", first + 1, last - first)}
+    return (
+        pairs.join(earlier, theirs)
+        .withColumns(spanned)
+        .unionByName(frequent, allowMissingColumns=True)
+        .groupBy(own)
+        .agg(F.collect_list(F.struct("id", "leads", *spanned)).alias("partners"))
     )
-    earlier = outlines.select("doc_id", "version", "hashes").toDF("id", "its_version", "hashes")
-    stretch = F.slice("hashes", F.col("its_start") + 1, F.col("its_end") - F.col("its_start"))
-    partner = F.struct("id", "start", "end", stretch.alias("hashes"))
+
+
+def _rarest_of_stretches(spans: DataFrame, rules: _Rules) -> DataFrame:
+    """For each stretch of shared lines that includes short ones, a lead from its rarest span."""
+    start, end, chars = F.col("start"), F.col("end"), F.col("chars")
+    in_text = Window.partitionBy("doc_id", "version").orderBy(start, end)
+    reached = F.max(end).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    stretch = Window.partitionBy("doc_id", "version", "stretch")
+    before, after = start - F.min(start).over(stretch), F.max(end).over(stretch) - start
+    is_long = F.sum(F.when(end == start + 1, chars)).over(stretch) >= rules.min_chars
+    lead = {
+        "start": start - before,
+        "end": start + after,
+        "its_start": F.greatest(F.col("its_start") - before * (1 + rules.max_edit), F.lit(0)),
+        "its_end": F.col("its_start") + after * (1 + rules.max_edit),
+        "is_rarest": F.row_number().over(stretch.orderBy("uses", start, end)) == 1,
+        "is_needed": is_long & (F.min(chars).over(stretch) < rules.min_chars),
+    }
     return (
-        materialize(pairs)
-        .join(earlier, ["id", "its_version"])
-        .groupBy("doc_id", "version")
-        .agg(F.collect_list(partner).alias("partners"))
+        spans.withColumn("opens", start > reached + rules.max_edit)
+        .withColumn("stretch", F.count_if("opens").over(in_text))
+        .withColumns(lead)
+        .where("is_rarest AND is_needed")
+        .select(*spans.columns, "its_end")
     )
 
 
-def _shortest_runs(
-    hashes: Sequence[int], lengths: Sequence[int], sizes: Sequence[int], min_chars: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The row, hash, start and end of each run, in documents of ``sizes`` lines laid end to end."""
+def _lines_and_runs(
+    hashes: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, min_chars: int
+) -> tuple[np.ndarray, ...]:
+    """The row, hash, characters, start and end of each, in texts of ``sizes`` lines end to end."""
     chars, bounds, least = offsets_of(lengths), offsets_of(sizes), max(min_chars, 1)
     lines, rows = np.arange(len(lengths)), np.repeat(np.arange(len(sizes)), sizes)
     ahead = np.searchsorted(chars, chars[:-1] + least)
     behind = np.searchsorted(chars, chars[1:] - least, "right") - 1
     starts_one = ahead <= bounds[rows + 1]
     ends_another = (behind >= bounds[rows]) & (ahead[behind] != lines + 1)
-    is_run = np.column_stack([starts_one, ends_another])
-    sides = (rows, rows), (lines, behind), (ahead, lines + 1)
-    rows, starts, ends = (np.column_stack(both)[is_run] for both in sides)
+    is_span = np.column_stack([starts_one, ends_another, (lengths > 0) & (lengths < least)])
+    sides = (rows, rows, rows), (lines, behind, lines), (ahead, lines + 1, lines + 1)
+    rows, starts, ends = (np.column_stack(kinds)[is_span] for kinds in sides)
     places = ((place - bounds[rows]).astype(np.int32) for place in (starts, ends))
-    return rows, _span_hashes(hashes, starts, ends), *places
+    return rows, _span_hashes(hashes, starts, ends), chars[ends] - chars[starts], *places
 
 
 def _span_hashes(hashes: Sequence[int], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -155,61 +201,64 @@ def _span_hashes(hashes: Sequence[int], starts: np.ndarray, ends: np.ndarray) ->
 
 
 def _copied_lines(
-    hashes: list[int], lengths: list[int], partners: list[dict], min_block_chars: int
+    hashes: list[int], lengths: list[int], partners: list[dict], rules: _Rules
 ) -> tuple[list[bool], list[int]]:
-    is_copied, sources = [False] * len(hashes), set()
+    copied, sources = set(), set()
     for partner in partners:
-        offset, stretch = partner["start"], slice(partner["start"], partner["end"])
-        blocks = _long_blocks(partner["hashes"], hashes[stretch], lengths[stretch], min_block_chars)
-        for start, end in blocks:
-            is_copied[offset + start : offset + end] = [True] * (end - start)
+        if partner["hashes"] is None:
+            lines = {line for lead in partner["leads"] for line in _own_lines(lead)}
+        else:
+            lines = _aligned_lines(hashes, lengths, partner, rules)
+        if lines:
+            copied |= lines
             sources.add(partner["id"])
-    return is_copied, sorted(sources)
+    return [line in copied for line in range(len(hashes))], sorted(sources)
 
 
-def _long_blocks(
-    earlier: list[int], later: list[int], lengths: list[int], min_chars: int
-) -> Iterator[tuple[int, int]]:
-    """Spans of ``later`` that together are its blocks of ``min_chars`` or more from ``earlier``.
+def _aligned_lines(hashes: list[int], lengths: list[int], partner: dict, rules: _Rules) -> set[int]:
+    """The lines of the long enough blocks that align with the partner.
 
-    Where lines repeat, the diff may cut such a block into short ones. So if it leaves any short
-    block, the runs of both sides are compared as well.
+    A diff keeps the order, so it pairs a block only once and not at all if it has moved. The leads
+    that it leaves over are aligned again, in halves.
     """
-    blocks = list(common_blocks(earlier, later))
-    long = [(start, end) for start, end in blocks if sum(lengths[start:end]) >= min_chars]
-    yield from long
-    if len(long) == len(blocks):
-        return
-    # A line that ``later`` lacks is in no common run, so any length will do for it.
-    length_of = dict(zip(later, lengths, strict=True))
-    its_lengths = [length_of.get(line, min_chars) for line in earlier]
-    _, held, _, _ = _shortest_runs(earlier, its_lengths, [len(earlier)], min_chars)
-    _, runs, starts, ends = _shortest_runs(later, lengths, [len(later)], min_chars)
-    is_common, reached = np.isin(runs, held), 0
-    for start, end in sorted(zip(starts[is_common].tolist(), ends[is_common].tolist())):
-        if end > reached:
-            yield max(start, reached), end
-            reached = end
-
-
-def common_blocks(earlier: Sequence[int], later: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """The start and end in ``later`` of each block that aligns with a block of ``earlier``.
-
-    A diff keeps the order, so it pairs a block only once and not at all if it has moved. What it
-    leaves over is aligned afterwards, from the first place where ``earlier`` has the line.
+    copied, pending = set(), [partner["leads"]]
+    while pending:
+        leads = pending.pop()
+        start, end = leads[0]["start"], max(lead["end"] for lead in leads)
+        its_start = min(lead["its_start"] for lead in leads) - partner["first"]
+        its_end = max(lead["its_end"] for lead in leads) - partner["first"]
+        sides = partner["hashes"][its_start:its_end], hashes[start:end]
+        for block in aligned_blocks(*sides, lengths[start:end], rules.min_chars, rules.max_edit):
+            copied.update(start + line for line in block)
+        if len(leads) > 1:
+            left = [lead for lead in leads if not copied.issuperset(_own_lines(lead))]
+            pending += filter(None, (left[: len(left) // 2], left[len(left) // 2 :]))
+    return copied
+
+
+def _own_lines(lead: dict) -> range:
+    return range(lead["start"], lead["end"])
+
+
+def aligned_blocks(
+    earlier: Sequence, later: Sequence, lengths: Sequence[int], min_chars: int, max_edit: int
+) -> list[list[int]]:
+    """The places in ``later``, whose lines have these ``lengths``, of each block that aligns.
+
+    An edit is bridged only between pieces of a quarter of a block or more, as less may be chance.
     """
-    partners = {there: here for here, there in patience_diff(earlier, later)}
-    first_places = {line: here for here, line in reversed(list(enumerate(earlier)))}
-    start, expected = 0, None
-    for there, line in enumerate(later):
-        if expected is None or expected == len(earlier) or earlier[expected] != line:
-            if expected is not None:
-                yield start, there
-            start, expected = there, partners.get(there, first_places.get(line))
-        if expected is not None:
-            expected += 1
-    if expected is not None:
-        yield start, len(later)
+
+    def chains(matches: list, max_gap: int, least: float) -> list[list]:
+        found = []
+        for match in matches:
+            if not found or max(a - b for a, b in zip(match, found[-1][-1])) > max_gap + 1:
+                found.append([])
+            found[-1].append(match)
+        return [chain for chain in found if sum(lengths[place] for _, place in chain) >= least]
+
+    pieces = chains(patience_diff(earlier, later), 0, min_chars / 4)
+    blocks = chains([match for piece in pieces for match in piece], max_edit, min_chars)
+    return [[place for _, place in block] for block in blocks]
 
 
 def patience_diff(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int]]:

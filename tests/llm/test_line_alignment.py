@@ -8,8 +8,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from studytrace.llm import jobs
-from studytrace.llm.line_alignment import common_blocks, patience_diff, remove_copied_blocks
+from studytrace.llm import jobs, line_alignment
+from studytrace.llm.line_alignment import aligned_blocks, patience_diff, remove_copied_blocks
 from studytrace.llm.tables import DOCUMENTS
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -44,11 +44,31 @@ def test_unique_lines_anchor_the_repeated_ones_between_them():
 
 
 @given(LINES, LINES)
-def test_blocks_occur_in_the_earlier_text_and_cover_all_shared_lines(earlier, later):
-    blocks = list(common_blocks(earlier, later))
-    assert all(bytes(later[start:end]) in bytes(earlier) for start, end in blocks)
-    covered = [place for block in blocks for place in range(*block)]
-    assert covered == [place for place, line in enumerate(later) if line in earlier]
+def test_blocks_without_edits_occur_whole_in_both_texts(earlier, later):
+    for block in aligned_blocks(earlier, later, [1] * len(later), 1, 0):
+        assert block == list(range(block[0], block[-1] + 1))
+        assert bytes(later[place] for place in block) in bytes(earlier)
+
+
+def test_blocks_run_on_across_small_edits_only():
+    assert aligned_blocks("abcdefgh", "aXcefYZgh", [20] * 9, 40, 1) == [[0, 2, 3, 4], [7, 8]]
+
+
+@pytest.mark.parametrize("copies", [50, 5_000])
+def test_an_edited_block_goes_although_none_of_its_runs_is_whole(spark, copies):
+    block = [f"Item {number} of the list." for number in range(7)]
+    own = [[f"Change {copy}", f"Addition {copy}"] for copy in range(copies)]
+    edited = [[block[0], change, block[2], addition, block[3]] for change, addition in own]
+    scattered = [block[0], "One.", "Two.", block[3], "Three.", "Four.", block[6]]
+    docs = [block[:1], block, scattered, *edited]
+    assert kept_lines(spark, docs) == [*docs[:3], *own]
+
+
+def test_a_rare_block_goes_only_as_far_as_the_diff_aligns_it(spark, monkeypatch):
+    docs = [lines(3, 7)] * 2
+    assert kept_lines(spark, docs) == [docs[0], []]
+    monkeypatch.setattr(line_alignment, "patience_diff", lambda earlier, later: [])
+    assert kept_lines(spark, docs) == docs
 
 
 def test_long_lines_stay_only_in_their_earliest_document(strained_spark):
@@ -92,7 +112,7 @@ def test_a_block_goes_although_each_of_its_lines_first_stood_alone(spark):
 
 
 @pytest.mark.parametrize("min_block_chars", [1, 40, 100])
-def test_exactly_the_lines_of_long_enough_earlier_blocks_go(strained_spark, min_block_chars):
+def test_without_edits_exactly_the_long_enough_earlier_blocks_go(strained_spark, min_block_chars):
     rng, pool = random.Random(0), ["", "a" * 4, "b" * 10, "c" * 15, "d" * 25, "e" * 39, "f" * 40]
     docs = [rng.choices(pool, k=rng.randint(1, 25)) for _ in range(300)]
     seen, expected = set(), []
@@ -102,13 +122,15 @@ def test_exactly_the_lines_of_long_enough_earlier_blocks_go(strained_spark, min_
         expected.append(sorted(set().union(*copied)))
         seen.update(block for block in blocks.values() if len("".join(block)) >= min_block_chars)
     table = documents(strained_spark, map("\n".join, docs))
-    found = remove_copied_blocks(table, min_block_chars=min_block_chars)
+    found = remove_copied_blocks(table, min_block_chars, max_edit_lines=0)
     assert [row.removed_lines for row in by_id(found)] == expected
+    with_edits = by_id(remove_copied_blocks(table, min_block_chars))
+    assert all({*row.removed_lines} >= {*exact} for row, exact in zip(with_edits, expected))
 
 
 def test_a_block_reaches_across_very_many_blank_lines(spark):
     block = ["a" * 20, *[""] * 50_000, "b" * 20]
-    shorter = [block[0], *block[2:]]
+    shorter = [block[0], *block[3:]]
     assert kept_lines(spark, [block, shorter, ["Own.", *block]]) == [block, shorter, ["Own."]]
 
 
