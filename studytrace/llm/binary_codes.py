@@ -5,34 +5,36 @@ how well the signs point its way, those bits give an unbiased estimate of any in
 bound on the error. Only vectors whose bound lets them beat the neighbours found so far are measured
 exactly (Gao and Long, "RaBitQ", 2024).
 
-The index is cut into shards and the queries into blocks, both by id, so that equal vectors spread
-evenly. Each task searches one shard for one block.
+The index is cut into cells around coarse centres, and a crowded cell into parts by id. Queries
+travel to these shards. A query first searches its own cell, which sets its distance to beat, and
+then only the cells whose border is near enough for that distance.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytrace.functions.values import is_finite
-from studytrace.operators.ranking import first_rows
-from studytrace.operators.vectors import sum_arrays
-from studytrace.session import task_count
-from studytrace.sources.scratch import materialize
+from studytrace.functions.arrays import matrix_of
+from studytrace.llm.cells import Cells, fit_cells
+from studytrace.llm.embeddings import finite_vectors
+from studytrace.operators.ranking import first_rows, with_position
+from studytrace.sources.scratch import materialize, workspace
 
 _QUERY_BITS = 4
-_MIN_QUERIES_PER_TASK = 16
 # The most numbers that a task holds in one working array.
 _ARRAY_VALUES = 1 << 20
+_SHARD = ["cell", "part"]
 _FOUND = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"})
 
 
 class Quantiser(NamedTuple):
-    """The point that vectors are centred on, and orthonormal rows that rotate them."""
+    """The point that each vector is centred on, and orthonormal rows that rotate them."""
 
     centre: np.ndarray
     rotation: np.ndarray
@@ -45,98 +47,130 @@ class Quantiser(NamedTuple):
 
 
 class CodeIndex(NamedTuple):
-    """``entries`` has each ``vec_id`` and ``embedding`` with its code and correction scalars."""
+    """``entries`` has each ``vec_id`` and ``embedding`` with its shard, code and scalars."""
 
     entries: DataFrame
-    quantiser: Quantiser
-    n_vectors: int
-
-
-def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> CodeIndex:
-    """Index every usable ``embedding`` under its ``vec_id``.
-
-    A code has a bit per dimension. Short vectors are padded to ``min_bits``, which tightens the
-    bounds. Vectors take no part if they lack an id, are null or zero, hold a null or non-finite
-    component, or don't have the table's most common length. Other columns are ignored.
+    cells: Cells
+    rotation: np.ndarray
+    shard_rows: int
+
+
+def build_index(
+    vectors: DataFrame,
+    min_bits: int = 256,
+    seed: int = 0,
+    shard_values: int = 1 << 22,
+    sample_values: int = 1 << 23,
+) -> CodeIndex:
+    """Index every usable ``embedding`` under its ``vec_id``, in shards of ``shard_values`` numbers.
+
+    A code has a bit per dimension, or ``min_bits`` if that is more, which tightens the bounds. Only
+    the cells are fitted on a sample, of at most ``sample_values`` numbers. Vectors take no part if
+    they lack an id, are null or zero, or hold a null or non-finite component. Shorter ones are
+    filled up with zeros, and other columns are ignored.
     """
-    usable = _usable(vectors)
-    lengths = usable.groupBy(F.size("embedding").alias("n")).count()
-    dimensions, n_vectors = lengths.orderBy(F.desc("count"), "n").first() or (1, 0)
-    usable = usable.where(F.size("embedding") == dimensions)
-    centre = sum_arrays(usable, "embedding") / n_vectors if n_vectors else np.zeros(dimensions)
+    usable, dimensions = _usable(vectors, 1)
+    n_vectors, shard_rows = usable.count(), max(shard_values // dimensions, 1)
+    n_cells = max(math.ceil(2 * n_vectors / shard_rows), math.isqrt(n_vectors) // 32, 1)
+    cells = fit_cells(usable, n_vectors, dimensions, n_cells, sample_values)
     bits = 64 * math.ceil(max(dimensions, min_bits) / 64)
-    basis, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(bits, dimensions)))
-    quantiser = Quantiser(centre, basis.T)
+    rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(bits, dimensions))).Q.T
 
-    @F.arrow_udf("code binary, length double, alignment double")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (_encode(quantiser, _matrix(batch, dimensions)) for batch in batches)
+    @F.arrow_udf("cell bigint, code binary, length double, alignment double")
+    def encode(embeddings: pa.Array) -> pa.Array:
+        return _encode(cells, rotation, _matrix(embeddings))
 
-    entries = usable.withColumn("encoded", encode("embedding")).select(*usable.columns, "encoded.*")
-    return CodeIndex(materialize(entries), quantiser, n_vectors)
+    coded = usable.withColumn("coded", encode("embedding")).select(*usable.columns, "coded.*")
+    with workspace(vectors.sparkSession) as store:
+        numbered = with_position(store(coded), ["cell"], ["vec_id"], "part")
+        entries = materialize(numbered.withColumn("part", F.floor(F.col("part") / shard_rows)))
+    return CodeIndex(entries, cells, rotation, shard_rows)
 
 
 def nearest_neighbours(
-    index: CodeIndex,
-    queries: DataFrame,
-    k: int = 10,
-    confidence: float = 3.0,
-    shard_values: int = 1 << 21,
+    index: CodeIndex, queries: DataFrame, k: int = 10, confidence: float = 3.0
 ) -> DataFrame:
     """Per query: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact Euclidean ``score``.
 
     A query never finds its own id, and ties go to the smaller ``vec_id``. A true neighbour is
-    missed only if its estimate is off by over ``confidence`` standard errors. Shards and blocks
-    hold about ``shard_values`` numbers. Queries are usable on the terms of ``build_index``. A
-    repeated id is asked once, with its least vector, and found once, at its smallest distance. An
-    empty table gives no rows.
+    missed only if its estimate is off by over ``confidence`` standard errors, or if it lies further
+    behind a border than the cells' ``reach``. Queries are usable on the terms of ``build_index``,
+    and may not be longer than its vectors. A repeated id is asked once, with its least vector, and
+    found once, at its smallest distance. An empty table gives no rows.
     """
-    entries, quantiser, n_vectors = index
-    dimensions = len(quantiser.centre)
-    asked = _usable(queries).where(F.size("embedding") == dimensions).toDF("query_id", "query")
-    asked = materialize(asked.groupBy("query_id").agg(F.min("query").alias("query")))
-    n_queries, shard_rows = asked.count(), max(shard_values // dimensions, 1)
-    n_shards = max(math.ceil(n_vectors / shard_rows), 1)
-    n_tasks = task_count(entries.sparkSession, n_queries * n_shards, _MIN_QUERIES_PER_TASK)
-    n_blocks = max(math.ceil(n_queries / shard_rows), math.ceil(n_tasks / n_shards))
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = _search(shard, block, quantiser, k, confidence) if len(shard) else ()
-        return pa.Table.from_batches(found, _FOUND)
-
-    shards = entries.withColumns({"shard": _one_of(n_shards, "vec_id"), "block": _all_of(n_blocks)})
-    blocks = asked.withColumns({"shard": _all_of(n_shards), "block": _one_of(n_blocks, "query_id")})
-    cells = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
-    found = cells.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    nearest = first_rows(found, ["query_id"], ["score", "vec_id"], k)
-    return nearest.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    all_finite = F.forall("embedding", is_finite)
+    usable, dimensions = _usable(queries, len(index.rotation))
+    if dimensions > len(index.rotation):
+        if not index.entries.isEmpty():
+            raise ValueError(f"A query has {dimensions} components, more than any indexed vector.")
+        usable = usable.limit(0)
+    asked = usable.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("embedding").alias("query"))
+    route = partial(_route, index.cells)
+    visit = f"{asked.schema.toDDL()}, to_beat double, cell bigint, is_home boolean"
+    with workspace(queries.sparkSession) as store:
+        homes = store(asked.mapInArrow(route, visit))
+        found = store(_search(index, homes.withColumn("part", F.lit(0)), k, confidence))
+        kth = F.when(F.count("*") == k, F.max("score")).alias("to_beat")
+        bars = homes[asked.columns].join(found.groupBy("query_id").agg(kth), "query_id", "left")
+        # Equal vectors share a cell, whose first part has the smallest ids. So k copies are final.
+        bars = bars.fillna(math.inf, ["to_beat"]).where("to_beat > 0")
+        shards = store(index.entries.select(_SHARD).distinct())
+        further = bars.mapInArrow(route, visit).join(shards, "cell").where("part > 0 OR !is_home")
+        found = found.union(_search(index, store(further), k, confidence))
+        found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+        nearest = first_rows(found, ["query_id"], ["score", "vec_id"], k)
+        return materialize(nearest.select("query_id", F.col("rank").cast("int"), "vec_id", "score"))
+
+
+def _usable(vectors: DataFrame, min_dimensions: int) -> tuple[DataFrame, int]:
     not_zero = F.exists("embedding", lambda component: component != 0)
-    identified = vectors.select(F.col("vec_id").cast("bigint"), "embedding").dropna()
-    return identified.where(all_finite & not_zero)
-
-
-def _one_of(n_parts: int, key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(n_parts)).cast("int")
-
+    return finite_vectors(vectors.where(F.isnotnull("vec_id") & not_zero), min_dimensions)
 
-def _all_of(n_parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
 
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return matrix_of(vectors).astype(np.float64)
 
-def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(-1, dimensions)
 
-
-def _encode(quantiser: Quantiser, vectors: np.ndarray) -> pa.StructArray:
-    directions, lengths = quantiser.directions(vectors)
+def _encode(cells: Cells, rotation: np.ndarray, vectors: np.ndarray) -> pa.StructArray:
+    homes = cells.homes(vectors)
+    directions, lengths = Quantiser(cells.centres[homes], rotation).directions(vectors)
     alignments = np.abs(directions).sum(1) / math.sqrt(directions.shape[1])
     codes = pa.array(map(bytes, np.packbits(directions > 0, axis=1)), pa.binary())
-    fields = {"code": codes, "length": lengths, "alignment": np.where(lengths > 0, alignments, 1)}
-    return pa.record_batch(fields).to_struct_array()
+    scalars = {"length": lengths, "alignment": np.where(lengths > 0, alignments, 1)}
+    return pa.record_batch({"cell": homes, "code": codes, **scalars}).to_struct_array()
+
+
+def _route(cells: Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each query's own cell or, given a distance ``to_beat``, all cells within reach."""
+    at_once = max(_ARRAY_VALUES // cells.centres.size, 1)
+    for batch in batches:
+        for some in (batch[start : start + at_once] for start in range(0, len(batch), at_once)):
+            queries, to_beat = _matrix(some["query"]), np.full(len(some), math.inf)
+            rows, visited = np.arange(len(some)), (homes := cells.homes(queries))
+            if "to_beat" in some.schema.names:
+                to_beat = some["to_beat"].to_numpy()
+                rows, visited = np.nonzero(cells.borders(queries) <= cells.reach * to_beat[:, None])
+            asked = {name: some[name].take(rows) for name in ("query_id", "query")}
+            where = {"cell": visited, "is_home": visited == homes[rows]}
+            yield pa.record_batch({**asked, "to_beat": to_beat[rows], **where})
+
+
+def _search(index: CodeIndex, visits: DataFrame, k: int, confidence: float) -> DataFrame:
+    """A shard goes to one task, and to more only if it has more visitors than a shard has rows."""
+    entries, cells, rotation, shard_rows = index
+    visits = visits.withColumn("part", F.col("part").cast("bigint"))
+    lanes = materialize(visits.groupBy(_SHARD).agg(F.ceil(F.count("*") / shard_rows).alias("n")))
+    every, one = F.explode(F.sequence(F.lit(1), "n")), F.pmod(F.xxhash64("query_id"), "n") + 1
+    shards = entries.join(lanes, _SHARD).select(*entries.columns, every.alias("lane"))
+    visits = visits.join(lanes, _SHARD).select(*visits.columns, one.alias("lane"))
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        if not (len(shard) and len(block)):
+            return _FOUND.empty_table()
+        quantiser = Quantiser(cells.centres[shard["cell"][0].as_py()], rotation)
+        return pa.Table.from_batches(_search_shard(shard, block, quantiser, k, confidence), _FOUND)
+
+    met = shards.groupBy(*_SHARD, "lane").cogroup(visits.groupBy(*_SHARD, "lane"))
+    return met.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
 
 
 def _code_products(codes: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -178,13 +212,13 @@ def estimate_distances(
         yield some, squares - scale * products, scale * np.sqrt(variances) + 1e-12 * squares
 
 
-def _search(
+def _search_shard(
     shard: pa.Table, block: pa.Table, quantiser: Quantiser, k: int, confidence: float
 ) -> Iterator[pa.RecordBatch]:
     """The best estimates set a distance to beat, and all that might beat it are measured."""
     ids, query_ids = shard["vec_id"].to_numpy(), block["query_id"].to_numpy()
-    vectors = _matrix(shard["embedding"].combine_chunks(), len(quantiser.centre))
-    queries = _matrix(block["query"].combine_chunks(), len(quantiser.centre))
+    vectors, queries = _matrix(shard["embedding"]), _matrix(block["query"])
+    to_beat = block["to_beat"].to_numpy()
 
     def nearest(query: int, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         candidates = candidates[ids[candidates] != query_ids[query]]
@@ -200,7 +234,7 @@ def _search(
         for offset, lower_bounds in enumerate(estimates - confidence * errors):
             query = some.start + offset
             _, distances = nearest(query, seeds[offset])
-            hopeful = lower_bounds <= (distances[-1] ** 2 if len(distances) == k else np.inf)
+            hopeful = lower_bounds <= distances[k - 1 :].min(initial=to_beat[query]) ** 2
             hopeful[seeds[offset]] = True
             neighbours, distances = nearest(query, np.flatnonzero(hopeful))
             found.append((np.full(len(neighbours), query_ids[query]), neighbours, distances))

@@ -9,13 +9,13 @@ from studytrace.functions.values import is_finite
 MAX_DIMENSIONS = 4096
 
 
-def finite_vectors(vectors: DataFrame) -> tuple[DataFrame, int]:
+def finite_vectors(vectors: DataFrame, min_dimensions: int = 0) -> tuple[DataFrame, int]:
     """``vec_id`` and ``embedding`` where all of that is finite, and the number of dimensions.
 
-    A vector that is shorter than the longest is filled up with zeros.
+    A vector that is shorter than the longest, or than ``min_dimensions``, is filled up with zeros.
     """
     finite = vectors.where(F.forall("embedding", is_finite))
-    dimensions = finite.agg(F.max(F.size("embedding"))).first()[0] or 0
+    dimensions = max(finite.agg(F.max(F.size("embedding"))).first()[0] or 0, min_dimensions)
     if dimensions > MAX_DIMENSIONS:
         raise ValueError(f"An embedding has {dimensions} entries; the most is {MAX_DIMENSIONS}.")
     zeros = F.array_repeat(F.lit(0).cast("float"), dimensions - F.size("embedding"))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from studytrace.llm import jobs
+from studytrace.llm import binary_codes, jobs
 from studytrace.llm.binary_codes import build_index, estimate_distances, nearest_neighbours
 from studytrace.llm.tables import EMBEDDINGS
 from tests.llm.corpora import with_clashing_columns
@@ -37,7 +37,7 @@ def vectors() -> dict:
 def test_recall_with_ties_and_exact_scores(spark, vectors, shard_values):
     rows = table(spark, vectors.items())
     queries = rows.where("vec_id % 20 = 0")
-    found = nearest_neighbours(build_index(rows), queries, shard_values=shard_values).collect()
+    found = nearest_neighbours(build_index(rows, shard_values=shard_values), queries).collect()
     expected = brute_force(vectors, range(0, len(vectors), 20))
     assert len(found) == len(expected)
     assert len(set(found) & set(expected)) >= 0.99 * len(expected)
@@ -47,7 +47,8 @@ def test_the_error_bounds_hold_and_rule_out_most_vectors(spark):
     matrix = np.random.default_rng(1).normal(size=(2000, 64)).astype("f").astype(float)
     index = build_index(table(spark, enumerate(matrix[20:].tolist())))
     shard = index.entries.orderBy("vec_id").toArrow()
-    ((_, estimates, errors),) = estimate_distances(shard, index.quantiser, matrix[:20])
+    quantiser = binary_codes.Quantiser(*index.cells.centres, index.rotation)
+    ((_, estimates, errors),) = estimate_distances(shard, quantiser, matrix[:20])
     exact = ((matrix[:20, None] - matrix[20:]) ** 2).sum(2)
     assert abs(np.mean((estimates - exact) / errors)) < 0.05
     assert np.mean(np.abs(estimates - exact) <= 3 * errors) > 0.99
@@ -56,12 +57,40 @@ def test_the_error_bounds_hold_and_rule_out_most_vectors(spark):
 
 def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):
     usable = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [0.0, -1.0], 4: [1e30, -1e30]}
-    odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0] * 3]
+    odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [0.0] * 3]
     rows = table(spark, [*usable.items(), (2, usable[2]), (None, [1.0, 1.0]), *enumerate(odd, 10)])
     found = nearest_neighbours(build_index(rows), rows)
     assert sorted(found.collect()) == brute_force(usable, usable)
 
 
+def test_vectors_of_any_length_are_asked_and_found(spark):
+    rows = table(spark, enumerate([[1.0, 2.0], [2.0, 1.0], [4.0], [1.0, 2.0, 3.0]]))
+    filled = dict(enumerate([[1, 2, 0], [2, 1, 0], [4, 0, 0], [1, 2, 3]]))
+    found = nearest_neighbours(build_index(rows), rows)
+    assert sorted(found.collect()) == brute_force(filled, filled)
+
+
+def test_a_query_visits_no_more_shards_in_a_tenfold_table_of_clusters(spark, monkeypatch):
+    search, visits = binary_codes._search, []
+
+    def counting(index, asked, *settings):
+        visits[-1] += asked.count()
+        return search(index, asked, *settings)
+
+    monkeypatch.setattr(binary_codes, "_search", counting)
+    for n_vectors in (800, 8000):
+        rng = np.random.default_rng(0)
+        topics = rng.normal(size=(n_vectors // 100, 16)).repeat(100, axis=0)
+        vectors = dict(enumerate(rng.normal(topics, 0.2).tolist()))
+        rows = table(spark, vectors.items())
+        visits.append(0)
+        index = build_index(rows, shard_values=16 * 400)
+        found = nearest_neighbours(index, rows.where("vec_id % 20 = 0"))
+        expected = brute_force(vectors, range(0, n_vectors, 20))
+        assert len(set(found.collect()) & set(expected)) >= 0.98 * len(expected)
+        assert visits[-1] < 1.5 * n_vectors / 20
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 3])
 def test_tiny_tables_of_one_vector(spark, n_rows):
     rows = table(spark, enumerate([[2.0, 1.0]] * n_rows))
