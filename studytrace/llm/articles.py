@@ -10,21 +10,30 @@ import math
 from collections import Counter
 from typing import NamedTuple
 
-from studytrace.llm.html_tree import TEXT_TAGS, Block, Element, Page
+from studytrace.llm.html_tree import TEXT_TAGS, Block, Element, Names, Page
 
 # Tags, and words of ids, classes and roles, by which sites commonly mark the parts of a page.
-ADVERT_NAMES = frozenset(
+_ADVERT_NAMES = frozenset(
     "ad ads adsense advert advertisement advertising adverts sponsor sponsored".split()
 )
+_COMMENT_NAMES = frozenset("comment comments disqus replies reply responses".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_NAMES = ADVERT_NAMES | frozenset(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies copyright dialog disclaimer disqus foot footer gdpr login masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo recommended related replies reply "
-    "responses share sharing sidebar signup social subscribe toolbar topbar trending".split()
+_FURNITURE_NAMES = _ADVERT_NAMES.union(
+    _COMMENT_NAMES,
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
+    "copyright dialog disclaimer foot footer gdpr login masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo recommended related share sharing sidebar signup "
+    "social subscribe toolbar topbar trending".split(),
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
-_QUALIFIERS = frozenset("has no with without".split())
+# Words that say where a part lies or how it looks, and so leave the meaning of a name as it is.
+_LAYOUT_NAMES = _ARTICLE_NAMES.union(
+    "area articles bar block body bottom box button buttons column container form global icons "
+    "inline inner item left link links list media outer page panel posts primary reader right "
+    "secondary section site slot stories text thread top unit user widget wrap wrapper".split()
+)
+_HEADER_NAMES = frozenset(["header"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _HEADING_TAGS = frozenset("h1 h2 h3".split())
 _SUBDIVISION_TAGS = frozenset("section table tbody td tfoot th thead tr".split())
 
@@ -53,7 +62,20 @@ class RatedBlock(NamedTuple):
 
 def marks_article(element: Element) -> bool:
     """Whether the tag or a name says that the element is, or holds, the article."""
-    return element.tag in ("article", "main") or not _ARTICLE_NAMES.isdisjoint(element.names)
+    is_named = any(not _ARTICLE_NAMES.isdisjoint(name) for name in element.names)
+    return is_named or element.tag in ("article", "main")
+
+
+def marks_advert(names: Names) -> bool:
+    return _says(names, _ADVERT_NAMES)
+
+
+def _says(names: Names, words: frozenset[str]) -> bool:
+    """Whether a name means these words and no more: 'ad-slot' does, 'tag-cookies' doesn't."""
+    for name in names:
+        if not words.isdisjoint(name) and _LAYOUT_NAMES.issuperset(set(name) - words):
+            return True
+    return False
 
 
 def article_blocks(page: Page, important: list[RatedBlock]) -> list[Block]:
@@ -169,7 +191,7 @@ class _Branch:
 
 def _branches(page: Page, important: list[RatedBlock]) -> list[_Branch]:
     """Weigh the branches from the leaves up, removing those in which nothing is important."""
-    branches, furniture = [_Branch(element) for element in page.elements], _furniture(page)
+    branches, furniture = list(map(_Branch, page.elements)), _furniture(page, important)
     for place, rated in enumerate(important):
         branches[rated.block.element].add(place, rated)
     for index, branch in reversed(list(enumerate(branches))):
@@ -184,28 +206,33 @@ def _branches(page: Page, important: list[RatedBlock]) -> list[_Branch]:
     return branches
 
 
-def _furniture(page: Page) -> list[bool]:
-    """The elements that the markup declares unimportant.
+def _furniture(page: Page, important: list[RatedBlock]) -> list[bool]:
+    """The elements that the markup declares unimportant, unless the style tree contradicts it.
 
-    One that wraps the headline and most of the prose is a frame, whatever it is called.
+    It does so for one that has most of the page's weight along with the headline or an article.
     """
-    prose = [0] * len(page.elements)
-    holds_main = [element.tag in ("h1", "main") for element in page.elements]
-    for block in page.blocks:
-        prose[block.element] += len(block.text) - block.link_chars
-    for index in range(len(prose) - 1, 0, -1):
-        parent, tag, *_ = page.elements[index]
-        prose[parent] += prose[index] if tag != "h1" else 0
+    weights = [0.0] * len(page.elements)
+    first_article = next((each for each in page.elements if each.tag == "article"), None)
+    holds_main = [each.tag in ("h1", "main") for each in page.elements]
+    for block, _, weight in important:
+        weights[block.element] += weight
+    for index in range(len(weights) - 1, 0, -1):
+        parent, tag, names, _ = element = page.elements[index]
+        holds_main[index] |= element is first_article
+        holds_main[index] &= not _says(names, _COMMENT_NAMES)
+        weights[parent] += weights[index] if tag != "h1" else 0
         holds_main[parent] |= holds_main[index]
 
     in_article, furniture = [False], [False]
     for index, element in enumerate(page.elements[1:], 1):
-        parent, tag, names, _ = element
+        parent, tag, names, classes = element
         in_article.append(in_article[parent] or marks_article(element))
-        is_named = not _FURNITURE_NAMES.isdisjoint(names) and _QUALIFIERS.isdisjoint(names)
-        is_site_header = (tag == "header" or "header" in names) and not in_article[index]
-        is_frame = holds_main[index] and 2 * prose[index] > prose[0]
-        furniture.append((is_site_header or tag in _FURNITURE_TAGS or is_named) and not is_frame)
+        # The id of a section or a heading is an anchor, which names its subject and not its kind.
+        is_anchor = (tag == "section" or tag in HEADINGS) and not classes
+        is_named = _says(names, _ADVERT_NAMES | _COMMENT_NAMES if is_anchor else _FURNITURE_NAMES)
+        is_header = (tag == "header" or _says(names, _HEADER_NAMES)) and not in_article[index]
+        is_frame = holds_main[index] and 2 * weights[index] > weights[0]
+        furniture.append((is_header or tag in _FURNITURE_TAGS or is_named) and not is_frame)
     return furniture
 
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from html import unescape
 from typing import NamedTuple
 
@@ -47,13 +48,16 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
+# The words of an id, of each class and of each role.
+Names = tuple[tuple[str, ...], ...]
+
 
 class Element(NamedTuple):
-    """A block-level element. ``names`` are the words of its id, ``classes`` and role."""
+    """A block-level element, with its ``classes`` both as written and among its ``names``."""
 
     parent: int
     tag: str
-    names: tuple[str, ...] = ()
+    names: Names = ()
     classes: str = ""
 
     def is_named(self) -> bool:
@@ -83,9 +87,9 @@ class _OpenTag(NamedTuple):
     in_link: bool
 
 
-def parse(html: str, hidden_names: frozenset[str] = frozenset()) -> Page:
-    """Read a page in linear time. Inline elements with one of ``hidden_names`` count as hidden."""
-    builder = _Builder(hidden_names)
+def parse(html: str, hides: Callable[[Names], bool] = lambda names: False) -> Page:
+    """Read a page in linear time. ``hides`` tells by their names which inline elements to skip."""
+    builder = _Builder(hides)
     for token in _TOKEN.finditer(html):
         text, _, slash, tag, attributes, stray = token.groups()
         if text or stray:
@@ -101,8 +105,8 @@ def parse(html: str, hidden_names: frozenset[str] = frozenset()) -> Page:
 class _Builder:
     """``depths`` lists where on the ``stack`` each kind of tag is open."""
 
-    def __init__(self, hidden_names: frozenset[str]):
-        self.hidden_names = hidden_names
+    def __init__(self, hides: Callable[[Names], bool]):
+        self.hides = hides
         self.elements, self.blocks = [Element(0, "")], []
         self.stack, self.depths = [_OpenTag("", 0, False, False)], defaultdict(list)
         self.pieces, self.link_chars, self.n_links = [], 0, 0
@@ -135,7 +139,7 @@ class _Builder:
             self.elements.append(Element(self.stack[-1].element, tag, names, classes))
         else:
             element = self.stack[-1].element
-            hidden = hidden or tag in _UNSEEN_TAGS or not self.hidden_names.isdisjoint(names)
+            hidden = hidden or tag in _UNSEEN_TAGS or self.hides(names)
         top, is_link = self.stack[-1], tag == "a" and "href" in attributes.lower()
         self.depths[tag].append(len(self.stack))
         self.stack.append(_OpenTag(tag, element, top.hidden or hidden, top.in_link or is_link))
@@ -169,12 +173,13 @@ def _decoded(text: str) -> str:
         return unescape(re.sub(r"&#\d{100,};?", "�", text))
 
 
-def _read_attributes(source: str) -> tuple[tuple[str, ...], str, bool]:
+def _read_attributes(source: str) -> tuple[Names, str, bool]:
     """An element's names, its classes without serial numbers, and whether it is hidden."""
     if not source or not _MAY_BE_NAMED.search(source):
         return (), "", False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-    parts = _NAME_PART.findall(" ".join(values.get(name, "") for name in ("id", "class", "role")))
+    written = " ".join(values.get(name, "") for name in ("id", "class", "role")).split()
+    names = {tuple(map(str.lower, _NAME_PART.findall(name))) for name in written}
     classes = " ".join(_SERIAL_NUMBER.sub("", values.get("class", "")).split())
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "").lower()))
-    return tuple(sorted({part.lower() for part in parts})), classes, hidden
+    return tuple(sorted(filter(None, names))), classes, hidden

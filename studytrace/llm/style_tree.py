@@ -2,8 +2,9 @@
 
 The pages of a host are merged into one tree, in which elements with the same path are one node.
 What a site repeats is template, and what varies is content. So a node's importance is the entropy
-of its layouts together with the diversity of its texts, and a page loses the branches where both
-are low (Yi, Liu and Li, "Eliminating noisy information in web pages for data mining", 2003).
+of its layouts together with the diversity of its texts. A branch's composite importance combines
+those of its nodes from the leaves up, and a page loses the texts and the branches where that is
+low (Yi, Liu and Li, "Eliminating noisy information in web pages for data mining", 2003).
 
 The importances also weigh the branches that remain, and by those weights ``articles`` tells the
 article from the adverts and comments beside it.
@@ -13,6 +14,7 @@ import math
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,13 +22,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytrace.llm.articles import ADVERT_NAMES, RatedBlock, article_blocks, marks_article
-from studytrace.llm.html_tree import TEXT_TAGS, Element, Page, parse
+from studytrace.llm.articles import (
+    HEADINGS,
+    RatedBlock,
+    article_blocks,
+    marks_advert,
+    marks_article,
+)
+from studytrace.llm.html_tree import TEXT_TAGS, Block, Element, Page, parse
 from studytrace.llm.texts import map_texts
 from studytrace.sources.scratch import materialize
 
-# Like siblings are told apart by their place, up to this many. Later ones are items of a list.
-_DISTINCT_SIBLINGS = 8
+# A branch with this share of a page's varied text is no template, however much it also repeats.
+_MEANINGFUL_SHARE = 0.1
 
 _OUTLINE = "array<struct<node: bigint, style: int, n_chars: bigint, contents: array<int>>>"
 _OUTLINE_TYPE = pa.list_(
@@ -36,19 +44,24 @@ _OUTLINE_TYPE = pa.list_(
 )
 
 
-def extract_main_text(pages: DataFrame, min_importance: float = 0.55) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, min_importance: float = 0.55, distinct_siblings: int = 8
+) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``: the article's ``text`` and ``n_chars``.
 
     Blocks are joined by one space, with character references decoded and white space collapsed.
     Null or empty html, or a page without an article, gives the empty text. A page whose url has no
     host is a site of its own. Repeated pages count once for their site and each get their row.
     Pages of any length and depth are read whole, and other columns are ignored.
+
+    Like siblings are nodes of their own up to ``distinct_siblings``. Later ones are items of a
+    list, and are rated together.
     """
     host = F.regexp_extract("url", r"^(?:[^:/?#]*:)?//(?:[^/?#]*@)?([^:/?#]+)", 1)
     site = F.xxhash64(F.coalesce(F.lower(F.nullif(host, F.lit(""))), "html"))
     page = F.xxhash64(site, "html").alias("page")
-    nodes = map_texts(lambda: _outlines, _OUTLINE, "html", site).alias("nodes")
-    outlines = materialize(pages.select(page, nodes).dropDuplicates(["page"]))
+    nodes = map_texts(lambda: partial(_outlines, distinct_siblings), _OUTLINE, "html", site)
+    outlines = materialize(pages.select(page, nodes.alias("nodes")).dropDuplicates(["page"]))
     occurrences = outlines.select("page", F.inline("nodes"))
     tree = materialize(_style_trees(occurrences))
     ratings = materialize(
@@ -60,7 +73,8 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.55) -> DataFra
 
     def extract(htmls: pa.Array, sites: pa.Array, rated: pa.Array) -> pa.Array:
         rows = zip(htmls.to_pylist(), sites.to_pylist(), rated.to_pylist())
-        return pa.array([_main_text(*row, min_importance) for row in rows], pa.string())
+        texts = [_main_text(*row, min_importance, distinct_siblings) for row in rows]
+        return pa.array(texts, pa.string())
 
     text = map_texts(lambda: extract, "string", "html", site, F.col("ratings"))
     rated_pages = pages.select("page_id", "url", "html", page).join(ratings, "page", "left")
@@ -122,10 +136,10 @@ def _is_plain(element: Element) -> bool:
 
 
 def _style(element: Element) -> str:
-    return ".".join((element.tag, *element.names, element.classes))
+    return ".".join((element.tag, *map("-".join, element.names), element.classes))
 
 
-def _nodes(page: Page, site: int) -> list[int]:
+def _nodes(page: Page, site: int, distinct_siblings: int) -> list[int]:
     """Each element's node of the style tree: a hash of the site and the path to the element.
 
     A table that follows paragraphs holds data and not a layout, so it is content like them.
@@ -138,20 +152,21 @@ def _nodes(page: Page, site: int) -> list[int]:
             have_paragraphs.add(parent)
         if not (_is_plain(element) or in_data[-1]):
             siblings[element] += tag not in TEXT_TAGS
-            step = f"{_style(element)} {min(siblings[element], _DISTINCT_SIBLINGS)}"
+            step = f"{_style(element)} {min(siblings[element], distinct_siblings)}"
             node = xxhash.xxh3_64_intdigest(step.encode(), node) >> 1
         nodes.append(node)
     return nodes
 
 
-def _outlines(htmls: pa.Array, sites: pa.Array) -> pa.Array:
-    return pa.array(map(_outline, htmls.to_pylist(), sites.to_pylist()), _OUTLINE_TYPE)
+def _outlines(distinct_siblings: int, htmls: pa.Array, sites: pa.Array) -> pa.Array:
+    pages = zip(htmls.to_pylist(), sites.to_pylist())
+    return pa.array([_outline(*page, distinct_siblings) for page in pages], _OUTLINE_TYPE)
 
 
-def _outline(html: str, site: int) -> list[tuple]:
+def _outline(html: str, site: int, distinct_siblings: int) -> list[tuple]:
     """Per node on the page: a hash of its layout, its length of prose, and hashes of its texts."""
-    page = parse(html, ADVERT_NAMES)
-    nodes = _nodes(page, site)
+    page = parse(html, marks_advert)
+    nodes = _nodes(page, site, distinct_siblings)
     layouts, contents, n_chars = defaultdict(list), defaultdict(set), defaultdict(int)
     for element in page.elements[1:]:
         layouts[nodes[element.parent]].append(_style(element))
@@ -171,11 +186,67 @@ def _checksum(text: str) -> int:
     return zlib.crc32(wording if 2 * len(wording) > len(whole) else whole) >> 1
 
 
-def _main_text(html: str, site: int, rated: list[dict] | None, min_importance: float) -> str:
-    page = parse(html, ADVERT_NAMES)
+def _main_text(
+    html: str, site: int, rated: list[dict] | None, min_importance: float, distinct_siblings: int
+) -> str:
+    page = parse(html, marks_advert)
     ratings = {rating.pop("node"): _Rating(**rating) for rating in rated or ()}
-    important = list(_important_blocks(page, _nodes(page, site), ratings, min_importance))
-    return " ".join(block.text for block in article_blocks(page, important))
+    nodes = _nodes(page, site, distinct_siblings)
+    article = article_blocks(page, list(_important_blocks(page, nodes, ratings, min_importance)))
+    return " ".join(block.text for block in _with_subheadings(page, article))
+
+
+def _with_subheadings(page: Page, article: list[Block]) -> list[Block]:
+    """Within the article, a heading is as important as the text under it, even if it recurs."""
+    kept, blocks, heads_kept_text = set(map(id, article)), [], False
+    for block in reversed(page.blocks):
+        is_heading = page.elements[block.element].tag in HEADINGS
+        heads_kept_text = id(block) in kept or bool(heads_kept_text and is_heading and kept)
+        kept.discard(id(block))
+        if heads_kept_text:
+            blocks.append(block)
+    return blocks[::-1]
+
+
+def _composite_importances(
+    page: Page, nodes: list[int], ratings: dict[int, _Rating]
+) -> tuple[list[float], list[float]]:
+    """For each element's branch: its importance, and how much varied text it holds.
+
+    A branch combines its own texts and its children by their lengths, and then its node's layouts.
+    """
+    chars, rated, varied = ([0.0] * len(nodes) for _ in range(3))
+    for element, text, link_chars, _ in page.blocks:
+        content = ratings[nodes[element]].content
+        chars[element] += len(text)
+        rated[element] += len(text) * content
+        varied[element] += len(text) - link_chars if content > 0.5 else 0
+    composite = [0.0] * len(nodes)
+    for index in range(len(nodes) - 1, 0, -1):
+        if chars[index]:
+            parent, composite[index] = page.elements[index].parent, rated[index] / chars[index]
+            if nodes[index] != nodes[parent] and (rating := ratings.get(nodes[index])):
+                composite[index] = rating._replace(content=composite[index]).importance()
+            chars[parent] += chars[index]
+            rated[parent] += chars[index] * composite[index]
+            varied[parent] += varied[index]
+    return composite, varied
+
+
+def _template_branches(
+    page: Page, nodes: list[int], ratings: dict[int, _Rating], min_importance: float
+) -> list[bool]:
+    """The elements in unimportant branches. A branch with a title or an article is never one."""
+    composite, varied = _composite_importances(page, nodes, ratings)
+    is_spared = [each.tag in ("h1", "h2") or marks_article(each) for each in page.elements]
+    for index in range(len(nodes) - 1, 0, -1):
+        is_spared[page.elements[index].parent] |= is_spared[index]
+    gone = [False]
+    for index, element in enumerate(page.elements[1:], 1):
+        is_slight = varied[index] < _MEANINGFUL_SHARE * varied[0] and not is_spared[index]
+        is_low = nodes[index] != nodes[element.parent] and composite[index] < min_importance
+        gone.append(gone[element.parent] or is_slight and is_low)
+    return gone
 
 
 def _important_blocks(
@@ -196,7 +267,10 @@ def _important_blocks(
     placed = [(block, nodes[block.element], articles[block.element]) for block in page.blocks]
     for _, node, article in placed:
         best[article] = max(best[article], ratings[node].importance())
+    in_template = _template_branches(page, nodes, ratings, min_importance)
     for block, node, article in placed:
+        if in_template[block.element] and not article:
+            continue
         rating, share = ratings[node], (len(block.text) - block.link_chars) / max(on_page[node], 1)
         if rating.importance() >= min_importance * best[article]:
             length = math.sqrt(rating.mean_chars * on_page[node]) * share
