@@ -143,7 +143,7 @@ def _finer_ranges(path: DataFrame, coarse: Sequence[_Range]) -> list[_Range]:
 
 
 class _Divisions(NamedTuple):
-    """The divisions of the path up to ``end`` into at most ``max_classes`` of ``min_rows`` or more."""
+    """The divisions of the path up to ``end`` into few enough and large enough classes."""
 
     end: Cut
     max_classes: int
