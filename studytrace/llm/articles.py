@@ -62,8 +62,9 @@ class RatedBlock(NamedTuple):
 
 def marks_article(element: Element) -> bool:
     """Whether the tag or a name says that the element is, or holds, the article."""
-    is_named = any(not _ARTICLE_NAMES.isdisjoint(name) for name in element.names)
-    return is_named or element.tag in ("article", "main")
+    if element.names and not all(map(_ARTICLE_NAMES.isdisjoint, element.names)):
+        return True
+    return element.tag in ("article", "main")
 
 
 def marks_advert(names: Names) -> bool:
@@ -218,24 +219,31 @@ def _furniture(page: Page, important: list[RatedBlock]) -> list[bool]:
         weights[block.element] += weight
     for index in range(len(weights) - 1, 0, -1):
         parent, tag, names, _ = element = page.elements[index]
-        holds_main[index] |= element is first_article
-        holds_main[index] &= not _says(names, _COMMENT_NAMES)
         weights[parent] += weights[index] if tag != "h1" else 0
-        holds_main[parent] |= holds_main[index]
+        if holds_main[index] or element is first_article:
+            holds_main[index] = not _says(names, _COMMENT_NAMES)
+            holds_main[parent] |= holds_main[index]
 
     in_article, furniture = [False], [False]
     for index, element in enumerate(page.elements[1:], 1):
-        parent, tag, names, classes = element
-        in_article.append(in_article[parent] or marks_article(element))
-        # The id of a section or a heading is an anchor, which names its subject and not its kind.
-        is_anchor = (tag == "section" or tag in HEADINGS) and not classes
-        is_named = _says(names, _ADVERT_NAMES | _COMMENT_NAMES if is_anchor else _FURNITURE_NAMES)
-        is_header = (tag == "header" or _says(names, _HEADER_NAMES)) and not in_article[index]
+        in_article.append(in_article[element.parent] or marks_article(element))
         is_frame = holds_main[index] and 2 * weights[index] > weights[0]
-        furniture.append((is_header or tag in _FURNITURE_TAGS or is_named) and not is_frame)
+        furniture.append(not is_frame and _is_declared_furniture(element, in_article[index]))
     return furniture
 
 
+def _is_declared_furniture(element: Element, in_article: bool) -> bool:
+    _, tag, names, classes = element
+    if tag in _FURNITURE_TAGS or tag == "header" and not in_article:
+        return True
+    if not names:
+        return False
+    # The id of a section or a heading is an anchor, which names its subject and not its kind.
+    if (tag == "section" or tag in HEADINGS) and not classes:
+        return _says(names, _ADVERT_NAMES | _COMMENT_NAMES)
+    return _says(names, _FURNITURE_NAMES) or not in_article and _says(names, _HEADER_NAMES)
+
+
 def _title_places(tags: dict[int, str]) -> list[int]:
     """Where the first heading of the highest rank stands, and the block after it."""
     titles = [(tag, place) for place, tag in tags.items() if tag in ("h1", "h2")]

@@ -139,7 +139,7 @@ class _Builder:
             self.elements.append(Element(self.stack[-1].element, tag, names, classes))
         else:
             element = self.stack[-1].element
-            hidden = hidden or tag in _UNSEEN_TAGS or self.hides(names)
+            hidden = hidden or tag in _UNSEEN_TAGS or bool(names) and self.hides(names)
         top, is_link = self.stack[-1], tag == "a" and "href" in attributes.lower()
         self.depths[tag].append(len(self.stack))
         self.stack.append(_OpenTag(tag, element, top.hidden or hidden, top.in_link or is_link))

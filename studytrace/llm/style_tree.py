@@ -226,7 +226,7 @@ def _composite_importances(
         if chars[index]:
             parent, composite[index] = page.elements[index].parent, rated[index] / chars[index]
             if nodes[index] != nodes[parent] and (rating := ratings.get(nodes[index])):
-                composite[index] = rating._replace(content=composite[index]).importance()
+                composite[index] = _Rating(rating.presentation, composite[index], 0).importance()
             chars[parent] += chars[index]
             rated[parent] += chars[index] * composite[index]
             varied[parent] += varied[index]
@@ -237,6 +237,8 @@ def _template_branches(
     page: Page, nodes: list[int], ratings: dict[int, _Rating], min_importance: float
 ) -> list[bool]:
     """The elements in unimportant branches. A branch with a title or an article is never one."""
+    if all(rating.content >= min_importance for rating in ratings.values()):
+        return [False] * len(nodes)
     composite, varied = _composite_importances(page, nodes, ratings)
     is_spared = [each.tag in ("h1", "h2") or marks_article(each) for each in page.elements]
     for index in range(len(nodes) - 1, 0, -1):
