@@ -43,7 +43,8 @@ def mix_sources(
 
     ``docs`` has ``doc_id``, ``source`` and ``text``; other columns are ignored. The null source is
     a source like any other. Null and empty texts have size 0 and get no copy. Rows that repeat an
-    id within a source are parts of one document. An empty table gives no rows.
+    id within a source are parts of one document, and so are all its rows without an id. An empty
+    table gives no rows.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2.")

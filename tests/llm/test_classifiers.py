@@ -2,10 +2,13 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 import zstandard
 from pyspark.sql import functions as F
 
@@ -152,6 +155,27 @@ def test_the_machine_learns_an_interaction_of_a_word_and_metadata(spark):
     assert [round(score) for _, score in found] == labels
 
 
+def test_the_quality_features_equal_a_plain_count():
+    texts = ["Ab ab ab, 12 é\nsame\nsame", "x " * 9 + "$"]
+    statistics, hashed = quality._features(pa.array(texts), pa.array([[12], [5]]), 7)
+    for row, text in enumerate(texts):
+        data, words, lines = text.encode(), text.lower().encode().split(), text.split("\n")
+        buckets, n = Counter(xxhash.xxh3_64_intdigest(word) % 7 for word in words), len(words)
+        entries = [(bucket, (count / n) ** 0.5) for bucket, count in sorted(buckets.items())]
+        found = np.column_stack(hashed[1:])[hashed.rows == row]
+        np.testing.assert_allclose(found, [*entries, (5, 0.5)])
+
+        kinds = [sum(byte in kind for byte in data) / len(data) for kind in quality._BYTE_CLASSES]
+        shares = np.array([*Counter(data).values()]) / len(data)
+        sizes = np.log(n), n**-0.5, np.log(len(data) / n), np.log(n / len(lines))
+        concentration = np.linalg.norm([*buckets.values()]) / n
+        variety = len({*lines}) / len(lines), len(buckets) / n, concentration
+        stutters = sum(a == b for a, b in pairwise(words)) / n
+        short = sum(2 <= len(word) <= 4 for word in words) / n
+        expected = [*np.sqrt(kinds), -shares @ np.log(shares), *sizes, *variety, stutters**0.5]
+        assert statistics[row] == pytest.approx([*expected, short])
+
+
 def test_the_sum_of_squares_equals_the_sum_over_pairs_and_has_that_gradient():
     rng = np.random.default_rng(0)
     parameters, values = rng.normal(0, 0.4, (4, 6)), rng.normal(size=6)

@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter
+from functools import reduce
 from itertools import combinations
 from math import comb
 
+import numpy as np
 import pytest
 
 from studytrace.llm.order_minhash import fingerprint, likeness
+from studytrace.llm.texts import scramble
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 
@@ -69,3 +72,24 @@ def test_odd_texts_have_fingerprints_of_their_own(spark):
 
 def test_an_empty_table(spark):
     assert documents(spark, []).select(fingerprint()).collect() == []
+
+
+def test_a_signature_equals_its_definition(spark):
+    def mixed(value: int) -> int:
+        return int(scramble(np.array([value % 2**64], np.uint64))[0])
+
+    def signature(text: str) -> str:
+        seen, numbered, digits = Counter(), [], ""
+        for kmer in (text[start : start + 3] for start in range(len(text) - 2)):
+            code = mixed(reduce(lambda h, char: h * 0x100000001B3 + ord(char) + 1, kmer, 0))
+            numbered.append(mixed(code + seen[kmer]) if seen[kmer] else code)
+            seen[kmer] += 1
+        for order in np.random.default_rng(0).integers(2**32, size=5, dtype=np.uint32).tolist():
+            smallest = sorted(numbered, key=lambda code: code * (order | 1) % 2**32)[:2]
+            first, second = sorted(smallest, key=numbered.index)
+            digits += f"{mixed(mixed(first) + second) % 2**32:08x}"
+        return digits
+
+    texts = ODD_TEXTS[4:]
+    found = by_id(documents(spark, texts).select("doc_id", fingerprint(k=3, hashes=5)))
+    assert [digits for _, digits in found] == list(map(signature, texts))

@@ -1,5 +1,6 @@
 """The corpus pipeline, stage by stage on planted cases, and as a whole."""
 
+import hashlib
 import random
 from collections import Counter
 
@@ -85,6 +86,15 @@ def test_a_run_equals_its_stages(spark, tmp_path, texts, after):
     assert by_id(tokens) == after["byte_bpe"]
 
 
+def test_a_very_long_text_and_repeated_rows_pass_through_every_stage(spark, tmp_path):
+    long = "\n".join(prose(random.Random(seed), 50) for seed in range(6000))
+    folder = write_folder(spark, tmp_path, [long])
+    repeats = spark.createDataFrame([(0, long, None, None, len(long))] * 2, DOCUMENTS.schema)
+    repeats.write.parquet(f"{folder}/documents.parquet", mode="append")
+    [row] = corpus_pipeline.run(spark, folder).drop("ids").collect()
+    assert (row.doc_id, row.decoded_sha256) == (0, hashlib.sha256(long.encode()).hexdigest())
+
+
 def test_a_stopped_run_resumes_unless_the_documents_have_changed(spark, tmp_path, monkeypatch):
     folder, output_dir = write_folder(spark, tmp_path, ["a", "b"]), str(tmp_path / "output")
     started = []
