@@ -1,49 +1,27 @@
 """Stupid-backoff scores from a corpus's own n-gram counts (Brants and others, 2007).
 
-The plan is that of a join. Documents are exploded into n-grams, the counts form a table that is
-partitioned by hash, the n-grams are joined to it, and the scores are summed per document.
-
-A row per n-gram would shuffle many times the corpus. So a block of documents sends each of its
-n-grams once, with a partial count, in one packed row per partition. A partition adds these up into
-its part of the count table and answers with the totals in the same order. When there are too many
-blocks for that, the rows travel in hops and are added up on the way. Either way no task gets more
-than ``fan_out`` entries for one n-gram, however frequent it is.
+Tasks count the hashed n-grams of their texts, and Spark adds those counts up into a table. An n-gram
+of only one document can match no other, so it leaves the table. The exploded n-grams of every
+document are joined to the rest, and their scores are summed per document.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studytrace.llm.texts import offsets_of, scramble, whole_text, words_of
-from studytrace.session import shuffle_partitions, task_count
-
-# N-grams are told apart by this many bits of a hash. Among 10^13 of them, one in 7,000 collides.
-KEY_BITS = 56
-# The key of the empty n-gram, which occurs once for every word.
-_ALL_WORDS = 0
-_MIN_BLOCK_BYTES = 1 << 20
-_ROW_OVERHEAD_BYTES = 16
+from studytrace.llm.texts import in_batches, offsets_of, scramble, whole_text, words_of
+from studytrace.sources.scratch import materialize
 
-_NODE = ("partition", "origin")
-_PACKS = "partition bigint, origin bigint, sender bigint, keys binary, counts binary"
-_ANSWERS = "partition bigint, origin bigint, sender bigint, counts binary"
-_SCORES = "doc_id bigint, n_words bigint, log_score double, matches array<bigint>"
+_NGRAMS = "row long, doc_id long, place long, length int, key long, own long"
 
 
 def backoff_scores(
-    docs: DataFrame,
-    order: int = 3,
-    backoff: float = 0.4,
-    counted: Column | None = None,
-    block_bytes: int = 8 << 20,
-    fan_out: int = 4096,
+    docs: DataFrame, order: int = 3, backoff: float = 0.4, counted: Column | None = None
 ) -> DataFrame:
     """Score each document's ``text`` by the n-grams of all the other ``counted`` documents.
 
@@ -56,209 +34,77 @@ def backoff_scores(
     texts have no words, a ``log_score`` of 0 and a null perplexity. Repeated rows are separate
     documents. Texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    if order < 1 or fan_out < 2:
-        raise ValueError("order must be at least 1, and fan_out at least 2.")
-    spark = docs.sparkSession
+    if order < 1:
+        raise ValueError("order must be at least 1.")
     is_counted = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text", is_counted.alias("counted"))
-    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
-    n_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    n_blocks = max(math.ceil(n_bytes / block_bytes), task_count(spark, n_bytes, _MIN_BLOCK_BYTES))
-    first, *later = _hops(n_blocks, fan_out)
-
-    def by_node(df: DataFrame) -> GroupedData:
-        """The way out and the way back read the same shuffle."""
-        return df.repartition(min(n_blocks, shuffle_partitions(spark)), *_NODE).groupBy(*_NODE)
-
-    def count(block: pa.Table) -> pa.Table:
-        return first.send(_node_of(block), *_explode(block, order).count_table())
-
-    def forwarded(stop: GroupedData, hop: _Hop) -> DataFrame:
-        return stop.applyInArrow(lambda packs: hop.forward(packs), _PACKS)
-
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _scores(block, _explode(block, order), _totals(answers), backoff)
-
-    # Hashing both spreads the copies of one text as well as the texts that share or lack an id.
-    origin = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
-    node = {"partition": F.lit(0).cast("bigint"), "origin": origin}
-    blocks = by_node(rows.withColumns({"text": whole_text("text"), **node}))
-    stops = [by_node(blocks.applyInArrow(count, _PACKS))]
-    for hop in later:
-        stops.append(by_node(forwarded(stops[-1], hop)))
-    answers = stops.pop().applyInArrow(lambda packs: first.answer(packs), _ANSWERS)
-    for stop in reversed(stops):
-        met = stop.cogroup(by_node(answers))
-        answers = met.applyInArrow(lambda packs, onward: first.relay(packs, onward), _ANSWERS)
-    scores = blocks.cogroup(by_node(answers)).applyInArrow(score, _SCORES)
-    perplexity = F.exp(-F.try_divide("log_score", "n_words")).alias("perplexity")
-    return scores.select("doc_id", "n_words", "log_score", perplexity, "matches")
-
-
-class _NGrams(NamedTuple):
-    """For each word of a block: its row, its place there, and the n-grams that end in it."""
-
-    rows: np.ndarray
-    places: np.ndarray
-    counted: np.ndarray
-    keys_by_length: list[np.ndarray]
-
-    def count_table(self) -> tuple[np.ndarray, np.ndarray]:
-        """The block's sorted distinct keys, and how often its counted documents have each."""
-        keys, counts = [np.array([_ALL_WORDS], np.uint64)], [np.array([self.counted.sum()])]
-        for context, all_keys in enumerate(self.keys_by_length):
-            for is_counted in (True, False):
-                chosen = (self.places >= context) & (self.counted == is_counted)
-                distinct, times = np.unique(all_keys[chosen], return_counts=True)
-                keys.append(distinct)
-                counts.append(times * is_counted)
-        return _add_up(np.concatenate(keys), np.concatenate(counts))[:2]
-
-
-def _explode(block: pa.Table, order: int) -> _NGrams:
-    words = words_of(block["text"].combine_chunks())
+    columns = {"doc_id": F.col("doc_id").cast("bigint"), "text": whole_text("text")}
+    rows = docs.withColumns({**columns, "counted": is_counted}).select(*columns, "counted")
+    partial_counts = rows.mapInArrow(partial(_count, order), "key long, n long, n_docs long")
+    counts = partial_counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("docs"))
+    counts = materialize(counts.where("docs > 1").drop("docs"))
+
+    numbered = rows.withColumn("row", F.monotonically_increasing_id())
+    joined = numbered.mapInArrow(partial(_explode, order), _NGRAMS).join(counts, "key", "left")
+    elsewhere, length, place = F.zeroifnull(F.expr("n - own")), F.col("length"), F.col("place")
+    seen = [F.max(F.when(length == n, elsewhere)).alias(f"n{n}") for n in range(order + 1)]
+    matched = joined.where((length <= 1) | (elsewhere > 0)).repartition("row")
+    words = matched.groupBy("row", "doc_id", "place").agg(*seen)
+
+    in_text = Window.partitionBy("row").orderBy(place)
+    used, ratio = F.lit(1), (F.col("n1") + 1) / (F.first("n0").over(in_text) + 1)
+    for n in range(2, order + 1):
+        context = F.greatest(F.lag(f"n{n - 1}").over(in_text), f"n{n}")
+        used = F.when(F.isnotnull(f"n{n}"), n).otherwise(used)
+        ratio = F.coalesce(F.col(f"n{n}") / context, ratio)
+    log_score = F.log(ratio) + (F.least(place + 1, F.lit(order)) - used) * math.log(backoff)
+    scored = words.withColumns({"log_score": log_score, "used": F.when(place >= 0, used)})
+    total = F.zeroifnull(F.sum("log_score"))
+    return scored.groupBy("row", "doc_id").agg(
+        F.count("used").alias("n_words"),
+        total.alias("log_score"),
+        F.exp(-F.try_divide(total, F.count("used"))).alias("perplexity"),
+        F.array(*(F.count_if(F.col("used") == n + 1) for n in range(order))).alias("matches"),
+    ).drop("row")
+
+
+def _ngrams(batch: pa.RecordBatch, order: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length: the row, the last word's place and the key of every n-gram."""
+    words = words_of(batch["text"])
     places = np.arange(len(words.rows)) - offsets_of(np.bincount(words.rows))[words.rows]
-    hashes = [words.hashes()]
-    while len(hashes) < order:
-        hashes.append(scramble(scramble(np.roll(hashes[-1], 1)) + hashes[0]))
-    keys = [np.maximum(hashed >> 64 - KEY_BITS, _ALL_WORDS + 1) for hashed in hashes]
-    return _NGrams(words.rows, places, block["counted"].to_numpy()[words.rows], keys)
-
-
-def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge sorted runs of keys into a count table. Each entry's row of the table comes third."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    is_first = np.concatenate([[True], keys[1:] != keys[:-1]])
-    table_rows = np.empty(len(keys), np.int32)
-    table_rows[order] = np.cumsum(is_first, dtype=np.int32) - 1
-    return keys[is_first], np.add.reduceat(counts[order], np.flatnonzero(is_first)), table_rows
-
-
-def _counts_elsewhere(ngrams: _NGrams, totals: np.ndarray) -> Iterator[np.ndarray]:
-    """Per length: how often the other documents have the n-gram that ends in each word."""
-    table_keys, _ = ngrams.count_table()
-    for context, keys in enumerate(ngrams.keys_by_length):
-        whole = ngrams.places >= context
-        distinct, codes = np.unique(keys[whole], return_inverse=True)
-        in_corpus = totals[np.searchsorted(table_keys, distinct)][codes]
-        in_document = ngrams.rows[whole] * len(distinct) + codes
-        _, codes, times = np.unique(in_document, return_inverse=True, return_counts=True)
-        counts = np.zeros(len(keys), np.int64)
-        counts[whole] = in_corpus - times[codes] * ngrams.counted[whole]
-        yield counts
-
-
-def _scores(block: pa.Table, ngrams: _NGrams, totals: np.ndarray, backoff: float) -> pa.Table:
-    order, n_words = len(ngrams.keys_by_length), np.bincount(ngrams.rows, minlength=len(block))
-    words_elsewhere = totals[0] - n_words[ngrams.rows] * ngrams.counted
-    counts = _counts_elsewhere(ngrams, totals)
-    shorter = next(counts)
-    ratios, context_used = (shorter + 1) / (words_elsewhere + 1), np.zeros(len(shorter), np.int64)
-    for context, longer in enumerate(counts, 1):
-        seen = np.flatnonzero(longer)
-        ratios[seen] = longer[seen] / np.maximum(shorter[seen - 1], longer[seen])
-        context_used[seen], shorter = context, longer
-    given_up = np.minimum(ngrams.places, order - 1) - context_used
-    log_scores = np.bincount(ngrams.rows, np.log(ratios) + given_up * math.log(backoff), len(block))
-    matches = np.bincount(ngrams.rows * order + context_used, minlength=len(block) * order)
-    return pa.table(
-        {
-            "doc_id": block["doc_id"],
-            "n_words": n_words,
-            "log_score": log_scores.astype(np.float64),
-            "matches": pa.ListArray.from_arrays(np.arange(len(block) + 1) * order, matches),
-        }
-    )
-
-
-class _Hop(NamedTuple):
-    """One step from the blocks to the partitions of the count table.
-
-    A node holds one ``partition`` of the keys, counted over one ``origin``, a group of blocks. The
-    step cuts partitions into ``branches`` of ``width`` keys, and joins that many origins into one.
-    """
-
-    branches: int
-    width: int
-
-    def send(self, node: tuple[int, int], keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-        partitions = (keys // np.uint64(self.width)).view(np.int64)
-        starts = np.flatnonzero(np.diff(partitions, prepend=-1))
-        packs = [slice(*ends) for ends in pairwise([*starts, len(keys)])]
-        return pa.table(
-            {
-                "partition": partitions[starts],
-                "origin": np.full(len(packs), node[1] // self.branches),
-                "sender": np.full(len(packs), node[1]),
-                "keys": _pack([np.diff(keys[pack].view(np.int64), prepend=0) for pack in packs]),
-                "counts": _pack([counts[pack] for pack in packs]),
-            }
-        )
-
-    def forward(self, packs: pa.Table) -> pa.Table:
-        """Add up a node's packs and send them on."""
-        return self.send(_node_of(packs), *_merge(packs)[:2])
-
-    def answer(self, packs: pa.Table) -> pa.Table:
-        """At the last node: add the packs up into the count table, and join each one to it."""
-        _, totals, rows_by_pack = _merge(packs)
-        return self._reply(packs, [totals[rows] for rows in rows_by_pack])
-
-    def relay(self, packs: pa.Table, answers: pa.Table) -> pa.Table:
-        """On the way back: join each pack to the totals that the node was answered with."""
-        totals, (_, _, rows_by_pack) = _totals(answers), _merge(packs)
-        return self._reply(packs, [totals[rows] for rows in rows_by_pack])
-
-    def _reply(self, packs: pa.Table, totals_by_pack: list[np.ndarray]) -> pa.Table:
-        partition, _ = _node_of(packs)
-        return pa.table(
-            {
-                "partition": np.full(len(packs), partition // self.branches),
-                "origin": packs["sender"],
-                "sender": np.full(len(packs), partition),
-                "counts": _pack(totals_by_pack),
-            }
-        )
-
-
-def _hops(n_blocks: int, fan_out: int) -> list[_Hop]:
-    n_hops = next(n for n in range(1, 64) if fan_out**n >= n_blocks)
-    branches = next(n for n in range(1, fan_out + 1) if n**n_hops >= n_blocks)
-    width = -(-(2**KEY_BITS) // branches**n_hops)
-    return [_Hop(branches, width * branches**left) for left in reversed(range(n_hops))]
-
-
-def _node_of(table: pa.Table) -> tuple[int, int]:
-    return tuple(table[name][0].as_py() for name in _NODE)
-
-
-def _merge(packs: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    keys = [np.cumsum(steps).view(np.uint64) for steps in _unpack(packs["keys"])]
-    table, sums, rows = _add_up(np.concatenate(keys), np.concatenate(_unpack(packs["counts"])))
-    return table, sums, np.split(rows, offsets_of(list(map(len, keys)))[1:-1])
-
-
-def _totals(answers: pa.Table) -> np.ndarray:
-    """The corpus counts of a node's keys, in the order of those keys."""
-    return np.concatenate(_unpack(answers.sort_by("sender")["counts"]))
-
-
-def _pack(arrays: list[np.ndarray]) -> pa.Array:
-    """Compress each array one byte plane after another, so that small numbers take little room."""
-    compressor, packed = zstandard.ZstdCompressor(level=1), []
-    for values in arrays:
-        planes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T
-        stream = compressor.compressobj(size=planes.size)
-        blocks = (
-            stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-            for plane in planes
-        )
-        packed.append(b"".join(blocks) + stream.flush())
-    return pa.array(packed, pa.binary())
-
-
-def _unpack(packed: pa.ChunkedArray) -> list[np.ndarray]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = (np.frombuffer(decompress(data), np.uint8) for data in packed.to_pylist())
-    return [np.ascontiguousarray(data.reshape(8, -1).T).view("<i8").ravel() for data in planes]
+    keys = hashes = words.hashes()
+    for context in range(order):
+        whole = places >= context
+        yield words.rows[whole], places[whole], (keys[whole] >> 8 | 1).view(np.int64)
+        keys = scramble(scramble(np.roll(keys, 1)) + hashes)
+
+
+def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The empty n-gram has key 0, and occurs once for every word."""
+    for batch in in_batches(batches):
+        counted = batch["counted"].to_numpy(False)
+        for context, (rows, _, keys) in enumerate(_ngrams(batch, order)):
+            if not context:
+                yield pa.record_batch({"key": [0], "n": [counted[rows].sum()], "n_docs": [2]})
+            distinct, codes = np.unique(keys, return_inverse=True)
+            uses, _ = np.unique(codes * len(batch) + rows, return_counts=True)
+            n = np.bincount(codes, counted[rows]).astype(np.int64)
+            n_docs = np.bincount(uses // len(batch))
+            yield pa.record_batch({"key": distinct, "n": n, "n_docs": n_docs})
+
+
+def _explode(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_batches(batches):
+        counted, every = batch["counted"].to_numpy(False), np.arange(len(batch))
+        for length, (rows, places, keys) in enumerate(_ngrams(batch, order), 1):
+            if length == 1:
+                n_words = np.bincount(rows, minlength=len(batch))
+                yield _as_rows(batch, every, 0 * every - 1, 0, 0 * every, n_words * counted)
+            in_document = scramble(rows.view(np.uint64)) + keys.view(np.uint64)
+            _, codes, times = np.unique(in_document, return_inverse=True, return_counts=True)
+            yield _as_rows(batch, rows, places, length, keys, times[codes] * counted[rows])
+
+
+def _as_rows(batch: pa.RecordBatch, rows, places, length: int, keys, own) -> pa.RecordBatch:
+    ids = {name: batch[name].take(rows) for name in ("row", "doc_id")}
+    lengths = np.full(len(rows), length, np.int32)
+    return pa.record_batch({**ids, "place": places, "length": lengths, "key": keys, "own": own})

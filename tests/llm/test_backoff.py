@@ -46,17 +46,9 @@ def texts() -> list:
     return [*ODD_TEXTS, *ordinary, *ordinary[:5], prose(rng, 30_000)]
 
 
-@pytest.mark.parametrize(
-    ("order", "layout"),
-    [
-        (1, {}),
-        (3, {"block_bytes": 20_000}),
-        (3, {"block_bytes": 20_000, "fan_out": 3}),
-        (5, {"block_bytes": 50_000, "fan_out": 2}),
-    ],
-)
-def test_scores_equal_brute_force_however_the_work_is_cut(spark, texts, order, layout):
-    found = by_id(backoff_scores(documents(spark, texts), order, **layout))
+@pytest.mark.parametrize("order", [1, 3, 5])
+def test_scores_equal_brute_force(spark, texts, order):
+    found = by_id(backoff_scores(documents(spark, texts), order))
     assert [row.log_score for row in found] == pytest.approx(brute_force(texts, order))
     assert all(sum(row.matches) == row.n_words for row in found)
     assert [(row.n_words, row.perplexity) for row in found[:3]] == [(0, None)] * 3
@@ -86,7 +78,7 @@ def test_texts_without_ids_are_spread_over_the_tasks(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(2)
     docs = documents(session, [prose(rng, 50) for _ in range(200)])
-    scores = backoff_scores(docs.withColumn("doc_id", F.lit(None)), block_bytes=2000)
+    scores = backoff_scores(docs.withColumn("doc_id", F.lit(None)))
     per_task = Counter(task for task, in scores.select(F.spark_partition_id()).collect())
     assert per_task.total() == 200 and max(per_task.values()) < 100
 
