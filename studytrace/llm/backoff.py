@@ -40,7 +40,9 @@ def backoff_scores(
     columns = {"doc_id": F.col("doc_id").cast("bigint"), "text": whole_text("text")}
     rows = docs.withColumns({**columns, "counted": is_counted}).select(*columns, "counted")
     partial_counts = rows.mapInArrow(partial(_count, order), "key long, n long, n_docs long")
-    counts = partial_counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("docs"))
+    # Most keys are single, so a further partial aggregate before the shuffle would only spill.
+    by_key = partial_counts.repartition("key").groupBy("key")
+    counts = by_key.agg(F.sum("n").alias("n"), F.sum("n_docs").alias("docs"))
     counts = materialize(counts.where("docs > 1").drop("docs"))
 
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
