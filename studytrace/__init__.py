@@ -5,4 +5,4 @@ whether the answer was right. ``plans`` holds the ready-made jobs; they are comp
 DataFrame ``operators``, ``models`` and ``streaming`` queries, which can be used on their own.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
