@@ -91,16 +91,23 @@ WindowColumn = Running | Previous | RollingSum
 
 
 def with_window_columns(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: WindowColumn
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    cut_by: DataFrame | None = None,
+    **columns: WindowColumn,
 ) -> DataFrame:
     """Add ``columns``, computed over each group of ``keys`` in the sequence of ``order``.
 
     ``order`` is ascending with nulls last and must tell the rows of a group apart. Without keys
-    the table is one group, and the result is sorted across its partitions. ``df`` is scanned
-    several times for a few columns, so materialize it first if it is costly to compute.
+    the table is one group, and the result is sorted across its partitions.
+
+    Finding the cuts takes two scans of a few columns. If ``df`` is costly to compute, materialize
+    it first, or give as ``cut_by`` the cheaper table that it adds columns to. Every row of that
+    table must be in ``df``, and only the rows of hot groups are then computed twice.
     """
     lookback = max(column.lookback for column in columns.values())
-    pieces = Pieces.of(df, keys, order, tail_rows=lookback)
+    pieces = Pieces.of(df if cut_by is None else cut_by, keys, order, tail_rows=lookback)
     carried = {name: column for name, column in columns.items() if isinstance(column, Running)}
     rows = df.withColumns({name: column.value for name, column in carried.items()})
     if keys and not pieces:
