@@ -82,22 +82,42 @@ def resample(
     Null and empty texts weigh 0, texts are read whole, other columns are ignored, and an empty
     table gives no rows.
     """
+    scored, is_drawn = _draw(docs, model, share, min_words, seed)
+    winners = with_position(scored.where(is_drawn), [], _DRAW_ORDER, "rank", first=1)
+    everyone = winners.unionByName(scored.where(~is_drawn), allowMissingColumns=True)
+    return everyone.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def drawn_documents(
+    docs: DataFrame, model: ImportanceModel, share: float, min_words: int = 0, seed: int = 0
+) -> DataFrame:
+    """The rows that ``resample`` draws, with all their columns and in no order.
+
+    The rows are written once beside their scores, so no text is shuffled, and exactly the share is
+    drawn even where ids repeat or are missing.
+    """
+    scored, is_drawn = _draw(docs, model, share, min_words, seed, F.struct("*").alias("document"))
+    return scored.where(is_drawn).select("document.*")
+
+
+def _draw(
+    docs: DataFrame, model: ImportanceModel, share: float, min_words: int, seed: int, *kept: Column
+) -> tuple[DataFrame, Column]:
+    """The stored scores with the ``kept`` columns, and the condition that their winners meet."""
     if not 0 <= share <= 1:
         raise ValueError("share must be from 0 to 1.")
-    weighed = docs.select(F.col("doc_id").cast("bigint"), importance(model).alias("sums"))
+    weighed = docs.select(F.col("doc_id").cast("bigint"), importance(model).alias("sums"), *kept)
     added = {"score": F.col("weight") + _gumbel_noise(seed), "row": F.monotonically_increasing_id()}
-    scored = materialize(weighed.select("doc_id", "sums.*").withColumns(added)).withColumns(
+    scored = materialize(weighed.select("*", "sums.*").drop("sums").withColumns(added)).withColumns(
         {"shortfall": -F.col("score"), "lacks_id": F.isnull("doc_id"), "id": F.zeroifnull("doc_id")}
     )
     is_eligible = F.col("n_words") >= min_words
     keys = scored.where(is_eligible).select(_DRAW_ORDER)
-    is_drawn = F.lit(False)
-    if n_drawn := math.floor(Fraction(str(share)) * keys.count()):
-        last = as_key(kth_smallest(keys, _DRAW_ORDER, n_drawn), keys.schema)
-        is_drawn = is_eligible & (F.struct(_DRAW_ORDER) <= last)
-    winners = with_position(scored.where(is_drawn), [], _DRAW_ORDER, "rank", first=1)
-    everyone = winners.unionByName(scored.where(~is_drawn), allowMissingColumns=True)
-    return everyone.select("doc_id", "n_features", "weight", "score", "rank")
+    n_drawn = math.floor(Fraction(str(share)) * keys.count())
+    if not n_drawn:
+        return scored, F.lit(False)
+    last = as_key(kth_smallest(keys, _DRAW_ORDER, n_drawn), keys.schema)
+    return scored, is_eligible & (F.struct(_DRAW_ORDER) <= last)
 
 
 def _gumbel_noise(seed: int) -> Column:

@@ -9,7 +9,7 @@ from studytrace.functions.values import double_array
 from studytrace.llm import bpe, language_id, whitening
 from studytrace.llm.backoff import backoff_scores
 from studytrace.llm.binary_codes import build_index, nearest_neighbours
-from studytrace.llm.importance import fit_importance, resample
+from studytrace.llm.importance import ImportanceModel, fit_importance, resample
 from studytrace.llm.line_alignment import remove_copied_blocks
 from studytrace.llm.mixing import mix_sources
 from studytrace.llm.order_minhash import fingerprint
@@ -126,11 +126,26 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def importance_sample(
-    spark: SparkSession, data_dir: str, share: float = 0.1, min_words: int = 20, seed: int = 2024
+    spark: SparkSession,
+    data_dir: str,
+    share: float = 0.1,
+    min_words: int = 20,
+    seed: int = 2024,
+    load_from: str | None = None,
+    save_to: str | None = None,
 ) -> DataFrame:
-    """Draw a ``share`` of the documents so that their words resemble those of the benchmark."""
+    """Draw a ``share`` of the documents so that their words resemble those of the benchmark.
+
+    The gains can be kept in the folder ``save_to``. With such a folder as ``load_from``, a further
+    draw reads the corpus only once and needs no benchmark.
+    """
     docs = DOCUMENTS.read(spark, data_dir)
-    model = fit_importance(docs, BENCHMARK.read(spark, data_dir), orders=[1], buckets=10_000)
+    if load_from:
+        model = load_model(spark, ImportanceModel, load_from)
+    else:
+        model = fit_importance(docs, BENCHMARK.read(spark, data_dir), orders=[1], buckets=10_000)
+    if save_to:
+        save_model(spark, model, save_to)
     return resample(docs, model, share, min_words, seed)
 
 
@@ -153,14 +168,28 @@ def document_languages(
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int = 8) -> DataFrame:
+def whitened_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    n_components: int = 8,
+    load_from: str | None = None,
+    save_to: str | None = None,
+) -> DataFrame:
     """Every vector's leading principal components, scaled to unit variance, one per row.
 
     ``deviation`` is null where it outgrows 64 bits, as it may from a few million vectors on.
     ``wide_deviation`` holds it up to 38 digits.
+
+    The model can be kept in the folder ``save_to``. With such a folder as ``load_from``, the
+    vectors get that model's mean and components, so that queries land in the space of their corpus.
+    ``identity_error`` then shows how far their covariance has drifted from the fitted one.
     """
-    points = whitening.on_grid(EMBEDDINGS.read(spark, data_dir), scale=1024, offset=100_000)
-    model = whitening.fit_whitener(points, n_components)
+    model = whitening.load_whitener(spark, load_from) if load_from else None
+    vectors = EMBEDDINGS.read(spark, data_dir)
+    points = whitening.on_grid(vectors, scale=1024, offset=100_000, model=model)
+    model = model or whitening.fit_whitener(points, n_components)
+    if save_to:
+        whitening.save_whitener(spark, model, save_to)
     rows = materialize(whitening.whiten(points, model))
     explained = F.get(double_array(model.explained), "pos")
     return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(

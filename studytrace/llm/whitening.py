@@ -10,23 +10,26 @@ far the vectors lie from the origin, and is the same on any partitioning.
 """
 
 from collections.abc import Iterator
+from decimal import Decimal
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrace.functions.arrays import lists_of, matrix_of
 from studytrace.functions.values import clip
 from studytrace.llm.embeddings import finite_vectors
 from studytrace.operators.vectors import sum_arrays
+from studytrace.sources.outputs import latest_run, publish
 from studytrace.sources.scratch import materialize
 
 _GRID_LIMIT = 2**61
 # A cross-product travels as digits of this many bits, whose sums fit 64 bits up to 2 ** 41 rows.
 _DIGIT_BITS = 16
 _WORDS_AT_ONCE = 1 << 17
+_SAVED = "n long, sums array<decimal(38,0)>, projection array<double>, explained array<double>"
 
 
 class Whitener(NamedTuple):
@@ -41,14 +44,21 @@ class Whitener(NamedTuple):
     explained: np.ndarray
 
 
-def on_grid(vectors: DataFrame, scale: float = 1024, offset: int = 0) -> DataFrame:
+def on_grid(
+    vectors: DataFrame, scale: float = 1024, offset: int = 0, model: Whitener | None = None
+) -> DataFrame:
     """``vec_id`` and ``point``: the ``embedding`` times ``scale``, floored, plus ``offset``.
 
     A vector that is null or holds a null or non-finite entry is dropped, and a short one is filled
     up with zeros. Entries beyond 2 ** 61 steps are clamped. Rows that repeat or lack an id are
     kept, other columns are ignored, and an empty table gives no rows.
+
+    Points for a ``model`` that was fitted on other vectors, on the same grid, get its dimensions.
+    A longer vector is then an error.
     """
-    finite, dimensions = finite_vectors(vectors)
+    finite, dimensions = finite_vectors(vectors, len(model.sums) if model else 0)
+    if model and dimensions > len(model.sums):
+        raise ValueError(f"An embedding has {dimensions} entries, but the model {len(model.sums)}.")
     steps = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * scale))
     point = F.transform(steps, lambda step: clip(step, -_GRID_LIMIT, _GRID_LIMIT) + offset)
     return materialize(finite.select("vec_id", point.alias("point")).where(F.lit(dimensions > 0)))
@@ -120,6 +130,24 @@ def whiten(points: DataFrame, model: Whitener) -> DataFrame:
     return points.select("vec_id", transform("point").alias("both")).select("vec_id", "both.*")
 
 
+def save_whitener(spark: SparkSession, model: Whitener, folder: str) -> None:
+    """Publish the model with its exact sums. It supersedes the folder's earlier one."""
+    sums = list(map(Decimal, model.sums))
+    row = model.n, sums, model.projection.ravel().tolist(), model.explained.tolist()
+    with publish(spark, folder) as run:
+        run.write_table("whitener", spark.createDataFrame([row], _SAVED).coalesce(1))
+
+
+def load_whitener(spark: SparkSession, folder: str) -> Whitener:
+    """The model that ``save_whitener`` last wrote to the folder."""
+    run = latest_run(spark, folder, having="whitener")
+    if not run:
+        raise FileNotFoundError(f"{folder} holds no whitener.")
+    n, sums, projection, explained = run.read_table("whitener").first()
+    projection = np.reshape(projection, (len(sums), len(explained)))
+    return Whitener(n, np.array(list(map(int, sums)), object), projection, np.array(explained))
+
+
 def identity_error(rows: DataFrame) -> float:
     """The largest gap between the identity and the measured covariance of ``whitened``."""
     n, sums = rows.count(), sum_arrays(rows, "whitened")

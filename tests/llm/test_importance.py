@@ -11,8 +11,9 @@ import duckdb
 import pytest
 
 from studytrace.llm import jobs
-from studytrace.llm.importance import fit_importance, resample
+from studytrace.llm.importance import drawn_documents, fit_importance, resample
 from studytrace.llm.quickselect import kth_smallest
+from studytrace.llm.tables import DOCUMENTS
 from tests.comparing import assert_same_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
@@ -60,6 +61,27 @@ def test_documents_like_the_target_are_drawn(spark):
     assert {row.doc_id % 4 for row in resample(docs, model, 0.25).dropna().collect()} == {0}
 
 
+def test_drawn_documents_keep_their_columns_and_their_number_among_repeats(spark):
+    rng = random.Random(1)
+    rows = [*enumerate(ODD_TEXTS), *[(3, prose(rng, 30))] * 40, *[(None, prose(rng, 25))] * 3]
+    targets = [rows[20][1], rows[-1][1]]
+    docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"))
+    docs = docs.withColumns({"document": docs.doc_id, "sums": docs.text})
+    model = fit_importance(docs, documents(spark, targets), [1], buckets=97)
+    drawn = drawn_documents(docs, model, 0.5, seed=5)
+    expected = [row[0] for row in brute_force(rows, targets, [1], 50, 0).elements() if row[-1]]
+    found = drawn.collect()
+    assert Counter(row.doc_id for row in found) == Counter(expected)
+    assert drawn.columns == docs.columns and Counter(found) <= Counter(docs.collect())
+
+
+def test_saved_gains_give_the_same_draw_without_the_benchmark(spark, data_dirs, tmp_path):
+    saved = str(tmp_path / "gains")
+    expected = jobs.importance_sample(spark, data_dirs["small"], save_to=saved).toArrow()
+    DOCUMENTS.read(spark, data_dirs["small"]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_table(jobs.importance_sample(spark, str(tmp_path), load_from=saved), expected)
+
+
 def test_empty_tables_and_too_few_documents_to_draw_one(spark):
     nothing, few = documents(spark, []), documents(spark, ["a b", None])
     model = fit_importance(nothing, nothing)

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from studytrace.llm import jobs, whitening
 from studytrace.llm.tables import EMBEDDINGS
+from tests.comparing import assert_same_table
 from tests.llm.corpora import by_id, with_clashing_columns
 
 
@@ -76,3 +77,26 @@ def test_tables_with_too_little_variance_or_huge_entries(spark, tmp_path, vector
     found = jobs.whitened_embeddings(spark, str(tmp_path)).orderBy("vec_id", "component")
     figures = found.select("deviation", "whitened", "explained", "identity_error")
     assert figures.collect() == expected
+
+
+def test_a_saved_model_puts_other_vectors_in_the_fitted_space(spark, data_dirs, tmp_path):
+    saved, columns = str(tmp_path / "model"), ["vec_id", "component", "n", "deviation", "whitened"]
+    fitted = jobs.whitened_embeddings(spark, data_dirs["small"], save_to=saved)
+    some = EMBEDDINGS.read(spark, data_dirs["small"]).where("vec_id % 7 = 0")
+    some.write.parquet(str(tmp_path / "embeddings.parquet"))
+    applied = jobs.whitened_embeddings(spark, str(tmp_path), load_from=saved)
+    expected = fitted.where("vec_id % 7 = 0").select(columns).toArrow()
+    assert_same_table(applied.select(columns), expected)
+    assert applied.first().identity_error > 0.01
+
+
+def test_a_model_keeps_sums_beyond_64_bits_and_its_dimensions(spark, tmp_path):
+    sums = np.array([2**100 + 1, -3], object)
+    model = whitening.Whitener(2**40, sums, np.array([[0.1], [0.7]]), np.array([0.9]))
+    with pytest.raises(FileNotFoundError):
+        whitening.load_whitener(spark, str(tmp_path))
+    whitening.save_whitener(spark, model, str(tmp_path))
+    assert all(map(np.array_equal, whitening.load_whitener(spark, str(tmp_path)), model))
+    assert points_of(spark, [(1, [5.0])], scale=1, model=model).collect() == [(1, [5, 0])]
+    with pytest.raises(ValueError, match="3 entries"):
+        points_of(spark, [(1, [1.0, 2.0, 3.0])], model=model)
