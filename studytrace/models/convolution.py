@@ -26,8 +26,6 @@ logger = logging.getLogger(__name__)
 
 LAYERS = 3
 PENALTY = 0.1
-# An edge weighs as at most this many answers, or a shared account's repeats would drown the rest.
-EDGE_WEIGHT_LIMIT = 3
 # A node with more edges than this has them spread over several tasks.
 LANE_EDGES = 200_000
 
@@ -157,8 +155,9 @@ def fit(
 ) -> DataFrame:
     """Each student's and question's ``degree``, ``base_vector`` and ``vector``.
 
-    An epoch is one step on the gradient of all edges. A step that raises the loss is taken back and
-    halved. Training ends early once a step lowers the loss by less than the share ``tolerance``.
+    An epoch is one step on the gradient of all answers, each repeat counting in full. A step that
+    raises the loss is taken back and halved. Training ends early once a step lowers the loss by
+    less than the share ``tolerance``.
     """
     with graph_of(edge_counts(log, excluding), size, layers) as graph:
         fitted = graph.with_loss(_start(graph), penalty)
@@ -207,7 +206,7 @@ def _arcs(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges.select(
         F.inline(F.array(*both_ways)),
         (1 / F.sqrt(student["degree"]) / F.sqrt(question["degree"])).alias("norm"),
-        F.least("n_rows", F.lit(EDGE_WEIGHT_LIMIT)).alias("weight"),
+        F.col("n_rows").alias("weight"),
         (F.col("n_correct") / F.col("n_rows")).alias("rate"),
     )
 
