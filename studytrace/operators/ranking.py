@@ -11,6 +11,8 @@ from studytrace.operators.windows import Running, Total, with_window_columns
 _LANES = 256
 # So few rows from each input task aren't worth a second shuffle.
 _FEW_ROWS = 4
+# At most this many keys are broadcast. No group after these holds a share that would strain a task.
+_MAX_LANED_GROUPS = 10_000
 
 
 def with_position(
@@ -28,10 +30,16 @@ def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int)
     return with_position(df, keys, order, "rank", first=1).where(F.col("rank") <= k)
 
 
-def last_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
-    """The last ``k`` rows of each group, with their ``rank`` from the end: 1 is the very last."""
+def last_rows(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int, sizes: DataFrame | None = None
+) -> DataFrame:
+    """The last ``k`` rows of each group, with their ``rank`` from the end: 1 is the very last.
+
+    With the groups' ``n_rows`` as ``sizes``, all but the hot groups are shuffled only once. If
+    there are hot ones, ``df`` is read a second time for them.
+    """
     if _is_pruned_before_shuffle(df, k):
-        return _leading(df, keys, order, F.desc_nulls_first, k)
+        return _leading(df, keys, order, F.desc_nulls_first, k, sizes)
     counted = with_window_columns(df, keys, order, _seen=Running(F.lit(1)), rank=Total(F.lit(1)))
     ranked = counted.withColumn("rank", F.col("rank") - F.col("_seen") + 1).drop("_seen")
     return ranked.where(F.col("rank") <= k)
@@ -48,6 +56,7 @@ def _leading(
     order: Sequence[str],
     direction: Callable[[str], Column],
     k: int,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """A hot group has ``k`` rows in every input task, so those are thinned in lanes first.
 
@@ -58,10 +67,19 @@ def _leading(
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*map(direction, order)))
         return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
-    if k > _FEW_ROWS:
-        laned = df.withColumn("_lane", F.spark_partition_id() % _LANES)
-        df = best(laned, *keys, "_lane").drop("_lane", "rank")
-    return best(df, *keys)
+    def thinned(rows: DataFrame) -> DataFrame:
+        laned = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
+        return best(laned, *keys, "_lane").drop("_lane", "rank")
+
+    if k <= _FEW_ROWS:
+        return best(df, *keys)
+    if sizes is None:
+        return best(thinned(df), *keys)
+    largest = sizes.where(F.col("n_rows") > _LANES * k).orderBy(F.desc("n_rows"), *keys)
+    hot_keys = F.broadcast(largest.limit(_MAX_LANED_GROUPS).select(F.struct(*keys).alias("_hot")))
+    is_hot = F.struct(*keys) == F.col("_hot")
+    hot, others = (df.join(hot_keys, is_hot, how) for how in ("left_semi", "left_anti"))
+    return best(others.unionByName(thinned(hot)), *keys)
 
 
 def middle_rows(
