@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from studytrace.llm.texts import offsets_of, scramble, whole_text, words_of
 from studytrace.session import shuffle_partitions, task_count
+from studytrace.sources.scratch import materialize
 
 # N-grams are told apart by this many bits of a hash. Among 10^13 of them, one in 7,000 collides.
 KEY_BITS = 56
@@ -61,9 +62,7 @@ def backoff_scores(
     spark = docs.sparkSession
     is_counted = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", is_counted.alias("counted"))
-    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
-    n_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    n_blocks = max(math.ceil(n_bytes / block_bytes), task_count(spark, n_bytes, _MIN_BLOCK_BYTES))
+    rows, n_blocks = _in_blocks(rows, block_bytes)
     first, *later = _hops(n_blocks, fan_out)
 
     def by_node(df: DataFrame) -> GroupedData:
@@ -79,10 +78,7 @@ def backoff_scores(
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _scores(block, _explode(block, order), _totals(answers), backoff)
 
-    # Hashing both spreads the copies of one text as well as the texts that share or lack an id.
-    origin = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
-    node = {"partition": F.lit(0).cast("bigint"), "origin": origin}
-    blocks = by_node(rows.withColumns({"text": whole_text("text"), **node}))
+    blocks = by_node(rows)
     stops = [by_node(blocks.applyInArrow(count, _PACKS))]
     for hop in later:
         stops.append(by_node(forwarded(stops[-1], hop)))
@@ -95,6 +91,26 @@ def backoff_scores(
     return scores.select("doc_id", "n_words", "log_score", perplexity, "matches")
 
 
+def _in_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with the node of their block, and the number of blocks.
+
+    Hashing id and text spreads the copies of one text, but not the rows that repeat both. If an id
+    holds more than a block, the rows are numbered and stored, so that a retry deals them alike.
+    """
+    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
+    sizes = rows.groupBy("doc_id").agg(F.sum(row_bytes).alias("n"), F.count("*").alias("n_rows"))
+    shared = F.when(F.col("n_rows") > 1, F.col("n"))
+    n_bytes, most_shared = sizes.agg(F.zeroifnull(F.sum("n")), F.zeroifnull(F.max(shared))).first()
+    n_tasks = task_count(rows.sparkSession, n_bytes, _MIN_BLOCK_BYTES)
+    n_blocks, identity = max(math.ceil(n_bytes / block_bytes), n_tasks), ["doc_id", "text"]
+    if most_shared > block_bytes:
+        numbered = rows.withColumn("row", F.monotonically_increasing_id())
+        rows, identity = materialize(numbered), ["row"]
+    origin = F.pmod(F.xxhash64(*identity), F.lit(n_blocks))
+    node = {"partition": F.lit(0).cast("bigint"), "origin": origin}
+    return rows.withColumns({"text": whole_text("text"), **node}).drop("row"), n_blocks
+
+
 class _NGrams(NamedTuple):
     """For each word of a block: its row, its place there, and the n-grams that end in it."""
 

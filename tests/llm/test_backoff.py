@@ -91,6 +91,19 @@ def test_texts_without_ids_are_spread_over_the_tasks(spark):
     assert per_task.total() == 200 and max(per_task.values()) < 100
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_rows_that_repeat_both_id_and_text_are_spread_over_the_tasks(spark, doc_id):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rng = random.Random(3)
+    texts = [prose(rng, 50)] * 300 + [prose(rng, 50) for _ in range(20)]
+    docs = session.createDataFrame([(doc_id, text) for text in texts], "doc_id long, text string")
+    scores = backoff_scores(docs, block_bytes=2000).select(F.spark_partition_id(), "log_score")
+    tasks, found = zip(*scores.collect())
+    assert sorted(found) == pytest.approx(sorted(brute_force(texts, 3)))
+    assert max(Counter(tasks).values()) < 160
+
+
 def test_the_scores_of_a_corpus_equal_their_sql(spark, data_dirs):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{data_dirs['medium']}/documents.parquet").create_view("documents")
