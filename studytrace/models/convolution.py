@@ -5,22 +5,28 @@ previous one, each divided by the square root of both degrees, and the node's ``
 of all layers. The inner product of two vectors is the log odds of a right answer.
 
 The layers are linear and symmetric, so the way back is the way forward: convolving the gradients of
-the vectors gives those of the bases. Both are joins of a node table with the graph's arcs, which
-are partitioned and sorted once and then stay in place. All parameters live in tables.
+the vectors gives those of the bases. Both are passes over the graph's ``tiles``, which are
+partitioned once and then stay in place. All parameters live in tables.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studytrace.functions.arrays import logistic
 from studytrace.functions.values import inner_product, present, sigmoid
-from studytrace.operators.graph import SIDES, aggregate_nodes, edge_counts
-from studytrace.session import task_count
-from studytrace.sources.scratch import materialize, workspace
+from studytrace.operators.graph import SIDES, edge_counts
+from studytrace.operators.tiles import Tiles, tiles_of
+from studytrace.sources.scratch import materialize
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 logger = logging.getLogger(__name__)
 
@@ -29,8 +35,6 @@ PENALTY = 0.1
 # A node with more edges than this has them spread over several tasks.
 LANE_EDGES = 200_000
 
-_ADDRESS = ["node", "lane"]
-_MIN_ARCS_PER_TASK = 100_000
 _SHARPENING = 0.8
 # Both ends of an edge correct the same error at once, so each goes little more than half the way.
 _FIRST_STEP = 0.6
@@ -38,17 +42,24 @@ _FIRST_STEP = 0.6
 
 @dataclass(frozen=True)
 class Graph:
-    """The numbered ``nodes``, and two ``arcs`` per edge, partitioned by the sender's node and lane.
+    """The convolution over a graph's ``tiles``.
 
     The methods take and return stored node tables, with ``node``, its number of ``lanes``, and
     vectors of ``size`` numbers.
     """
 
-    nodes: DataFrame
-    arcs: DataFrame
+    tiles: Tiles
     size: int
     layers: int
-    store: Callable[[DataFrame], DataFrame]
+
+    @property
+    def nodes(self) -> DataFrame:
+        """The numbered students and questions."""
+        return self.tiles.nodes
+
+    def store(self, nodes: DataFrame) -> DataFrame:
+        """Compute a table once, for as long as the graph lasts."""
+        return self.tiles.store(nodes)
 
     def convolve(self, nodes: DataFrame, column: str, name: str) -> DataFrame:
         """Add as ``name`` the mean of the layers that start from ``column``."""
@@ -66,22 +77,11 @@ class Graph:
         from the vector.
         """
         nodes = self.store(self.convolve(nodes.select("node", "lanes", "base"), "base", "vector"))
-        ends = self._in_lanes(nodes.drop("base"))
-        receivers = ends.select(*(F.col(name).alias(f"to_{name}") for name in ends.columns))
-        theirs, mine = self._entries("vector"), self._entries("to_vector")
-        log_odds, p, rate, weight = map(F.col, ("log_odds", "p", "rate", "weight"))
-        if_wrong = F.greatest(log_odds, F.lit(0)) + F.log1p(F.exp(-F.abs(log_odds)))
-        sums = (
-            self.arcs.join(ends.hint("merge"), _ADDRESS)
-            .join(receivers, [f"to_{key}" for key in _ADDRESS])
-            .withColumn("log_odds", sum(a * b for a, b in zip(mine, theirs, strict=True)))
-            .withColumn("p", sigmoid(log_odds))
-            .groupBy(F.col("to_node").alias("node"))
-            .agg(
-                F.sum(weight * (if_wrong - rate * log_odds) / 2).alias("loss"),
-                F.array(*(F.sum(weight * (p - rate) * x) for x in theirs)).alias("slope"),
-                F.sum(weight * p * (1 - p) * sum(x * x for x in theirs)).alias("curvature"),
-            )
+        received = self.tiles.exchange(nodes, "vector", _loss_shares, "n_rows", "n_correct")
+        sums = received.groupBy("node").agg(
+            F.sum(F.col("sums")[self.size]).alias("loss"),
+            F.array(*map(F.sum, self._entries("sums"))).alias("slope"),
+            F.sum(F.col("sums")[self.size + 1]).alias("curvature"),
         )
         loss = F.col("loss") + penalty / 2 * inner_product("base", "base")
         return self.store(nodes.join(sums, "node").withColumn("loss", loss))
@@ -106,16 +106,11 @@ class Graph:
         terms = [nodes.select("node", "lanes", scaled(column, factor)) for factor in coefficients]
         result, total = terms.pop(), F.array(*map(F.sum, self._entries(name)))
         for term in reversed(terms):
-            sent = self.arcs.join(self._in_lanes(result).hint("merge"), _ADDRESS)
-            received = sent.select(F.col("to_node").alias("node"), scaled(name, F.col("norm")))
+            received = self.tiles.exchange(result, name, _next_layer, "norm").toDF("node", name)
             inbox = term.unionByName(received, allowMissingColumns=True)
             result = inbox.groupBy("node").agg(F.max("lanes").alias("lanes"), total.alias(name))
         return nodes.join(result.drop("lanes"), "node")
 
-    def _in_lanes(self, nodes: DataFrame) -> DataFrame:
-        lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-        return nodes.withColumn("lane", lane).drop("lanes")
-
     def _entries(self, vector: str) -> list[Column]:
         return [F.col(vector)[index] for index in range(self.size)]
 
@@ -127,21 +122,8 @@ def graph_of(
     """The graph of some ``edge_counts``, whose tables last until the block ends."""
     if size < 1 or layers < 1:
         raise ValueError("size and layers must be at least 1.")
-    spark, degree = edges.sparkSession, F.count("*")
-    with workspace(spark) as store:
-        edges, lanes = store(edges), F.ceil(degree / lane_edges)
-        nodes = aggregate_nodes(edges, degree.alias("degree"), lanes.alias("lanes"))
-        nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
-        # Spark doesn't take a single partition for a partitioning by the address.
-        n_tasks = max(task_count(spark, 2 * edges.count(), _MIN_ARCS_PER_TASK), 2)
-        arcs = _arcs(edges, nodes).repartition(n_tasks, *_ADDRESS).sortWithinPartitions(*_ADDRESS)
-        # A lost partition is made again from the stored tables.
-        arcs.persist()
-        try:
-            arcs.count()
-            yield Graph(nodes, arcs, size, layers, store)
-        finally:
-            arcs.unpersist()
+    with tiles_of(edges, lane_edges) as tiles:
+        yield Graph(tiles, size, layers)
 
 
 def fit(
@@ -188,27 +170,19 @@ def score(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, sigmoid(log_odds).alias("score"))
 
 
-def _arcs(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """At each of its ends, an edge lies in the lane that a hash of the other end picks."""
-    for side in SIDES:
-        end = F.struct("node", "degree", "lanes").alias(f"{side}_end")
-        edges = edges.join(nodes.select(side, end), side)
-    student, question = (F.col(f"{side}_end") for side in SIDES)
-
-    def address(prefix: str, end: Column, other: Column) -> list[Column]:
-        lane = F.pmod(F.xxhash64(other["node"]), end["lanes"])
-        return [end["node"].alias(f"{prefix}node"), lane.alias(f"{prefix}lane")]
-
-    both_ways = [
-        F.struct(*address("", sender, receiver), *address("to_", receiver, sender))
-        for sender, receiver in ((student, question), (question, student))
-    ]
-    return edges.select(
-        F.inline(F.array(*both_ways)),
-        (1 / F.sqrt(student["degree"]) / F.sqrt(question["degree"])).alias("norm"),
-        F.col("n_rows").alias("weight"),
-        (F.col("n_correct") / F.col("n_rows")).alias("rate"),
-    )
+def _next_layer(students: np.ndarray, questions: np.ndarray, norm: np.ndarray) -> list[np.ndarray]:
+    return [questions * norm, students * norm]
+
+
+def _loss_shares(
+    students: np.ndarray, questions: np.ndarray, n_rows: np.ndarray, n_correct: np.ndarray
+) -> list[list[np.ndarray]]:
+    """For both ends of the edges: the slope by their vector, half the loss, and the curvature."""
+    log_odds = (students * questions).sum(0)
+    p, if_wrong = logistic(log_odds), np.maximum(log_odds, 0) + np.log1p(np.exp(-abs(log_odds)))
+    loss = (n_rows * if_wrong - n_correct * log_odds) / 2
+    error, spread = n_rows * p - n_correct, n_rows * p * (1 - p)
+    return [[*error * other, loss, spread * (other**2).sum(0)] for other in (questions, students)]
 
 
 def _start(graph: Graph) -> DataFrame:
