@@ -1,10 +1,12 @@
 """Streams over the delivery feed, in which deliveries repeat and corrections replace attempts."""
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytrace.functions import answers
+from studytrace.functions.arrays import run_starts
 from studytrace.functions.times import seconds_between
 from studytrace.functions.values import present
 from studytrace.models import rule_based
@@ -12,7 +14,7 @@ from studytrace.operators.rates import TALLY_COLUMNS, rate_from_tallies
 from studytrace.streaming.job import StreamJob, table_path
 from studytrace.streaming.keyed_table import KeyedTable
 from studytrace.streaming.repeats import first_copies
-from studytrace.streaming.state import condensed_changes
+from studytrace.streaming.state import NO_ID, condensed_changes
 
 _PAPER_TALLIES = "test_id string, n_rows bigint, n_attempts bigint, n_correct bigint"
 # Attempts share a state entry in blocks of 1024 consecutive ids.
@@ -53,21 +55,23 @@ def paper_tally_changes(feed: DataFrame) -> DataFrame:
     """What each newer version adds to its paper, and takes back from that of the version before."""
     tallies = list(TALLY_COLUMNS)
     versions = feed.select(
-        "attempt_id",
-        "delivery_id",
+        *(F.coalesce(name, F.lit(NO_ID)).alias(name) for name in ("attempt_id", "delivery_id")),
         F.when(~answers.is_withheld(), F.col("test_id")).alias("test_id"),
         F.lit(1).alias("n_rows"),
         present("user_id").cast("int").alias("n_attempts"),
         answers.right().alias("n_correct"),
     )
 
-    def keep_newest(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.sort_values("delivery_id").drop_duplicates("attempt_id", keep="last")
+    def keep_newest(rows: np.ndarray) -> np.ndarray:
+        order = np.lexsort((rows["delivery_id"], rows["attempt_id"]))[::-1]
+        return rows.take(order[run_starts(rows["attempt_id"][order])])
 
-    def difference(before: pd.DataFrame, after: pd.DataFrame) -> pd.DataFrame:
+    def difference(before: np.ndarray, after: np.ndarray) -> pd.DataFrame:
         """Spark adds these up, since pandas would compare the ids only up to a NUL character."""
-        taken_back = (-before[tallies]).assign(test_id=before.test_id)
-        return pd.concat([taken_back, after])[["test_id", *tallies]].dropna(subset="test_id")
+        papers = np.concatenate([before["test_id"], after["test_id"]])
+        counts = pd.notna(papers)
+        signed = {name: np.concatenate([-before[name], after[name]])[counts] for name in tallies}
+        return pd.DataFrame({"test_id": papers[counts], **signed})
 
     return condensed_changes(
         versions, "attempt_id", _BLOCK_BITS, keep_newest, difference, _PAPER_TALLIES

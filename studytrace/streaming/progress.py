@@ -6,18 +6,20 @@ rate covers. A late answer either finds its place among those or is too old to m
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytrace.functions import answers
+from studytrace.functions.arrays import places_in_runs, run_starts
 from studytrace.functions.times import in_microseconds
 from studytrace.functions.values import present
 from studytrace.operators.curves import ROLLING_SIZES, rolling_columns
 from studytrace.operators.logs import without_withheld
 from studytrace.streaming.job import StreamJob, table_path
 from studytrace.streaming.keyed_table import KeyedTable
-from studytrace.streaming.state import condensed_changes
+from studytrace.streaming.state import NO_ID, condensed_changes
 
 # Students share a state entry in blocks of 64 consecutive ids.
 _BLOCK_BITS = 6
@@ -40,32 +42,41 @@ def progress_changes(log: DataFrame, sizes: Sequence[int] = ROLLING_SIZES) -> Da
     attempts = without_withheld(log, "user_id").select(
         "user_id",
         F.coalesce(in_microseconds(F.col("ts")), F.lit(_END_OF_TIME)).alias("moment"),
-        "attempt_id",
+        F.coalesce("attempt_id", F.lit(NO_ID)).alias("attempt_id"),
         present("correct").alias("is_answered"),
         answers.right().alias("right"),
         F.lit(1).cast("bigint").alias("n_rows"),
         answers.right().cast("bigint").alias("n_correct"),
     )
 
-    def keep_latest(rows: pd.DataFrame) -> pd.DataFrame:
+    def keep_latest(rows: np.ndarray) -> np.ndarray:
         """Newest first. The newest row takes over the totals of all."""
-        rows = rows.sort_values(["user_id", "moment", "attempt_id"], ascending=False)
-        students = rows.groupby("user_id")
-        age = students.cumcount()
-        rows[totals] = students[totals].transform("sum").mul(age == 0, axis=0)
-        return rows[age < max(sizes, default=1)]
+        rows = rows.take(np.lexsort((rows["attempt_id"], rows["moment"], rows["user_id"]))[::-1])
+        starts = run_starts(rows["user_id"])
+        for name in totals:
+            sums = np.add.reduceat(rows[name], starts)
+            rows[name] = 0
+            rows[name][starts] = sums
+        return rows.compress(places_in_runs(starts, len(rows)) < max(sizes, default=1))
 
-    def figures(_: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        students = rows.groupby("user_id")
-        newest = students.first()
-        found = newest[["n_rows"]].assign(
-            cum_rate=newest.n_correct / newest.n_rows, last_attempt_id=newest.attempt_id
-        )
+    def figures(_: np.ndarray, rows: np.ndarray) -> pd.DataFrame:
+        starts = run_starts(rows["user_id"])
+        newest, age = rows.take(starts), places_in_runs(starts, len(rows))
+        found = {
+            "user_id": newest["user_id"],
+            "n_rows": newest["n_rows"],
+            "cum_rate": newest["n_correct"] / newest["n_rows"],
+            "last_attempt_id": newest["attempt_id"],
+        }
         for name, size in rolling.items():
-            sums = students.head(size).groupby("user_id")[["is_answered", "right"]].sum()
-            found[name] = (sums.right / size).where(sums.is_answered == size)
-        return found.reset_index()
+            n_answered, n_right = (
+                np.add.reduceat(rows[column] * (age < size), starts, dtype=np.int64)
+                for column in ("is_answered", "right")
+            )
+            found[name] = np.where(n_answered == size, n_right / size, np.nan)
+        return pd.DataFrame(found)
 
     schema = "user_id bigint, n_rows bigint, cum_rate double, last_attempt_id bigint"
     schema += "".join(f", {name} double" for name in rolling)
-    return condensed_changes(attempts, "user_id", _BLOCK_BITS, keep_latest, figures, schema)
+    changes = condensed_changes(attempts, "user_id", _BLOCK_BITS, keep_latest, figures, schema)
+    return changes.withColumn("last_attempt_id", F.nullif("last_attempt_id", F.lit(NO_ID)))

@@ -3,55 +3,117 @@
 The caller says how to ``condense`` a table of rows, in a way that gives the same result when it is
 applied to parts first. It is applied in each input task, so a hot key sends little, and again to
 the stored rows and the new ones. A batch touches only the state entries that its keys fall in.
+
+Keys that lie far apart have an entry each, so what an entry costs must be small. Rows are therefore
+NumPy records, which travel to their entry as one value.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from studytrace.functions.arrays import run_starts
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Stands for a missing id, since the numbers of a record can't be null.
+NO_ID = -(2**63)
+
 _BUFFERED_ROWS = 500_000
+_FIELD_TYPES = {"bigint": np.int64, "int": np.int32, "boolean": bool, "string": object}
 
 
 def condensed_changes(
     stream: DataFrame,
     key: str,
     block_bits: int,
-    condense: Callable[[pd.DataFrame], pd.DataFrame],
-    report: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    condense: Callable[[np.ndarray], np.ndarray],
+    report: Callable[[np.ndarray, np.ndarray], pd.DataFrame],
     schema: str,
 ) -> DataFrame:
     """The ``report`` on the condensed rows, before and after, of the keys that a batch brings.
 
     Keys that differ only in their last ``block_bits`` share a state entry, so that they are handled
-    together as columns.
+    together as columns. ``condense`` returns its rows sorted by the key. Only texts may be null.
     """
+    layout = np.dtype([(name, _FIELD_TYPES[kind]) for name, kind in stream.dtypes])
 
-    def fold(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         """Condense whenever the buffer is full, and pass it on if that frees too little."""
-        held = []
-        for frame in frames:
-            held.append(frame)
-            if sum(map(len, held)) > _BUFFERED_ROWS:
-                held = [condense(pd.concat(held, ignore_index=True))]
+        held, n_held = [], 0
+        for rows in parts:
+            held.append(rows)
+            n_held += len(rows)
+            if n_held > _BUFFERED_ROWS:
+                held = [condense(_joined(held))]
                 if len(held[0]) > _BUFFERED_ROWS / 2:
                     yield held.pop()
-        if held:
-            yield condense(pd.concat(held, ignore_index=True))
+                n_held = sum(map(len, held))
+        if n_held:
+            yield condense(_joined(held))
+
+    def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in fold(_records(frame, layout) for frame in frames):
+            blocks = rows[key] >> block_bits
+            starts = run_starts(blocks)
+            parcels = [_parcel(rows[start:end]) for start, end in pairwise([*starts, len(rows)])]
+            yield pd.DataFrame({"block": blocks[starts], "rows": parcels})
 
     def update(_, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = pd.concat(fold(arrivals), ignore_index=True)
-        before = pa.ipc.deserialize_pandas(state.get[0]) if state.exists else arrived[:0]
-        after = condense(pd.concat([before, arrived], ignore_index=True))
-        state.update((pa.ipc.serialize_pandas(after, preserve_index=False).to_pybytes(),))
-        changes = report(*(rows[rows[key].isin(arrived[key])] for rows in (before, after)))
+        arrived = list(fold(_unpacked(frame["rows"].tolist(), layout) for frame in arrivals))
+        stored = [_deserialized(state.get[0], layout)] if state.exists else []
+        parts = stored + arrived
+        before, after = parts[0][:0], condense(_joined(parts)) if len(parts) > 1 else parts[0]
+        state.update((_serialized(after),))
+        if stored:
+            keys = _joined(arrived)[key]
+            before, after = (rows[np.isin(rows[key], keys)] for rows in (*stored, after))
+        changes = report(before, after)
         if len(changes):
             yield changes
 
-    block = F.shiftright(key, block_bits)
-    blocks = stream.mapInPandas(fold, stream.schema).withColumn("block", block).groupBy("block")
+    blocks = stream.mapInPandas(send, "block bigint, rows binary").groupBy("block")
     timeout = GroupStateTimeout.NoTimeout
     return blocks.applyInPandasWithState(update, schema, "rows binary", "append", timeout)
+
+
+def _joined(parts: Sequence[np.ndarray]) -> np.ndarray:
+    return parts[0] if len(parts) == 1 else np.concatenate(parts)
+
+
+def _records(table: pd.DataFrame | pa.Table, layout: np.dtype) -> np.ndarray:
+    rows = np.empty(len(table), layout)
+    for name in layout.names:
+        rows[name] = table[name].to_numpy()
+    return rows
+
+
+def _serialized(rows: np.ndarray) -> bytes:
+    """The rows as an Arrow stream, which names its columns."""
+    batch = pa.record_batch({name: rows[name].copy() for name in rows.dtype.names})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _deserialized(stream: bytes, layout: np.dtype) -> np.ndarray:
+    return _records(pa.ipc.open_stream(stream).read_all(), layout)
+
+
+def _parcel(rows: np.ndarray) -> bytes:
+    """Rows without texts travel as their bare bytes."""
+    return _serialized(rows) if rows.dtype.hasobject else rows.tobytes()
+
+
+def _unpacked(parcels: Sequence[bytes], layout: np.dtype) -> np.ndarray:
+    if layout.hasobject:
+        return _joined([_deserialized(parcel, layout) for parcel in parcels])
+    return np.frombuffer(b"".join(parcels), layout)
