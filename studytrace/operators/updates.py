@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from studytrace.operators.logs import without_withheld
 from studytrace.operators.rates import TALLY_COLUMNS, tallies, with_answer_rate
+from studytrace.session import max_task_rows, spread
 from studytrace.sources.tables import ATTEMPT_FIELDS
 
 
@@ -22,9 +23,16 @@ def current_versions(feed: DataFrame, earlier: DataFrame | None = None) -> DataF
 def merge_deliveries(log: DataFrame, delivered: DataFrame) -> DataFrame:
     """Upsert ``current_versions``. ``origin`` is 'kept', 'updated' or 'inserted'.
 
-    While the delivered ids are few enough to broadcast, the log passes through without a shuffle.
+    While the delivered ids would fit one task, they are broadcast and the log passes through
+    without a shuffle. Otherwise both tables are spread over as many tasks as their rows call for.
     """
-    delivered_ids = delivered.select("attempt_id")
+    n_delivered = delivered.count()
+    if n_delivered <= max_task_rows(log.sparkSession):
+        delivered_ids = F.broadcast(delivered.select("attempt_id"))
+    else:
+        n_rows = log.count() + n_delivered
+        log, delivered = (spread(rows, n_rows, "attempt_id") for rows in (log, delivered))
+        delivered_ids = delivered.select("attempt_id")
     kept = log.join(delivered_ids, "attempt_id", "left_anti").withColumn("origin", F.lit("kept"))
     replaced = log.join(delivered_ids, "attempt_id", "left_semi")
     origins = replaced.select("attempt_id", F.lit("updated").alias("origin"))
